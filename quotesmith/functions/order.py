@@ -10,15 +10,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def version_key(columns=VERSION, tie=None) -> Column:
+# Last tie-break between rows equal in version and landing time: the quote's own fields,
+# so the pick is the same on every run and every partitioning.
+QUOTE_TIE_BREAK = ("symbol", "name", "current_price", "market_cap", "total_volume")
+
+
+def version_key(columns=VERSION, tie=None, then=()) -> Column:
     """Struct that orders rows by their version columns, then by an optional tie-break.
 
     Struct comparison puts a null field below any value, so a row whose
-    ``event_time`` is null is older than every timed row.
+    ``event_time`` is null is older than every timed row.  ``then`` names
+    further columns compared last.
     """
     parts = [_col(c) for c in columns]
     if tie is not None:
         parts.append(_col(tie).alias("_tie"))
+    parts.extend(_col(c) for c in then)
     return F.struct(*parts)
 
 

@@ -10,7 +10,7 @@ of landing whole in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotesmith.functions.order import earliest_first, latest_first, version_key
+from quotesmith.functions.order import QUOTE_TIE_BREAK, earliest_first, latest_first, version_key
 from quotesmith.schemas import QUOTE_FIELDS, VERSION
 
 
@@ -47,7 +47,7 @@ def distinct_rows(df: DataFrame, columns=None, order: Column = None, keep=None)
 
 def current_version_order() -> Column:
     """Version order of the stored current table: a null event_time is the oldest, then latest write wins."""
-    return version_key(("event_time", "msg_partition", "msg_offset"), tie=latest_first("processed_at"))
+    return version_key(("event_time", "msg_partition", "msg_offset"), tie=latest_first("processed_at"), then=QUOTE_TIE_BREAK)
 
 
 def match_existing(batch: DataFrame, current: DataFrame, key: str = "id", carry=("current_price", "event_time")) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesmith.functions.order import latest_first, version_key
+from quotesmith.functions.order import QUOTE_TIE_BREAK, latest_first, version_key
 from quotesmith.functions.time import to_timestamp_utc
 from quotesmith.operators.clean import check_table_contract
 from quotesmith.operators.keyed import current_version_order, latest_per_key, merge_latest
@@ -15,7 +15,8 @@ CURRENT_COLUMNS = QUOTE_FIELDS + ("event_time", "msg_partition", "msg_offset", "
 
 def upsert_order():
     """Version order of an upsert: event_time (null oldest), partition, offset, position, then latest write."""
-    return version_key(("event_time", "msg_partition", "msg_offset", "position"), tie=latest_first("processed_at"))
+    return version_key(("event_time", "msg_partition", "msg_offset", "position"), tie=latest_first("processed_at"),
+                       then=QUOTE_TIE_BREAK)
 
 
 def stored_current(spark: SparkSession, base: str) -> DataFrame:
@@ -124,6 +125,7 @@ WITH c AS (SELECT id, symbol, name, current_price, market_cap, total_volume, eve
                   position FROM quote_history WHERE id IS NOT NULL)
 SELECT id, symbol, name, current_price, market_cap, total_volume, event_time, msg_partition, msg_offset, processed_at
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_time DESC NULLS LAST, msg_partition DESC NULLS LAST,
-                                   msg_offset DESC NULLS LAST, position DESC NULLS LAST, processed_at DESC) AS rn FROM c) t
+                                   msg_offset DESC NULLS LAST, position DESC NULLS LAST, processed_at DESC,
+                                   symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST) AS rn FROM c) t
 WHERE rn = 1
 """

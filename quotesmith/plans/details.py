@@ -101,7 +101,8 @@ def watchlist_quotes(spark: SparkSession, base: str) -> DataFrame:
 
 WATCHLIST_QUOTES_SQL = """
 WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_time DESC, msg_partition DESC, msg_offset DESC,
-                                                        position DESC, processed_at) AS rn
+                                                        position DESC, processed_at,
+                                   symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST) AS rn
                           FROM quote_history WHERE id IS NOT NULL) t WHERE rn = 1),
 i AS (SELECT DISTINCT watchlist_id, lower(trim(item, ' \t\n\r')) AS id
       FROM (SELECT watchlist_id, unnest(string_split(ids, ',')) AS item FROM watchlists WHERE ids IS NOT NULL) s),

@@ -18,11 +18,16 @@ from quotesmith.plans.current import CURRENT_COLUMNS, stored_current, upsert_ord
 from quotesmith.schemas import QUOTE_FIELDS
 from quotesmith.sources.tables import read_table
 
-RECORD_COORDINATES = (
-    F.col("timestamp").alias("event_time"),
-    F.col("partition").alias("msg_partition"),
-    F.col("offset").alias("msg_offset"),
-)
+
+
+def record_coordinates():
+    """A record's timestamp, partition and offset under the names quote rows use."""
+    return (
+        F.col("timestamp").alias("event_time"),
+        F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+    )
+
 DECODED_COLUMNS = QUOTE_FIELDS + ("event_time", "msg_partition", "msg_offset", "position")
 
 
@@ -37,7 +42,7 @@ def decoded_records(records: DataFrame) -> DataFrame:
 
 def decode_quotes(records: DataFrame) -> DataFrame:
     """Quote rows of topic records: one per element with a non-null id, with the record's coordinates."""
-    decoded = decoded_records(records).where(F.col("reason").isNull()).select("quotes", *RECORD_COORDINATES)
+    decoded = decoded_records(records).where(F.col("reason").isNull()).select("quotes", *record_coordinates())
     return explode_snapshot(decoded, "quotes", keep=("event_time", "msg_partition", "msg_offset")).select(*DECODED_COLUMNS)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quotesmith.functions.money import format_usd
 from quotesmith.functions.order import (
+    QUOTE_TIE_BREAK,
     cap_rank_order,
     earliest_first,
     exact_avg,
@@ -46,13 +47,16 @@ DEFAULT_AS_OF = "2026-03-28T00:00:00Z"
 
 
 def latest_order():
-    """Greatest version wins; among equal versions the earliest landing (replay copies)."""
-    return version_key(VERSION, tie=earliest_first("processed_at"))
+    """Greatest version wins; among equal versions the earliest landing (replay copies).
+
+    Rows equal in both are told apart by their quote fields, so the pick is deterministic.
+    """
+    return version_key(VERSION, tie=earliest_first("processed_at"), then=QUOTE_TIE_BREAK)
 
 
 def first_order():
-    """Smallest version wins; among equal versions the earliest landing."""
-    return version_key(VERSION, tie=latest_first("processed_at"))
+    """Smallest version wins; among equal versions the earliest landing, then the quote fields."""
+    return version_key(VERSION, tie=latest_first("processed_at"), then=QUOTE_TIE_BREAK)
 
 
 def history(spark: SparkSession, base: str) -> DataFrame:
@@ -85,7 +89,7 @@ def latest_quotes(spark: SparkSession, base: str) -> DataFrame:
 LATEST_QUOTES_SQL = """
 SELECT id, symbol, name, current_price, market_cap, total_volume, event_time, msg_partition, msg_offset, position, processed_at
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_time DESC, msg_partition DESC, msg_offset DESC,
-                                   position DESC, processed_at ASC) AS rn
+                                   position DESC, processed_at ASC, symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST) AS rn
       FROM quote_history WHERE id IS NOT NULL) t
 WHERE rn = 1
 """
@@ -98,7 +102,7 @@ def first_seen_quotes(spark: SparkSession, base: str) -> DataFrame:
 
 FIRST_SEEN_QUOTES_SQL = """
 SELECT id, symbol, name, current_price, market_cap, total_volume, event_time, msg_partition, msg_offset, position, processed_at
-FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_time, msg_partition, msg_offset, position, processed_at) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_time, msg_partition, msg_offset, position, processed_at, symbol NULLS FIRST, name NULLS FIRST, current_price NULLS FIRST, market_cap NULLS FIRST, total_volume NULLS FIRST) AS rn
       FROM quote_history WHERE id IS NOT NULL) t
 WHERE rn = 1
 """
@@ -113,7 +117,7 @@ def distinct_quotes(spark: SparkSession, base: str) -> DataFrame:
 DISTINCT_QUOTES_SQL = """
 SELECT id, symbol, name, current_price, market_cap, total_volume, event_time, msg_partition, msg_offset, position, processed_at
 FROM (SELECT *, row_number() OVER (PARTITION BY id, symbol, name, current_price, market_cap, total_volume
-                                   ORDER BY event_time, msg_partition, msg_offset, position, processed_at) AS rn
+                                   ORDER BY event_time, msg_partition, msg_offset, position, processed_at, symbol NULLS FIRST, name NULLS FIRST, current_price NULLS FIRST, market_cap NULLS FIRST, total_volume NULLS FIRST) AS rn
       FROM quote_history WHERE id IS NOT NULL) t
 WHERE rn = 1
 """
@@ -135,7 +139,7 @@ def asset_dimension_rows(spark: SparkSession, base: str) -> DataFrame:
 ASSET_DIMENSION_SQL = """
 WITH d AS (SELECT DISTINCT * FROM quote_history WHERE id IS NOT NULL),
 l AS (SELECT id, symbol, name, row_number() OVER (PARTITION BY id ORDER BY event_time DESC, msg_partition DESC,
-                                                  msg_offset DESC, position DESC, processed_at) AS rn FROM d)
+                                                  msg_offset DESC, position DESC, processed_at, symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST) AS rn FROM d)
 SELECT d.id, l.symbol, l.name, min(d.event_time) AS first_seen, max(d.event_time) AS last_seen,
        count(*) AS n_quotes, count(DISTINCT d.name) AS n_names
 FROM d JOIN l ON l.id = d.id AND l.rn = 1
@@ -165,7 +169,7 @@ END_OF_DAY_SNAPSHOT_SQL = """
 WITH k AS (SELECT *, (event_time AT TIME ZONE 'UTC')::DATE AS day FROM quote_history WHERE id IS NOT NULL),
 days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM k),
 c AS (SELECT d.day, k.*, row_number() OVER (PARTITION BY d.day, k.id ORDER BY k.event_time DESC, k.msg_partition DESC,
-                                             k.msg_offset DESC, k.position DESC, k.processed_at) AS rn
+                                             k.msg_offset DESC, k.position DESC, k.processed_at, k.symbol DESC NULLS LAST, k.name DESC NULLS LAST, k.current_price DESC NULLS LAST, k.market_cap DESC NULLS LAST, k.total_volume DESC NULLS LAST) AS rn
       FROM days d JOIN k ON k.day <= d.day)
 SELECT day, id, symbol, name, current_price, market_cap, total_volume, event_time FROM c WHERE rn = 1
 """
@@ -190,11 +194,11 @@ r AS (SELECT row_number() OVER (ORDER BY CASE WHEN isnan(market_cap) THEN NULL E
              AS market_rank, * FROM l)
 SELECT market_rank, id, symbol, name, current_price, market_cap, total_volume,
        CASE WHEN current_price IS NULL OR isnan(current_price) THEN NULL
-            WHEN current_price > 0 AND current_price < 0.005 THEN '$' || rtrim(rtrim(format('{:.8f}', round(current_price::DECIMAL(38,18), 8)), '0'), '.')
-            ELSE '$' || regexp_replace(format('{:,.2f}', round(current_price::DECIMAL(38,18), 2)), '\\.00$', '') END AS price_text,
+            WHEN current_price > 0 AND current_price < 0.005 THEN '$' || rtrim(rtrim(format('{:.8f}', round(current_price::VARCHAR::DECIMAL(38,18), 8)), '0'), '.')
+            ELSE '$' || regexp_replace(format('{:,.2f}', round(current_price::VARCHAR::DECIMAL(38,18), 2)), '\\.00$', '') END AS price_text,
        CASE WHEN market_cap IS NULL OR isnan(market_cap) THEN NULL
-            WHEN market_cap > 0 AND market_cap < 0.005 THEN '$' || rtrim(rtrim(format('{:.8f}', round(market_cap::DECIMAL(38,18), 8)), '0'), '.')
-            ELSE '$' || regexp_replace(format('{:,.2f}', round(market_cap::DECIMAL(38,18), 2)), '\\.00$', '') END AS market_cap_text
+            WHEN market_cap > 0 AND market_cap < 0.005 THEN '$' || rtrim(rtrim(format('{:.8f}', round(market_cap::VARCHAR::DECIMAL(38,18), 8)), '0'), '.')
+            ELSE '$' || regexp_replace(format('{:,.2f}', round(market_cap::VARCHAR::DECIMAL(38,18), 2)), '\\.00$', '') END AS market_cap_text
 FROM r WHERE market_rank <= 100
 """
 
@@ -229,7 +233,7 @@ def top_n_per_poll(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
 
 TOP_N_PER_POLL_SQL = """
 WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY poll_id, id ORDER BY event_time DESC, msg_partition DESC,
-                                                        msg_offset DESC, position DESC, processed_at) AS rn
+                                                        msg_offset DESC, position DESC, processed_at, symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST) AS rn
                           FROM quote_history WHERE source = 'listing' AND id IS NOT NULL AND poll_id IS NOT NULL) t WHERE rn = 1),
 r AS (SELECT poll_id, row_number() OVER (PARTITION BY poll_id ORDER BY CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END
                                          DESC NULLS LAST, id) AS poll_rank, id, market_cap, current_price FROM p)
@@ -277,7 +281,8 @@ def market_totals_per_poll(spark: SparkSession, base: str) -> DataFrame:
 MARKET_TOTALS_PER_POLL_SQL = """
 WITH d AS (SELECT DISTINCT * FROM quote_history WHERE id IS NOT NULL AND source = 'listing' AND poll_id IS NOT NULL),
 p AS (SELECT *, row_number() OVER (PARTITION BY poll_id, id ORDER BY event_time DESC, msg_partition DESC, msg_offset DESC,
-                                   position DESC, processed_at) AS rn FROM d)
+                                   position DESC, processed_at,
+                                   symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST) AS rn FROM d)
 SELECT poll_id, (SELECT min(event_time) FROM d WHERE d.poll_id = p.poll_id) AS poll_time, count(*) AS n_assets,
        coalesce(sum(market_cap) FILTER (WHERE market_cap IS NOT NULL AND NOT isnan(market_cap)), 0) AS total_cap,
        coalesce(sum(total_volume) FILTER (WHERE total_volume IS NOT NULL AND NOT isnan(total_volume)), 0) AS total_volume,
@@ -371,7 +376,7 @@ def rank_movers_daily(spark: SparkSession, base: str) -> DataFrame:
 
 RANK_MOVERS_DAILY_SQL = """
 WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY poll_id, id ORDER BY event_time DESC, msg_partition DESC,
-                                                        msg_offset DESC, position DESC, processed_at) AS rn
+                                                        msg_offset DESC, position DESC, processed_at, symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST) AS rn
                           FROM quote_history WHERE source = 'listing' AND id IS NOT NULL AND poll_id IS NOT NULL) t WHERE rn = 1),
 r AS (SELECT poll_id, id, row_number() OVER (PARTITION BY poll_id ORDER BY CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END
                                              DESC NULLS LAST, id) AS rk FROM p),
@@ -450,7 +455,7 @@ def new_assets_by_day(spark: SparkSession, base: str) -> DataFrame:
 NEW_ASSETS_BY_DAY_SQL = """
 WITH k AS (SELECT * FROM quote_history WHERE id IS NOT NULL),
 f AS (SELECT id, min(event_time) AS first_event_time,
-             arg_min((page - 1) * 100 + position, (event_time, msg_partition, msg_offset, position, processed_at)) AS first_rank
+             arg_min((page - 1) * 100 + position, (event_time, msg_partition, msg_offset, position, processed_at, symbol, name, current_price, market_cap, total_volume)) AS first_rank
       FROM k GROUP BY id)
 SELECT (first_event_time AT TIME ZONE 'UTC')::DATE AS day, id, first_event_time, first_rank::BIGINT AS first_rank
 FROM f WHERE (first_event_time AT TIME ZONE 'UTC')::DATE > (SELECT min((event_time AT TIME ZONE 'UTC')::DATE) FROM k)
@@ -530,8 +535,8 @@ def _trend_sql(bucket: str) -> str:
     return f"""
 WITH d AS (SELECT DISTINCT * FROM quote_history WHERE id IS NOT NULL AND current_price IS NOT NULL AND NOT isnan(current_price)),
 b AS (SELECT id, date_trunc('{bucket}', event_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS bucket_start,
-             arg_min(current_price, (event_time, msg_partition, msg_offset, position, processed_at)) AS first_price,
-             arg_max(current_price, (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at))) AS last_price,
+             arg_min(current_price, (event_time, msg_partition, msg_offset, position, processed_at, symbol, name, current_price, market_cap, total_volume)) AS first_price,
+             arg_max(current_price, (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at), symbol, name, current_price, market_cap, total_volume)) AS last_price,
              min(current_price) AS low_price, max(current_price) AS high_price, avg(current_price) AS avg_price,
              count(*) AS quote_count
       FROM d GROUP BY 1, 2)
@@ -560,7 +565,7 @@ def daily_returns(spark: SparkSession, base: str) -> DataFrame:
 
 DAILY_RETURNS_SQL = """
 WITH c AS (SELECT id, (event_time AT TIME ZONE 'UTC')::DATE AS day,
-                  arg_max(current_price, (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at))) AS close_price
+                  arg_max(current_price, (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at), symbol, name, current_price, market_cap, total_volume)) AS close_price
            FROM quote_history WHERE id IS NOT NULL AND current_price IS NOT NULL AND NOT isnan(current_price) GROUP BY 1, 2)
 SELECT id, day, close_price,
        CASE WHEN lag(close_price) OVER w = 0 THEN NULL ELSE 100.0 * (close_price / lag(close_price) OVER w - 1) END AS return_pct
@@ -598,7 +603,7 @@ def volume_leaders_daily(spark: SparkSession, base: str, n: int = 10) -> DataFra
 
 VOLUME_LEADERS_DAILY_SQL = """
 WITH v AS (SELECT (event_time AT TIME ZONE 'UTC')::DATE AS day, id,
-                  arg_max(total_volume, (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at))) AS day_volume
+                  arg_max_null(total_volume, (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at), symbol, name, current_price, market_cap, total_volume)) AS day_volume
            FROM quote_history WHERE id IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY day_volume DESC, id) AS day_rank, id, day_volume
       FROM v WHERE day_volume IS NOT NULL AND NOT isnan(day_volume))
@@ -628,9 +633,9 @@ def price_change_24h(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF)
 PRICE_CHANGE_24H_SQL = """
 WITH u AS (SELECT * FROM quote_history WHERE id IS NOT NULL AND current_price IS NOT NULL AND NOT isnan(current_price)
            AND event_time <= TIMESTAMPTZ '2026-03-28 00:00:00+00'),
-n AS (SELECT id, arg_max((current_price, event_time), (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at))) AS q
+n AS (SELECT id, arg_max((current_price, event_time), (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at), symbol, name, current_price, market_cap, total_volume)) AS q
       FROM u GROUP BY id),
-b AS (SELECT id, arg_max((current_price, event_time), (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at))) AS q
+b AS (SELECT id, arg_max((current_price, event_time), (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at), symbol, name, current_price, market_cap, total_volume)) AS q
       FROM u WHERE event_time <= TIMESTAMPTZ '2026-03-27 00:00:00+00' GROUP BY id)
 SELECT n.id, n.q[1] AS price_now, n.q[2] AS time_now, b.q[1] AS price_then, b.q[2] AS time_then,
        CASE WHEN b.q[1] = 0 THEN NULL ELSE 100.0 * (n.q[1] - b.q[1]) / b.q[1] END AS change_pct
