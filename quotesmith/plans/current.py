@@ -91,6 +91,32 @@ def current_table_drift(spark: SparkSession, base: str) -> DataFrame:
     return out.select("id", "status", F.col("s_event_time").alias("stored_time"), F.col("l_event_time").alias("latest_time"))
 
 
+CURRENT_TABLE_DRIFT_SQL = """
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_time DESC NULLS LAST, msg_partition DESC NULLS LAST,
+                                                        msg_offset DESC NULLS LAST, processed_at DESC,
+                                                        symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST,
+                                                        market_cap DESC NULLS LAST, total_volume DESC NULLS LAST) AS rn
+                          FROM current_quotes) t WHERE rn = 1),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_time DESC, msg_partition DESC, msg_offset DESC,
+                                                   position DESC, processed_at, symbol DESC NULLS LAST, name DESC NULLS LAST,
+                                                   current_price DESC NULLS LAST, market_cap DESC NULLS LAST,
+                                                   total_volume DESC NULLS LAST) AS rn
+                     FROM quote_history WHERE id IS NOT NULL) t WHERE rn = 1),
+j AS (SELECT coalesce(s.id, l.id) AS id, s.id IS NOT NULL AS in_s, l.id IS NOT NULL AS in_l, s.event_time AS stored_time,
+             l.event_time AS latest_time,
+             (s.symbol IS NOT DISTINCT FROM l.symbol AND s.name IS NOT DISTINCT FROM l.name
+              AND s.current_price IS NOT DISTINCT FROM l.current_price AND s.market_cap IS NOT DISTINCT FROM l.market_cap
+              AND s.total_volume IS NOT DISTINCT FROM l.total_volume) AS same
+      FROM s FULL JOIN l ON s.id = l.id)
+SELECT id, CASE WHEN NOT in_s THEN 'missing' WHEN NOT in_l THEN 'orphan'
+                WHEN stored_time IS NULL OR stored_time < latest_time THEN 'stale'
+                WHEN stored_time > latest_time THEN 'ahead' WHEN NOT same THEN 'changed' END AS status,
+       stored_time, latest_time
+FROM j
+WHERE NOT (in_s AND in_l AND stored_time = latest_time AND same)
+"""
+
+
 def upsert_history_into_current(spark: SparkSession, base: str, target: str = None) -> DataFrame:
     """Merge the whole landed history into the stored current table; newest version per asset wins.
 

@@ -658,6 +658,17 @@ def top_movers_24h(spark: SparkSession, base: str, n: int = 10, universe: int =
     return gainers.select(*cols).unionByName(losers.select(*cols))
 
 
+TOP_MOVERS_24H_SQL = """
+WITH c AS (""" + PRICE_CHANGE_24H_SQL + """),
+l AS (""" + LATEST_QUOTES_SQL + """),
+big AS (SELECT id FROM l ORDER BY CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END DESC NULLS LAST, id LIMIT 500),
+p AS (SELECT * FROM c WHERE change_pct IS NOT NULL AND id IN (SELECT id FROM big)),
+g AS (SELECT 'gainer' AS side, row_number() OVER (ORDER BY change_pct DESC, id) AS side_rank, id, change_pct, price_now FROM p),
+s AS (SELECT 'loser' AS side, row_number() OVER (ORDER BY change_pct ASC, id) AS side_rank, id, change_pct, price_now FROM p)
+SELECT * FROM g WHERE side_rank <= 10 UNION ALL SELECT * FROM s WHERE side_rank <= 10
+"""
+
+
 def freshness_report(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, max_age_seconds: int = 3600) -> DataFrame:
     """Per asset: last quote and landing times, the quote's age at ``as_of`` and whether it is stale."""
     t = to_timestamp_utc(as_of)

@@ -47,3 +47,15 @@ def history_compaction(spark: SparkSession, base: str, target: str = None) -> Da
     out = out.repartitionByRange("event_date", "msg_partition", "msg_offset")
     out.write.mode("errorifexists").partitionBy("event_date").parquet(target)
     return spark.read.parquet(target).select(*HISTORY_COLUMNS, "event_date")
+
+
+HISTORY_COMPACTION_SQL = """
+SELECT id, symbol, name, current_price, market_cap, total_volume, event_time, msg_partition, msg_offset, position, page, poll_id,
+       source, processed_at, (event_time AT TIME ZONE 'UTC')::DATE AS event_date
+FROM (SELECT *, row_number() OVER (PARTITION BY msg_partition, msg_offset, position
+                                   ORDER BY processed_at, id NULLS FIRST, symbol NULLS FIRST, name NULLS FIRST,
+                                            current_price NULLS FIRST, market_cap NULLS FIRST, total_volume NULLS FIRST,
+                                            event_time NULLS FIRST, page NULLS FIRST, poll_id NULLS FIRST, source NULLS FIRST) AS rn
+      FROM quote_history) t
+WHERE rn = 1
+"""
