@@ -17,7 +17,7 @@ from quotesmith.schemas import MEASURES, QUOTE, QUOTE_FIELDS, SNAPSHOT
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 # JSON white space: space, tab, line feed and carriage return.
-_JSON_SPACE_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+$"
+JSON_SPACE = " \t\n\r"
 
 
 def _col(c) -> Column:
@@ -50,7 +50,11 @@ def unwrap_payload(text, unescape: bool = True) -> Column:
 
 
 def _trimmed(text) -> Column:
-    return F.regexp_replace(_col(text), _JSON_SPACE_EDGES, "")
+    return F.btrim(_col(text), F.lit(JSON_SPACE))
+
+
+def _enclosed(t: Column, opening: str, closing: str) -> Column:
+    return (F.substring(t, 1, 1) == opening) & (F.substring(t, -1, 1) == closing)
 
 
 def json_shape(text) -> Column:
@@ -61,12 +65,11 @@ def json_shape(text) -> Column:
     """
     t = _trimmed(text)
     first = F.substring(t, 1, 1)
-    last = F.substring(F.reverse(t), 1, 1)
     as_array = F.from_json(t, "array<string>", JSON_OPTIONS)
     as_object = F.from_json(t, "map<string,string>", JSON_OPTIONS)
     return (
-        F.when((first == "[") & (last == "]") & as_array.isNotNull(), F.lit("array"))
-        .when((first == "{") & (last == "}") & as_object.isNotNull(), F.lit("object"))
+        F.when(_enclosed(t, "[", "]"), F.when(as_array.isNotNull(), F.lit("array")))
+        .when(_enclosed(t, "{", "}"), F.when(as_object.isNotNull(), F.lit("object")))
         .when(~first.isin("[", "{") & F.try_parse_json(t).isNotNull(), F.lit("scalar"))
     )
 
@@ -79,9 +82,7 @@ def parse_snapshot(text, schema=SNAPSHOT) -> Column:
     case-sensitive and NaN stays NaN.
     """
     t = _trimmed(text)
-    first = F.substring(t, 1, 1)
-    last = F.substring(F.reverse(t), 1, 1)
-    whole = ((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
+    whole = _enclosed(t, "[", "]") | _enclosed(t, "{", "}")
     return F.when(whole, F.from_json(t, schema, JSON_OPTIONS))
 
 
@@ -116,13 +117,34 @@ def decode_records(records: DataFrame, value: str = "value") -> DataFrame:
     return out.withColumn("reason", reason).drop("_text")
 
 
+def rows_with(df: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` where ``column`` is not null, filtered after the column is computed.
+
+    A plain ``where`` on a decoded column is pushed below the projections that
+    compute it, with the whole decoding inlined into the predicate.  Reading
+    the column through an outer generator keeps the filter above them, so the
+    payload is parsed once.
+    """
+    marked = df.select("*", F.explode_outer(F.array(F.col(column))).alias("_keep"))
+    return marked.where(F.col("_keep").isNotNull()).drop("_keep")
+
+
+def rows_where(df: DataFrame, condition: str) -> DataFrame:
+    """Rows of ``df`` whose boolean ``condition`` column is true, filtered as in :func:`rows_with`."""
+    flagged = df.withColumn("_flag", F.when(F.col(condition), F.lit(True)))
+    return rows_with(flagged, "_flag").drop("_flag")
+
+
 def explode_snapshot(df: DataFrame, array_col: str = "quotes", keep=()) -> DataFrame:
     """One row per non-null quote element with a non-null id, with its place from 1.
 
     ``keep`` names the record columns to carry along.  ``posexplode`` keeps the
     order of the page, so ``position`` is the element's place in the array.
+    The outer form is used on purpose: for a plain explode Catalyst infers a
+    ``size(array) > 0`` filter and pushes it below the parse with the whole
+    decoding inlined, which evaluates the parse twice outside code generation.
     """
-    exploded = df.select(*keep, F.posexplode(array_col).alias("_pos", "_q"))
+    exploded = df.select(*keep, F.posexplode_outer(array_col).alias("_pos", "_q"))
     return exploded.where(F.col("_q").isNotNull() & F.col("_q.id").isNotNull()).select(
         *keep,
         *[F.col("_q")[f].alias(f) for f in QUOTE_FIELDS],

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesmith.functions.order import cap_rank_order
-from quotesmith.functions.wire import decode_records, explode_snapshot, payload_text
+from quotesmith.functions.wire import decode_records, explode_snapshot, payload_text, rows_with
 from quotesmith.operators.keyed import match_existing as match_to_current
 from quotesmith.operators.keyed import merge_latest
 from quotesmith.operators.ranking import top_n
@@ -41,8 +41,13 @@ def decoded_records(records: DataFrame) -> DataFrame:
 
 
 def decode_quotes(records: DataFrame) -> DataFrame:
-    """Quote rows of topic records: one per element with a non-null id, with the record's coordinates."""
-    decoded = decoded_records(records).where(F.col("reason").isNull()).select("quotes", *record_coordinates())
+    """Quote rows of topic records: one per element with a non-null id, with the record's coordinates.
+
+    Records that yield nothing need no filter of their own: their parsed
+    array is null, empty or holds no element with an id, so the explode
+    drops them, and the parse runs once per record inside code generation.
+    """
+    decoded = decoded_records(records).select("quotes", *record_coordinates())
     return explode_snapshot(decoded, "quotes", keep=("event_time", "msg_partition", "msg_offset")).select(*DECODED_COLUMNS)
 
 
@@ -53,7 +58,7 @@ def decode_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, base: str) -> DataFrame:
     """Topic records that yield no quote, with the reason."""
-    recs = decoded_records(feed(spark, base)).where(F.col("reason").isNotNull())
+    recs = rows_with(decoded_records(feed(spark, base)), "reason")
     return recs.select(
         F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("event_time"), "reason", "value",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotesmith.functions.order import version_key
 from quotesmith.functions.time import utc_date
-from quotesmith.functions.wire import decode_records, explode_snapshot, parse_record, payload_text
+from quotesmith.functions.wire import decode_records, explode_snapshot, parse_record, payload_text, rows_where, rows_with
 from quotesmith.operators.keyed import latest_per_key
 from quotesmith.schemas import QUOTE_FIELDS, VERSION
 from quotesmith.sinks.tables import read_versioned, table_append, table_overwrite, table_upsert
@@ -38,7 +38,7 @@ def decode_stream(records: DataFrame) -> DataFrame:
 
 def quotes_of(decoded: DataFrame) -> DataFrame:
     """Quote rows of decoded records that yield quotes."""
-    ok = decoded.where(F.col("reason").isNull()).select(
+    ok = decoded.select(
         "quotes", F.col("timestamp").alias("event_time"), F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
     )
@@ -46,7 +46,7 @@ def quotes_of(decoded: DataFrame) -> DataFrame:
 
 
 def rejects_of(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNotNull()).select(
+    return rows_with(decoded, "reason").select(
         F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("event_time"), "reason", "value",
     )
@@ -210,8 +210,8 @@ def decode_responses_stream(responses: DataFrame, target: str, rejects: str, che
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = split_responses(batch)
-        table_append(decode_response_pages(checked.where("accepted")), target, (), batch_id)
-        bad = checked.where(~F.col("accepted")).select("response_id", "poll_id", "page", "status", "reason", "fetched_at")
+        table_append(decode_response_pages(rows_where(checked, "accepted")), target, (), batch_id)
+        bad = rows_where(checked.withColumn("_rejected", ~F.col("accepted")), "_rejected").select("response_id", "poll_id", "page", "status", "reason", "fetched_at")
         table_append(bad, rejects, (), batch_id)
 
     return load_micro_batches(responses, write, checkpoint, "raise", log, available_now=available_now)
