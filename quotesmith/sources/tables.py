@@ -12,9 +12,32 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one stored table by name from a base folder."""
-    return spark.read.parquet(table_path(base, name))
+# Tables whose rows carry whole JSON documents: parsing dominates their cost,
+# so a small, unsplittable file of them is worth spreading before parsing.
+PARSE_HEAVY_TABLES = ("feed_messages", "api_responses", "asset_details")
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = None) -> DataFrame:
+    """Read one stored table by name from a base folder.
+
+    With ``spread`` (the default for the JSON-carrying tables), a table whose
+    scan yields fewer splits than the cluster's default parallelism (a small
+    file with a single row group) is redistributed round-robin, so parsing is
+    not confined to a few tasks.  A large table already scans as many splits
+    and is left as it is, so it pays no extra shuffle.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    if spread if spread is not None else name in PARSE_HEAVY_TABLES:
+        df = spread_small(df)
+    return df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over the default parallelism when it has fewer partitions than that."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def table_scan(spark: SparkSession, target: str, fmt: str = "parquet", options=None) -> DataFrame:
