@@ -79,13 +79,21 @@ def stream_windowed_trend(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
-def stream_api_responses(spark: SparkSession, base: str) -> DataFrame:
-    """Recorded listing responses as a stream, decoded into quote rows."""
+def stream_api_responses(spark: SparkSession, base: str, checkpoint_run: str = None) -> DataFrame:
+    """The listing polled as a stream (replaying the recorded responses), decoded into quote rows.
+
+    The ``listing_api`` stream source's offset is the response time, kept in
+    the checkpoint, so a rerun with the same ``checkpoint_run`` folder reads
+    only responses recorded after the last committed batch.
+    """
     from quotesmith.plans.api import DECODED_RESPONSE_COLUMNS
+    from quotesmith.sources.rest import rest_poll_stream
+    from quotesmith.sources.tables import table_path
 
-    run = run_folder(spark, "api-stream")
+    run = checkpoint_run or run_folder(spark, "api-stream")
+    options = {"transport": "recorded", "path": table_path(base, "api_responses")}
     q = jobs.decode_responses_stream(
-        table_stream(spark, base, "api_responses"), f"{run}/quotes", f"{run}/rejects", f"{run}/checkpoint", f"{run}/log"
+        rest_poll_stream(spark, options), f"{run}/quotes", f"{run}/rejects", f"{run}/checkpoint", f"{run}/log"
     )
     run_to_end(q)
     return spark.read.parquet(f"{run}/quotes").select(*DECODED_RESPONSE_COLUMNS)

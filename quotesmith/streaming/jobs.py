@@ -203,7 +203,7 @@ def windowed_trend(history: DataFrame, target: str, checkpoint: str, watermark:
 
 
 def decode_responses_stream(responses: DataFrame, target: str, rejects: str, checkpoint: str, log: str = None,
-                            available_now: bool = True):
+                            available_now: bool = True, processing_time: str = None):
     """Recorded API responses as a stream: accepted pages to quote rows, failed fetches to rejects."""
     from quotesmith.operators.clean import split_responses
     from quotesmith.plans.api import decode_response_pages
@@ -214,7 +214,8 @@ def decode_responses_stream(responses: DataFrame, target: str, rejects: str, che
         bad = rows_where(checked.withColumn("_rejected", ~F.col("accepted")), "_rejected").select("response_id", "poll_id", "page", "status", "reason", "fetched_at")
         table_append(bad, rejects, (), batch_id)
 
-    return load_micro_batches(responses, write, checkpoint, "raise", log, available_now=available_now)
+    return load_micro_batches(responses, write, checkpoint, "raise", log, available_now=available_now,
+                              processing_time=processing_time)
 
 
 def preview_rows(records: DataFrame) -> DataFrame:

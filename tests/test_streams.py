@@ -187,3 +187,24 @@ def test_fan_out_outputs_are_independent(spark, tmp_path):
     assert all(r.id is None for r in parsed)
     assert {r.msg_offset for r in raw} == {0, 1, 2}
     assert os.path.isdir(str(tmp_path / "cp" / "raw")) and os.path.isdir(str(tmp_path / "cp" / "parsed"))
+
+
+def test_listing_stream_resumes_from_response_time(spark, tmp_path, data_root):
+    """Replay recorded responses in two deliveries; the second run reads only the newer ones."""
+    from quotesmith.plans.api import decode_response_pages
+    from quotesmith.plans.streams import stream_api_responses
+
+    table = pq.read_table(f"{data_root}/sf0.01/api_responses.parquet").sort_by("fetched_at")
+    half = table.num_rows // 2
+    base = tmp_path / "feed"
+    (base / "api_responses.parquet").mkdir(parents=True)
+    pq.write_table(table.slice(0, half), str(base / "api_responses.parquet" / "part-0.parquet"))
+    run = str(tmp_path / "run")
+    first = stream_api_responses(spark, str(base), checkpoint_run=run).count()
+    pq.write_table(table.slice(half), str(base / "api_responses.parquet" / "part-1.parquet"))
+    out = stream_api_responses(spark, str(base), checkpoint_run=run)
+    want = decode_response_pages(spark.read.parquet(f"{data_root}/sf0.01/api_responses.parquet"))
+    assert 0 < first < out.count()
+    assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
+    batches = spark.read.parquet(f"{run}/log").select("batch_id").distinct().count()
+    assert batches == 2
