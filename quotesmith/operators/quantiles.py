@@ -22,3 +22,29 @@ def median_of_integers(df: DataFrame, keys, value: str, name: str = "median") ->
     lo = F.min(F.when(F.col("_cum") >= lower_rank, F.col(value)))
     hi = F.min(F.when(F.col("_cum") >= upper_rank, F.col(value)))
     return freq.groupBy(*keys).agg(((lo + hi) / F.lit(2.0)).alias(name))
+
+
+def exact_median(df: DataFrame, keys, value: str, name: str = "median") -> DataFrame:
+    """Exact median per group of any orderable numeric column, without gathering a group in one task.
+
+    Rows are range-partitioned by (group, value), so a large group is split
+    into value slices held by different tasks, each slice ordered.  Within a
+    slice a row's rank is a ``row_number`` per (slice, group); the rows of a
+    group in earlier slices come from a small table of counts per (group,
+    slice).  Only the rows at the middle ranks survive, and their mean is the
+    median (one value for odd counts, the mean of the two middle values for
+    even counts).  Null values are ignored; groups without values are absent.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    sliced = vals.repartitionByRange(*keys, "_v").withColumn("_slice", F.spark_partition_id())
+    ranked = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy("_v")))
+    counts = ranked.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_c"))
+    before = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.select(
+        *keys, "_slice", F.coalesce(before, F.lit(0)).alias("_before"), F.sum("_c").over(Window.partitionBy(*keys)).alias("_n")
+    )
+    placed = ranked.join(counts, [*keys, "_slice"])
+    rank = F.col("_before") + F.col("_local")
+    middle = (rank == F.floor((F.col("_n") + 1) / 2)) | (rank == F.floor(F.col("_n") / 2) + 1)
+    return placed.where(middle).groupBy(*keys).agg(F.avg("_v").alias(name))

@@ -36,7 +36,7 @@ from quotesmith.functions.time import (
     whole_seconds_between,
 )
 from quotesmith.operators.keyed import distinct_rows, first_per_key, latest_per_key
-from quotesmith.operators.quantiles import median_of_integers
+from quotesmith.operators.quantiles import exact_median, median_of_integers
 from quotesmith.operators.ranking import paginate, rank_within, top_n
 from quotesmith.operators.sequence import with_previous
 from quotesmith.schemas import MEASURES, QUOTE_FIELDS, VERSION
@@ -690,18 +690,26 @@ FROM quote_history WHERE id IS NOT NULL AND processed_at <= TIMESTAMPTZ '2026-03
 
 
 def summary_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Per asset and measure over listing quotes: count, mean, sample deviation, min, median, max."""
+    """Per asset and measure over listing quotes: count, mean, sample deviation, min, median, max.
+
+    Count, mean, deviation and extremes are one aggregation with map-side
+    combining; the exact median comes from :func:`exact_median`, which never
+    holds a whole asset's values in one task, and is joined on (id, measure).
+    """
     rows = keyed_history(spark, base).where(F.col("source") == "listing").dropDuplicates()
     long = rows.select("id", *MEASURES).unpivot("id", list(MEASURES), "measure", "value")
-    v = F.when(usable("value"), F.col("value"))
-    return long.groupBy("id", "measure").agg(
+    long = long.withColumn("value", F.when(usable("value"), F.col("value")))
+    v = F.col("value")
+    stats = long.groupBy("id", "measure").agg(
         F.count(v).cast("long").alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.min(v).alias("min_value"),
-        F.median(v).alias("median"),
         F.max(v).alias("max_value"),
     )
+    medians = exact_median(long, ["id", "measure"], "value", "median")
+    out = stats.join(medians, ["id", "measure"], "left")
+    return out.select("id", "measure", "n", "mean", "stddev", "min_value", "median", "max_value")
 
 
 SUMMARY_STATS_SQL = """

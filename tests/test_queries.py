@@ -219,3 +219,17 @@ def test_price_forecast_beats_no_change_on_held_out_day(spark, data_root):
         n += 1
     assert n > 100
     assert err_model / n < 2 * (err_naive / n) + 1e-9
+
+
+def test_exact_median_splits_hot_groups(spark):
+    """A group far larger than a task still gets its exact median, odd and even counts alike."""
+    from quotesmith.operators.quantiles import exact_median
+
+    rows = [("hot", float(v)) for v in range(20001)] + [("even", 1.0), ("even", 4.0), ("one", 7.0), ("none", None)]
+    rows += [("hot", 5.0)] * 3
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    got = {r.k: r.median for r in exact_median(df, "k", "v").collect()}
+    hot = sorted([float(v) for v in range(20001)] + [5.0] * 3)
+    mid = len(hot) // 2
+    assert got["hot"] == (hot[mid] if len(hot) % 2 else (hot[mid - 1] + hot[mid]) / 2)
+    assert got["even"] == 2.5 and got["one"] == 7.0 and "none" not in got
