@@ -85,32 +85,47 @@ def upsert_current_table(records: DataFrame, table: str, checkpoint: str, initia
     return query
 
 
-def append_history(records: DataFrame, target: str, checkpoint: str, log: str = None, available_now: bool = True):
+def append_history(records: DataFrame, target: str, checkpoint: str, log: str = None, available_now: bool = True,
+                   dedup: str = "table"):
     """Append each distinct six-field quote once to a history partitioned by event date.
 
-    Per micro-batch the earliest version of each distinct quote is kept and
-    quotes already stored by earlier batches are removed with an anti join
-    (null-safe on all six fields, NaN equal to NaN).  Rows are written under
-    ``event_date=<day>/batch_id=<id>`` with dynamic overwrite, so a replayed
-    batch replaces its own rows and never appends twice.
+    ``dedup="table"`` (exact): per micro-batch the earliest version of each
+    distinct quote is kept and quotes stored by earlier batches are removed
+    with an anti join against the stored quote fields (null-safe, NaN equal
+    to NaN).  Its cost per batch grows with the stored history, which suits
+    hourly or daily triggers.
+
+    ``dedup="state"``: the seen quotes live in the streaming state store
+    (``dropDuplicates`` on the six fields), so a batch costs in proportion to
+    its own size, for frequent triggers on a large history; which copy of a
+    quote wins inside one batch is then not fixed.
+
+    Rows are written under ``event_date=<day>/batch_id=<id>`` with dynamic
+    overwrite, so a replayed batch replaces its own rows and never appends
+    twice.
     """
     from quotesmith.operators.keyed import distinct_rows
     from quotesmith.sinks.tables import _fs
 
     spark = records.sparkSession
+    if dedup not in ("table", "state"):
+        raise ValueError("dedup must be 'table' or 'state'")
+    quotes_stream = quotes_of(decode_stream(records))
+    if dedup == "state":
+        quotes_stream = quotes_stream.dropDuplicates(list(QUOTE_FIELDS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        quotes = quotes_of(batch)
         order = version_key(VERSION)
-        firsts = distinct_rows(quotes, QUOTE_FIELDS, order, ("event_time", "msg_partition", "msg_offset", "position"))
+        firsts = distinct_rows(batch, QUOTE_FIELDS, order, ("event_time", "msg_partition", "msg_offset", "position"))
         fs, root = _fs(spark, target)
-        if fs.exists(root):
+        if dedup == "table" and fs.exists(root):
             stored = spark.read.parquet(target).where(F.col("batch_id") < batch_id).select(*QUOTE_FIELDS)
             cond = [firsts[c].eqNullSafe(stored[c]) for c in QUOTE_FIELDS]
             firsts = firsts.join(stored, cond, "left_anti")
         table_append(firsts.withColumn("event_date", utc_date("event_time")), target, ("event_date",), batch_id)
 
-    return load_micro_batches(decode_stream(records), write, checkpoint, "raise", log, available_now=available_now)
+    return load_micro_batches(quotes_stream, write, checkpoint, "raise", log, available_now=available_now,
+                              cache_batch=dedup == "table")
 
 
 def first_seen(records: DataFrame, target: str, checkpoint: str, available_now: bool = True):

@@ -151,13 +151,14 @@ def test_failed_write_is_quarantined(spark, tmp_path):
     assert outcomes == {0: "ok", 1: "quarantined", 2: "ok"}
 
 
-def test_history_append_drops_returning_quotes_and_replays(spark, tmp_path):
+@pytest.mark.parametrize("dedup", ["table", "state"])
+def test_history_append_drops_returning_quotes_and_replays(spark, tmp_path, dedup):
     src, target, cp = str(tmp_path / "topic"), str(tmp_path / "hist"), str(tmp_path / "cp")
     write_batch(src, 0, [("a", 1.0)], offset=0)
     write_batch(src, 1, [("a", 2.0)], offset=1)
-    run_to_end(jobs.append_history(stream(spark, src), target, cp))
+    run_to_end(jobs.append_history(stream(spark, src), target, cp, dedup=dedup))
     write_batch(src, 2, [("a", 1.0)], offset=2)
-    run_to_end(jobs.append_history(stream(spark, src), target, cp))
+    run_to_end(jobs.append_history(stream(spark, src), target, cp, dedup=dedup))
     rows = spark.read.parquet(target).collect()
     assert sorted(r.current_price for r in rows) == [1.0, 2.0]
     assert {str(r.event_date) for r in rows} == {"2026-03-02", "2026-03-03"}
