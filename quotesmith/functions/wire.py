@@ -87,8 +87,13 @@ def parse_snapshot(text, schema=SNAPSHOT) -> Column:
 
 
 def parse_record(text, schema=QUOTE) -> Column:
-    """Parse text as one flat JSON object; anything else gives a struct of nulls."""
-    return F.from_json(_col(text), schema, JSON_OPTIONS)
+    """Parse text as exactly one flat JSON object; anything else gives null fields.
+
+    Arrays and wrapped or truncated text give a struct of nulls (Spark's
+    permissive parse); text with anything after the object gives null.
+    """
+    t = _col(text)
+    return F.when(_enclosed(_trimmed(t), "{", "}") | t.isNull(), F.from_json(t, schema, JSON_OPTIONS))
 
 
 def decode_records(records: DataFrame, value: str = "value") -> DataFrame:

@@ -209,3 +209,55 @@ def test_listing_stream_resumes_from_response_time(spark, tmp_path, data_root):
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
     batches = spark.read.parquet(f"{run}/log").select("batch_id").distinct().count()
     assert batches == 2
+
+
+def test_stream_upsert_matches_batch_merge(spark, data_root):
+    """The main job's final table equals the batch merge of the stored table and every decoded quote."""
+    from quotesmith.operators.keyed import merge_latest
+    from quotesmith.plans.current import CURRENT_COLUMNS, upsert_order
+    from quotesmith.plans.feed import decode_messages
+    from quotesmith.plans.streams import stream_upsert_current_table
+
+    for table_set in ("sf0.01", "odd"):
+        base = f"{data_root}/{table_set}"
+        got = stream_upsert_current_table(spark, base).drop("processed_at")
+        cols = CURRENT_COLUMNS + ("position",)
+        current = read_table(spark, base, "current_quotes").withColumn("position", F.lit(0)).select(*cols)
+        quotes = decode_messages(spark, base).withColumn("processed_at", F.current_timestamp()).select(*cols)
+        want = merge_latest(current, quotes, "id", upsert_order(), cols).select(*got.columns)
+        assert got.count() == want.count() == current.select("id").union(quotes.select("id")).distinct().count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_append_history_matches_batch_distinct(spark, data_root):
+    from quotesmith.operators.keyed import distinct_rows
+    from quotesmith.plans.feed import decode_messages
+    from quotesmith.plans.streams import stream_append_history
+    from quotesmith.schemas import QUOTE_FIELDS
+
+    base = f"{data_root}/sf0.01"
+    got = stream_append_history(spark, base).drop("event_date")
+    want = distinct_rows(decode_messages(spark, base), QUOTE_FIELDS, version_key(VERSION),
+                         ("event_time", "msg_partition", "msg_offset", "position")).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_console_preview_matches_plain_parse(spark, data_root):
+    from quotesmith.plans.streams import console_record_preview
+
+    base = f"{data_root}/sf0.1"
+    want = []
+    for rec in pq.read_table(f"{base}/feed_messages.parquet").to_pylist():
+        fields = (None,) * 6
+        try:
+            doc = json.loads(bytes(rec["value"]).decode("utf-8")) if rec["value"] else None
+        except (UnicodeDecodeError, ValueError):
+            doc = None
+        if isinstance(doc, dict):
+            def num(v):
+                return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+            fields = (doc.get("id"), doc.get("symbol"), doc.get("name"), num(doc.get("current_price")),
+                      num(doc.get("market_cap")), num(doc.get("total_volume")))
+        want.append(tuple("NaN" if isinstance(x, float) and x != x else x for x in fields))
+    got = [tuple("NaN" if isinstance(x, float) and x != x else x for x in r) for r in console_record_preview(spark, base).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
