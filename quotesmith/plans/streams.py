@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotesmith.operators.clean import check_table_contract
 from quotesmith.session import run_folder
-from quotesmith.sinks.tables import read_versioned, table_append
+from quotesmith.sinks.tables import read_table_rows, read_versioned, table_append
 from quotesmith.sources.tables import read_table
 from quotesmith.sources.topic import feed_stream, table_stream
 from quotesmith.streaming import jobs
@@ -39,7 +39,7 @@ def stream_append_history(spark: SparkSession, base: str) -> DataFrame:
     run = run_folder(spark, "append-history")
     run_to_end(jobs.append_history(feed_stream(spark, base), f"{run}/history", f"{run}/checkpoint", f"{run}/log"))
     cols = jobs.DECODED_COLUMNS + ("event_date",)
-    return spark.read.parquet(f"{run}/history").select(*cols)
+    return read_table_rows(spark, f"{run}/history").select(*cols)
 
 
 def stream_first_seen(spark: SparkSession, base: str) -> DataFrame:
@@ -96,7 +96,7 @@ def stream_api_responses(spark: SparkSession, base: str, checkpoint_run: str = N
         rest_poll_stream(spark, options), f"{run}/quotes", f"{run}/rejects", f"{run}/checkpoint", f"{run}/log"
     )
     run_to_end(q)
-    return spark.read.parquet(f"{run}/quotes").select(*DECODED_RESPONSE_COLUMNS)
+    return read_table_rows(spark, f"{run}/quotes").select(*DECODED_RESPONSE_COLUMNS)
 
 
 def _contract_writer(target: str):
@@ -119,7 +119,7 @@ def stream_micro_batch_log(spark: SparkSession, base: str) -> DataFrame:
     q = load_micro_batches(quotes, _contract_writer(f"{run}/table"), f"{run}/checkpoint", "quarantine",
                            f"{run}/log", f"{run}/quarantine")
     run_to_end(q)
-    log = spark.read.parquet(f"{run}/log")
+    log = read_table_rows(spark, f"{run}/log")
     return log.select(F.col("batch_id").cast("long").alias("batch_id"), "n_rows", "outcome", "error", "logged_at")
 
 
@@ -130,19 +130,17 @@ def stream_quarantine_failed_batches(spark: SparkSession, base: str) -> DataFram
     q = load_micro_batches(quotes, _contract_writer(f"{run}/table"), f"{run}/checkpoint", "quarantine",
                            f"{run}/log", f"{run}/quarantine")
     run_to_end(q)
-    from quotesmith.sinks.tables import _fs
-
-    fs, root = _fs(spark, f"{run}/quarantine")
-    if not fs.exists(root):
-        return quotes.sparkSession.createDataFrame([], "batch_id bigint, error string, id string")
-    return spark.read.parquet(f"{run}/quarantine")
+    aside = read_table_rows(spark, f"{run}/quarantine")
+    if aside is None:
+        return spark.createDataFrame([], "batch_id bigint, error string, id string")
+    return aside.drop("attempt")
 
 
 def console_record_preview(spark: SparkSession, base: str) -> DataFrame:
     """Each record parsed as one flat quote object and printed per micro-batch; returns the rows."""
     run = run_folder(spark, "record-preview")
     run_to_end(jobs.record_preview(feed_stream(spark, base), f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select(*jobs.QUOTE_FIELDS)
+    return read_table_rows(spark, f"{run}/out").select(*jobs.QUOTE_FIELDS)
 
 
 def raw_and_parsed_fan_out(spark: SparkSession, base: str) -> DataFrame:

@@ -5,8 +5,8 @@ written by the caller's ``writer(batch, batch_id)``, and recorded in a log
 table with its row count, outcome and error text.  ``on_error='raise'``
 stops the query, so a restart retries the batch from the checkpoint;
 ``on_error='quarantine'`` stores the batch aside with its id and error and
-carries on.  Log and quarantine rows are partitioned by batch id and written
-with dynamic overwrite, so a replayed batch replaces its own entries.
+carries on.  Log and quarantine rows are committed once per batch id
+(:mod:`quotesmith.sinks.commits`), so a replayed batch adds nothing twice.
 """
 
 import datetime
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotesmith.sinks.commits import append_batch
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -31,8 +33,8 @@ def _write_log(batch: DataFrame, log_dir: str, batch_id: int, n_rows, outcome: s
         return
     spark = batch.sparkSession
     now = datetime.datetime.now(datetime.timezone.utc)
-    row = spark.createDataFrame([(int(batch_id), n_rows, outcome, error, now)], LOG_SCHEMA)
-    row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_dir)
+    row = spark.createDataFrame([(int(batch_id), n_rows, outcome, error, now)], LOG_SCHEMA).drop("batch_id")
+    append_batch(row, log_dir, batch_id)
 
 
 def batch_handler(writer, on_error: str = "raise", log_dir: str = None, quarantine_dir: str = None,
@@ -62,11 +64,7 @@ def batch_handler(writer, on_error: str = "raise", log_dir: str = None, quaranti
                 if on_error == "raise":
                     _write_log(batch, log_dir, batch_id, n_rows, "failed", error)
                     raise
-                aside = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn("error", F.lit(error))
-                (
-                    aside.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id").parquet(quarantine_dir)
-                )
+                append_batch(batch.withColumn("error", F.lit(error)), quarantine_dir, batch_id)
                 _write_log(batch, log_dir, batch_id, n_rows, "quarantined", error)
                 return
             _write_log(batch, log_dir, batch_id, n_rows, "ok")

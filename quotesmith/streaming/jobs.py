@@ -23,7 +23,7 @@ from quotesmith.functions.time import utc_date
 from quotesmith.functions.wire import decode_records, explode_snapshot, parse_record, payload_text, rows_where, rows_with
 from quotesmith.operators.keyed import latest_per_key
 from quotesmith.schemas import QUOTE_FIELDS, VERSION
-from quotesmith.sinks.tables import read_versioned, table_append, table_overwrite, table_upsert
+from quotesmith.sinks.tables import read_table_rows, read_versioned, table_append, table_overwrite, table_upsert
 from quotesmith.sinks.topic import console_preview
 from quotesmith.streaming.batches import load_micro_batches, run_to_end
 
@@ -100,12 +100,11 @@ def append_history(records: DataFrame, target: str, checkpoint: str, log: str =
     its own size, for frequent triggers on a large history; which copy of a
     quote wins inside one batch is then not fixed.
 
-    Rows are written under ``event_date=<day>/batch_id=<id>`` with dynamic
-    overwrite, so a replayed batch replaces its own rows and never appends
-    twice.
+    Rows are committed once per batch (partitioned by event date), so a
+    replayed batch never appends twice; read them with
+    :func:`quotesmith.sinks.tables.read_table_rows`.
     """
     from quotesmith.operators.keyed import distinct_rows
-    from quotesmith.sinks.tables import _fs
 
     spark = records.sparkSession
     if dedup not in ("table", "state"):
@@ -117,9 +116,9 @@ def append_history(records: DataFrame, target: str, checkpoint: str, log: str =
     def write(batch: DataFrame, batch_id: int) -> None:
         order = version_key(VERSION)
         firsts = distinct_rows(batch, QUOTE_FIELDS, order, ("event_time", "msg_partition", "msg_offset", "position"))
-        fs, root = _fs(spark, target)
-        if dedup == "table" and fs.exists(root):
-            stored = spark.read.parquet(target).where(F.col("batch_id") < batch_id).select(*QUOTE_FIELDS)
+        stored = read_table_rows(spark, target, before_batch=batch_id) if dedup == "table" else None
+        if stored is not None:
+            stored = stored.select(*QUOTE_FIELDS)
             cond = [firsts[c].eqNullSafe(stored[c]) for c in QUOTE_FIELDS]
             firsts = firsts.join(stored, cond, "left_anti")
         table_append(firsts.withColumn("event_date", utc_date("event_time")), target, ("event_date",), batch_id)

@@ -1,44 +1,46 @@
-"""Committed consumer-group offsets kept as small JSON files on shared storage."""
+"""Committed consumer-group offsets kept as small numbered JSON files on shared storage.
+
+Each commit is a new file ``offsets-<n>.json`` created only if absent; the
+newest one holds the group's position.  Old commits are never rewritten.
+"""
 
 import json
 
 from pyspark.sql import SparkSession
 
+from quotesmith.sinks.commits import _read_text, create_if_absent
 from quotesmith.sinks.tables import _fs
 
-_COMMIT_FILE = "offsets.json"
+
+def _commit_numbers(spark: SparkSession, group_dir: str) -> list:
+    fs, root = _fs(spark, group_dir)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("offsets-") and name.endswith(".json"):
+            out.append(int(name[len("offsets-"):-len(".json")]))
+    return sorted(out)
+
+
+def _commit_file(group_dir: str, n: int) -> str:
+    return f"{group_dir.rstrip('/')}/offsets-{n:012d}.json"
 
 
 def load_commit(spark: SparkSession, group_dir: str) -> dict:
     """The group's committed offsets (partition -> next offset), empty when nothing was committed."""
-    fs, _ = _fs(spark, group_dir)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{group_dir.rstrip('/')}/{_COMMIT_FILE}")
-    if not fs.exists(path):
+    numbers = _commit_numbers(spark, group_dir)
+    if not numbers:
         return {}
-    stream = fs.open(path)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = []
-        line = reader.readLine()
-        while line is not None:
-            text.append(line)
-            line = reader.readLine()
-    finally:
-        stream.close()
-    return {int(k): int(v) for k, v in json.loads("".join(text) or "{}").items()}
+    text = _read_text(spark, _commit_file(group_dir, numbers[-1])) or "{}"
+    return {int(k): int(v) for k, v in json.loads(text).items()}
 
 
 def save_commit(spark: SparkSession, group_dir: str, offsets: dict) -> None:
-    """Replace the group's committed offsets (written to a new file, then renamed over the old one)."""
-    jvm = spark.sparkContext._jvm
-    fs, _ = _fs(spark, group_dir)
-    final = jvm.org.apache.hadoop.fs.Path(f"{group_dir.rstrip('/')}/{_COMMIT_FILE}")
-    staged = jvm.org.apache.hadoop.fs.Path(f"{group_dir.rstrip('/')}/.{_COMMIT_FILE}.tmp")
-    out = fs.create(staged, True)
-    try:
-        out.write(bytearray(json.dumps({str(k): int(v) for k, v in sorted(offsets.items())}).encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(staged, final)
+    """Record the group's new offsets as the next numbered commit."""
+    numbers = _commit_numbers(spark, group_dir)
+    n = numbers[-1] + 1 if numbers else 0
+    payload = json.dumps({str(k): int(v) for k, v in sorted(offsets.items())})
+    if not create_if_absent(spark, _commit_file(group_dir, n), payload):
+        raise RuntimeError(f"another consumer committed offsets for {group_dir} at the same time")

@@ -178,6 +178,7 @@ def test_resume_consumer_commits_progress(spark, data_root, table_set, tmp_path)
     commit = load_commit(spark, group)
     assert commit[part] == last + 1
     save_commit(spark, group, {part: last})
+    assert load_commit(spark, group) == {part: last}
     third = feed.resume_consumer(spark, base, group).collect()
     assert [(r.partition, r.offset) for r in third] == [(part, last)]
 

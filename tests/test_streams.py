@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotesmith.functions.order import version_key
 from quotesmith.schemas import VERSION
-from quotesmith.sinks.tables import read_versioned, table_upsert
+from quotesmith.sinks.tables import read_table_rows, read_versioned, table_upsert
 from quotesmith.sources.tables import read_table
 from quotesmith.sources.topic import table_stream, topic_stream
 from quotesmith.streaming import jobs
@@ -87,7 +87,7 @@ def test_restart_reads_only_new_batches(spark, tmp_path):
     write_batch(src, 2, BATCHES[2], offset=2)
     run_to_end(jobs.upsert_current_table(stream(spark, src), table, cp, log=str(tmp_path / "log")))
     assert prices(read_versioned(spark, table)) == {"a": 5.0, "b": 4.0, "c": 6.0}
-    log = spark.read.parquet(str(tmp_path / "log")).orderBy("batch_id").collect()
+    log = read_table_rows(spark, str(tmp_path / "log")).orderBy("batch_id").collect()
     assert [(r.batch_id, r.n_rows, r.outcome) for r in log] == [(0, 1, "ok"), (1, 1, "ok"), (2, 1, "ok")]
 
 
@@ -145,9 +145,9 @@ def test_failed_write_is_quarantined(spark, tmp_path):
                            "quarantine", str(tmp_path / "log"), str(tmp_path / "aside"))
     run_to_end(q)
     assert prices(read_versioned(spark, table)) == {"a": 5.0, "b": 2.0, "c": 6.0}
-    aside = spark.read.parquet(str(tmp_path / "aside")).collect()
+    aside = read_table_rows(spark, str(tmp_path / "aside")).collect()
     assert {r.batch_id for r in aside} == {1} and "target unavailable" in aside[0].error
-    outcomes = {r.batch_id: r.outcome for r in spark.read.parquet(str(tmp_path / "log")).collect()}
+    outcomes = {r.batch_id: r.outcome for r in read_table_rows(spark, str(tmp_path / "log")).collect()}
     assert outcomes == {0: "ok", 1: "quarantined", 2: "ok"}
 
 
@@ -159,7 +159,7 @@ def test_history_append_drops_returning_quotes_and_replays(spark, tmp_path, dedu
     run_to_end(jobs.append_history(stream(spark, src), target, cp, dedup=dedup))
     write_batch(src, 2, [("a", 1.0)], offset=2)
     run_to_end(jobs.append_history(stream(spark, src), target, cp, dedup=dedup))
-    rows = spark.read.parquet(target).collect()
+    rows = read_table_rows(spark, target).collect()
     assert sorted(r.current_price for r in rows) == [1.0, 2.0]
     assert {str(r.event_date) for r in rows} == {"2026-03-02", "2026-03-03"}
 
@@ -207,7 +207,7 @@ def test_listing_stream_resumes_from_response_time(spark, tmp_path, data_root):
     want = decode_response_pages(spark.read.parquet(f"{data_root}/sf0.01/api_responses.parquet"))
     assert 0 < first < out.count()
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
-    batches = spark.read.parquet(f"{run}/log").select("batch_id").distinct().count()
+    batches = read_table_rows(spark, f"{run}/log").select("batch_id").distinct().count()
     assert batches == 2
 
 
