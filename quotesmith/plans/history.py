@@ -23,7 +23,6 @@ from quotesmith.functions.order import (
     exact_avg,
     exact_sum,
     latest_first,
-    number_or_null,
     usable,
     version_key,
 )
@@ -805,3 +804,55 @@ def encode_snapshots(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_quotes"),
         quotes_json("position").alias("value"),
     )
+
+
+# ------------------------------------------------------------ board history
+
+
+def board_history(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """The top-100 board as of the end of every day, for the dashboard's history slider.
+
+    Built on :func:`end_of_day_snapshot`; the ranking window is partitioned by
+    day, so each window holds one day's assets (bounded by the asset universe).
+    """
+    snap = end_of_day_snapshot(spark, base)
+    ranked = rank_within(snap, "day", cap_rank_order(), n, "market_rank")
+    return ranked.select("day", "market_rank", "id", "symbol", "name", "current_price", "market_cap")
+
+
+BOARD_HISTORY_SQL = """
+WITH s AS (""" + END_OF_DAY_SNAPSHOT_SQL + """),
+r AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END
+                                     DESC NULLS LAST, id) AS market_rank, id, symbol, name, current_price, market_cap FROM s)
+SELECT * FROM r WHERE market_rank <= 100
+"""
+
+
+def top100_churn_daily(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """Assets that entered or left the top 100 from one day to the next.
+
+    ``entered`` rows carry the rank on the day; ``left`` rows the rank on the
+    day before.  The first day of the history has no previous board and no rows.
+    """
+    board = board_history(spark, base, n).select("day", "id", "market_rank")
+    prev = board.select(F.date_add("day", 1).alias("day"), "id", F.col("market_rank").alias("prev_rank"))
+    first_day = board.select(F.min("day")).scalar()
+    both = board.join(prev, ["day", "id"], "full").where(F.col("day") > first_day)
+    last_day = board.select(F.max("day")).scalar()
+    both = both.where(F.col("day") <= last_day)
+    change = F.when(F.col("prev_rank").isNull(), F.lit("entered")).when(F.col("market_rank").isNull(), F.lit("left"))
+    out = both.withColumn("change", change).where(F.col("change").isNotNull())
+    return out.select("day", "id", "change", F.coalesce("market_rank", "prev_rank").alias("market_rank"))
+
+
+TOP100_CHURN_DAILY_SQL = """
+WITH b AS (""" + BOARD_HISTORY_SQL + """),
+p AS (SELECT day + 1 AS day, id, market_rank AS prev_rank FROM b),
+j AS (SELECT coalesce(b.day, p.day) AS day, coalesce(b.id, p.id) AS id, b.market_rank, p.prev_rank
+      FROM b FULL JOIN p ON b.day = p.day AND b.id = p.id)
+SELECT day::DATE AS day, id, CASE WHEN prev_rank IS NULL THEN 'entered' ELSE 'left' END AS change,
+       coalesce(market_rank, prev_rank) AS market_rank
+FROM j
+WHERE (prev_rank IS NULL OR market_rank IS NULL)
+  AND day > (SELECT min(day) FROM b) AND day <= (SELECT max(day) FROM b)
+"""

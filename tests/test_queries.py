@@ -234,3 +234,29 @@ def test_exact_median_splits_hot_groups(spark):
     mid = len(hot) // 2
     assert got["hot"] == (hot[mid] if len(hot) % 2 else (hot[mid - 1] + hot[mid]) / 2)
     assert got["even"] == 2.5 and got["one"] == 7.0 and "none" not in got
+
+
+def test_implied_eur_rates_match_plain_computation(spark, data_root):
+    import statistics
+
+    from tests.reference_decoders import decode_value as decode
+
+    base = f"{data_root}/sf0.1"
+    prices = collections.defaultdict(list)
+    for r in pq.read_table(f"{base}/api_responses.parquet").to_pylist():
+        if r["status"] != 200 or r["body"] is None:
+            continue
+        _, rows = decode(r["body"].encode("utf-8"))
+        for _, asset, _, _, price, _, _ in rows:
+            if price is not None and not math.isnan(price) and price > 0:
+                prices[(r["poll_id"], asset, r["vs_currency"])].append(price)
+    ratios = collections.defaultdict(list)
+    for (poll, asset, cur), values in prices.items():
+        if cur == "eur" and (poll, asset, "usd") in prices:
+            usd = prices[(poll, asset, "usd")]
+            ratios[poll].append((sum(values) / len(values)) / (sum(usd) / len(usd)))
+    got = {r.poll_id: r for r in api.implied_eur_rates(spark, base).collect()}
+    assert set(got) == set(ratios) and ratios
+    for poll, values in ratios.items():
+        assert got[poll].n_assets == len(values)
+        assert math.isclose(got[poll].eur_per_usd, statistics.median(values), rel_tol=1e-12)
