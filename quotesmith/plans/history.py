@@ -131,7 +131,7 @@ def asset_dimension_rows(spark: SparkSession, base: str) -> DataFrame:
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
         F.count(F.lit(1)).cast("long").alias("n_quotes"),
-        F.count_distinct("name").cast("long").alias("n_names"),
+        F.size(F.collect_set("name")).cast("long").alias("n_names"),
     ).select("id", "_latest.symbol", "_latest.name", "first_seen", "last_seen", "n_quotes", "n_names")
 
 

@@ -9,8 +9,10 @@ pages are fetched in parallel on executors.  The transport is pluggable:
   document per asset instead.
 * ``transport=recorded`` replays stored responses (``path`` to a Parquet table
   with the columns of ``api_responses``), so jobs can be rebuilt and tested
-  without the network.  Each partition reads only its page with a pushed-down
-  Parquet filter.
+  without the network.  Each partition is one Parquet row group (row groups
+  fetched before the stream's offset are skipped from their statistics); it
+  is filtered to the requested pages or times and handed to Spark as Arrow
+  record batches, not Python rows.
 
 As a stream the offset is the response time in microseconds, stored in the
 checkpoint: each micro-batch holds the responses fetched after the previous
@@ -35,14 +37,21 @@ DETAIL_SCHEMA = "id string, fetched_at timestamp, status int, body string"
 
 
 class PagePartition(InputPartition):
-    """One page of the listing (or one asset id in detail mode) within a time range."""
+    """One page of the listing (or one asset id in detail mode), or one row group of recorded responses.
 
-    def __init__(self, page=None, asset=None, after_us=None, until_us=None):
-        super().__init__(page)
+    ``pages`` restricts a recorded row group to those page numbers;
+    ``after_us`` / ``until_us`` restrict it to a range of fetch times.
+    """
+
+    def __init__(self, page=None, asset=None, after_us=None, until_us=None, file=None, row_group=None, pages=None):
+        super().__init__(page if file is None else (file, row_group))
         self.page = page
         self.asset = asset
         self.after_us = after_us
         self.until_us = until_us
+        self.file = file
+        self.row_group = row_group
+        self.pages = pages
 
 
 def _utc_from_micros(us: int) -> datetime.datetime:
@@ -85,26 +94,43 @@ class _Options:
         return [int(self.get("page", 1))]
 
 
-def _recorded_rows(opts: _Options, part: PagePartition):
+RECORDED_COLUMNS = ["response_id", "poll_id", "page", "per_page", "vs_currency", "status", "body", "fetched_at"]
+
+
+def _row_groups(path: str, after_us=None):
+    """(file, row group) pairs of a recorded responses table, skipping groups fetched before ``after_us``."""
     import pyarrow.dataset as ds
 
-    data = ds.dataset(opts.get("path"), format="parquet")
-    cond = None
-    if part.page is not None:
-        cond = ds.field("page") == part.page
+    out = []
+    for fragment in ds.dataset(path, format="parquet").get_fragments():
+        for group in fragment.row_groups:
+            stats = group.statistics.get("fetched_at") if group.statistics else None
+            if after_us is not None and stats and stats.get("max") is not None and _micros(stats["max"]) <= after_us:
+                continue
+            out.append((fragment.path, group.id))
+    return out
+
+
+def _recorded_rows(opts: _Options, part: PagePartition):
+    """Arrow record batches of one recorded row group, filtered to the partition's pages and times."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    table = pq.ParquetFile(part.file).read_row_group(part.row_group, columns=RECORDED_COLUMNS)
+    keep = pa.array([True] * table.num_rows)
+    if part.pages is not None:
+        keep = pc.and_(keep, pc.is_in(table["page"], value_set=pa.array(part.pages, pa.int32())))
     if opts.get("vs_currency"):
-        c = ds.field("vs_currency") == opts.get("vs_currency")
-        cond = c if cond is None else cond & c
+        keep = pc.and_(keep, pc.equal(table["vs_currency"], opts.get("vs_currency")))
+    fetched = pc.cast(table["fetched_at"], pa.int64())
     if part.after_us is not None:
-        c = ds.field("fetched_at") > _utc_from_micros(part.after_us)
-        cond = c if cond is None else cond & c
+        keep = pc.and_(keep, pc.greater(fetched, part.after_us))
     if part.until_us is not None:
-        c = ds.field("fetched_at") <= _utc_from_micros(part.until_us)
-        cond = c if cond is None else cond & c
-    cols = ["response_id", "poll_id", "page", "per_page", "vs_currency", "status", "body", "fetched_at"]
-    for batch in data.to_batches(columns=cols, filter=cond):
-        for row in batch.to_pylist():
-            yield tuple(row[c] for c in cols)
+        keep = pc.and_(keep, pc.less_equal(fetched, part.until_us))
+    for batch in table.filter(pc.fill_null(keep, False)).to_batches():
+        if batch.num_rows:
+            yield batch
 
 
 class _ListingReaderBase:
@@ -142,6 +168,9 @@ class ListingReader(_ListingReaderBase, DataSourceReader):
         if self.opts.get("mode") == "detail":
             ids = [i for i in (self.opts.get("ids") or "").split(",") if i]
             return [PagePartition(asset=i) for i in ids]
+        if self.opts.get("transport", "http") == "recorded":
+            pages = self.opts.pages()
+            return [PagePartition(file=f, row_group=g, pages=pages) for f, g in _row_groups(self.opts.get("path"))]
         return [PagePartition(page=p) for p in self.opts.pages()]
 
     def read(self, partition):
@@ -172,8 +201,12 @@ class ListingStreamReader(_ListingReaderBase, DataSourceStreamReader):
         return {"fetched_us": self._available_us()}
 
     def partitions(self, start, end):
-        pages = self.opts.pages() if self.opts.get("pages") or self.opts.get("page") else [None]
-        return [PagePartition(page=p, after_us=start["fetched_us"], until_us=end["fetched_us"]) for p in pages]
+        after, until = start["fetched_us"], end["fetched_us"]
+        if self.opts.get("transport", "http") == "recorded":
+            pages = self.opts.pages() if self.opts.get("pages") or self.opts.get("page") else None
+            return [PagePartition(file=f, row_group=g, pages=pages, after_us=after, until_us=until)
+                    for f, g in _row_groups(self.opts.get("path"), after)]
+        return [PagePartition(page=p, after_us=after, until_us=until) for p in self.opts.pages()]
 
     def read(self, partition):
         yield from self._read(partition)
