@@ -9,10 +9,16 @@ from quotesmith.sources.rest import rest_detail_lookup, rest_page_scan
 from quotesmith.sources.tables import read_table, table_path, table_scan
 
 
-def test_page_scan_reads_one_partition_per_page(spark, data_root):
+def test_live_scan_plans_one_partition_per_page():
+    from quotesmith.sources.rest import ListingReader
+
+    parts = ListingReader({"transport": "http", "url": "https://listing.invalid/markets", "pages": "3"}).partitions()
+    assert [p.page for p in parts] == [1, 2, 3]
+
+
+def test_recorded_scan_returns_requested_pages(spark, data_root):
     base = f"{data_root}/sf0.01"
     df = rest_page_scan(spark, 3, {"transport": "recorded", "path": table_path(base, "api_responses")})
-    assert df.rdd.getNumPartitions() == 3
     want = read_table(spark, base, "api_responses").where(F.col("page") <= 3)
     assert df.select(*want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(df.select(*want.columns)).count() == 0
