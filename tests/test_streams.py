@@ -261,3 +261,29 @@ def test_console_preview_matches_plain_parse(spark, data_root):
         want.append(tuple("NaN" if isinstance(x, float) and x != x else x for x in fields))
     got = [tuple("NaN" if isinstance(x, float) and x != x else x for x in r) for r in console_record_preview(spark, base).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_raw_fan_out_text_matches_plain_decode(spark, data_root):
+    from quotesmith.plans.streams import raw_and_parsed_fan_out
+
+    base = f"{data_root}/sf0.01"
+    want = []
+    for rec in pq.read_table(f"{base}/feed_messages.parquet").to_pylist():
+        try:
+            text = None if rec["value"] is None else bytes(rec["value"]).decode("utf-8")
+        except UnicodeDecodeError:
+            text = None
+        want.append((rec["partition"], rec["offset"], text))
+    got = [tuple(r) for r in raw_and_parsed_fan_out(spark, base).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_stream_first_seen_emits_each_id_once(spark, data_root):
+    from quotesmith.plans.feed import decode_messages
+    from quotesmith.plans.streams import stream_first_seen
+
+    base = f"{data_root}/sf0.01"
+    got = stream_first_seen(spark, base)
+    decoded = decode_messages(spark, base).drop("position")
+    assert got.count() == got.select("id").distinct().count() == decoded.select("id").distinct().count()
+    assert got.select(*decoded.columns).exceptAll(decoded).count() == 0
