@@ -319,7 +319,8 @@ FROM p
 
 
 def _poll_times(spark: SparkSession, base: str) -> DataFrame:
-    rows = listing_history(spark, base)
+    """Each listing poll's time (its earliest row) and collector (its smallest topic partition), all ids included."""
+    rows = history(spark, base).where((F.col("source") == "listing") & F.col("poll_id").isNotNull())
     return rows.groupBy("poll_id").agg(F.min("event_time").alias("poll_time"), F.min("msg_partition").alias("msg_partition"))
 
 
@@ -344,7 +345,7 @@ def poll_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 POLL_GAPS_SQL = """
 WITH p AS (SELECT poll_id, min(event_time) AS poll_time, min(msg_partition) AS msg_partition FROM quote_history
-           WHERE source = 'listing' AND poll_id IS NOT NULL AND id IS NOT NULL GROUP BY poll_id),
+           WHERE source = 'listing' AND poll_id IS NOT NULL GROUP BY poll_id),
 g AS (SELECT msg_partition, poll_id, lag(poll_id) OVER w AS prev_poll_id,
              floor((epoch_us(poll_time) - epoch_us(lag(poll_time) OVER w)) / 1000000)::BIGINT AS gap_seconds
       FROM p WINDOW w AS (PARTITION BY msg_partition ORDER BY poll_time, poll_id)),
@@ -357,7 +358,8 @@ WHERE g.prev_poll_id IS NOT NULL AND g.gap_seconds > 2 * m.med
 def rank_movers_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per day and asset: rank in the day's first and last listing poll and the places it moved."""
     per_asset = _poll_latest(spark, base)
-    polls = per_asset.groupBy("poll_id").agg(F.min("event_time").alias("poll_time")).withColumn("day", utc_date("poll_time"))
+    polls = listing_history(spark, base).groupBy("poll_id").agg(F.min("event_time").alias("poll_time"))
+    polls = polls.withColumn("day", utc_date("poll_time"))
     ends = polls.groupBy("day").agg(
         F.min_by("poll_id", F.struct("poll_time", "poll_id")).alias("first_poll_id"),
         F.max_by("poll_id", F.struct("poll_time", (-F.col("poll_id")).alias("_p"))).alias("last_poll_id"),
@@ -379,7 +381,8 @@ WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY poll_id, id
                           FROM quote_history WHERE source = 'listing' AND id IS NOT NULL AND poll_id IS NOT NULL) t WHERE rn = 1),
 r AS (SELECT poll_id, id, row_number() OVER (PARTITION BY poll_id ORDER BY CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END
                                              DESC NULLS LAST, id) AS rk FROM p),
-pt AS (SELECT poll_id, min(event_time) AS poll_time, (min(event_time) AT TIME ZONE 'UTC')::DATE AS day FROM p GROUP BY poll_id),
+pt AS (SELECT poll_id, min(event_time) AS poll_time, (min(event_time) AT TIME ZONE 'UTC')::DATE AS day FROM quote_history
+       WHERE source = 'listing' AND id IS NOT NULL AND poll_id IS NOT NULL GROUP BY poll_id),
 e AS (SELECT day, arg_min(poll_id, (poll_time, poll_id)) AS first_poll_id,
              arg_max(poll_id, (poll_time, -poll_id)) AS last_poll_id FROM pt GROUP BY day)
 SELECT e.day, f.id, e.first_poll_id, e.last_poll_id, f.rk AS first_rank, l.rk AS last_rank, f.rk - l.rk AS rank_change
