@@ -789,7 +789,7 @@ def price_forecast(spark: SparkSession, base: str, lookback_days: int = 7) -> Da
 # ------------------------------------------------------------ rewrite jobs
 
 
-def encode_snapshots(spark: SparkSession, base: str) -> DataFrame:
+def encode_snapshot_rows(spark: SparkSession, base: str) -> DataFrame:
     """Landed listing quotes serialised back into one JSON snapshot per poll and page.
 
     A (poll, page) landed from several messages uses the message with the
@@ -809,6 +809,22 @@ def encode_snapshots(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def encode_snapshots(spark: SparkSession, base: str, target: str = None) -> DataFrame:
+    """Encode landed listing pages as snapshot messages and publish each as one topic message.
+
+    Messages (key ``market_data``) are appended to the topic log at
+    ``target`` (a Parquet log in the Kafka layout, under the shared
+    checkpoint root by default); the published rows are returned.
+    """
+    from quotesmith.session import run_folder
+    from quotesmith.sinks.topic import topic_publish
+
+    target = target or run_folder(spark, "snapshot-topic")
+    topic_publish(encode_snapshot_rows(spark, base), target, extra=("poll_id", "page", "n_quotes"))
+    log = spark.read.parquet(target)
+    return log.select("poll_id", "page", "n_quotes", F.col("value").cast("string").alias("value"))
+
+
 # ------------------------------------------------------------ board history
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quotesmith.functions.order import version_key
 from quotesmith.functions.time import utc_date
 from quotesmith.functions.wire import decode_records, explode_snapshot, parse_record, payload_text, rows_where, rows_with
+from quotesmith.operators.clean import stamp_processing_time
 from quotesmith.operators.keyed import latest_per_key
 from quotesmith.schemas import QUOTE_FIELDS, VERSION
 from quotesmith.sinks.tables import read_table_rows, read_versioned, table_append, table_overwrite, table_upsert
@@ -75,7 +76,7 @@ def upsert_current_table(records: DataFrame, table: str, checkpoint: str, initia
     def write(batch: DataFrame, batch_id: int) -> None:
         if rejects:
             table_append(rejects_of(batch), rejects, partition_by=(), batch_id=batch_id)
-        quotes = quotes_of(batch).withColumn("processed_at", F.current_timestamp())
+        quotes = stamp_processing_time(quotes_of(batch), "processed_at")
         if quotes.isEmpty():
             return
         table_upsert(quotes.select(*cols), table, "id", upsert_version_order(), cols, version=batch_id, initial=initial)
@@ -143,7 +144,7 @@ def first_seen_overwrite(records: DataFrame, table: str, checkpoint: str, allow_
                          available_now: bool = True):
     """The literal job: first-seen rows of each batch replace the whole table (empty batches included)."""
     quotes = quotes_of(decode_stream(records)).drop("position").dropDuplicates(["id"])
-    quotes = quotes.withColumn("last_updated", F.current_timestamp())
+    quotes = stamp_processing_time(quotes, "last_updated")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table_overwrite(batch, table, version=batch_id, allow_empty=allow_empty)
@@ -165,7 +166,7 @@ def match_and_overwrite(records: DataFrame, table: str, checkpoint: str, initial
     spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        quotes = quotes_of(batch).withColumn("processed_at", F.current_timestamp())
+        quotes = stamp_processing_time(quotes_of(batch), "processed_at")
         stored = read_versioned(spark, table, before=batch_id)
         stored = initial if stored is None else stored
         stored = latest_per_key(stored, "id", version_key(("event_time", "msg_partition", "msg_offset")), ("current_price", "event_time"))
