@@ -129,7 +129,7 @@ def read_appended(spark: SparkSession, target: str, before_batch: int = None):
     the markers, which Spark plans as a broadcast when the marker table is
     small enough and as a shuffle join otherwise.
     """
-    if not committed_numbers(spark, target, "batch"):
+    if not exists(spark, f"{target.rstrip('/')}/_commits"):
         return None
     chosen = committed_batches(spark, target)
     if before_batch is not None:
@@ -155,8 +155,24 @@ def version_folder(target: str, version: int, token: str) -> str:
     return f"{target.rstrip('/')}/versions/v={int(version):012d}/attempt={token}"
 
 
+# How many version numbers below a micro-batch's own are probed one by one before listing the markers.
+PROBE_LIMIT = 64
+
+
 def read_version(spark: SparkSession, target: str, before: int = None):
-    """The newest committed version (optionally older than ``before``), or None."""
+    """The newest committed version (optionally older than ``before``), or None.
+
+    With ``before`` (a micro-batch reading its predecessor) the markers just
+    below it are probed one by one, which finds the previous batch's version
+    at once; only after a long run of empty batches are all markers listed.
+    """
+    if before is not None:
+        for n in range(int(before) - 1, max(-1, int(before) - 1 - PROBE_LIMIT), -1):
+            token = committed_attempt(spark, target, "version", n)
+            if token is not None:
+                return spark.read.parquet(version_folder(target, n, token))
+        if int(before) - 1 - PROBE_LIMIT < 0:
+            return None
     numbers = committed_numbers(spark, target, "version")
     if before is not None:
         numbers = [n for n in numbers if n < before]

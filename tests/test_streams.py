@@ -287,3 +287,16 @@ def test_stream_first_seen_emits_each_id_once(spark, data_root):
     decoded = decode_messages(spark, base).drop("position")
     assert got.count() == got.select("id").distinct().count() == decoded.select("id").distinct().count()
     assert got.select(*decoded.columns).exceptAll(decoded).count() == 0
+
+
+def test_versions_found_across_gaps(spark, tmp_path):
+    from quotesmith.sinks import commits
+
+    target = str(tmp_path / "t")
+    df = spark.createDataFrame([("a", 1.0)], "id string, current_price double")
+    commits.write_version(df, target, 3)
+    commits.write_version(df.withColumn("current_price", F.lit(2.0)), target, 3)  # a replay keeps the first commit
+    assert commits.read_version(spark, target, before=3) is None
+    assert prices(commits.read_version(spark, target, before=4)) == {"a": 1.0}
+    assert prices(commits.read_version(spark, target, before=4 + 2 * commits.PROBE_LIMIT)) == {"a": 1.0}
+    assert prices(commits.read_version(spark, target)) == {"a": 1.0}
