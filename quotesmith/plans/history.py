@@ -789,24 +789,27 @@ def price_forecast(spark: SparkSession, base: str, lookback_days: int = 7) -> Da
 # ------------------------------------------------------------ rewrite jobs
 
 
-def encode_snapshot_rows(spark: SparkSession, base: str) -> DataFrame:
+def encode_snapshot_rows(spark: SparkSession, base: str, wrap: bool = False) -> DataFrame:
     """Landed listing quotes serialised back into one JSON snapshot per poll and page.
 
     A (poll, page) landed from several messages uses the message with the
     smallest (partition, offset).  Rows are hash-partitioned once by
     (poll_id, page): the de-duplication, the choice of message and the
     encoding all reuse that partitioning, so the job shuffles once.  A page
-    holds a bounded number of quotes, so no group is unbounded.
+    holds a bounded number of quotes, so no group is unbounded.  With
+    ``wrap`` the JSON is written as a Python bytes literal, as older
+    producers did; plain JSON is the default.
     """
-    from quotesmith.functions.wire import quotes_json
+    from quotesmith.functions.wire import bytes_literal, quotes_json
 
     rows = history(spark, base).where(F.col("source") == "listing").repartition("poll_id", "page").dropDuplicates()
     first_msg = F.min(F.struct("msg_partition", "msg_offset")).over(Window.partitionBy("poll_id", "page"))
     chosen = rows.withColumn("_first", first_msg).where(F.struct("msg_partition", "msg_offset") == F.col("_first"))
-    return chosen.groupBy("poll_id", "page").agg(
+    encoded = chosen.groupBy("poll_id", "page").agg(
         F.count(F.lit(1)).cast("int").alias("n_quotes"),
         quotes_json("position").alias("value"),
     )
+    return encoded.withColumn("value", bytes_literal("value")) if wrap else encoded
 
 
 def encode_snapshots(spark: SparkSession, base: str, target: str = None) -> DataFrame:

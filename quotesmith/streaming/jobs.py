@@ -87,7 +87,7 @@ def upsert_current_table(records: DataFrame, table: str, checkpoint: str, initia
 
 
 def append_history(records: DataFrame, target: str, checkpoint: str, log: str = None, available_now: bool = True,
-                   dedup: str = "table"):
+                   dedup: str = "table", watermark: str = None):
     """Append each distinct six-field quote once to a history partitioned by event date.
 
     ``dedup="table"`` (exact): per micro-batch the earliest version of each
@@ -99,7 +99,8 @@ def append_history(records: DataFrame, target: str, checkpoint: str, log: str =
     ``dedup="state"``: the seen quotes live in the streaming state store
     (``dropDuplicates`` on the six fields), so a batch costs in proportion to
     its own size, for frequent triggers on a large history; which copy of a
-    quote wins inside one batch is then not fixed.
+    quote wins inside one batch is then not fixed.  ``watermark`` bounds that
+    state (see :func:`_dedup_stream`).
 
     Rows are committed once per batch (partitioned by event date), so a
     replayed batch never appends twice; read them with
@@ -112,7 +113,7 @@ def append_history(records: DataFrame, target: str, checkpoint: str, log: str =
         raise ValueError("dedup must be 'table' or 'state'")
     quotes_stream = quotes_of(decode_stream(records))
     if dedup == "state":
-        quotes_stream = quotes_stream.dropDuplicates(list(QUOTE_FIELDS))
+        quotes_stream = _dedup_stream(quotes_stream, QUOTE_FIELDS, watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         order = version_key(VERSION)
@@ -128,13 +129,27 @@ def append_history(records: DataFrame, target: str, checkpoint: str, log: str =
                               cache_batch=dedup == "table")
 
 
-def first_seen(records: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+def _dedup_stream(quotes: DataFrame, keys, watermark: str = None) -> DataFrame:
+    """Streaming de-duplication on ``keys``; with a watermark the state of old keys is evicted.
+
+    Without a watermark every key seen stays in the state store for the life
+    of the query.  With one, ``dropDuplicatesWithinWatermark`` forgets a key
+    once the event-time watermark has passed it, so state stays bounded, and a
+    key seen again after that is emitted again.
+    """
+    if watermark:
+        return quotes.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(list(keys))
+    return quotes.dropDuplicates(list(keys))
+
+
+def first_seen(records: DataFrame, target: str, checkpoint: str, available_now: bool = True, watermark: str = None):
     """Emit each asset once for the life of the query: streaming ``dropDuplicates`` on the id.
 
     The set of seen ids lives in the state store inside the checkpoint, so a
     restart does not emit an id again; the file sink commits each batch once.
+    ``watermark`` bounds the state (see :func:`_dedup_stream`).
     """
-    quotes = quotes_of(decode_stream(records)).drop("position").dropDuplicates(["id"])
+    quotes = _dedup_stream(quotes_of(decode_stream(records)).drop("position"), ["id"], watermark)
     w = quotes.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()

@@ -300,3 +300,20 @@ def test_versions_found_across_gaps(spark, tmp_path):
     assert prices(commits.read_version(spark, target, before=4)) == {"a": 1.0}
     assert prices(commits.read_version(spark, target, before=4 + 2 * commits.PROBE_LIMIT)) == {"a": 1.0}
     assert prices(commits.read_version(spark, target)) == {"a": 1.0}
+
+
+def test_first_seen_with_watermark_bounds_state(spark, tmp_path):
+    src = str(tmp_path / "topic")
+    write_batch(src, 0, [("a", 1.0)], offset=0)
+    write_batch(src, 1, [("a", 2.0)], offset=1)
+    write_batch(src, 4, [("b", 3.0)], offset=2)
+    write_batch(src, 4, [("c", 5.0)], offset=3)
+    write_batch(src, 5, [("a", 4.0)], offset=4)
+    run_to_end(jobs.first_seen(stream(spark, src), str(tmp_path / "seen"), str(tmp_path / "cp"), watermark="36 hours"))
+    got = sorted((r.id, r.current_price) for r in spark.read.parquet(str(tmp_path / "seen")).collect())
+    # "a" is a repeat on day 1; once the watermark (set by day 4) has passed its first sighting its state is
+    # evicted at the end of the next batch, so "a" on day 5 is emitted again.
+    assert got == [("a", 1.0), ("a", 4.0), ("b", 3.0), ("c", 5.0)]
+    run_to_end(jobs.first_seen(stream(spark, src), str(tmp_path / "seen2"), str(tmp_path / "cp2")))
+    assert sorted((r.id, r.current_price) for r in spark.read.parquet(str(tmp_path / "seen2")).collect()) == [
+        ("a", 1.0), ("b", 3.0), ("c", 5.0)]
