@@ -21,14 +21,18 @@ def asset_dimension(spark: SparkSession, base: str, target: str = None) -> DataF
 def compacted_history(history: DataFrame) -> DataFrame:
     """One row per quote coordinate (partition, offset, position): the earliest landing of it.
 
-    Coordinates are almost unique, so a map-side partial aggregation would
-    not shrink anything; a window sorted by landing time within each
-    coordinate does the job in one shuffle.
+    Rows are range-partitioned once by the coordinates: copies of a
+    coordinate always land in the same task, which satisfies the window that
+    picks the earliest landing (no second shuffle), and because offsets grow
+    with time each task holds a narrow span of event dates, so the
+    date-partitioned write produces few files per task.  Coordinates are
+    almost unique, so a map-side aggregation would not shrink anything.
     """
     coords = ["msg_partition", "msg_offset", "position"]
     rest = [c for c in HISTORY_COLUMNS if c not in coords and c != "processed_at"]
     w = Window.partitionBy(*coords).orderBy(F.col("processed_at").asc(), *[F.col(c).asc_nulls_first() for c in rest])
-    first = history.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    ranged = history.repartitionByRange(*coords)
+    first = ranged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     return first.withColumn("event_date", utc_date("event_time"))
 
 
@@ -36,16 +40,14 @@ def history_compaction(spark: SparkSession, base: str, target: str = None) -> Da
     """Rewrite the history without replay copies into a new table partitioned by event date.
 
     The new table goes to its own folder; the input is untouched and the
-    output becomes visible only when Spark commits the whole write.  Rows are
-    range-partitioned by (event_date, coordinates) before the write, so each
-    task writes into few date folders and a busy day is split across tasks.
+    output becomes visible only when Spark commits the whole write.
     """
     from quotesmith.session import run_folder
 
     target = target or run_folder(spark, "history-compacted")
     out = compacted_history(read_table(spark, base, "quote_history").select(*HISTORY_COLUMNS))
-    out = out.repartitionByRange("event_date", "msg_partition", "msg_offset")
-    out.write.mode("errorifexists").partitionBy("event_date").parquet(target)
+    out.sortWithinPartitions("event_date", "msg_partition", "msg_offset").write.mode("errorifexists").partitionBy(
+        "event_date").parquet(target)
     return spark.read.parquet(target).select(*HISTORY_COLUMNS, "event_date")
 
 
