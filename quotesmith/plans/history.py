@@ -219,9 +219,17 @@ SELECT market_rank, id, symbol, current_price, market_cap FROM r WHERE market_ra
 
 
 def _poll_latest(spark: SparkSession, base: str) -> DataFrame:
-    """Per listing poll and asset, the asset's latest row in that poll (copies and re-sends count once)."""
+    """Per listing poll and asset, the asset's latest row in that poll (copies and re-sends count once).
+
+    ``first_time`` is the asset's earliest row in the poll, so a poll's time
+    (its earliest row) follows from these rows without another scan.
+    """
     rows = listing_history(spark, base)
-    return latest_per_key(rows, ["poll_id", "id"], latest_order(), ("market_cap", "current_price", "total_volume", "event_time"))
+    cols = ("market_cap", "current_price", "total_volume", "event_time")
+    picked = rows.groupBy("poll_id", "id").agg(
+        F.max_by(F.struct(*cols), latest_order()).alias("_row"), F.min("event_time").alias("first_time")
+    )
+    return picked.select("poll_id", "id", *[F.col("_row")[c].alias(c) for c in cols], "first_time")
 
 
 def top_n_per_poll(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
@@ -356,19 +364,31 @@ WHERE g.prev_poll_id IS NOT NULL AND g.gap_seconds > 2 * m.med
 
 
 def rank_movers_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Per day and asset: rank in the day's first and last listing poll and the places it moved."""
+    """Per day and asset: rank in the day's first and last listing poll and the places it moved.
+
+    Every poll is ranked in full, and its time (its earliest row) is taken in
+    the same per-poll window, so one shuffle serves both.  The first and last
+    poll of each day come from one small aggregation over those rows, and one
+    aggregation per (day, asset) puts the two ranks side by side.
+    """
     per_asset = _poll_latest(spark, base)
-    polls = listing_history(spark, base).groupBy("poll_id").agg(F.min("event_time").alias("poll_time"))
-    polls = polls.withColumn("day", utc_date("poll_time"))
-    ends = polls.groupBy("day").agg(
+    w = Window.partitionBy("poll_id")
+    ranked = (
+        per_asset.withColumn("rank", F.row_number().over(w.orderBy(*cap_rank_order())).cast("long"))
+        .withColumn("poll_time", F.min("first_time").over(w))
+        .withColumn("day", utc_date("poll_time"))
+        .select("day", "poll_id", "poll_time", "id", "rank")
+    )
+    ends = ranked.groupBy("day").agg(
         F.min_by("poll_id", F.struct("poll_time", "poll_id")).alias("first_poll_id"),
         F.max_by("poll_id", F.struct("poll_time", (-F.col("poll_id")).alias("_p"))).alias("last_poll_id"),
     )
-    chosen = ends.select(F.col("first_poll_id").alias("poll_id")).union(ends.select(F.col("last_poll_id").alias("poll_id"))).distinct()
-    ranked = rank_within(per_asset.join(chosen, "poll_id", "left_semi"), "poll_id", cap_rank_order(), None, "rank")
-    first = ranked.select(F.col("poll_id").alias("first_poll_id"), "id", F.col("rank").alias("first_rank"))
-    last = ranked.select(F.col("poll_id").alias("last_poll_id"), "id", F.col("rank").alias("last_rank"))
-    out = ends.join(first, "first_poll_id").join(last, ["last_poll_id", "id"])
+    tagged = ranked.join(ends, "day").where((F.col("poll_id") == F.col("first_poll_id")) | (F.col("poll_id") == F.col("last_poll_id")))
+    paired = tagged.groupBy("day", "id", "first_poll_id", "last_poll_id").agg(
+        F.max(F.when(F.col("poll_id") == F.col("first_poll_id"), F.col("rank"))).alias("first_rank"),
+        F.max(F.when(F.col("poll_id") == F.col("last_poll_id"), F.col("rank"))).alias("last_rank"),
+    )
+    out = paired.where(F.col("first_rank").isNotNull() & F.col("last_rank").isNotNull())
     return out.select(
         "day", "id", "first_poll_id", "last_poll_id", "first_rank", "last_rank",
         (F.col("first_rank") - F.col("last_rank")).cast("long").alias("rank_change"),
@@ -858,10 +878,9 @@ def top100_churn_daily(spark: SparkSession, base: str, n: int = 100) -> DataFram
     """
     board = board_history(spark, base, n).select("day", "id", "market_rank")
     prev = board.select(F.date_add("day", 1).alias("day"), "id", F.col("market_rank").alias("prev_rank"))
-    first_day = board.select(F.min("day")).scalar()
-    both = board.join(prev, ["day", "id"], "full").where(F.col("day") > first_day)
-    last_day = board.select(F.max("day")).scalar()
-    both = both.where(F.col("day") <= last_day)
+    span = keyed_history(spark, base).select(utc_date("event_time").alias("d"))
+    first_day, last_day = span.select(F.min("d")).scalar(), span.select(F.max("d")).scalar()
+    both = board.join(prev, ["day", "id"], "full").where((F.col("day") > first_day) & (F.col("day") <= last_day))
     change = F.when(F.col("prev_rank").isNull(), F.lit("entered")).when(F.col("market_rank").isNull(), F.lit("left"))
     out = both.withColumn("change", change).where(F.col("change").isNotNull())
     return out.select("day", "id", "change", F.coalesce("market_rank", "prev_rank").alias("market_rank"))
