@@ -20,7 +20,11 @@ CURRENT_COLUMNS = jobs.CURRENT_COLUMNS
 
 
 def stream_upsert_current_table(spark: SparkSession, base: str, on_error: str = "raise") -> DataFrame:
-    """The main job over the whole topic backlog; returns the final current table."""
+    """The main ingest job over the topic backlog: decoded quotes upserted into the current table.
+
+    The newest version per asset wins and untouched assets stay; undecodable
+    records go to a rejects output.  Returns the final current table.
+    """
     run = run_folder(spark, "upsert-current")
     initial = read_table(spark, base, "current_quotes")
     q = jobs.upsert_current_table(
@@ -35,7 +39,7 @@ def stream_upsert_current_table(spark: SparkSession, base: str, on_error: str =
 
 
 def stream_append_history(spark: SparkSession, base: str) -> DataFrame:
-    """The history variant of the main job; returns all appended rows."""
+    """Ingest into the history instead: each distinct quote appended once, partitioned by date; returns the rows."""
     run = run_folder(spark, "append-history")
     run_to_end(jobs.append_history(feed_stream(spark, base), f"{run}/history", f"{run}/checkpoint", f"{run}/log"))
     cols = jobs.DECODED_COLUMNS + ("event_date",)
@@ -50,7 +54,7 @@ def stream_first_seen(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_first_seen_overwrite(spark: SparkSession, base: str) -> DataFrame:
-    """The literal job: the table holds the last batch's first-seen rows."""
+    """Overwrite variant of ingest: each asset passes once per query, every batch replaces the table; returns it."""
     run = run_folder(spark, "first-seen-overwrite")
     run_to_end(jobs.first_seen_overwrite(feed_stream(spark, base), f"{run}/table", f"{run}/checkpoint"))
     table = read_versioned(spark, f"{run}/table")
@@ -58,7 +62,7 @@ def stream_first_seen_overwrite(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_match_and_overwrite(spark: SparkSession, base: str) -> DataFrame:
-    """The retired second generation: the table ends as the last batch's matched rows."""
+    """Match-and-replace variant of ingest: each batch is matched to the stored table on id, then replaces it."""
     run = run_folder(spark, "match-overwrite")
     initial = read_table(spark, base, "current_quotes")
     run_to_end(jobs.match_and_overwrite(feed_stream(spark, base), f"{run}/table", f"{run}/checkpoint", initial))
@@ -66,14 +70,14 @@ def stream_match_and_overwrite(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_latest_quotes(spark: SparkSession, base: str) -> DataFrame:
-    """The keyed table kept up to date from the landed history read as a stream."""
+    """Latest quote per asset kept up to date from the landed history read as a stream; returns the keyed table."""
     run = run_folder(spark, "latest-quotes")
     run_to_end(jobs.latest_quotes_stream(table_stream(spark, base, "quote_history"), f"{run}/table", f"{run}/checkpoint"))
     return read_versioned(spark, f"{run}/table")
 
 
 def stream_windowed_trend(spark: SparkSession, base: str) -> DataFrame:
-    """Hourly trend windows closed by the watermark."""
+    """Hourly first, last, low, high and mean price per asset on the stream, emitted once the watermark closes a window."""
     run = run_folder(spark, "windowed-trend")
     run_to_end(jobs.windowed_trend(table_stream(spark, base, "quote_history"), f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out")

@@ -4,8 +4,8 @@
   latest quote per asset into the current table.
 * :func:`append_history` - topic -> decode -> distinct quotes -> date-partitioned append.
 * :func:`first_seen` - each asset once for the life of the query (keyed de-duplication in state).
-* :func:`first_seen_overwrite` - the literal job: first-seen rows replace the table every batch.
-* :func:`match_and_overwrite` - left join of each batch to the stored table, then overwrite.
+* :func:`first_seen_overwrite` - overwrite variant: first-seen rows replace the table every batch.
+* :func:`match_and_overwrite` - match-and-replace variant: left join of each batch to the stored table, then replace.
 * :func:`latest_quotes_stream` - update-mode aggregation of the latest quote per asset into a keyed table.
 * :func:`windowed_trend` - hourly trend per asset with an event-time watermark, emitted when windows close.
 * :func:`decode_responses_stream` - recorded API responses -> quote rows, failed fetches to rejects.
@@ -157,7 +157,7 @@ def first_seen(records: DataFrame, target: str, checkpoint: str, available_now:
 
 def first_seen_overwrite(records: DataFrame, table: str, checkpoint: str, allow_empty: bool = True,
                          available_now: bool = True):
-    """The literal job: first-seen rows of each batch replace the whole table (empty batches included)."""
+    """Overwrite variant of ingest: first-seen rows of each batch replace the whole table (empty batches included)."""
     quotes = quotes_of(decode_stream(records)).drop("position").dropDuplicates(["id"])
     quotes = stamp_processing_time(quotes, "last_updated")
 
@@ -169,12 +169,12 @@ def first_seen_overwrite(records: DataFrame, table: str, checkpoint: str, allow_
 
 def match_and_overwrite(records: DataFrame, table: str, checkpoint: str, initial: DataFrame,
                         available_now: bool = True):
-    """The retired second generation: left-join each batch to the stored table on id, then overwrite it.
+    """Match-and-replace variant of ingest: left-join each batch to the stored table on id, then replace the table.
 
     The stored side is the previous table version (``initial`` before the
     first batch); the batch's rows, with ``is_new`` and the stored price they
     replace, become the new version.  Stored rows absent from the batch are
-    dropped, which is what that generation did.
+    not carried over, which is what distinguishes this variant from the upsert.
     """
     from quotesmith.operators.keyed import match_existing
 
