@@ -137,7 +137,7 @@ def stream_quarantine_failed_batches(spark: SparkSession, base: str) -> DataFram
     aside = read_table_rows(spark, f"{run}/quarantine")
     if aside is None:
         return spark.createDataFrame([], "batch_id bigint, error string, id string")
-    return aside.drop("attempt")
+    return aside.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def console_record_preview(spark: SparkSession, base: str) -> DataFrame:
