@@ -10,9 +10,23 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from quotesmith.plans import api, current, details, feed, history, rewrites, streams
-
-MODULES = (history, current, feed, api, details, rewrites, streams)
+from quotesmith.plans import (
+    api,
+    board,
+    current,
+    details,
+    feed,
+    history,
+    polls,
+    prices,
+    quality,
+    rewrites,
+    snapshots,
+    statistics,
+    streams,
+)
+
+MODULES = (history, board, polls, prices, quality, statistics, snapshots, current, feed, api, details, rewrites, streams)
 
 
 def find_query(name: str):

@@ -74,7 +74,7 @@ def board_with_logos(spark: SparkSession, base: str) -> DataFrame:
     to cut the detail table down before any document is parsed; the board is
     then left-joined to those few parsed rows, which never adds or drops rows.
     """
-    from quotesmith.plans.history import market_board
+    from quotesmith.plans.board import market_board
 
     board = market_board(spark, base)
     ids = F.broadcast(board.select("id"))

@@ -1,7 +1,7 @@
-"""Dashboard and quality queries over the landed quote history.
+"""The landed quote history: shared readers and version orders, and the keyed picks built on them.
 
 Every query reads ``quote_history`` (and sometimes another table) from a base
-folder and returns a DataFrame.  The per-key picks use ``max_by`` / ``min_by``
+folder and returns a DataFrame; the other plan modules build on the helpers here.  The per-key picks use ``max_by`` / ``min_by``
 aggregates with map-side partial aggregation, windows only ever run over
 aggregated rows (one per asset and bucket, or per poll), and global rankings
 limit before they number rows.
@@ -15,30 +15,10 @@ skip that shuffle.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotesmith.functions.money import format_usd
-from quotesmith.functions.order import (
-    QUOTE_TIE_BREAK,
-    cap_rank_order,
-    earliest_first,
-    exact_avg,
-    exact_sum,
-    latest_first,
-    usable,
-    version_key,
-)
-from quotesmith.functions.time import (
-    MICROS_PER_DAY,
-    MICROS_PER_HOUR,
-    to_timestamp_utc,
-    utc_bucket_start,
-    utc_date,
-    whole_seconds_between,
-)
+from quotesmith.functions.order import QUOTE_TIE_BREAK, earliest_first, latest_first, usable, version_key
+from quotesmith.functions.time import utc_date
 from quotesmith.operators.keyed import distinct_rows, first_per_key, latest_per_key
-from quotesmith.operators.quantiles import exact_median, median_of_integers
-from quotesmith.operators.ranking import paginate, rank_within, top_n
-from quotesmith.operators.sequence import with_previous
-from quotesmith.schemas import MEASURES, QUOTE_FIELDS, VERSION
+from quotesmith.schemas import QUOTE_FIELDS, VERSION
 from quotesmith.sources.tables import read_table
 
 LATEST_COLUMNS = QUOTE_FIELDS + VERSION + ("processed_at",)
@@ -174,726 +154,3 @@ SELECT day, id, symbol, name, current_price, market_cap, total_volume, event_tim
 """
 
 
-# ------------------------------------------------------------ board and pages
-
-
-def market_board(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
-    """The 100 largest assets now by market cap, numbered, with dollar text for price and cap."""
-    board = top_n(latest_quotes(spark, base), n, cap_rank_order(), "market_rank")
-    return board.select(
-        "market_rank", "id", "symbol", "name", "current_price", "market_cap", "total_volume",
-        format_usd("current_price").alias("price_text"),
-        format_usd("market_cap").alias("market_cap_text"),
-    )
-
-
-MARKET_BOARD_SQL = """
-WITH l AS (""" + LATEST_QUOTES_SQL + """),
-r AS (SELECT row_number() OVER (ORDER BY CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END DESC NULLS LAST, id)
-             AS market_rank, * FROM l)
-SELECT market_rank, id, symbol, name, current_price, market_cap, total_volume,
-       CASE WHEN current_price IS NULL OR isnan(current_price) THEN NULL
-            WHEN current_price > 0 AND current_price < 0.005 THEN '$' || rtrim(rtrim(format('{:.8f}', round(current_price::VARCHAR::DECIMAL(38,18), 8)), '0'), '.')
-            ELSE '$' || regexp_replace(format('{:,.2f}', round(current_price::VARCHAR::DECIMAL(38,18), 2)), '\\.00$', '') END AS price_text,
-       CASE WHEN market_cap IS NULL OR isnan(market_cap) THEN NULL
-            WHEN market_cap > 0 AND market_cap < 0.005 THEN '$' || rtrim(rtrim(format('{:.8f}', round(market_cap::VARCHAR::DECIMAL(38,18), 8)), '0'), '.')
-            ELSE '$' || regexp_replace(format('{:,.2f}', round(market_cap::VARCHAR::DECIMAL(38,18), 2)), '\\.00$', '') END AS market_cap_text
-FROM r WHERE market_rank <= 100
-"""
-
-def paginate_listing(spark: SparkSession, base: str, page: int = 2, size: int = 100) -> DataFrame:
-    """One page of the listing over the latest quotes, ordered by market cap as the API pages it."""
-    rows = paginate(latest_quotes(spark, base), page, size, cap_rank_order(), "market_rank")
-    return rows.select("market_rank", "id", "symbol", "current_price", "market_cap")
-
-
-PAGINATE_LISTING_SQL = """
-WITH l AS (""" + LATEST_QUOTES_SQL + """),
-r AS (SELECT row_number() OVER (ORDER BY CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END DESC NULLS LAST, id)
-             AS market_rank, * FROM l)
-SELECT market_rank, id, symbol, current_price, market_cap FROM r WHERE market_rank BETWEEN 101 AND 200
-"""
-
-
-# ------------------------------------------------------------------ per poll
-
-
-def _poll_latest(spark: SparkSession, base: str) -> DataFrame:
-    """Per listing poll and asset, the asset's latest row in that poll (copies and re-sends count once).
-
-    ``first_time`` is the asset's earliest row in the poll, so a poll's time
-    (its earliest row) follows from these rows without another scan.
-    """
-    rows = listing_history(spark, base)
-    cols = ("market_cap", "current_price", "total_volume", "event_time")
-    picked = rows.groupBy("poll_id", "id").agg(
-        F.max_by(F.struct(*cols), latest_order()).alias("_row"), F.min("event_time").alias("first_time")
-    )
-    return picked.select("poll_id", "id", *[F.col("_row")[c].alias(c) for c in cols], "first_time")
-
-
-def top_n_per_poll(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
-    """The 100 largest assets by market cap in each listing poll, as the ranked pages return them."""
-    ranked = rank_within(_poll_latest(spark, base), "poll_id", cap_rank_order(), n, "poll_rank")
-    return ranked.select("poll_id", "poll_rank", "id", "market_cap", "current_price")
-
-
-TOP_N_PER_POLL_SQL = """
-WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY poll_id, id ORDER BY event_time DESC, msg_partition DESC,
-                                                        msg_offset DESC, position DESC, processed_at, symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST) AS rn
-                          FROM quote_history WHERE source = 'listing' AND id IS NOT NULL AND poll_id IS NOT NULL) t WHERE rn = 1),
-r AS (SELECT poll_id, row_number() OVER (PARTITION BY poll_id ORDER BY CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END
-                                         DESC NULLS LAST, id) AS poll_rank, id, market_cap, current_price FROM p)
-SELECT * FROM r WHERE poll_rank <= 100
-"""
-
-
-def market_cap_share(spark: SparkSession, base: str) -> DataFrame:
-    """Each asset's share of the total market cap of its poll's top 100."""
-    top = top_n_per_poll(spark, base)
-    total = F.sum(F.when(usable("market_cap"), F.col("market_cap")).cast("decimal(38,12)")).over(Window.partitionBy("poll_id"))
-    out = top.withColumn("total_cap", F.coalesce(total.cast("double"), F.lit(0.0)))
-    share = F.when(usable("market_cap") & (F.col("total_cap") != 0), F.lit(100.0) * F.col("market_cap") / F.col("total_cap"))
-    return out.select("poll_id", "poll_rank", "id", "market_cap", "total_cap", share.alias("share_pct"))
-
-
-MARKET_CAP_SHARE_SQL = """
-WITH t AS (""" + TOP_N_PER_POLL_SQL + """),
-s AS (SELECT poll_id, coalesce(sum(market_cap) FILTER (WHERE market_cap IS NOT NULL AND NOT isnan(market_cap)), 0) AS total_cap
-      FROM t GROUP BY poll_id)
-SELECT t.poll_id, t.poll_rank, t.id, t.market_cap, s.total_cap,
-       CASE WHEN t.market_cap IS NULL OR isnan(t.market_cap) OR s.total_cap = 0 THEN NULL
-            ELSE 100.0 * t.market_cap / s.total_cap END AS share_pct
-FROM t JOIN s USING (poll_id)
-"""
-
-
-def market_totals_per_poll(spark: SparkSession, base: str) -> DataFrame:
-    """Per listing poll: total market cap and volume of the assets it returned, and how many."""
-    rows = listing_history(spark, base)
-    per_asset = rows.groupBy("poll_id", "id").agg(
-        F.max_by(F.struct("market_cap", "total_volume"), latest_order()).alias("_q"),
-        F.min("event_time").alias("_t"),
-    )
-    cap = F.col("_q.market_cap")
-    return per_asset.groupBy("poll_id").agg(
-        F.min("_t").alias("poll_time"),
-        F.count(F.lit(1)).cast("long").alias("n_assets"),
-        exact_sum(cap).alias("total_cap"),
-        exact_sum(F.col("_q.total_volume")).alias("total_volume"),
-        F.count(F.when(~usable(cap) | (cap == 0), 1)).cast("long").alias("n_missing_cap"),
-    )
-
-
-MARKET_TOTALS_PER_POLL_SQL = """
-WITH d AS (SELECT DISTINCT * FROM quote_history WHERE id IS NOT NULL AND source = 'listing' AND poll_id IS NOT NULL),
-p AS (SELECT *, row_number() OVER (PARTITION BY poll_id, id ORDER BY event_time DESC, msg_partition DESC, msg_offset DESC,
-                                   position DESC, processed_at,
-                                   symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST) AS rn FROM d)
-SELECT poll_id, (SELECT min(event_time) FROM d WHERE d.poll_id = p.poll_id) AS poll_time, count(*) AS n_assets,
-       coalesce(sum(market_cap) FILTER (WHERE market_cap IS NOT NULL AND NOT isnan(market_cap)), 0) AS total_cap,
-       coalesce(sum(total_volume) FILTER (WHERE total_volume IS NOT NULL AND NOT isnan(total_volume)), 0) AS total_volume,
-       count(*) FILTER (WHERE market_cap IS NULL OR isnan(market_cap) OR market_cap = 0) AS n_missing_cap
-FROM p WHERE rn = 1 GROUP BY poll_id
-"""
-
-
-def poll_completeness(spark: SparkSession, base: str) -> DataFrame:
-    """Per listing poll: pages received, quotes held and the pages missing below the last one."""
-    rows = history(spark, base).where((F.col("source") == "listing") & F.col("poll_id").isNotNull())
-    slots = rows.groupBy("poll_id", "page", "position").agg(F.min("event_time").alias("_t"))
-    per_poll = slots.groupBy("poll_id").agg(
-        F.min("_t").alias("poll_time"),
-        F.array_sort(F.collect_set("page")).alias("_pages"),
-        F.max("page").alias("max_page"),
-        F.count(F.lit(1)).cast("long").alias("n_quotes"),
-    )
-    wanted = F.when(F.col("max_page") >= 1, F.sequence(F.lit(1), F.col("max_page"))).otherwise(F.array().cast("array<int>"))
-    return per_poll.select(
-        "poll_id", "poll_time", F.size("_pages").cast("long").alias("pages_received"), "max_page", "n_quotes",
-        F.array_except(wanted, F.col("_pages")).cast("array<int>").alias("missing_pages"),
-    )
-
-
-POLL_COMPLETENESS_SQL = """
-WITH r AS (SELECT * FROM quote_history WHERE source = 'listing' AND poll_id IS NOT NULL),
-p AS (SELECT poll_id, min(event_time) AS poll_time, count(DISTINCT page) AS pages_received, max(page) AS max_page,
-             count(DISTINCT (page, position)) AS n_quotes, list(DISTINCT page) AS pages FROM r GROUP BY poll_id)
-SELECT poll_id, poll_time, pages_received, max_page, n_quotes,
-       coalesce((SELECT list(g ORDER BY g) FROM unnest(generate_series(1, max_page)) AS s(g)
-                 WHERE NOT list_contains(pages, g)), []::INT[]) AS missing_pages
-FROM p
-"""
-
-
-def _poll_times(spark: SparkSession, base: str) -> DataFrame:
-    """Each listing poll's time (its earliest row) and collector (its smallest topic partition), all ids included."""
-    rows = history(spark, base).where((F.col("source") == "listing") & F.col("poll_id").isNotNull())
-    return rows.groupBy("poll_id").agg(F.min("event_time").alias("poll_time"), F.min("msg_partition").alias("msg_partition"))
-
-
-def poll_gaps(spark: SparkSession, base: str) -> DataFrame:
-    """Unusually long pauses between consecutive listing polls of each collector (topic partition).
-
-    A gap is unusual when it exceeds twice the median gap of its collector.
-    The previous poll is found per day with a day-to-day hand-over, and the
-    exact median comes from the counts of each whole-second gap value, so no
-    step puts all polls of a collector into one task.
-    """
-    polls = _poll_times(spark, base)
-    prev = with_previous(polls, "msg_partition", ["poll_time", "poll_id"], utc_date("poll_time"), ["poll_id", "poll_time"])
-    gaps = prev.where(F.col("prev_poll_id").isNotNull()).select(
-        "msg_partition", "poll_id", "prev_poll_id",
-        whole_seconds_between("prev_poll_time", "poll_time").alias("gap_seconds"),
-    )
-    medians = median_of_integers(gaps, "msg_partition", "gap_seconds", "median_gap")
-    joined = gaps.join(medians, "msg_partition")
-    return joined.where(F.col("gap_seconds") > 2 * F.col("median_gap")).select("msg_partition", "poll_id", "prev_poll_id", "gap_seconds")
-
-
-POLL_GAPS_SQL = """
-WITH p AS (SELECT poll_id, min(event_time) AS poll_time, min(msg_partition) AS msg_partition FROM quote_history
-           WHERE source = 'listing' AND poll_id IS NOT NULL GROUP BY poll_id),
-g AS (SELECT msg_partition, poll_id, lag(poll_id) OVER w AS prev_poll_id,
-             floor((epoch_us(poll_time) - epoch_us(lag(poll_time) OVER w)) / 1000000)::BIGINT AS gap_seconds
-      FROM p WINDOW w AS (PARTITION BY msg_partition ORDER BY poll_time, poll_id)),
-m AS (SELECT msg_partition, median(gap_seconds) AS med FROM g WHERE prev_poll_id IS NOT NULL GROUP BY msg_partition)
-SELECT g.msg_partition, g.poll_id, g.prev_poll_id, g.gap_seconds FROM g JOIN m USING (msg_partition)
-WHERE g.prev_poll_id IS NOT NULL AND g.gap_seconds > 2 * m.med
-"""
-
-
-def rank_movers_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Per day and asset: rank in the day's first and last listing poll and the places it moved.
-
-    Every poll is ranked in full, and its time (its earliest row) is taken in
-    the same per-poll window, so one shuffle serves both.  The first and last
-    poll of each day come from one small aggregation over those rows, and one
-    aggregation per (day, asset) puts the two ranks side by side.
-    """
-    per_asset = _poll_latest(spark, base)
-    w = Window.partitionBy("poll_id")
-    ranked = (
-        per_asset.withColumn("rank", F.row_number().over(w.orderBy(*cap_rank_order())).cast("long"))
-        .withColumn("poll_time", F.min("first_time").over(w))
-        .withColumn("day", utc_date("poll_time"))
-        .select("day", "poll_id", "poll_time", "id", "rank")
-    )
-    ends = ranked.groupBy("day").agg(
-        F.min_by("poll_id", F.struct("poll_time", "poll_id")).alias("first_poll_id"),
-        F.max_by("poll_id", F.struct("poll_time", (-F.col("poll_id")).alias("_p"))).alias("last_poll_id"),
-    )
-    tagged = ranked.join(ends, "day").where((F.col("poll_id") == F.col("first_poll_id")) | (F.col("poll_id") == F.col("last_poll_id")))
-    paired = tagged.groupBy("day", "id", "first_poll_id", "last_poll_id").agg(
-        F.max(F.when(F.col("poll_id") == F.col("first_poll_id"), F.col("rank"))).alias("first_rank"),
-        F.max(F.when(F.col("poll_id") == F.col("last_poll_id"), F.col("rank"))).alias("last_rank"),
-    )
-    out = paired.where(F.col("first_rank").isNotNull() & F.col("last_rank").isNotNull())
-    return out.select(
-        "day", "id", "first_poll_id", "last_poll_id", "first_rank", "last_rank",
-        (F.col("first_rank") - F.col("last_rank")).cast("long").alias("rank_change"),
-    )
-
-
-RANK_MOVERS_DAILY_SQL = """
-WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY poll_id, id ORDER BY event_time DESC, msg_partition DESC,
-                                                        msg_offset DESC, position DESC, processed_at, symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST) AS rn
-                          FROM quote_history WHERE source = 'listing' AND id IS NOT NULL AND poll_id IS NOT NULL) t WHERE rn = 1),
-r AS (SELECT poll_id, id, row_number() OVER (PARTITION BY poll_id ORDER BY CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END
-                                             DESC NULLS LAST, id) AS rk FROM p),
-pt AS (SELECT poll_id, min(event_time) AS poll_time, (min(event_time) AT TIME ZONE 'UTC')::DATE AS day FROM quote_history
-       WHERE source = 'listing' AND id IS NOT NULL AND poll_id IS NOT NULL GROUP BY poll_id),
-e AS (SELECT day, arg_min(poll_id, (poll_time, poll_id)) AS first_poll_id,
-             arg_max(poll_id, (poll_time, -poll_id)) AS last_poll_id FROM pt GROUP BY day)
-SELECT e.day, f.id, e.first_poll_id, e.last_poll_id, f.rk AS first_rank, l.rk AS last_rank, f.rk - l.rk AS rank_change
-FROM e JOIN r f ON f.poll_id = e.first_poll_id JOIN r l ON l.poll_id = e.last_poll_id AND l.id = f.id
-"""
-
-
-# ------------------------------------------------------------ daily measures
-
-
-def null_measure_report(spark: SparkSession, base: str) -> DataFrame:
-    """Per day, counts of unusable measures in the landed quotes."""
-    rows = keyed_history(spark, base).dropDuplicates().withColumn("day", utc_date("event_time"))
-
-    def bad(c):
-        return ~usable(c)
-
-    return rows.groupBy("day").agg(
-        F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.count(F.when(bad("current_price"), 1)).cast("long").alias("null_price"),
-        F.count(F.when(F.col("current_price") == 0, 1)).cast("long").alias("zero_price"),
-        F.count(F.when(bad("market_cap") | (F.col("market_cap") == 0), 1)).cast("long").alias("bad_cap"),
-        F.count(F.when(bad("total_volume"), 1)).cast("long").alias("null_volume"),
-    )
-
-
-NULL_MEASURE_REPORT_SQL = """
-SELECT (event_time AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n_rows,
-       count(*) FILTER (WHERE current_price IS NULL OR isnan(current_price)) AS null_price,
-       count(*) FILTER (WHERE current_price = 0) AS zero_price,
-       count(*) FILTER (WHERE market_cap IS NULL OR isnan(market_cap) OR market_cap = 0) AS bad_cap,
-       count(*) FILTER (WHERE total_volume IS NULL OR isnan(total_volume)) AS null_volume
-FROM (SELECT DISTINCT * FROM quote_history WHERE id IS NOT NULL) d GROUP BY 1
-"""
-
-
-def late_landings(spark: SparkSession, base: str, limit_seconds: int = 3600) -> DataFrame:
-    """Per day, how many quotes landed late relative to their message time."""
-    rows = history(spark, base).dropDuplicates()
-    lag = whole_seconds_between("event_time", "processed_at")
-    late = (F.unix_micros("processed_at") - F.unix_micros("event_time")) > F.lit(limit_seconds * 1_000_000)
-    per_day = rows.withColumn("day", utc_date("event_time")).groupBy("day").agg(
-        F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.count(F.when(late, 1)).cast("long").alias("n_late"),
-        F.max(lag).cast("long").alias("max_lag_seconds"),
-    )
-    return per_day.withColumn("late_pct", F.lit(100.0) * F.col("n_late") / F.col("n_rows"))
-
-
-LATE_LANDINGS_SQL = """
-SELECT (event_time AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n_rows,
-       count(*) FILTER (WHERE epoch_us(processed_at) - epoch_us(event_time) > 3600000000) AS n_late,
-       max(floor((epoch_us(processed_at) - epoch_us(event_time)) / 1000000))::BIGINT AS max_lag_seconds,
-       100.0 * count(*) FILTER (WHERE epoch_us(processed_at) - epoch_us(event_time) > 3600000000) / count(*) AS late_pct
-FROM (SELECT DISTINCT * FROM quote_history) d GROUP BY 1
-"""
-
-
-def new_assets_by_day(spark: SparkSession, base: str) -> DataFrame:
-    """Assets quoted for the first time, by day, after the first day of the history."""
-    keyed = keyed_history(spark, base)
-    firsts = keyed.groupBy("id").agg(
-        F.min("event_time").alias("first_event_time"),
-        F.min_by(F.struct("page", "position"), first_order()).alias("_slot"),
-    )
-    first_day = keyed.select(F.min(utc_date("event_time"))).scalar()
-    rank = ((F.col("_slot.page") - 1) * 100 + F.col("_slot.position")).cast("long")
-    out = firsts.withColumn("day", utc_date("first_event_time")).where(F.col("day") > first_day)
-    return out.select("day", "id", "first_event_time", rank.alias("first_rank"))
-
-
-NEW_ASSETS_BY_DAY_SQL = """
-WITH k AS (SELECT * FROM quote_history WHERE id IS NOT NULL),
-f AS (SELECT id, min(event_time) AS first_event_time,
-             arg_min((page - 1) * 100 + position, (event_time, msg_partition, msg_offset, position, processed_at, symbol, name, current_price, market_cap, total_volume)) AS first_rank
-      FROM k GROUP BY id)
-SELECT (first_event_time AT TIME ZONE 'UTC')::DATE AS day, id, first_event_time, first_rank::BIGINT AS first_rank
-FROM f WHERE (first_event_time AT TIME ZONE 'UTC')::DATE > (SELECT min((event_time AT TIME ZONE 'UTC')::DATE) FROM k)
-"""
-
-
-def quote_gaps(spark: SparkSession, base: str, limit_seconds: int = 21600) -> DataFrame:
-    """Per asset, stretches without any quote longer than a limit."""
-    times = keyed_history(spark, base).select("id", "event_time").distinct()
-    prev = with_previous(times, "id", ["event_time"], utc_date("event_time"), ["event_time"])
-    gap = whole_seconds_between("prev_event_time", "event_time")
-    out = prev.where(F.col("prev_event_time").isNotNull()).select(
-        "id", F.col("prev_event_time").alias("gap_start"), F.col("event_time").alias("gap_end"), gap.alias("gap_seconds")
-    )
-    limit_micros = F.lit(limit_seconds * 1_000_000)
-    return out.where((F.unix_micros("gap_end") - F.unix_micros("gap_start")) > limit_micros)
-
-
-QUOTE_GAPS_SQL = """
-WITH t AS (SELECT DISTINCT id, event_time FROM quote_history WHERE id IS NOT NULL),
-g AS (SELECT id, lag(event_time) OVER (PARTITION BY id ORDER BY event_time) AS gap_start, event_time AS gap_end FROM t)
-SELECT id, gap_start, gap_end, floor((epoch_us(gap_end) - epoch_us(gap_start)) / 1000000)::BIGINT AS gap_seconds
-FROM g WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 21600000000
-"""
-
-
-def symbol_collisions(spark: SparkSession, base: str) -> DataFrame:
-    """Ticker symbols (trimmed, case-folded) shared by several different assets."""
-    key = F.lower(F.regexp_replace("symbol", r"^\s+|\s+$", ""))
-    pairs = keyed_history(spark, base).select(key.alias("symbol_key"), "id").where(
-        F.col("symbol_key").isNotNull() & (F.col("symbol_key") != "")
-    ).distinct()
-    grouped = pairs.groupBy("symbol_key").agg(
-        F.count(F.lit(1)).cast("long").alias("n_ids"), F.array_sort(F.collect_list("id")).alias("ids")
-    )
-    return grouped.where(F.col("n_ids") >= 2)
-
-
-SYMBOL_COLLISIONS_SQL = """
-WITH p AS (SELECT DISTINCT lower(trim(symbol)) AS symbol_key, id FROM quote_history
-           WHERE id IS NOT NULL AND symbol IS NOT NULL AND trim(symbol) <> '')
-SELECT symbol_key, count(*) AS n_ids, list(id ORDER BY id) AS ids FROM p GROUP BY symbol_key HAVING count(*) >= 2
-"""
-
-
-# ------------------------------------------------------------ prices over time
-
-
-def price_trend(spark: SparkSession, base: str, bucket_micros: int) -> DataFrame:
-    """Per asset and fixed UTC bucket: first, last, low, high and mean price, count, change since the previous bucket."""
-    rows = with_price(keyed_history(spark, base)).dropDuplicates()
-    rows = rows.withColumn("bucket_start", utc_bucket_start("event_time", bucket_micros))
-    per_bucket = rows.groupBy("id", "bucket_start").agg(
-        F.min_by("current_price", first_order()).alias("first_price"),
-        F.max_by("current_price", latest_order()).alias("last_price"),
-        F.min("current_price").alias("low_price"),
-        F.max("current_price").alias("high_price"),
-        exact_avg("current_price").alias("avg_price"),
-        F.count(F.lit(1)).cast("long").alias("quote_count"),
-    )
-    prev = F.lag("last_price").over(Window.partitionBy("id").orderBy("bucket_start"))
-    change = F.when(prev != 0, F.lit(100.0) * (F.col("last_price") - prev) / prev)
-    return per_bucket.withColumn("change_pct", change)
-
-
-def price_trend_hourly(spark: SparkSession, base: str) -> DataFrame:
-    """Per asset and UTC hour: the dashboard's price trend."""
-    return price_trend(spark, base, MICROS_PER_HOUR)
-
-
-def price_trend_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Per asset and UTC day: the dashboard's price trend."""
-    return price_trend(spark, base, MICROS_PER_DAY)
-
-
-def _trend_sql(bucket: str) -> str:
-    return f"""
-WITH d AS (SELECT DISTINCT * FROM quote_history WHERE id IS NOT NULL AND current_price IS NOT NULL AND NOT isnan(current_price)),
-b AS (SELECT id, date_trunc('{bucket}', event_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS bucket_start,
-             arg_min(current_price, (event_time, msg_partition, msg_offset, position, processed_at, symbol, name, current_price, market_cap, total_volume)) AS first_price,
-             arg_max(current_price, (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at), symbol, name, current_price, market_cap, total_volume)) AS last_price,
-             min(current_price) AS low_price, max(current_price) AS high_price, avg(current_price) AS avg_price,
-             count(*) AS quote_count
-      FROM d GROUP BY 1, 2)
-SELECT *, CASE WHEN lag(last_price) OVER w = 0 THEN NULL
-               ELSE 100.0 * (last_price - lag(last_price) OVER w) / lag(last_price) OVER w END AS change_pct
-FROM b WINDOW w AS (PARTITION BY id ORDER BY bucket_start)
-"""
-
-
-PRICE_TREND_HOURLY_SQL = _trend_sql("hour")
-PRICE_TREND_DAILY_SQL = _trend_sql("day")
-
-
-def _daily_close(spark: SparkSession, base: str) -> DataFrame:
-    rows = with_price(keyed_history(spark, base)).withColumn("day", utc_date("event_time"))
-    return rows.groupBy("id", "day").agg(F.max_by("current_price", latest_order()).alias("close_price"))
-
-
-def daily_returns(spark: SparkSession, base: str) -> DataFrame:
-    """Per asset and day: closing price and percent return against the previous day with a close."""
-    closes = _daily_close(spark, base)
-    prev = F.lag("close_price").over(Window.partitionBy("id").orderBy("day"))
-    ret = F.when(prev != 0, F.lit(100.0) * (F.col("close_price") / prev - 1))
-    return closes.withColumn("return_pct", ret)
-
-
-DAILY_RETURNS_SQL = """
-WITH c AS (SELECT id, (event_time AT TIME ZONE 'UTC')::DATE AS day,
-                  arg_max(current_price, (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at), symbol, name, current_price, market_cap, total_volume)) AS close_price
-           FROM quote_history WHERE id IS NOT NULL AND current_price IS NOT NULL AND NOT isnan(current_price) GROUP BY 1, 2)
-SELECT id, day, close_price,
-       CASE WHEN lag(close_price) OVER w = 0 THEN NULL ELSE 100.0 * (close_price / lag(close_price) OVER w - 1) END AS return_pct
-FROM c WINDOW w AS (PARTITION BY id ORDER BY day)
-"""
-
-
-def return_volatility(spark: SparkSession, base: str) -> DataFrame:
-    """Per asset: mean, sample deviation and extremes of its daily returns."""
-    r = daily_returns(spark, base).where(F.col("return_pct").isNotNull())
-    return r.groupBy("id").agg(
-        F.count(F.lit(1)).cast("long").alias("n_days"),
-        F.avg("return_pct").alias("mean_return_pct"),
-        F.stddev_samp("return_pct").alias("volatility_pct"),
-        F.min("return_pct").alias("worst_day_pct"),
-        F.max("return_pct").alias("best_day_pct"),
-    )
-
-
-RETURN_VOLATILITY_SQL = """
-WITH r AS (""" + DAILY_RETURNS_SQL + """)
-SELECT id, count(*) AS n_days, avg(return_pct) AS mean_return_pct, stddev_samp(return_pct) AS volatility_pct,
-       min(return_pct) AS worst_day_pct, max(return_pct) AS best_day_pct
-FROM r WHERE return_pct IS NOT NULL GROUP BY id
-"""
-
-
-def volume_leaders_daily(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """The ten assets with the highest last reported volume each day."""
-    rows = keyed_history(spark, base).withColumn("day", utc_date("event_time"))
-    per_day = rows.groupBy("day", "id").agg(F.max_by("total_volume", latest_order()).alias("day_volume"))
-    ranked = rank_within(per_day.where(usable("day_volume")), "day", [F.col("day_volume").desc(), F.col("id")], n, "day_rank")
-    return ranked.select("day", "day_rank", "id", "day_volume")
-
-
-VOLUME_LEADERS_DAILY_SQL = """
-WITH v AS (SELECT (event_time AT TIME ZONE 'UTC')::DATE AS day, id,
-                  arg_max_null(total_volume, (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at), symbol, name, current_price, market_cap, total_volume)) AS day_volume
-           FROM quote_history WHERE id IS NOT NULL GROUP BY 1, 2),
-r AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY day_volume DESC, id) AS day_rank, id, day_volume
-      FROM v WHERE day_volume IS NOT NULL AND NOT isnan(day_volume))
-SELECT * FROM r WHERE day_rank <= 10
-"""
-
-
-def price_change_24h(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per asset: latest price at ``as_of`` against the latest price at least 24 hours earlier."""
-    t = to_timestamp_utc(as_of)
-    before = t - F.expr("INTERVAL 24 HOURS")
-    rows = with_price(keyed_history(spark, base)).where(F.col("event_time") <= t)
-    quote = F.struct(F.col("current_price").alias("p"), F.col("event_time").alias("t"))
-    then_cond = F.col("event_time") <= before
-    picked = rows.groupBy("id").agg(
-        F.max_by(quote, latest_order()).alias("_now"),
-        F.max_by(F.when(then_cond, quote), F.when(then_cond, latest_order())).alias("_then"),
-    )
-    now_p, then_p = F.col("_now.p"), F.col("_then.p")
-    change = F.when(then_p != 0, F.lit(100.0) * (now_p - then_p) / then_p)
-    return picked.select(
-        "id", now_p.alias("price_now"), F.col("_now.t").alias("time_now"),
-        then_p.alias("price_then"), F.col("_then.t").alias("time_then"), change.alias("change_pct"),
-    )
-
-
-PRICE_CHANGE_24H_SQL = """
-WITH u AS (SELECT * FROM quote_history WHERE id IS NOT NULL AND current_price IS NOT NULL AND NOT isnan(current_price)
-           AND event_time <= TIMESTAMPTZ '2026-03-28 00:00:00+00'),
-n AS (SELECT id, arg_max((current_price, event_time), (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at), symbol, name, current_price, market_cap, total_volume)) AS q
-      FROM u GROUP BY id),
-b AS (SELECT id, arg_max((current_price, event_time), (event_time, msg_partition, msg_offset, position, -epoch_us(processed_at), symbol, name, current_price, market_cap, total_volume)) AS q
-      FROM u WHERE event_time <= TIMESTAMPTZ '2026-03-27 00:00:00+00' GROUP BY id)
-SELECT n.id, n.q[1] AS price_now, n.q[2] AS time_now, b.q[1] AS price_then, b.q[2] AS time_then,
-       CASE WHEN b.q[1] = 0 THEN NULL ELSE 100.0 * (n.q[1] - b.q[1]) / b.q[1] END AS change_pct
-FROM n LEFT JOIN b USING (id)
-"""
-
-
-def top_movers_24h(spark: SparkSession, base: str, n: int = 10, universe: int = 500, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The ten biggest gainers and losers over 24 hours among the 500 largest assets.
-
-    The 500 largest ids come from a top-k (at most 500 rows, a proven bound)
-    and are broadcast into a semi join.
-    """
-    largest = top_n(latest_quotes(spark, base), universe, cap_rank_order(), "_r").select("id")
-    changes = price_change_24h(spark, base, as_of).where(F.col("change_pct").isNotNull())
-    pool = changes.join(F.broadcast(largest), "id", "left_semi")
-    gainers = top_n(pool, n, [F.col("change_pct").desc(), F.col("id")], "side_rank").withColumn("side", F.lit("gainer"))
-    losers = top_n(pool, n, [F.col("change_pct").asc(), F.col("id")], "side_rank").withColumn("side", F.lit("loser"))
-    cols = ["side", "side_rank", "id", "change_pct", "price_now"]
-    return gainers.select(*cols).unionByName(losers.select(*cols))
-
-
-TOP_MOVERS_24H_SQL = """
-WITH c AS (""" + PRICE_CHANGE_24H_SQL + """),
-l AS (""" + LATEST_QUOTES_SQL + """),
-big AS (SELECT id FROM l ORDER BY CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END DESC NULLS LAST, id LIMIT 500),
-p AS (SELECT * FROM c WHERE change_pct IS NOT NULL AND id IN (SELECT id FROM big)),
-g AS (SELECT 'gainer' AS side, row_number() OVER (ORDER BY change_pct DESC, id) AS side_rank, id, change_pct, price_now FROM p),
-s AS (SELECT 'loser' AS side, row_number() OVER (ORDER BY change_pct ASC, id) AS side_rank, id, change_pct, price_now FROM p)
-SELECT * FROM g WHERE side_rank <= 10 UNION ALL SELECT * FROM s WHERE side_rank <= 10
-"""
-
-
-def freshness_report(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, max_age_seconds: int = 3600) -> DataFrame:
-    """Per asset: last quote and landing times, the quote's age at ``as_of`` and whether it is stale."""
-    t = to_timestamp_utc(as_of)
-    rows = keyed_history(spark, base).where(F.col("processed_at") <= t)
-    last = rows.groupBy("id").agg(F.max("event_time").alias("last_event_time"), F.max("processed_at").alias("last_processed_at"))
-    age = whole_seconds_between(F.col("last_event_time"), t)
-    return last.withColumn("age_seconds", age).withColumn("is_stale", F.col("age_seconds") > max_age_seconds)
-
-
-FRESHNESS_REPORT_SQL = """
-SELECT id, max(event_time) AS last_event_time, max(processed_at) AS last_processed_at,
-       floor((epoch_us(TIMESTAMPTZ '2026-03-28 00:00:00+00') - epoch_us(max(event_time))) / 1000000)::BIGINT AS age_seconds,
-       floor((epoch_us(TIMESTAMPTZ '2026-03-28 00:00:00+00') - epoch_us(max(event_time))) / 1000000) > 3600 AS is_stale
-FROM quote_history WHERE id IS NOT NULL AND processed_at <= TIMESTAMPTZ '2026-03-28 00:00:00+00' GROUP BY id
-"""
-
-
-# -------------------------------------------------------------- statistics
-
-
-def summary_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Per asset and measure over listing quotes: count, mean, sample deviation, min, median, max.
-
-    Count, mean, deviation and extremes are one aggregation with map-side
-    combining; the exact median comes from :func:`exact_median`, which never
-    holds a whole asset's values in one task, and is joined on (id, measure).
-    """
-    rows = keyed_history(spark, base).where(F.col("source") == "listing").dropDuplicates()
-    long = rows.select("id", *MEASURES).unpivot("id", list(MEASURES), "measure", "value")
-    long = long.withColumn("value", F.when(usable("value"), F.col("value")))
-    v = F.col("value")
-    stats = long.groupBy("id", "measure").agg(
-        F.count(v).cast("long").alias("n"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min_value"),
-        F.max(v).alias("max_value"),
-    )
-    medians = exact_median(long, ["id", "measure"], "value", "median")
-    out = stats.join(medians, ["id", "measure"], "left")
-    return out.select("id", "measure", "n", "mean", "stddev", "min_value", "median", "max_value")
-
-
-SUMMARY_STATS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM quote_history WHERE id IS NOT NULL AND source = 'listing'),
-l AS (SELECT id, 'current_price' AS measure, current_price AS value FROM d
-      UNION ALL SELECT id, 'market_cap', market_cap FROM d
-      UNION ALL SELECT id, 'total_volume', total_volume FROM d),
-u AS (SELECT id, measure, CASE WHEN value IS NULL OR isnan(value) THEN NULL ELSE value END AS v FROM l)
-SELECT id, measure, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min_value,
-       median(v) AS median, max(v) AS max_value
-FROM u GROUP BY id, measure
-"""
-
-
-def approx_distinct_assets_daily(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Per day: exact row count and a HyperLogLog++ estimate of distinct assets (1 % standard error)."""
-    rows = keyed_history(spark, base).withColumn("day", utc_date("event_time"))
-    return rows.groupBy("day").agg(
-        F.count(F.lit(1)).cast("long").alias("exact_rows"),
-        F.approx_count_distinct("id", rsd).cast("long").alias("approx_assets"),
-    )
-
-
-def approx_heavy_assets(spark: SparkSession, base: str, min_share: float = 0.01) -> DataFrame:
-    """Assets holding at least ``min_share`` of all landed quotes, with their row counts.
-
-    The counts come from a grouped count with map-side combining, which is
-    exact and costs one small shuffle (one row per asset and task); the total
-    is a scalar subquery.
-    """
-    rows = history(spark, base).select("id")
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).cast("long").alias("approx_rows"))
-    return counts.where(F.col("approx_rows") >= F.lit(min_share) * total)
-
-
-def approx_price_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
-    """Per asset: exact count and approximate price quartiles (Greenwald-Khanna, rank error 1/accuracy)."""
-    rows = with_price(keyed_history(spark, base).where(F.col("source") == "listing"))
-    q = F.percentile_approx("current_price", [0.25, 0.5, 0.75], accuracy)
-    out = rows.groupBy("id").agg(F.count(F.lit(1)).cast("long").alias("n"), q.alias("_q"))
-    return out.select("id", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
-
-
-def price_forecast(spark: SparkSession, base: str, lookback_days: int = 7) -> DataFrame:
-    """Next-day price forecast per asset from a log-linear trend over its recent daily closes.
-
-    Per asset, the last ``lookback_days`` daily closes (positive prices) are
-    fitted with ``regr_slope`` / ``regr_intercept`` of log(price) on the day
-    number; the forecast extrapolates one day past the last close.  With one
-    close the forecast is that close.  Aggregates only, so it scales with the
-    number of asset-days, not with the raw quotes.
-    """
-    closes = _daily_close(spark, base).where(F.col("close_price") > 0)
-    last_day = F.max("day").over(Window.partitionBy("id"))
-    recent = closes.withColumn("_last", last_day).where(F.datediff("_last", "day") < lookback_days)
-    recent = recent.withColumn("_x", F.unix_date("day").cast("double")).withColumn("_y", F.log("close_price"))
-    fit = recent.groupBy("id").agg(
-        F.max("day").alias("last_day"),
-        F.max_by("close_price", "day").alias("last_close"),
-        F.count(F.lit(1)).cast("long").alias("n_days"),
-        F.regr_slope("_y", "_x").alias("slope"),
-        F.regr_intercept("_y", "_x").alias("intercept"),
-    )
-    next_x = (F.unix_date("last_day") + 1).cast("double")
-    predicted = F.when(F.col("slope").isNotNull(), F.exp(F.col("intercept") + F.col("slope") * next_x)).otherwise(F.col("last_close"))
-    return fit.select(
-        "id", "last_day", "last_close", "n_days",
-        F.date_add("last_day", 1).alias("forecast_day"),
-        predicted.alias("forecast_price"),
-        (F.exp(F.coalesce(F.col("slope"), F.lit(0.0))) - 1).alias("daily_drift"),
-    )
-
-
-# ------------------------------------------------------------ rewrite jobs
-
-
-def encode_snapshot_rows(spark: SparkSession, base: str, wrap: bool = False) -> DataFrame:
-    """Landed listing quotes serialised back into one JSON snapshot per poll and page.
-
-    A (poll, page) landed from several messages uses the message with the
-    smallest (partition, offset).  Rows are hash-partitioned once by
-    (poll_id, page): the de-duplication, the choice of message and the
-    encoding all reuse that partitioning, so the job shuffles once.  A page
-    holds a bounded number of quotes, so no group is unbounded.  With
-    ``wrap`` the JSON is written as a Python bytes literal, as older
-    producers did; plain JSON is the default.
-    """
-    from quotesmith.functions.wire import bytes_literal, quotes_json
-
-    rows = history(spark, base).where(F.col("source") == "listing").repartition("poll_id", "page").dropDuplicates()
-    first_msg = F.min(F.struct("msg_partition", "msg_offset")).over(Window.partitionBy("poll_id", "page"))
-    chosen = rows.withColumn("_first", first_msg).where(F.struct("msg_partition", "msg_offset") == F.col("_first"))
-    encoded = chosen.groupBy("poll_id", "page").agg(
-        F.count(F.lit(1)).cast("int").alias("n_quotes"),
-        quotes_json("position").alias("value"),
-    )
-    return encoded.withColumn("value", bytes_literal("value")) if wrap else encoded
-
-
-def encode_snapshots(spark: SparkSession, base: str, target: str = None) -> DataFrame:
-    """Encode landed listing pages as snapshot messages and publish each as one topic message.
-
-    Messages (key ``market_data``) are appended to the topic log at
-    ``target`` (a Parquet log in the Kafka layout, under the shared
-    checkpoint root by default); the published rows are returned.
-    """
-    from quotesmith.session import run_folder
-    from quotesmith.sinks.topic import topic_publish
-
-    target = target or run_folder(spark, "snapshot-topic")
-    topic_publish(encode_snapshot_rows(spark, base), target, extra=("poll_id", "page", "n_quotes"))
-    log = spark.read.parquet(target)
-    return log.select("poll_id", "page", "n_quotes", F.col("value").cast("string").alias("value"))
-
-
-# ------------------------------------------------------------ board history
-
-
-def board_history(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
-    """The top-100 board as of the end of every day, for the dashboard's history slider.
-
-    Built on :func:`end_of_day_snapshot`; the ranking window is partitioned by
-    day, so each window holds one day's assets (bounded by the asset universe).
-    """
-    snap = end_of_day_snapshot(spark, base)
-    ranked = rank_within(snap, "day", cap_rank_order(), n, "market_rank")
-    return ranked.select("day", "market_rank", "id", "symbol", "name", "current_price", "market_cap")
-
-
-BOARD_HISTORY_SQL = """
-WITH s AS (""" + END_OF_DAY_SNAPSHOT_SQL + """),
-r AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END
-                                     DESC NULLS LAST, id) AS market_rank, id, symbol, name, current_price, market_cap FROM s)
-SELECT * FROM r WHERE market_rank <= 100
-"""
-
-
-def top100_churn_daily(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
-    """Assets that entered or left the top 100 from one day to the next.
-
-    ``entered`` rows carry the rank on the day; ``left`` rows the rank on the
-    day before.  The first day of the history has no previous board and no rows.
-    """
-    board = board_history(spark, base, n).select("day", "id", "market_rank")
-    prev = board.select(F.date_add("day", 1).alias("day"), "id", F.col("market_rank").alias("prev_rank"))
-    span = keyed_history(spark, base).select(utc_date("event_time").alias("d"))
-    first_day, last_day = span.select(F.min("d")).scalar(), span.select(F.max("d")).scalar()
-    both = board.join(prev, ["day", "id"], "full").where((F.col("day") > first_day) & (F.col("day") <= last_day))
-    change = F.when(F.col("prev_rank").isNull(), F.lit("entered")).when(F.col("market_rank").isNull(), F.lit("left"))
-    out = both.withColumn("change", change).where(F.col("change").isNotNull())
-    return out.select("day", "id", "change", F.coalesce("market_rank", "prev_rank").alias("market_rank"))
-
-
-TOP100_CHURN_DAILY_SQL = """
-WITH b AS (""" + BOARD_HISTORY_SQL + """),
-p AS (SELECT day + 1 AS day, id, market_rank AS prev_rank FROM b),
-j AS (SELECT coalesce(b.day, p.day) AS day, coalesce(b.id, p.id) AS id, b.market_rank, p.prev_rank
-      FROM b FULL JOIN p ON b.day = p.day AND b.id = p.id)
-SELECT day::DATE AS day, id, CASE WHEN prev_rank IS NULL THEN 'entered' ELSE 'left' END AS change,
-       coalesce(market_rank, prev_rank) AS market_rank
-FROM j
-WHERE (prev_rank IS NULL OR market_rank IS NULL)
-  AND day > (SELECT min(day) FROM b) AND day <= (SELECT max(day) FROM b)
-"""

@@ -7,14 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quotesmith.plans import api, current, details, feed, history, rewrites
+from quotesmith.plans import api, board, current, details, feed, history, prices, rewrites, statistics
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
 from tests.reference_decoders import decode_value
 
 TABLE_SETS = ["sf0.01", "odd"]
 
 SQL_CASES = [
-    ("top_movers_24h", history.top_movers_24h, history.TOP_MOVERS_24H_SQL, ["side", "side_rank"]),
+    ("top_movers_24h", prices.top_movers_24h, prices.TOP_MOVERS_24H_SQL, ["side", "side_rank"]),
     ("current_table_drift", current.current_table_drift, current.CURRENT_TABLE_DRIFT_SQL, ["id"]),
     ("history_compaction", rewrites.history_compaction, rewrites.HISTORY_COMPACTION_SQL, ["msg_partition", "msg_offset", "position"]),
     ("asset_dimension", rewrites.asset_dimension, history.ASSET_DIMENSION_SQL, ["id"]),
@@ -44,7 +44,7 @@ def test_approx_distinct_assets_daily_within_bound(spark, data_root, table_set):
             day = r["event_time"].date()
             exact[day].add(r["id"])
             rows[day] += 1
-    got = {r.day: r for r in history.approx_distinct_assets_daily(spark, base).collect()}
+    got = {r.day: r for r in statistics.approx_distinct_assets_daily(spark, base).collect()}
     assert set(got) == set(exact)
     for day, ids in exact.items():
         assert got[day].exact_rows == rows[day]
@@ -57,7 +57,7 @@ def test_approx_heavy_assets_within_bound(spark, data_root, table_set):
     hist = _history(base)
     n = len(hist)
     counts = collections.Counter(r["id"] for r in hist if r["id"] is not None)
-    got = {r.id: r.approx_rows for r in history.approx_heavy_assets(spark, base).collect()}
+    got = {r.id: r.approx_rows for r in statistics.approx_heavy_assets(spark, base).collect()}
     for asset, c in counts.items():
         if c >= 0.011 * n:
             assert asset in got
@@ -70,14 +70,14 @@ def test_approx_heavy_assets_within_bound(spark, data_root, table_set):
 @pytest.mark.parametrize("table_set", TABLE_SETS + ["sf0.1"])
 def test_approx_price_quantiles_within_bound(spark, data_root, table_set):
     base = f"{data_root}/{table_set}"
-    prices = collections.defaultdict(list)
+    observed = collections.defaultdict(list)
     for r in _history(base):
         p = r["current_price"]
         if r["source"] == "listing" and r["id"] is not None and p is not None and not math.isnan(p):
-            prices[r["id"]].append(p)
-    got = {r.id: r for r in history.approx_price_quantiles(spark, base).collect()}
-    assert set(got) == set(prices)
-    for asset, values in prices.items():
+            observed[r["id"]].append(p)
+    got = {r.id: r for r in statistics.approx_price_quantiles(spark, base).collect()}
+    assert set(got) == set(observed)
+    for asset, values in observed.items():
         values.sort()
         n = len(values)
         row = got[asset]
@@ -114,11 +114,11 @@ def test_match_existing_and_unlanded(spark, data_root, table_set):
 @pytest.mark.parametrize("table_set", TABLE_SETS)
 def test_board_with_logos_keeps_board_rows(spark, data_root, table_set):
     base = f"{data_root}/{table_set}"
-    board = history.market_board(spark, base).collect()
+    board_rows = board.market_board(spark, base).collect()
     logos = details.board_with_logos(spark, base).collect()
     docs = {r.id: r for r in details.detail_documents(spark, base).collect()}
     assert [r.market_rank for r in logos] == sorted(r.market_rank for r in logos)
-    assert sorted((r.market_rank, r.id) for r in logos) == sorted((r.market_rank, r.id) for r in board)
+    assert sorted((r.market_rank, r.id) for r in logos) == sorted((r.market_rank, r.id) for r in board_rows)
     for r in logos:
         d = docs.get(r.id)
         assert r.image == (d.image_large if d else None)
@@ -185,31 +185,22 @@ def test_resume_consumer_commits_progress(spark, data_root, table_set, tmp_path)
 
 def test_feed_board_is_top_of_merged_table(spark, data_root):
     base = f"{data_root}/sf0.01"
-    board = feed.feed_board(spark, base).collect()
-    assert [r.market_rank for r in sorted(board, key=lambda r: r.market_rank)] == list(range(1, len(board) + 1))
-    caps = [r.market_cap for r in sorted(board, key=lambda r: r.market_rank)]
+    top = feed.feed_board(spark, base).collect()
+    assert [r.market_rank for r in sorted(top, key=lambda r: r.market_rank)] == list(range(1, len(top) + 1))
+    caps = [r.market_cap for r in sorted(top, key=lambda r: r.market_rank)]
     finite = [c for c in caps if c is not None and not math.isnan(c)]
     assert finite == sorted(finite, reverse=True)
 
 
 def test_price_forecast_beats_no_change_on_held_out_day(spark, data_root):
     """Fit on all days but the last and forecast it; the trend forecast must stay close to the no-change forecast."""
-    base = f"{data_root}/sf0.1"
-    from quotesmith.plans.history import _daily_close
+    from quotesmith.plans.prices import daily_closes
+    from quotesmith.plans.statistics import forecast_from_closes
 
-    closes = _daily_close(spark, base)
+    closes = daily_closes(spark, f"{data_root}/sf0.1")
     last_day = closes.select(F.max("day")).first()[0]
     held = {r.id: r.close_price for r in closes.where(F.col("day") == last_day).collect()}
-    train = closes.where(F.col("day") < last_day)
-    spark_train = train.select("id", "day", "close_price")
-    import quotesmith.plans.history as h
-
-    original = h._daily_close
-    try:
-        h._daily_close = lambda s, b: spark_train
-        fc = {r.id: r for r in history.price_forecast(spark, base).collect()}
-    finally:
-        h._daily_close = original
+    fc = {r.id: r for r in forecast_from_closes(closes.where(F.col("day") < last_day)).collect()}
     err_model, err_naive, n = 0.0, 0.0, 0
     for asset, actual in held.items():
         r = fc.get(asset)
@@ -242,18 +233,18 @@ def test_implied_eur_rates_match_plain_computation(spark, data_root):
     from tests.reference_decoders import decode_value as decode
 
     base = f"{data_root}/sf0.1"
-    prices = collections.defaultdict(list)
+    observed = collections.defaultdict(list)
     for r in pq.read_table(f"{base}/api_responses.parquet").to_pylist():
         if r["status"] != 200 or r["body"] is None:
             continue
         _, rows = decode(r["body"].encode("utf-8"))
         for _, asset, _, _, price, _, _ in rows:
             if price is not None and not math.isnan(price) and price > 0:
-                prices[(r["poll_id"], asset, r["vs_currency"])].append(price)
+                observed[(r["poll_id"], asset, r["vs_currency"])].append(price)
     ratios = collections.defaultdict(list)
-    for (poll, asset, cur), values in prices.items():
-        if cur == "eur" and (poll, asset, "usd") in prices:
-            usd = prices[(poll, asset, "usd")]
+    for (poll, asset, cur), values in observed.items():
+        if cur == "eur" and (poll, asset, "usd") in observed:
+            usd = observed[(poll, asset, "usd")]
             ratios[poll].append((sum(values) / len(values)) / (sum(usd) / len(usd)))
     got = {r.poll_id: r for r in api.implied_eur_rates(spark, base).collect()}
     assert set(got) == set(ratios) and ratios
