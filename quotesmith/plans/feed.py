@@ -159,8 +159,8 @@ def feed_board(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     quotes = decode_messages(spark, base).withColumn("processed_at", F.current_timestamp())
     cols = CURRENT_COLUMNS + ("position",)
     merged = merge_latest(current.select(*cols), quotes.select(*cols), "id", upsert_order(), cols)
-    board = top_n(merged, n, cap_rank_order(), "market_rank")
-    return board.select("market_rank", *[c for c in CURRENT_COLUMNS if c != "processed_at"])
+    top = top_n(merged, n, cap_rank_order(), "market_rank")
+    return top.select("market_rank", *QUOTE_FIELDS, "event_time")
 
 
 def resume_records(records: DataFrame, committed: dict = None) -> DataFrame:
