@@ -43,3 +43,12 @@ def test_detail_lookup_fetches_on_executors(spark, tmp_path):
 def test_table_scan_parquet(spark, data_root):
     path = table_path(f"{data_root}/sf0.001", "watchlists")
     assert table_scan(spark, path).count() == spark.read.parquet(path).count()
+
+
+def test_kafka_starting_offsets_json():
+    import json
+
+    from quotesmith.sources.topic import kafka_starting_offsets
+
+    assert kafka_starting_offsets("market_quotes", {}) == "earliest"
+    assert json.loads(kafka_starting_offsets("market_quotes", {1: 40, 0: 7})) == {"market_quotes": {"0": 7, "1": 40}}
