@@ -192,18 +192,23 @@ def next_commit(returned: DataFrame, committed: dict = None) -> dict:
     return out
 
 
-def resume_consumer(spark: SparkSession, base: str, group_dir: str = None) -> DataFrame:
+def resume_consumer(spark: SparkSession, base: str, group_dir: str = None, kafka_options: dict = None,
+                    topic: str = "market_quotes") -> DataFrame:
     """Consumer-group read: new records since the group's committed offsets, then commit.
 
     Committed offsets live in ``group_dir`` (a JSON file per commit under the
     shared checkpoint folder by default); with no commit yet every record is
-    returned.
+    returned.  With ``kafka_options`` the records come from Kafka, which
+    starts each partition at its committed offset itself; otherwise from the
+    topic log stored under ``base``.
     """
-    from quotesmith.streaming.offsets import load_commit, save_commit
     from quotesmith.session import run_folder
+    from quotesmith.sources.topic import topic_batch
+    from quotesmith.streaming.offsets import load_commit, save_commit
 
     group_dir = group_dir or run_folder(spark, "consumer-group")
     committed = load_commit(spark, group_dir)
-    rows = resume_records(feed(spark, base), committed)
+    records = feed(spark, base) if kafka_options is None else topic_batch(spark, kafka_options, topic, committed)
+    rows = resume_records(records, committed)
     save_commit(spark, group_dir, next_commit(rows, committed))
     return rows
