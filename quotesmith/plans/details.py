@@ -78,7 +78,7 @@ def board_with_logos(spark: SparkSession, base: str) -> DataFrame:
 
     board = market_board(spark, base)
     ids = F.broadcast(board.select("id"))
-    details = parse_details(read_table(spark, base, "asset_details").join(ids, "id", "left_semi"))
+    details = parse_details(read_table(spark, base, "asset_details", spread=False).join(ids, "id", "left_semi"))
     joined = board.join(details.select("id", F.col("image_large").alias("image"), "homepage"), "id", "left")
     return joined.select("market_rank", "id", "name", "price_text", "market_cap_text", "image", "homepage")
 
