@@ -11,7 +11,6 @@ from quotesmith.plans.history import (
     END_OF_DAY_SNAPSHOT_SQL,
     LATEST_QUOTES_SQL,
     end_of_day_snapshot,
-    history,
     keyed_history,
     latest_quotes,
 )
