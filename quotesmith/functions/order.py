@@ -66,6 +66,6 @@ def exact_sum(c) -> Column:
 
 
 def exact_avg(c) -> Column:
-    """Mean of doubles computed in decimal; null when no usable value."""
+    """Mean of doubles computed in decimal (12 decimal places), independent of row order; null when no usable value."""
     c = _col(c)
     return F.avg(F.when(usable(c), c).cast("decimal(38,12)")).cast("double")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotesmith.functions.order import usable
+from quotesmith.functions.order import exact_avg, usable
 from quotesmith.functions.time import utc_date
 from quotesmith.operators.quantiles import exact_median
 from quotesmith.plans.history import history, keyed_history, with_price
@@ -24,7 +24,7 @@ def summary_stats(spark: SparkSession, base: str) -> DataFrame:
     v = F.col("value")
     stats = long.groupBy("id", "measure").agg(
         F.count(v).cast("long").alias("n"),
-        F.avg(v).alias("mean"),
+        exact_avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),

@@ -18,7 +18,7 @@ so a restart after a failure, or a replayed batch, leaves the same result.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotesmith.functions.order import version_key
+from quotesmith.functions.order import exact_avg, version_key
 from quotesmith.functions.time import utc_date
 from quotesmith.functions.wire import decode_records, explode_snapshot, parse_record, payload_text, rows_where, rows_with
 from quotesmith.operators.clean import stamp_processing_time
@@ -222,7 +222,7 @@ def windowed_trend(history: DataFrame, target: str, checkpoint: str, watermark:
         F.max_by("current_price", order).alias("last_price"),
         F.min("current_price").alias("low_price"),
         F.max("current_price").alias("high_price"),
-        F.avg("current_price").alias("avg_price"),
+        exact_avg("current_price").alias("avg_price"),
         F.count(F.lit(1)).cast("long").alias("quote_count"),
     )
     out = agg.select("id", F.col("window.start").alias("bucket_start"), F.col("window.end").alias("bucket_end"),
