@@ -317,3 +317,20 @@ def test_first_seen_with_watermark_bounds_state(spark, tmp_path):
     run_to_end(jobs.first_seen(stream(spark, src), str(tmp_path / "seen2"), str(tmp_path / "cp2")))
     assert sorted((r.id, r.current_price) for r in spark.read.parquet(str(tmp_path / "seen2")).collect()) == [
         ("a", 1.0), ("b", 3.0), ("c", 5.0)]
+
+
+def test_uncommitted_attempts_are_ignored(spark, tmp_path):
+    from quotesmith.sinks import commits
+
+    target = str(tmp_path / "t")
+    rows = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "id string, current_price double")
+    assert commits.append_batch(rows, target, 0)
+    assert not commits.append_batch(rows, target, 0)  # a replay of a committed batch appends nothing
+    # An attempt that wrote its files but died before committing (made up for the test).
+    stray = rows.withColumn("batch_id", F.lit(1).cast("long")).withColumn("attempt", F.lit("deadbeef"))
+    stray.write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{target}/data")
+    assert prices(commits.read_appended(spark, target)) == {"a": 1.0, "b": 2.0}
+    assert commits.read_appended(spark, target).count() == 2
+    assert commits.append_batch(rows.where("id = 'a'"), target, 1)
+    assert commits.read_appended(spark, target).count() == 3
+    assert commits.read_appended(spark, target, before_batch=1).count() == 2
