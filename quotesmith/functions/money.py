@@ -25,5 +25,11 @@ def format_usd(value) -> Column:
     whole = F.regexp_replace(F.format_number(F.round(dec, 2), 2), r"\.00$", "")
     tiny = F.format_number(F.round(dec, 8), 8)
     tiny = F.regexp_replace(F.regexp_replace(tiny, r"0+$", ""), r"\.$", "")
-    text = F.when((v > 0) & (v < 0.005), F.concat(F.lit("$"), tiny)).otherwise(F.concat(F.lit("$"), whole))
-    return F.when(v.isNotNull() & ~F.isnan(v) & dec.isNotNull(), text)
+    # Amounts too large for the decimal (1e20 and beyond) have no cents; they keep their whole dollars.
+    huge = F.format_number(v, 0)
+    text = (
+        F.when(dec.isNull(), F.concat(F.lit("$"), huge))
+        .when((v > 0) & (v < 0.005), F.concat(F.lit("$"), tiny))
+        .otherwise(F.concat(F.lit("$"), whole))
+    )
+    return F.when(v.isNotNull() & ~F.isnan(v) & ~F.abs(v).eqNullSafe(F.lit(float("inf"))), text)
