@@ -214,10 +214,16 @@ def latest_quotes_stream(history: DataFrame, table: str, checkpoint: str, availa
 
 def windowed_trend(history: DataFrame, target: str, checkpoint: str, watermark: str = "6 hours",
                    window: str = "1 hour", available_now: bool = True):
-    """Hourly price trend per asset on the stream, each window emitted once after the watermark passes it."""
+    """Hourly price trend per asset on the stream, each window emitted once after the watermark passes it.
+
+    Exact copies of a landed row are counted once (a de-duplication bounded by
+    the same watermark runs before the windowed aggregation), as in the batch
+    trend; rows arriving later than the watermark are dropped.
+    """
     rows = history.where(F.col("id").isNotNull() & F.col("current_price").isNotNull() & ~F.isnan("current_price"))
     order = version_key(VERSION)
-    agg = rows.withWatermark("event_time", watermark).groupBy(F.window("event_time", window), "id").agg(
+    rows = rows.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(list(rows.columns))
+    agg = rows.groupBy(F.window("event_time", window), "id").agg(
         F.min_by("current_price", order).alias("first_price"),
         F.max_by("current_price", order).alias("last_price"),
         F.min("current_price").alias("low_price"),

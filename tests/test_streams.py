@@ -334,3 +334,17 @@ def test_uncommitted_attempts_are_ignored(spark, tmp_path):
     assert commits.append_batch(rows.where("id = 'a'"), target, 1)
     assert commits.read_appended(spark, target).count() == 3
     assert commits.read_appended(spark, target, before_batch=1).count() == 2
+
+
+def test_windowed_trend_closed_windows_equal_batch_trend(spark, data_root):
+    from quotesmith.plans.prices import price_trend_hourly
+    from quotesmith.plans.streams import stream_windowed_trend
+
+    base = f"{data_root}/sf0.01"
+    stream = stream_windowed_trend(spark, base)
+    cols = ["id", "bucket_start", "first_price", "last_price", "low_price", "high_price", "avg_price", "quote_count"]
+    closed = stream.select("bucket_end").agg(F.max("bucket_end")).first()[0]
+    batch = price_trend_hourly(spark, base).where(F.col("bucket_start") < closed).select(*cols)
+    got = stream.select(*cols)
+    assert got.count() > 0
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
