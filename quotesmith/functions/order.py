@@ -29,6 +29,16 @@ def version_key(columns=VERSION, tie=None, then=()) -> Column:
     return F.struct(*parts)
 
 
+def latest_version_order() -> Column:
+    """Greatest version wins; among equal versions the earliest landing, then the quote fields."""
+    return version_key(VERSION, tie=earliest_first("processed_at"), then=QUOTE_TIE_BREAK)
+
+
+def first_version_order() -> Column:
+    """Smallest version wins; among equal versions the earliest landing, then the quote fields."""
+    return version_key(VERSION, tie=latest_first("processed_at"), then=QUOTE_TIE_BREAK)
+
+
 def earliest_first(ts) -> Column:
     """Tie-break value that makes the earliest timestamp win under ``max``."""
     return -F.unix_micros(_col(ts))

@@ -15,7 +15,7 @@ skip that shuffle.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotesmith.functions.order import QUOTE_TIE_BREAK, earliest_first, latest_first, usable, version_key
+from quotesmith.functions.order import first_version_order, latest_version_order, usable
 from quotesmith.functions.time import utc_date
 from quotesmith.operators.keyed import distinct_rows, first_per_key, latest_per_key
 from quotesmith.schemas import QUOTE_FIELDS, VERSION
@@ -30,12 +30,12 @@ def latest_order():
 
     Rows equal in both are told apart by their quote fields, so the pick is deterministic.
     """
-    return version_key(VERSION, tie=earliest_first("processed_at"), then=QUOTE_TIE_BREAK)
+    return latest_version_order()
 
 
 def first_order():
     """Smallest version wins; among equal versions the earliest landing, then the quote fields."""
-    return version_key(VERSION, tie=latest_first("processed_at"), then=QUOTE_TIE_BREAK)
+    return first_version_order()
 
 
 def history(spark: SparkSession, base: str) -> DataFrame:

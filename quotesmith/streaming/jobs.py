@@ -18,7 +18,7 @@ so a restart after a failure, or a replayed batch, leaves the same result.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotesmith.functions.order import exact_avg, version_key
+from quotesmith.functions.order import QUOTE_TIE_BREAK, exact_avg, first_version_order, latest_version_order, version_key
 from quotesmith.functions.time import utc_date
 from quotesmith.functions.wire import decode_records, explode_snapshot, parse_record, payload_text, rows_where, rows_with
 from quotesmith.operators.clean import stamp_processing_time
@@ -54,7 +54,8 @@ def rejects_of(decoded: DataFrame) -> DataFrame:
 
 
 def upsert_version_order() -> Column:
-    return version_key(VERSION, tie=F.unix_micros("processed_at"))
+    """Upsert order: greatest version, then the latest write, then the quote fields."""
+    return version_key(VERSION, tie=F.unix_micros("processed_at"), then=QUOTE_TIE_BREAK)
 
 
 def upsert_current_table(records: DataFrame, table: str, checkpoint: str, initial: DataFrame = None,
@@ -200,7 +201,7 @@ def latest_quotes_stream(history: DataFrame, table: str, checkpoint: str, availa
     an older version never replaces a newer one.
     """
     cols = QUOTE_FIELDS + VERSION + ("processed_at",)
-    order = version_key(VERSION, tie=-F.unix_micros("processed_at"))
+    order = latest_version_order()
     rows = history.where(F.col("id").isNotNull())
     agg = rows.groupBy("id").agg(F.max_by(F.struct(*[c for c in cols if c != "id"]), order).alias("_r"))
     changed = agg.select("id", *[F.col("_r")[c].alias(c) for c in cols if c != "id"])
@@ -221,11 +222,10 @@ def windowed_trend(history: DataFrame, target: str, checkpoint: str, watermark:
     trend; rows arriving later than the watermark are dropped.
     """
     rows = history.where(F.col("id").isNotNull() & F.col("current_price").isNotNull() & ~F.isnan("current_price"))
-    order = version_key(VERSION)
     rows = rows.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(list(rows.columns))
     agg = rows.groupBy(F.window("event_time", window), "id").agg(
-        F.min_by("current_price", order).alias("first_price"),
-        F.max_by("current_price", order).alias("last_price"),
+        F.min_by("current_price", first_version_order()).alias("first_price"),
+        F.max_by("current_price", latest_version_order()).alias("last_price"),
         F.min("current_price").alias("low_price"),
         F.max("current_price").alias("high_price"),
         exact_avg("current_price").alias("avg_price"),

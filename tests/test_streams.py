@@ -164,10 +164,11 @@ def test_history_append_drops_returning_quotes_and_replays(spark, tmp_path, dedu
     assert {str(r.event_date) for r in rows} == {"2026-03-02", "2026-03-03"}
 
 
-def test_stream_latest_quotes_equals_batch(spark, tmp_path, data_root):
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_stream_latest_quotes_equals_batch(spark, tmp_path, data_root, table_set):
     from quotesmith.plans.history import latest_quotes
 
-    base = f"{data_root}/sf0.01"
+    base = f"{data_root}/{table_set}"
     run_to_end(jobs.latest_quotes_stream(table_stream(spark, base, "quote_history"), str(tmp_path / "t"), str(tmp_path / "cp")))
     got = read_versioned(spark, str(tmp_path / "t"))
     cols = latest_quotes(spark, base).columns
