@@ -73,6 +73,8 @@ def joined(texts: list[list]) -> tuple[list, np.ndarray]:
 
 def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values`` for each text; ``bounds`` as from :func:`joined`, texts may be empty."""
-    total = np.zeros((len(values) + 1, *values.shape[1:]), np.float64 if values.dtype.kind == "f" else np.int64)
-    np.cumsum(values, axis=0, out=total[1:])
-    return total[bounds[1:]] - total[bounds[:-1]]
+    total = np.zeros((len(bounds) - 1, *values.shape[1:]), values.dtype if values.dtype.kind == "f" else np.int64)
+    full = np.flatnonzero(np.diff(bounds))
+    if len(full):
+        total[full] = np.add.reduceat(values, bounds[full], axis=0, dtype=total.dtype)
+    return total
