@@ -149,14 +149,14 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     named = numbered.select(F.col("id").alias("item"), F.col("item.id").alias("item_id"), F.col("item.text").alias("text"))
     partners = (lines_up.join(F.broadcast(named) if small else named, "item").groupBy("id")
                 .agg(F.collect_list(F.struct("item_id", "text", "shifts")).alias("partners")))
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), docs[text].alias("text"))
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
     document = rows.schema["document"].dataType.simpleString()
     return (rows.join(partners, F.col("document")[doc_id].eqNullSafe(partners["id"]), "left")
-            .select("document", "text", "partners")
+            .select("document", F.col("document")[text].alias("text"), "partners")
             .mapInArrow(_marked, f"document {document}, n_words long, n_hit long, n_items long, items array<string>, items_sha256 string"))
 
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
-    found = mark_benchmark_passages(documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
+    found = mark_benchmark_passages(documents(spark, base).select("doc_id", "text"), spark.read.parquet(f"{base}/benchmark.parquet"))
     return found.select("document.doc_id", "n_words", "n_hit", "n_items", "items_sha256", (F.col("n_hit") > 0).alias("contaminated"))

@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from quotesmith.llm.texts import Vocabulary, documents, id_remainder, joined, sl
 #: Weight of a word's own probability, in tokens.
 SMOOTHING = 50.0
 #: Tokens of a shard, and tokens (and documents) that a task packs together.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_500_000
 CHUNK_TOKENS = 2_000_000
 CHUNK_TEXTS = 1 << 16
 #: White space cannot be in a word, so these are no words: a text's end, and what stands before its start.
@@ -71,13 +73,20 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+PACKED = "chunk long, shard long, words binary, sizes binary, before binary, texts binary, train binary, tokens binary"
+
+
 def _dealt(shards: int, heavy: dict[int, int]):
-    """Tokens packed by shard: each word once with its number of tokens, then per token the word before and the text."""
+    """Tokens packed by chunk of texts and shard: each word once with its number of tokens, then per token the word before and the text.
+
+    One more row for each chunk keeps the texts' ids and numbers of tokens.
+    """
     frequent = np.array(sorted(heavy), np.uint64)
     spread = np.array([heavy[w] for w in sorted(heavy)], np.uint64)
 
-    def packed(ids, train, held):
+    def packed(chunk, ids, train, held):
         words, before, text = (np.concatenate(c) for c in zip(*held, strict=True))
+        n_tokens, flags = np.bincount(text, minlength=len(ids)), np.packbits(train).tobytes()
         shard = words % np.uint64(shards)
         if len(frequent):
             place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
@@ -85,36 +94,36 @@ def _dealt(shards: int, heavy: dict[int, int]):
             shard[hot] = (shard[hot] + before[hot] % spread[place[hot]]) % np.uint64(shards)
         order = np.argsort(words, kind="stable")
         order = order[np.argsort(shard[order].astype(np.uint32), kind="stable")]
-        words, before, text, shard = words[order], before[order], text[order], shard[order]
+        words, before, text, shard = words[order], before[order].astype(np.uint32), text[order].astype(np.uint16), shard[order]
         starts = _runs(shard)
+        rows = [(chunk, chunk % shards, None, None, None, None, None, n_tokens.astype(np.uint32).tobytes())]
         for first, end in zip(starts, [*starts[1:], len(shard)], strict=True):
             run = _runs(words[first:end])
-            used, local = np.unique(text[first:end], return_inverse=True)
-            columns = [words[first:end][run], np.diff([*run, end - first]).astype(np.uint32), before[first:end].astype(np.uint32), local.astype(np.uint16)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int(shard[first])], pa.int64()), *[pa.array([c.tobytes()], pa.binary()) for c in columns],
-                 pa.ListArray.from_arrays(pa.array([0, len(used)], pa.int32()), ids.take(pa.array(used))),
-                 pa.array([train[used].tobytes()], pa.binary())],
-                ["shard", "words", "sizes", "before", "texts", "ids", "train"])
+            columns = words[first:end][run], np.diff([*run, end - first]).astype(np.uint32), before[first:end], text[first:end]
+            rows.append((chunk, int(shard[first]), *[c.tobytes() for c in columns], flags, None))
+        kinds = [pa.int64()] * 2 + [pa.binary()] * 6
+        lists = pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * len(rows), pa.int32()), ids)
+        return pa.RecordBatch.from_arrays([*[pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], lists],
+                                          ["chunk", "shard", "words", "sizes", "before", "texts", "train", "tokens", "ids"])
 
     def run(batches):
         table, (start,) = Vocabulary(_hashed), _hashed([START])
-        ids, train, held, size, count = [], [], [], 0, 0
+        chunk, ids, train, held, size, count = TaskContext.get().partitionId() << 32, [], [], [], 0, 0
         for batch, texts in slices(batches):
             for cut in range(0, len(texts), CHUNK_TEXTS):
                 part = texts[cut:cut + CHUNK_TEXTS]
                 if held and (size >= CHUNK_TOKENS or count + len(part) > CHUNK_TEXTS):
-                    yield from packed(pa.concat_arrays(ids), np.concatenate(train), held)
-                    ids, train, held, size, count = [], [], [], 0, 0
+                    yield packed(chunk, pa.concat_arrays(ids), np.concatenate(train), held)
+                    chunk, ids, train, held, size, count = chunk + 1, [], [], [], 0, 0
                 words, bounds = _tokens(part, table)
                 before = np.concatenate([[start], words[:-1]]).astype(np.uint64)
                 before[bounds[:-1]] = start
                 held.append((words, before, np.repeat(np.arange(count, count + len(part)), np.diff(bounds))))
                 ids.append(batch.column("doc_id").slice(cut, len(part)))
-                train.append(batch.column("train").slice(cut, len(part)).to_numpy(zero_copy_only=False).astype(np.uint8))
+                train.append(batch.column("train").slice(cut, len(part)).to_numpy(zero_copy_only=False).astype(bool))
                 size, count = size + len(words), count + len(part)
         if held:
-            yield from packed(pa.concat_arrays(ids), np.concatenate(train), held)
+            yield packed(chunk, pa.concat_arrays(ids), np.concatenate(train), held)
 
     return run
 
@@ -150,27 +159,24 @@ class PairTrie:
         return held, values
 
 
-SCORES = ("n_tokens", "n_known", "base_score", "score")
-
-
 def _score_shard(heavy_counts: dict[int, int], tokens: int, distinct: int, smoothing: float):
+    """Arrow function: for each chunk the sums of its texts over the shard's words; rows with ids pass unchanged."""
     frequent = np.array(sorted(heavy_counts), np.uint64)
     totals = np.array([heavy_counts[w] for w in sorted(heavy_counts)], np.int64)
 
-    def run(shard: pa.Table) -> pa.Table:
+    def scored(rows: pa.Table) -> list[np.ndarray]:
         def column(name, kind):
-            return [np.frombuffer(v, kind) for v in shard.column(name).to_pylist()]
+            return [np.frombuffer(v, kind) for v in rows.column(name).to_pylist()]
 
         words = np.concatenate([np.repeat(w, n) for w, n in zip(column("words", np.uint64), column("sizes", np.uint32), strict=True)])
         before = np.concatenate(column("before", np.uint32))
-        ids = shard.column("ids").combine_chunks().flatten()
-        first = np.cumsum([0, *[len(t) for t in column("train", np.uint8)]])
-        text = np.concatenate([t.astype(np.int64) + f for t, f in zip(column("texts", np.uint16), first[:-1], strict=True)])
-        train = np.concatenate(column("train", np.uint8)).astype(bool)
-
+        train = [np.unpackbits(t) for t in column("train", np.uint8)]
+        first = np.cumsum([0, *map(len, train)])
+        text = np.concatenate([t + np.uint32(f) for t, f in zip(column("texts", np.uint16), first[:-1], strict=True)])
         order = np.lexsort((before, words))
         words, before, text = words[order], before[order], text[order]
-        learnt = train[text]
+        del order
+        learnt = np.concatenate(train)[text]
         pairs = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (before[1:] != before[:-1])]))
         counts = np.add.reduceat(learnt, pairs, dtype=np.int64)
         starts = _runs(words)
@@ -179,28 +185,55 @@ def _score_shard(heavy_counts: dict[int, int], tokens: int, distinct: int, smoot
             place = np.minimum(np.searchsorted(frequent, words[starts]), len(frequent) - 1)
             of_word = np.where(frequent[place] == words[starts], totals[place], of_word)
         base = np.log10((of_word + 0.1) / (tokens + 0.1 * (distinct + 1)))
-        rank = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words))))
+        sizes = np.diff(np.append(starts, len(words)))
+        rank = np.searchsorted(starts, pairs, "right") - 1  # of each pair's word
 
         seen = np.flatnonzero(counts)
-        known_words = np.unique(rank[pairs[seen]])
-        trie = PairTrie(words[pairs[seen]], before[pairs[seen]], counts[seen], 10.0 ** base[known_words], smoothing)
+        trie = PairTrie(words[pairs[seen]], before[pairs[seen]], counts[seen], 10.0 ** base[np.unique(rank[seen])], smoothing)
         held, values = trie.found(words[pairs], before[pairs])
-        values = np.where(held, values, np.log10(smoothing) + base[rank[pairs]])
-        values = np.repeat(values, np.diff(np.append(pairs, len(words)))) - np.log10(of_word + smoothing)[rank]
+        values = np.where(held, values, np.log10(smoothing) + base[rank]) - np.log10(of_word + smoothing)[rank]
+        values = np.repeat(values, np.diff(np.append(pairs, len(words))))
+        sums = [np.bincount(text, np.repeat(v, sizes), first[-1]) for v in (of_word > 0, base)]
+        sums.append(np.bincount(text, values, first[-1]))
+        here = np.bincount(text, minlength=first[-1]) > 0
+        result = []
+        for low, high in zip(first[:-1], first[1:], strict=True):
+            own = np.flatnonzero(here[low:high])
+            known, single, pair = (s[low:high][own] for s in sums)
+            result.append([v.tobytes() for v in (own.astype(np.uint16), known.astype(np.uint32), single, pair.astype(np.float32))])
+        return result
 
-        sums = [np.bincount(text, w, len(train)) for w in (None, of_word[rank] > 0, base[rank], values)]
-        return pa.table([ids, *[pa.array(s.astype(np.int64)) for s in sums[:2]], *[pa.array(s) for s in sums[2:]]], ["doc_id", *SCORES])
+    def run(shard: pa.Table) -> pa.Table:
+        whole = shard.filter(pc.is_valid(shard.column("tokens"))).select(["chunk", "tokens", "ids"])
+        rows = shard.filter(pc.is_null(shard.column("tokens")))
+        found = scored(rows) if rows.num_rows else []
+        columns = [pa.array([f[j] for f in found] + [None] * whole.num_rows, pa.binary()) for j in range(4)]
+        kept = pa.concat_tables([rows.select(["chunk", "tokens", "ids"]), whole])
+        return pa.table([*kept.columns, *columns], ["chunk", "tokens", "ids", "texts", "known", "base", "pair"])
 
     return run
 
 
+def _summed(chunk: pa.Table) -> pa.Table:
+    """The texts of a chunk with their sums over all shards."""
+    whole = chunk.filter(pc.is_valid(chunk.column("tokens"))).combine_chunks()
+    tokens, ids = np.frombuffer(whole.column("tokens")[0].as_py(), np.uint32), whole.column("ids").combine_chunks().flatten()
+    sums = np.zeros((3, len(tokens)))
+    for row in chunk.filter(pc.is_null(chunk.column("tokens"))).select(["texts", "known", "base", "pair"]).to_pylist():
+        texts = np.frombuffer(row["texts"], np.uint16)
+        for total, name, kind in zip(sums, ("known", "base", "pair"), (np.uint32, np.float64, np.float32), strict=True):
+            total[texts] += np.frombuffer(row[name], kind)
+    return pa.table([ids, pa.array(tokens.astype(np.int64)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                    ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+
 def text_scores(docs: DataFrame, train: Column, smoothing: float = SMOOTHING, shard_tokens: int = SHARD_TOKENS,
                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document id: doc_id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
+    """One row per input row: doc_id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Both scores are log10 probabilities of the whole text, by single words and by word pairs, learnt from the documents
-    for which ``train`` holds.  Null and empty texts are one token, the end.  Rows that share an id are summed up
-    as one document.  Without any training document nothing is known and all words are equally likely.
+    for which ``train`` holds.  Null and empty texts are one token, the end.  Rows that share an id are
+    scored each by itself.  Without any training document nothing is known and all words are equally likely.
     """
     rows = docs.select(docs[doc_id].alias("doc_id"), F.coalesce(train, F.lit(False)).alias("train"), docs[text].alias("text"))
     counts = word_counts(rows.where("train").select("text")).checkpoint()
@@ -210,12 +243,12 @@ def text_scores(docs: DataFrame, train: Column, smoothing: float = SMOOTHING, sh
     # words with more tokens than a quarter of a shard: at most four for each shard
     hot = {r.word % (1 << 64): r.n for r in counts.where(F.col("n") > part).collect()}
     kind = docs.schema[doc_id].dataType.simpleString()
-    dealt = rows.mapInArrow(_dealt(shards, {w: n // part + 1 for w, n in hot.items()}),
-                            f"shard long, words binary, sizes binary, before binary, texts binary, ids array<{kind}>, train binary")
-    scored = dealt.groupBy("shard").applyInArrow(
-        _score_shard(hot, tokens, distinct, smoothing), f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
-    return (scored.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in SCORES])
-            .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+    dealt = rows.mapInArrow(_dealt(shards, {w: n // part + 1 for w, n in hot.items()}), f"{PACKED}, ids array<{kind}>")
+    sums = dealt.groupBy("shard").applyInArrow(
+        _score_shard(hot, tokens, distinct, smoothing),
+        f"chunk long, tokens binary, ids array<{kind}>, texts binary, known binary, base binary, pair binary")
+    return (sums.groupBy("chunk").applyInArrow(_summed, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+            .withColumn("train_tokens", F.lit(tokens).cast("long")))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -58,16 +58,18 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     same document and get the same result; a null id sorts first.  Because the input row is kept in one
     struct, its column names cannot clash with those made here.
     """
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), docs[text].alias("body"))
-    rows = rows.withColumns({"id": F.col("document")[doc_id], "digest": F.xxhash64("body")})
-    windows = (rows.select("id", "digest", F.explode(_let(F.split("body", "\n", -1), _window_hashes)).alias("w"))
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
+    body = F.col("document")[text]
+    windows = (rows.select(F.col("document")[doc_id].alias("id"), F.xxhash64(body).alias("digest"),
+                           F.explode(_let(F.split(body, "\n", -1), _window_hashes)).alias("w"))
                .select("w.hash", "w.check", F.struct("id", "digest", "w.line").alias("place")))
     repeated = (windows.groupBy("hash", "check").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").drop("n"))
     covered = (windows.join(repeated, ["hash", "check"]).where(~F.col("place").eqNullSafe(F.col("first")))
                .groupBy(F.col("place.id").alias("covered_id"), F.col("place.digest").alias("covered_digest"))
                .agg(F.sort_array(F.collect_set("place.line")).alias("covered")))
-    found = rows.join(covered, F.col("id").eqNullSafe(F.col("covered_id")) & (F.col("digest") == F.col("covered_digest")), "left")
+    found = rows.join(covered, F.col("document")[doc_id].eqNullSafe(F.col("covered_id")) & (F.xxhash64(body) == F.col("covered_digest")), "left")
+    found = found.select("document", body.alias("body"), "covered")
     kept = F.when(F.col("covered").isNotNull(), _let(F.split("body", "\n", -1), lambda lines: F.struct(
         F.size(lines).alias("n_lines"), _kept_lines(lines, F.col("covered")).alias("lines"))))
     n_lines = F.when(F.col("body").isNull(), 0).otherwise(F.coalesce(F.col("kept.n_lines"), F.size(F.split("body", "\n", -1))))
@@ -80,4 +82,4 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the passages removed that the corpus already holds at an earlier place."""
-    return remove_repeated_lines(documents(spark, base)).select("document.doc_id", "text", "n_lines", "n_removed")
+    return remove_repeated_lines(documents(spark, base).select("doc_id", "text")).select("document.doc_id", "text", "n_lines", "n_removed")

@@ -231,9 +231,9 @@ def remove_repeated_bytes(docs: DataFrame, bucket: int = BUCKET, doc_id: str = "
         twice = hashed.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("high", "low")
         runs = runs.unionByName(hashed.join(twice, ["high", "low"]).select("id", "digest", "first", (F.col("first") + SPAN).alias("end")))
     runs = (runs.groupBy(F.col("id").alias("run_id"), "digest").agg(F.collect_set(F.struct("first", "end")).alias("runs")))
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), docs[text].alias("text"))
-    own = F.col("document")[doc_id].eqNullSafe(F.col("run_id")) & (F.xxhash64("text") == F.col("digest"))
-    return rows.join(runs, own, "left").select("document", "text", "runs").mapInArrow(
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
+    own = F.col("document")[doc_id].eqNullSafe(F.col("run_id")) & (F.xxhash64(F.col("document")[text]) == F.col("digest"))
+    return rows.join(runs, own, "left").select("document", F.col("document")[text].alias("text"), "runs").mapInArrow(
         _removed, f"document {rows.schema['document'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long")
 
 

@@ -143,7 +143,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str =
     """
     indexed = [rule for rule in rules if trigram_query(rule.pattern)]
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
-    rows = rows.withColumn("body", F.coalesce(F.col("document")[text], F.lit("")))
+    body = F.coalesce(F.col("document")[text], F.lit(""))
     if indexed:
         trigrams = sorted({t for rule in indexed for alternative in trigram_query(rule.pattern) for t in alternative})
         found = candidates(postings(docs, trigrams, doc_id, text), tuple(indexed))
@@ -151,8 +151,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str =
     else:
         rows = rows.withColumn("kinds", F.array().cast("array<string>"))
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
-    each = [F.when(F.array_contains("kinds", rule.kind), _spans(F.col("body"), rule, n)).otherwise(none)
-            if rule in indexed else _spans(F.col("body"), rule, n) for n, rule in enumerate(rules)]
+    each = [F.when(F.array_contains("kinds", rule.kind), _spans(body, rule, n)).otherwise(none)
+            if rule in indexed else _spans(body, rule, n) for n, rule in enumerate(rules)]
     return rows.select("document", F.array_sort(F.concat(*each)).alias("spans"))
 
 
@@ -165,7 +165,7 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     def kind(*names: str) -> Column:
         return F.filter("spans", lambda s: s["kind"].isin(*names))
 
-    return find_secrets(documents(spark, base)).select(
+    return find_secrets(documents(spark, base).select("doc_id", "text")).select(
         "document.doc_id",
         *[F.size(kind(name)).cast("long").alias(f"n_{name}") for name in ("assign", "access", "hex")],
         F.sha2(_written(kind("assign", "access", "hex")), 256).alias("base_sha256"),
