@@ -65,17 +65,11 @@ def cap_rank_order(cap="market_cap", key="id") -> list:
     return [number_or_null(cap).desc_nulls_last(), _col(key).asc()]
 
 
-def exact_sum(c) -> Column:
-    """Sum of doubles computed in decimal, so the result is independent of row order.
+def usable_sum(c) -> Column:
+    """Sum of the values that are neither null nor NaN; 0 when there are none."""
+    return F.coalesce(F.sum(F.when(usable(c), _col(c))), F.lit(0.0))
 
-    Only usable (non-null, non-NaN) values take part; the sum is 0 when none do.
-    """
-    c = _col(c)
-    dec = F.when(usable(c), c).cast("decimal(38,12)")
-    return F.coalesce(F.sum(dec).cast("double"), F.lit(0.0))
 
-
-def exact_avg(c) -> Column:
-    """Mean of doubles computed in decimal (12 decimal places), independent of row order; null when no usable value."""
-    c = _col(c)
-    return F.avg(F.when(usable(c), c).cast("decimal(38,12)")).cast("double")
+def usable_avg(c) -> Column:
+    """Mean of the values that are neither null nor NaN; null when there are none."""
+    return F.avg(F.when(usable(c), _col(c)))

@@ -10,8 +10,9 @@ whole-stage code generation on batches and streams alike.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quotesmith.schemas import MEASURES, QUOTE, QUOTE_FIELDS, SNAPSHOT
+from quotesmith.schemas import MEASURES, QUOTE_FIELDS, SNAPSHOT
 
 # Strict JSON apart from NaN and Infinity, which the producer writes unquoted.
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
@@ -53,47 +54,58 @@ def _trimmed(text) -> Column:
     return F.btrim(_col(text), F.lit(JSON_SPACE))
 
 
-def _enclosed(t: Column, opening: str, closing: str) -> Column:
-    return (F.substring(t, 1, 1) == opening) & (F.substring(t, -1, 1) == closing)
+# Spark's JSON reader stops after the first complete value.  To see that a text is one value and nothing else, it is
+# parsed as the first element of an array whose second and last element is this mark.
+LAST = "end of text"
 
 
-def json_shape(text) -> Column:
-    """``'array'``, ``'object'`` or ``'scalar'`` for text that parses whole as JSON, else null.
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often the body refers to it."""
+    return F.transform(F.array(value), body)[0]
 
-    Spark's JSON reader stops after the first complete value, so the outer
-    brackets are checked as well; NaN and Infinity are accepted as numbers.
-    """
-    t = _trimmed(text)
-    first = F.substring(t, 1, 1)
-    as_array = F.from_json(t, "array<string>", JSON_OPTIONS)
-    as_object = F.from_json(t, "map<string,string>", JSON_OPTIONS)
-    return (
-        F.when(_enclosed(t, "[", "]"), F.when(as_array.isNotNull(), F.lit("array")))
-        .when(_enclosed(t, "{", "}"), F.when(as_object.isNotNull(), F.lit("object")))
-        .when(~first.isin("[", "{") & F.try_parse_json(t).isNotNull(), F.lit("scalar"))
-    )
 
+def _first_of_two(text: Column, mark: str, schema, is_mark, first) -> Column:
+    """``first`` of the parsed array if it holds the text's one value and the mark, else null."""
+    both = F.from_json(F.concat(F.lit("["), text, F.lit("," + mark + "]")), schema, JSON_OPTIONS)
+    return _let(both, lambda v: F.when((F.size(v) == 2) & is_mark(F.get(v, F.lit(1))), first(v)))
 
-def parse_snapshot(text, schema=SNAPSHOT) -> Column:
-    """Parse a JSON array of quote objects (or one object, taken as a one-element array).
 
-    Text that does not parse whole, or an array holding a scalar, gives null.
-    Quoted numbers become null, unknown fields are ignored, names are
-    case-sensitive and NaN stays NaN.
+def json_shape(text) -> Column:
+    """``'array'``, ``'object'`` or ``'scalar'`` for text that parses whole as one JSON value, else null.
+
+    NaN and Infinity are accepted as numbers.
     """
     t = _trimmed(text)
-    whole = _enclosed(t, "[", "]") | _enclosed(t, "{", "}")
-    return F.when(whole, F.from_json(t, schema, JSON_OPTIONS))
+    opening = F.substring(t, 1, 1)
+    shape = F.when(opening == "[", "array").when(opening == "{", "object").otherwise("scalar")
+    return _first_of_two(t, f'"{LAST}"', "array<string>", lambda mark: mark == LAST, lambda v: shape)
+
 
+def _without_quoted_specials(t: Column) -> Column:
+    """Measures given as quoted NaN or Infinity become null, like any other quoted number."""
+    quoted = F.contains(t, F.lit('"NaN"')) | F.contains(t, F.lit('Infinity"')) | F.contains(t, F.lit('INF"'))
+    pattern = '"(' + "|".join(MEASURES) + r')"\s*:\s*"(NaN|[+-]?Infinity|[+-]?INF)"'
+    return F.when(quoted, F.regexp_replace(t, pattern, '"$1":null')).otherwise(t)
 
-def parse_record(text, schema=QUOTE) -> Column:
-    """Parse text as exactly one flat JSON object; anything else gives null fields.
 
-    Arrays and wrapped or truncated text give a struct of nulls (Spark's
-    permissive parse); text with anything after the object gives null.
+def parse_snapshot(text) -> Column:
+    """Parse a JSON array of quote objects (or one object, taken as a one-element array).
+
+    Text that is not one whole JSON value, or an array holding a scalar, gives null.  Quoted numbers become null, unknown
+    fields are ignored, names are case-sensitive and NaN stays NaN.
     """
-    t = _col(text)
-    return F.when(_enclosed(_trimmed(t), "{", "}") | t.isNull(), F.from_json(t, schema, JSON_OPTIONS))
+    t = _without_quoted_specials(_trimmed(text))
+    mark = f'{{"id":"{LAST}"}}'
+    page = _first_of_two(t, f"[{mark}]", T.ArrayType(SNAPSHOT), lambda m: F.get(m, F.lit(0))["id"] == LAST, lambda v: F.get(v, F.lit(0)))
+    single = _first_of_two(t, mark, SNAPSHOT, lambda m: m["id"] == LAST, lambda v: F.slice(v, 1, 1))
+    return F.when(F.startswith(t, F.lit("[")), page).when(F.startswith(t, F.lit("{")), single)
+
+
+def parse_record(text) -> Column:
+    """Parse text as exactly one flat JSON object; anything else gives null fields."""
+    t = _without_quoted_specials(_trimmed(text))
+    found = _first_of_two(t, f'{{"id":"{LAST}"}}', SNAPSHOT, lambda m: m["id"] == LAST, lambda v: F.get(v, F.lit(0)))
+    return F.when(F.startswith(t, F.lit("{")), found)
 
 
 def decode_records(records: DataFrame, value: str = "value") -> DataFrame:

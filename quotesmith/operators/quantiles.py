@@ -27,8 +27,8 @@ def median_of_integers(df: DataFrame, keys, value: str, name: str = "median") ->
 def exact_median(df: DataFrame, keys, value: str, name: str = "median") -> DataFrame:
     """Exact median per group of any orderable numeric column, without gathering a group in one task.
 
-    Rows are range-partitioned by (group, value), so a large group is split
-    into value slices held by different tasks, each slice ordered.  Within a
+    Each value belongs to a slice, a fixed rising function of the value itself
+    (4,096 slices for each doubling), so a large group is spread over tasks.  Within a
     slice a row's rank is a ``row_number`` per (slice, group); the rows of a
     group in earlier slices come from a small table of counts per (group,
     slice).  Only the rows at the middle ranks survive, and their mean is the
@@ -37,8 +37,9 @@ def exact_median(df: DataFrame, keys, value: str, name: str = "median") -> DataF
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    sliced = vals.repartitionByRange(*keys, "_v").withColumn("_slice", F.spark_partition_id())
-    ranked = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy("_v")))
+    size = F.floor((F.log2(F.abs(F.col("_v").cast("double"))) + 1100) * 4096)
+    sliced = vals.withColumn("_slice", F.when(F.col("_v") == 0, F.lit(0)).otherwise(F.signum("_v").cast("long") * size))
+    ranked = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy("_v")))
     counts = ranked.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_c"))
     before = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
     counts = counts.select(

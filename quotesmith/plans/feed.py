@@ -194,7 +194,10 @@ def next_commit(returned: DataFrame, committed: dict = None) -> dict:
 
 def resume_consumer(spark: SparkSession, base: str, group_dir: str = None, kafka_options: dict = None,
                     topic: str = "market_quotes") -> DataFrame:
-    """Consumer-group read: new records since the group's committed offsets, then commit.
+    """Consumer-group read: store new records since the group's committed offsets, then commit and return them.
+
+    The records are written before the commit, so a consumer that dies in between reads them again; the offsets committed
+    are those of the stored records.
 
     Committed offsets live in ``group_dir`` (a JSON file per commit under the
     shared checkpoint folder by default); with no commit yet every record is
@@ -209,6 +212,8 @@ def resume_consumer(spark: SparkSession, base: str, group_dir: str = None, kafka
     group_dir = group_dir or run_folder(spark, "consumer-group")
     committed = load_commit(spark, group_dir)
     records = feed(spark, base) if kafka_options is None else topic_batch(spark, kafka_options, topic, committed)
-    rows = resume_records(records, committed)
+    output = run_folder(spark, "consumer-records")
+    resume_records(records, committed).write.parquet(output)
+    rows = spark.read.parquet(output)
     save_commit(spark, group_dir, next_commit(rows, committed))
     return rows

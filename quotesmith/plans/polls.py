@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotesmith.functions.order import cap_rank_order, exact_sum, usable
+from quotesmith.functions.order import cap_rank_order, usable_sum, usable
 from quotesmith.functions.time import utc_date, whole_seconds_between
 from quotesmith.operators.quantiles import median_of_integers
 from quotesmith.operators.ranking import rank_within
@@ -44,8 +44,8 @@ SELECT * FROM r WHERE poll_rank <= 100
 def market_cap_share(spark: SparkSession, base: str) -> DataFrame:
     """Each asset's share of the total market cap of its poll's top 100."""
     top = top_n_per_poll(spark, base)
-    total = F.sum(F.when(usable("market_cap"), F.col("market_cap")).cast("decimal(38,12)")).over(Window.partitionBy("poll_id"))
-    out = top.withColumn("total_cap", F.coalesce(total.cast("double"), F.lit(0.0)))
+    total = F.sum(F.when(usable("market_cap"), F.col("market_cap"))).over(Window.partitionBy("poll_id"))
+    out = top.withColumn("total_cap", F.coalesce(total, F.lit(0.0)))
     share = F.when(usable("market_cap") & (F.col("total_cap") != 0), F.lit(100.0) * F.col("market_cap") / F.col("total_cap"))
     return out.select("poll_id", "poll_rank", "id", "market_cap", "total_cap", share.alias("share_pct"))
 
@@ -72,8 +72,8 @@ def market_totals_per_poll(spark: SparkSession, base: str) -> DataFrame:
     return per_asset.groupBy("poll_id").agg(
         F.min("_t").alias("poll_time"),
         F.count(F.lit(1)).cast("long").alias("n_assets"),
-        exact_sum(cap).alias("total_cap"),
-        exact_sum(F.col("_q.total_volume")).alias("total_volume"),
+        usable_sum(cap).alias("total_cap"),
+        usable_sum(F.col("_q.total_volume")).alias("total_volume"),
         F.count(F.when(~usable(cap) | (cap == 0), 1)).cast("long").alias("n_missing_cap"),
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotesmith.functions.order import exact_avg, usable
+from quotesmith.functions.order import usable_avg, usable
 from quotesmith.functions.time import utc_date
 from quotesmith.operators.quantiles import exact_median
 from quotesmith.plans.history import history, keyed_history, with_price
@@ -24,7 +24,7 @@ def summary_stats(spark: SparkSession, base: str) -> DataFrame:
     v = F.col("value")
     stats = long.groupBy("id", "measure").agg(
         F.count(v).cast("long").alias("n"),
-        exact_avg(v).alias("mean"),
+        usable_avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
@@ -76,36 +76,31 @@ def approx_price_quantiles(spark: SparkSession, base: str, accuracy: int = 10_00
     return out.select("id", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
 
 
-def price_forecast(spark: SparkSession, base: str, lookback_days: int = 7) -> DataFrame:
-    """Next-day price forecast per asset from a log-linear trend over its recent daily closes."""
-    return forecast_from_closes(daily_closes(spark, base), lookback_days)
+def price_forecast(spark: SparkSession, base: str, half_life_days: float = 7.0) -> DataFrame:
+    """Next-day price forecast per asset: the last close, moved by part of the trend of all its closes."""
+    return forecast_from_closes(daily_closes(spark, base), half_life_days)
 
 
-def forecast_from_closes(closes: DataFrame, lookback_days: int = 7) -> DataFrame:
+#: Share of the fitted trend expected to continue for a day; prices mostly stay where they are.
+TREND_SHARE = 0.1
+
+
+def forecast_from_closes(closes: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     """Forecast each asset's next daily close from rows of (id, day, close_price).
 
-    Per asset, the last ``lookback_days`` daily closes (positive prices) are
-    fitted with ``regr_slope`` / ``regr_intercept`` of log(price) on the day
-    number; the forecast extrapolates one day past the last close.  With one
-    close the forecast is that close.  Aggregates only, so it scales with the
-    number of asset-days, not with the raw quotes.
+    A line is fitted to the logarithms of all positive closes, in which a close counts half as much as one
+    ``half_life_days`` later.  The forecast is the last close moved by a small share of that trend; with one
+    close it is that close.  Aggregates only, so it scales with the number of asset-days, not with the raw quotes.
     """
     closes = closes.where(F.col("close_price") > 0)
-    last_day = F.max("day").over(Window.partitionBy("id"))
-    recent = closes.withColumn("_last", last_day).where(F.datediff("_last", "day") < lookback_days)
-    recent = recent.withColumn("_x", F.unix_date("day").cast("double")).withColumn("_y", F.log("close_price"))
-    fit = recent.groupBy("id").agg(
-        F.max("day").alias("last_day"),
-        F.max_by("close_price", "day").alias("last_close"),
-        F.count(F.lit(1)).cast("long").alias("n_days"),
-        F.regr_slope("_y", "_x").alias("slope"),
-        F.regr_intercept("_y", "_x").alias("intercept"),
-    )
-    next_x = (F.unix_date("last_day") + 1).cast("double")
-    predicted = F.when(F.col("slope").isNotNull(), F.exp(F.col("intercept") + F.col("slope") * next_x)).otherwise(F.col("last_close"))
-    return fit.select(
-        "id", "last_day", "last_close", "n_days",
-        F.date_add("last_day", 1).alias("forecast_day"),
-        predicted.alias("forecast_price"),
-        (F.exp(F.coalesce(F.col("slope"), F.lit(0.0))) - 1).alias("daily_drift"),
-    )
+    aged = closes.withColumn("x", -F.datediff(F.max("day").over(Window.partitionBy("id")), "day").cast("double"))
+    aged = aged.withColumns({"w": F.pow(F.lit(2.0), F.col("x") / half_life_days), "y": F.log("close_price")})
+    w, x, y = F.col("w"), F.col("x"), F.col("y")
+    fit = aged.groupBy("id").agg(
+        F.max("day").alias("last_day"), F.max_by("close_price", "day").alias("last_close"), F.count(F.lit(1)).cast("long").alias("n_days"),
+        F.sum(w).alias("sw"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"), F.sum(w * x * y).alias("sxy"), F.sum(w * x * x).alias("sxx"))
+    spread = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(F.col("n_days") > 1, (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / spread).otherwise(F.lit(0.0))
+    drift = F.exp(slope * TREND_SHARE)
+    return fit.select("id", "last_day", "last_close", "n_days", F.date_add("last_day", 1).alias("forecast_day"),
+                      (F.col("last_close") * drift).alias("forecast_price"), (drift - 1).alias("daily_drift"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesmith.operators.clean import check_table_contract
+from quotesmith.operators.keyed import latest_per_key
 from quotesmith.session import run_folder
 from quotesmith.sinks.tables import read_table_rows, read_versioned, table_append
 from quotesmith.sources.tables import read_table
@@ -33,8 +34,8 @@ def stream_upsert_current_table(spark: SparkSession, base: str, on_error: str =
     )
     run_to_end(q)
     table = read_versioned(spark, f"{run}/table")
-    if table is None:
-        return initial.select(*CURRENT_COLUMNS).limit(0)
+    if table is None:  # nothing decodable: the stored table stands, one row per id
+        return latest_per_key(initial.withColumn("position", F.lit(0)), "id", jobs.upsert_version_order(), CURRENT_COLUMNS)
     return table.select(*CURRENT_COLUMNS)
 
 
@@ -43,7 +44,7 @@ def stream_append_history(spark: SparkSession, base: str) -> DataFrame:
     run = run_folder(spark, "append-history")
     run_to_end(jobs.append_history(feed_stream(spark, base), f"{run}/history", f"{run}/checkpoint", f"{run}/log"))
     cols = jobs.DECODED_COLUMNS + ("event_date",)
-    return read_table_rows(spark, f"{run}/history").select(*cols)
+    return jobs.read_history(spark, f"{run}/history").select(*cols)
 
 
 def stream_first_seen(spark: SparkSession, base: str) -> DataFrame:
@@ -84,22 +85,16 @@ def stream_windowed_trend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_api_responses(spark: SparkSession, base: str, checkpoint_run: str = None) -> DataFrame:
-    """The listing polled as a stream (replaying the recorded responses), decoded into quote rows.
+    """Recorded listing responses read as a stream of files and decoded into quote rows.
 
-    The ``listing_api`` stream source's offset is the response time, kept in
-    the checkpoint, so a rerun with the same ``checkpoint_run`` folder reads
-    only responses recorded after the last committed batch.
+    The checkpoint holds the files already read, so a rerun with the same ``checkpoint_run`` folder reads only files that
+    came since, whatever the times of their responses.
     """
     from quotesmith.plans.api import DECODED_RESPONSE_COLUMNS
-    from quotesmith.sources.rest import rest_poll_stream
-    from quotesmith.sources.tables import table_path
 
     run = checkpoint_run or run_folder(spark, "api-stream")
-    options = {"transport": "recorded", "path": table_path(base, "api_responses")}
-    q = jobs.decode_responses_stream(
-        rest_poll_stream(spark, options), f"{run}/quotes", f"{run}/rejects", f"{run}/checkpoint", f"{run}/log"
-    )
-    run_to_end(q)
+    run_to_end(jobs.decode_responses_stream(
+        table_stream(spark, base, "api_responses"), f"{run}/quotes", f"{run}/rejects", f"{run}/checkpoint", f"{run}/log"))
     return read_table_rows(spark, f"{run}/quotes").select(*DECODED_RESPONSE_COLUMNS)
 
 

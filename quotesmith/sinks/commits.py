@@ -1,22 +1,23 @@
 """A small commit protocol for tables written from micro-batches.
 
-Every write goes to a fresh attempt folder and is published by creating a
-marker file that names the attempt; the marker is created only if absent, so
-the first complete attempt of a batch or version wins and a replay finds it
-already committed.  Nothing is ever overwritten or deleted: files of a failed
-attempt stay where they are and readers ignore them, as Spark's own file sink
-ignores files missing from its metadata log.
+Every write goes to a fresh attempt folder and is published by a marker file that names the attempt.  A marker is
+written under another name and renamed into place, so it is whole or absent.  A micro-batch is known by its query's id
+and its batch id: a replay finds its work committed, while a query with a new checkpoint is a new source.
+Keyed tables are numbered versions, each built from the newest one, whoever wrote that.  Files of a failed attempt
+stay where they are and readers ignore them.
 
 Layout under a target folder::
 
     data/<partition columns>/batch_id=<n>/attempt=<token>/part-*.parquet
     versions/v=<n>/attempt=<token>/part-*.parquet
-    _commits/batch=<n>     (text: the committed attempt token)
-    _commits/version=<n>
+    _commits/batch=<commit>      (text: the committed attempt's token)
+    _commits/version=<n>         (text: token, and the commit that wrote it)
+    _newest/version              (text: a version number; the newest is that or one of the next)
 """
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,131 +58,117 @@ def _read_text(spark: SparkSession, text: str):
         stream.close()
 
 
-def create_if_absent(spark: SparkSession, text: str, content: str) -> bool:
-    """Create a small file only if it does not exist yet; True when this call created it."""
+def put_text(spark: SparkSession, text: str, content: str, replace: bool = False) -> bool:
+    """Put a small file in place, whole or not at all; False if it exists and is not to be replaced.
+
+    An empty file, as an interrupted writer may have left it, counts as absent.
+    """
     fs, p = _fs(spark, text)
-    if fs.exists(p):
-        return False
-    try:
-        out = fs.create(p, False)
-    except Exception:
+    replace = replace or (fs.exists(p) and fs.getFileStatus(p).getLen() == 0)
+    if fs.exists(p) and not replace:
         return False
+    folder, _, name = text.rpartition("/")
+    draft = _path(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")  # readers skip hidden files
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(_jvm(spark).org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE if replace else rename.NONE
+    files = _jvm(spark).org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(fs.makeQualified(draft), fs.makeQualified(p), how)
+    except Py4JJavaError:
+        fs.delete(draft, False)
+        if fs.exists(p):  # another writer was first
+            return False
+        raise
     return True
 
 
-def new_token() -> str:
-    return uuid.uuid4().hex
-
+def commit_name(spark: SparkSession, batch_id: int) -> str:
+    """Names a micro-batch by the id of the streaming query that runs it (kept in its checkpoint) and its batch id."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    return f"{query}-{int(batch_id):012d}"
 
-def _marker(target: str, kind: str, n: int) -> str:
-    return f"{target.rstrip('/')}/_commits/{kind}={int(n):012d}"
 
+def new_token() -> str:
+    return uuid.uuid4().hex
 
-def committed_attempt(spark: SparkSession, target: str, kind: str, n: int):
-    text = _read_text(spark, _marker(target, kind, n))
-    return text.strip() if text else None
 
+def _marker(target: str, kind: str, name) -> str:
+    return f"{target.rstrip('/')}/_commits/{kind}={name}"
 
-def committed_numbers(spark: SparkSession, target: str, kind: str) -> list:
-    """Committed batch or version numbers, ascending."""
-    fs, p = _fs(spark, f"{target.rstrip('/')}/_commits")
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith(kind + "="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
 
+def append_batch(df: DataFrame, target: str, batch_id: int, partition_by=(), every_attempt: bool = False) -> bool:
+    """Append a micro-batch's rows once; False if the same query committed this batch before (a replay).
 
-def append_batch(df: DataFrame, target: str, batch_id: int, partition_by=()) -> bool:
-    """Append a micro-batch's rows once; a batch already committed is skipped.
-
-    Returns False when the batch was committed before (a replay).
+    With ``every_attempt`` a repeated batch appends its rows again, as a log of attempts needs.
     """
-    spark = df.sparkSession
-    if committed_attempt(spark, target, "batch", batch_id) is not None:
+    spark, token = df.sparkSession, new_token()
+    marker = _marker(target, "batch", commit_name(spark, batch_id) + (f"-{token}" if every_attempt else ""))
+    if _read_text(spark, marker):
         return False
-    token = new_token()
     rows = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn("attempt", F.lit(token))
     rows.write.mode("append").partitionBy(*partition_by, "batch_id", "attempt").parquet(f"{target.rstrip('/')}/data")
-    return create_if_absent(spark, _marker(target, "batch", batch_id), token)
-
-
-def committed_batches(spark: SparkSession, target: str) -> DataFrame:
-    """(batch_id, attempt) of every committed batch, read from the markers by Spark."""
-    markers = spark.read.text(f"{target.rstrip('/')}/_commits").select(
-        F.col("_metadata.file_name").alias("_name"), F.trim("value").alias("attempt")
-    )
-    batches = markers.where(F.col("_name").startswith("batch="))
-    return batches.select(F.split("_name", "=")[1].cast("long").alias("batch_id"), "attempt")
+    return put_text(spark, marker, token)
 
 
-def read_appended(spark: SparkSession, target: str, before_batch: int = None):
+def read_appended(spark: SparkSession, target: str):
     """The committed rows of an append-only table (None when nothing is committed).
 
-    Rows of attempts that never committed are left out by a semi join with
-    the markers, which Spark plans as a broadcast when the marker table is
-    small enough and as a shuffle join otherwise.
+    Rows of attempts that never committed are left out by a semi join with the markers, which Spark reads.
     """
     if not exists(spark, f"{target.rstrip('/')}/_commits"):
         return None
-    chosen = committed_batches(spark, target)
-    if before_batch is not None:
-        chosen = chosen.where(F.col("batch_id") < before_batch)
-    data = spark.read.parquet(f"{target.rstrip('/')}/data")
-    return data.join(chosen, ["batch_id", "attempt"], "left_semi")
-
-
-def write_version(df: DataFrame, target: str, version: int) -> DataFrame:
-    """Write a full table version once; a version already committed is kept and returned as is."""
-    spark = df.sparkSession
-    done = committed_attempt(spark, target, "version", version)
-    if done is None:
-        token = new_token()
-        df.write.mode("errorifexists").parquet(version_folder(target, version, token))
-        if not create_if_absent(spark, _marker(target, "version", version), token):
-            token = committed_attempt(spark, target, "version", version)
-        done = token
-    return spark.read.parquet(version_folder(target, version, done))
+    markers = spark.read.option("pathGlobFilter", "batch=*").text(f"{target.rstrip('/')}/_commits")
+    chosen = markers.select(F.trim("value").alias("attempt"))
+    return spark.read.parquet(f"{target.rstrip('/')}/data").join(chosen, "attempt", "left_semi")
 
 
-def version_folder(target: str, version: int, token: str) -> str:
-    return f"{target.rstrip('/')}/versions/v={int(version):012d}/attempt={token}"
+def newest_version(spark: SparkSession, target: str):
+    """Number of the newest committed version, or None: the noted one, or a later one not noted yet."""
+    noted = _read_text(spark, f"{target.rstrip('/')}/_newest/version")
+    n = int(noted) if noted else -1
+    while _read_text(spark, _marker(target, "version", n + 1)):
+        n += 1
+    return n if n >= 0 else None
 
 
-# How many version numbers below a micro-batch's own are probed one by one before listing the markers.
-PROBE_LIMIT = 64
+def write_version(df: DataFrame, target: str, commit: str = None) -> DataFrame:
+    """Write ``df`` as the table's next version and return it as stored.
 
+    If another writer commits that version meanwhile, this fails: ``df`` may rest on an outdated one.
+    """
+    spark, token = df.sparkSession, new_token()
+    newest = newest_version(spark, target)
+    n = 0 if newest is None else newest + 1
+    df.write.mode("errorifexists").parquet(version_folder(target, n, token))
+    if not put_text(spark, _marker(target, "version", n), f"{token}\n{commit or ''}"):
+        raise RuntimeError(f"another writer committed version {n} of {target} at the same time; run this write again")
+    if commit:
+        put_text(spark, _marker(target, "done", commit), str(n))
+    put_text(spark, f"{target.rstrip('/')}/_newest/version", str(n), replace=True)
+    return spark.read.parquet(version_folder(target, n, token))
+
+
+def version_of(spark: SparkSession, target: str, commit: str):
+    """The version that a commit has written, or None."""
+    done = _read_text(spark, _marker(target, "done", commit))
+    if done:
+        return int(done)
+    n = newest_version(spark, target)  # a writer may have stopped before it noted its commit
+    return n if n is not None and _read_text(spark, _marker(target, "version", n)).split("\n")[1:] == [commit] else None
 
-def read_version(spark: SparkSession, target: str, before: int = None):
-    """The newest committed version (optionally older than ``before``), or None.
 
-    With ``before`` (a micro-batch reading its predecessor) the markers just
-    below it are probed one by one, which finds the previous batch's version
-    at once; only after a long run of empty batches are all markers listed.
-    """
-    if before is not None:
-        for n in range(int(before) - 1, max(-1, int(before) - 1 - PROBE_LIMIT), -1):
-            token = committed_attempt(spark, target, "version", n)
-            if token is not None:
-                return spark.read.parquet(version_folder(target, n, token))
-        if int(before) - 1 - PROBE_LIMIT < 0:
-            return None
-    numbers = committed_numbers(spark, target, "version")
-    if before is not None:
-        numbers = [n for n in numbers if n < before]
-    if not numbers:
-        return None
-    n = numbers[-1]
-    return spark.read.parquet(version_folder(target, n, committed_attempt(spark, target, "version", n)))
+def version_folder(target: str, version: int, token: str) -> str:
+    return f"{target.rstrip('/')}/versions/v={int(version):012d}/attempt={token}"
 
 
-def latest_version_number(spark: SparkSession, target: str):
-    numbers = committed_numbers(spark, target, "version")
-    return numbers[-1] if numbers else None
+def read_version(spark: SparkSession, target: str, version: int = None):
+    """A committed version, the newest by default, or None."""
+    n = newest_version(spark, target) if version is None else version
+    marker = None if n is None else _read_text(spark, _marker(target, "version", n))
+    return spark.read.parquet(version_folder(target, n, marker.split("\n")[0])) if marker else None

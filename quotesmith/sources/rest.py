@@ -1,24 +1,13 @@
 """The listing API as a Spark data source (Python Data Source API).
 
-``listing_api`` reads one page of the market listing per input partition, so
-pages are fetched in parallel on executors.  The transport is pluggable:
-
-* ``transport=http`` asks the live API: ``url`` plus the request parameters
-  ``vs_currency``, ``order``, ``per_page`` and ``pages``, with a timeout and
-  retries.  ``mode=detail`` with ``ids`` (comma-separated) fetches one detail
-  document per asset instead.
-* ``transport=recorded`` replays stored responses (``path`` to a Parquet table
-  with the columns of ``api_responses``), so jobs can be rebuilt and tested
-  without the network.  Each partition is one Parquet row group (row groups
-  fetched before the stream's offset are skipped from their statistics); it
-  is filtered to the requested pages or times and handed to Spark as Arrow
-  record batches, not Python rows.
-
-As a stream the offset is the response time in microseconds, stored in the
-checkpoint: each micro-batch holds the responses fetched after the previous
-offset and up to the newest one available when the batch starts.
-REST answers cannot be replayed from the API itself, so a live stream should
-land its responses (``stream_api_responses``) before anything else uses them.
+``listing_api`` reads one page of the market listing per input partition, so pages are fetched in parallel on
+executors: ``url`` plus the request parameters ``vs_currency``, ``order``, ``per_page`` and ``pages``, with a timeout and
+retries.  ``mode=detail`` with ``ids`` (comma-separated) fetches one detail document per asset instead.  All pages of one
+sweep share a ``poll_id``.
+
+As a stream each micro-batch is one sweep; its offset is the time at which it was planned.  Answers cannot be asked for
+again, so a live stream should land its responses before anything else uses them; stored responses are read with
+Spark's own file stream.
 """
 
 import datetime
@@ -36,26 +25,18 @@ RESPONSE_SCHEMA = (
 DETAIL_SCHEMA = "id string, fetched_at timestamp, status int, body string"
 
 
-class PagePartition(InputPartition):
-    """One page of the listing (or one asset id in detail mode), or one row group of recorded responses.
+#: A response's id is its poll's id times this, plus its page.
+PAGES_PER_POLL = 100_000
 
-    ``pages`` restricts a recorded row group to those page numbers;
-    ``after_us`` / ``until_us`` restrict it to a range of fetch times.
-    """
 
-    def __init__(self, page=None, asset=None, after_us=None, until_us=None, file=None, row_group=None, pages=None):
-        super().__init__(page if file is None else (file, row_group))
+class PagePartition(InputPartition):
+    """One page of a sweep over the listing, or one asset id in detail mode."""
+
+    def __init__(self, page=None, asset=None, poll_id=None):
+        super().__init__(page)
         self.page = page
         self.asset = asset
-        self.after_us = after_us
-        self.until_us = until_us
-        self.file = file
-        self.row_group = row_group
-        self.pages = pages
-
-
-def _utc_from_micros(us: int) -> datetime.datetime:
-    return datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc) + datetime.timedelta(microseconds=us)
+        self.poll_id = poll_id
 
 
 def _micros(ts) -> int:
@@ -94,53 +75,17 @@ class _Options:
         return [int(self.get("page", 1))]
 
 
-RECORDED_COLUMNS = ["response_id", "poll_id", "page", "per_page", "vs_currency", "status", "body", "fetched_at"]
-
-
-def _row_groups(path: str, after_us=None):
-    """(file, row group) pairs of a recorded responses table, skipping groups fetched before ``after_us``."""
-    import pyarrow.dataset as ds
-
-    out = []
-    for fragment in ds.dataset(path, format="parquet").get_fragments():
-        for group in fragment.row_groups:
-            stats = group.statistics.get("fetched_at") if group.statistics else None
-            if after_us is not None and stats and stats.get("max") is not None and _micros(stats["max"]) <= after_us:
-                continue
-            out.append((fragment.path, group.id))
-    return out
-
-
-def _recorded_rows(opts: _Options, part: PagePartition):
-    """Arrow record batches of one recorded row group, filtered to the partition's pages and times."""
-    import pyarrow as pa
-    import pyarrow.compute as pc
-    import pyarrow.parquet as pq
-
-    table = pq.ParquetFile(part.file).read_row_group(part.row_group, columns=RECORDED_COLUMNS)
-    keep = pa.array([True] * table.num_rows)
-    if part.pages is not None:
-        keep = pc.and_(keep, pc.is_in(table["page"], value_set=pa.array(part.pages, pa.int32())))
-    if opts.get("vs_currency"):
-        keep = pc.and_(keep, pc.equal(table["vs_currency"], opts.get("vs_currency")))
-    fetched = pc.cast(table["fetched_at"], pa.int64())
-    if part.after_us is not None:
-        keep = pc.and_(keep, pc.greater(fetched, part.after_us))
-    if part.until_us is not None:
-        keep = pc.and_(keep, pc.less_equal(fetched, part.until_us))
-    for batch in table.filter(pc.fill_null(keep, False)).to_batches():
-        if batch.num_rows:
-            yield batch
-
-
 class _ListingReaderBase:
     def __init__(self, options):
         self.opts = _Options(options)
 
+    def _sweep(self, at_us: int = None) -> list:
+        """The pages of one sweep; all carry the poll id taken when it was planned."""
+        now = _micros(datetime.datetime.now(datetime.timezone.utc)) if at_us is None else at_us
+        poll = int(self.opts.get("poll_id", now // 1_000_000))
+        return [PagePartition(page=p, poll_id=poll) for p in self.opts.pages()]
+
     def _read(self, part: PagePartition):
-        if self.opts.get("transport", "http") == "recorded":
-            yield from _recorded_rows(self.opts, part)
-            return
         if self.opts.get("mode") == "detail":
             status, body = _http_get(
                 f"{self.opts.get('url').rstrip('/')}/{urllib.parse.quote(part.asset)}", {},
@@ -159,8 +104,7 @@ class _ListingReaderBase:
             params["ids"] = self.opts.get("ids")
         fetched = datetime.datetime.now(datetime.timezone.utc)
         status, body = _http_get(self.opts.get("url"), params, float(self.opts.get("timeout", 30)), int(self.opts.get("retries", 2)))
-        poll = int(self.opts.get("poll_id", _micros(fetched) // 1_000_000))
-        yield (None, poll, part.page, params["per_page"], params["vs_currency"], status, body, fetched)
+        yield (part.poll_id * PAGES_PER_POLL + part.page, part.poll_id, part.page, params["per_page"], params["vs_currency"], status, body, fetched)
 
 
 class ListingReader(_ListingReaderBase, DataSourceReader):
@@ -168,10 +112,7 @@ class ListingReader(_ListingReaderBase, DataSourceReader):
         if self.opts.get("mode") == "detail":
             ids = [i for i in (self.opts.get("ids") or "").split(",") if i]
             return [PagePartition(asset=i) for i in ids]
-        if self.opts.get("transport", "http") == "recorded":
-            pages = self.opts.pages()
-            return [PagePartition(file=f, row_group=g, pages=pages) for f, g in _row_groups(self.opts.get("path"))]
-        return [PagePartition(page=p) for p in self.opts.pages()]
+        return self._sweep()
 
     def read(self, partition):
         yield from self._read(partition)
@@ -183,30 +124,11 @@ class ListingStreamReader(_ListingReaderBase, DataSourceStreamReader):
     def initialOffset(self):
         return {"fetched_us": int(self.opts.get("start_us", -1))}
 
-    def _available_us(self) -> int:
-        if self.opts.get("transport", "http") != "recorded":
-            return _micros(datetime.datetime.now(datetime.timezone.utc))
-        import pyarrow.dataset as ds
-
-        data = ds.dataset(self.opts.get("path"), format="parquet")
-        latest = -1
-        for fragment in data.get_fragments():
-            for group in fragment.row_groups:
-                stats = group.statistics.get("fetched_at")
-                if stats and stats.get("max") is not None:
-                    latest = max(latest, _micros(stats["max"]))
-        return latest
-
     def latestOffset(self):
-        return {"fetched_us": self._available_us()}
+        return {"fetched_us": _micros(datetime.datetime.now(datetime.timezone.utc))}
 
     def partitions(self, start, end):
-        after, until = start["fetched_us"], end["fetched_us"]
-        if self.opts.get("transport", "http") == "recorded":
-            pages = self.opts.pages() if self.opts.get("pages") or self.opts.get("page") else None
-            return [PagePartition(file=f, row_group=g, pages=pages, after_us=after, until_us=until)
-                    for f, g in _row_groups(self.opts.get("path"), after)]
-        return [PagePartition(page=p, after_us=after, until_us=until) for p in self.opts.pages()]
+        return self._sweep(end["fetched_us"])
 
     def read(self, partition):
         yield from self._read(partition)

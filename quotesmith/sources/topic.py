@@ -48,6 +48,9 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigge
     """A stored table read as a stream of its files (``<base>/<name>.parquet``)."""
     path = table_path(base, name)
     schema = spark.read.parquet(path).schema
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory():
+        return _file_stream(spark, path, None, max_files_per_trigger, schema)
     return _file_stream(spark, base, f"{name}.parquet", max_files_per_trigger, schema)
 
 

@@ -5,8 +5,8 @@ written by the caller's ``writer(batch, batch_id)``, and recorded in a log
 table with its row count, outcome and error text.  ``on_error='raise'``
 stops the query, so a restart retries the batch from the checkpoint;
 ``on_error='quarantine'`` stores the batch aside with its id and error and
-carries on.  Log and quarantine rows are committed once per batch id
-(:mod:`quotesmith.sinks.commits`), so a replayed batch adds nothing twice.
+carries on.  The log has one row per attempt, so a batch that failed and then
+succeeded shows both; quarantined rows are committed once per batch.
 """
 
 import datetime
@@ -34,7 +34,7 @@ def _write_log(batch: DataFrame, log_dir: str, batch_id: int, n_rows, outcome: s
     spark = batch.sparkSession
     now = datetime.datetime.now(datetime.timezone.utc)
     row = spark.createDataFrame([(int(batch_id), n_rows, outcome, error, now)], LOG_SCHEMA).drop("batch_id")
-    append_batch(row, log_dir, batch_id)
+    append_batch(row, log_dir, batch_id, every_attempt=True)
 
 
 def batch_handler(writer, on_error: str = "raise", log_dir: str = None, quarantine_dir: str = None,
@@ -60,7 +60,7 @@ def batch_handler(writer, on_error: str = "raise", log_dir: str = None, quaranti
             try:
                 writer(batch, batch_id)
             except Exception as exc:
-                error = f"{type(exc).__name__}: {exc}"[:4000]
+                error = f"{type(exc).__name__}: {exc}"
                 if on_error == "raise":
                     _write_log(batch, log_dir, batch_id, n_rows, "failed", error)
                     raise

@@ -18,7 +18,7 @@ so a restart after a failure, or a replayed batch, leaves the same result.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotesmith.functions.order import QUOTE_TIE_BREAK, exact_avg, first_version_order, latest_version_order, version_key
+from quotesmith.functions.order import QUOTE_TIE_BREAK, usable_avg, first_version_order, latest_version_order, version_key
 from quotesmith.functions.time import utc_date
 from quotesmith.functions.wire import decode_records, explode_snapshot, parse_record, payload_text, rows_where, rows_with
 from quotesmith.operators.clean import stamp_processing_time
@@ -67,8 +67,7 @@ def upsert_current_table(records: DataFrame, table: str, checkpoint: str, initia
     quotes are stamped with the write time, reduced to the greatest version
     per asset and merged with the previous table version (``initial`` before
     the first batch).  Empty batches are skipped, so the table is never
-    emptied; the version number is the batch id, so a replay rewrites the
-    same version from the same predecessor.
+    emptied, and a batch that the query repeats changes nothing.
     """
     cols = CURRENT_COLUMNS + ("position",)
     if initial is not None:
@@ -80,7 +79,7 @@ def upsert_current_table(records: DataFrame, table: str, checkpoint: str, initia
         quotes = stamp_processing_time(quotes_of(batch), "processed_at")
         if quotes.isEmpty():
             return
-        table_upsert(quotes.select(*cols), table, "id", upsert_version_order(), cols, version=batch_id, initial=initial)
+        table_upsert(quotes.select(*cols), table, "id", upsert_version_order(), cols, batch_id=batch_id, initial=initial)
 
     query = load_micro_batches(decode_stream(records), write, checkpoint, on_error, log, quarantine,
                                available_now=available_now, query_name=None)
@@ -92,9 +91,10 @@ def append_history(records: DataFrame, target: str, checkpoint: str, log: str =
     """Append each distinct six-field quote once to a history partitioned by event date.
 
     ``dedup="table"`` (exact): per micro-batch the earliest version of each
-    distinct quote is kept and quotes stored by earlier batches are removed
-    with an anti join against the stored quote fields (null-safe, NaN equal
-    to NaN).  Its cost per batch grows with the stored history, which suits
+    distinct quote is kept, unless an earlier batch stored a copy that is no
+    later (an anti join on the quote fields, null-safe, NaN equal to NaN).  An
+    earlier copy that arrives late is appended too; :func:`read_history`
+    returns the earliest.  Its cost per batch grows with the stored history, which suits
     hourly or daily triggers.
 
     ``dedup="state"``: the seen quotes live in the streaming state store
@@ -119,10 +119,10 @@ def append_history(records: DataFrame, target: str, checkpoint: str, log: str =
     def write(batch: DataFrame, batch_id: int) -> None:
         order = version_key(VERSION)
         firsts = distinct_rows(batch, QUOTE_FIELDS, order, ("event_time", "msg_partition", "msg_offset", "position"))
-        stored = read_table_rows(spark, target, before_batch=batch_id) if dedup == "table" else None
+        stored = read_table_rows(spark, target) if dedup == "table" else None
         if stored is not None:
-            stored = stored.select(*QUOTE_FIELDS)
-            cond = [firsts[c].eqNullSafe(stored[c]) for c in QUOTE_FIELDS]
+            stored = stored.select(*QUOTE_FIELDS, version_key(VERSION).alias("stored_version"))
+            cond = [firsts[c].eqNullSafe(stored[c]) for c in QUOTE_FIELDS] + [stored["stored_version"] <= version_key([firsts[c] for c in VERSION])]
             firsts = firsts.join(stored, cond, "left_anti")
         table_append(firsts.withColumn("event_date", utc_date("event_time")), target, ("event_date",), batch_id)
 
@@ -130,6 +130,15 @@ def append_history(records: DataFrame, target: str, checkpoint: str, log: str =
                               cache_batch=dedup == "table")
 
 
+def read_history(spark, target: str) -> DataFrame:
+    """The history that :func:`append_history` wrote: each distinct quote once, at its earliest version."""
+    from quotesmith.operators.keyed import distinct_rows
+
+    rest = ("event_time", "msg_partition", "msg_offset", "position")
+    rows = distinct_rows(read_table_rows(spark, target), QUOTE_FIELDS, version_key(VERSION), rest)
+    return rows.withColumn("event_date", utc_date("event_time"))
+
+
 def _dedup_stream(quotes: DataFrame, keys, watermark: str = None) -> DataFrame:
     """Streaming de-duplication on ``keys``; with a watermark the state of old keys is evicted.
 
@@ -140,7 +149,9 @@ def _dedup_stream(quotes: DataFrame, keys, watermark: str = None) -> DataFrame:
     """
     if watermark:
         return quotes.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(list(keys))
-    return quotes.dropDuplicates(list(keys))
+    # an asset with a large share of the quotes is first reduced in sixteen parts
+    spread = quotes.withColumn("part", F.pmod("msg_offset", F.lit(16)))
+    return spread.dropDuplicates([*keys, "part"]).drop("part").dropDuplicates(list(keys))
 
 
 def first_seen(records: DataFrame, target: str, checkpoint: str, available_now: bool = True, watermark: str = None):
@@ -159,11 +170,11 @@ def first_seen(records: DataFrame, target: str, checkpoint: str, available_now:
 def first_seen_overwrite(records: DataFrame, table: str, checkpoint: str, allow_empty: bool = True,
                          available_now: bool = True):
     """Overwrite variant of ingest: first-seen rows of each batch replace the whole table (empty batches included)."""
-    quotes = quotes_of(decode_stream(records)).drop("position").dropDuplicates(["id"])
+    quotes = _dedup_stream(quotes_of(decode_stream(records)).drop("position"), ["id"])
     quotes = stamp_processing_time(quotes, "last_updated")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table_overwrite(batch, table, version=batch_id, allow_empty=allow_empty)
+        table_overwrite(batch, table, batch_id=batch_id, allow_empty=allow_empty)
 
     return load_micro_batches(quotes, write, checkpoint, "raise", skip_empty=not allow_empty, available_now=available_now)
 
@@ -183,11 +194,11 @@ def match_and_overwrite(records: DataFrame, table: str, checkpoint: str, initial
 
     def write(batch: DataFrame, batch_id: int) -> None:
         quotes = stamp_processing_time(quotes_of(batch), "processed_at")
-        stored = read_versioned(spark, table, before=batch_id)
+        stored = read_versioned(spark, table)
         stored = initial if stored is None else stored
         stored = latest_per_key(stored, "id", version_key(("event_time", "msg_partition", "msg_offset")), ("current_price", "event_time"))
         matched = match_existing(quotes, stored, "id", ("current_price", "event_time"))
-        table_overwrite(matched, table, version=batch_id)
+        table_overwrite(matched, table, batch_id=batch_id)
 
     return load_micro_batches(decode_stream(records), write, checkpoint, "raise", available_now=available_now)
 
@@ -195,21 +206,15 @@ def match_and_overwrite(records: DataFrame, table: str, checkpoint: str, initial
 def latest_quotes_stream(history: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Keep the latest quote per asset up to date from a stream of landed quotes.
 
-    A streaming ``max_by`` aggregation in update mode keeps one buffer per
-    asset in the state store and emits only the assets changed by a batch;
-    each batch's changed rows are merged into a versioned keyed table, where
-    an older version never replaces a newer one.
+    Each micro-batch is reduced to its latest quote per asset and merged into a versioned keyed table, where an older
+    version never replaces a newer one; no state is kept besides the table.
     """
     cols = QUOTE_FIELDS + VERSION + ("processed_at",)
-    order = latest_version_order()
-    rows = history.where(F.col("id").isNotNull())
-    agg = rows.groupBy("id").agg(F.max_by(F.struct(*[c for c in cols if c != "id"]), order).alias("_r"))
-    changed = agg.select("id", *[F.col("_r")[c].alias(c) for c in cols if c != "id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table_upsert(batch, table, "id", order, cols, version=batch_id)
+        table_upsert(latest_per_key(batch, "id", latest_version_order(), cols), table, "id", latest_version_order(), cols, batch_id=batch_id)
 
-    return load_micro_batches(changed, write, checkpoint, "raise", output_mode="update", available_now=available_now,
+    return load_micro_batches(history.where(F.col("id").isNotNull()), write, checkpoint, "raise", available_now=available_now,
                               cache_batch=False)
 
 
@@ -228,7 +233,7 @@ def windowed_trend(history: DataFrame, target: str, checkpoint: str, watermark:
         F.max_by("current_price", latest_version_order()).alias("last_price"),
         F.min("current_price").alias("low_price"),
         F.max("current_price").alias("high_price"),
-        exact_avg("current_price").alias("avg_price"),
+        usable_avg("current_price").alias("avg_price"),
         F.count(F.lit(1)).cast("long").alias("quote_count"),
     )
     out = agg.select("id", F.col("window.start").alias("bucket_start"), F.col("window.end").alias("bucket_end"),

@@ -8,7 +8,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from quotesmith.sinks.commits import _read_text, create_if_absent
+from quotesmith.sinks.commits import _read_text, put_text
 from quotesmith.sinks.tables import _fs
 
 
@@ -42,5 +42,5 @@ def save_commit(spark: SparkSession, group_dir: str, offsets: dict) -> None:
     numbers = _commit_numbers(spark, group_dir)
     n = numbers[-1] + 1 if numbers else 0
     payload = json.dumps({str(k): int(v) for k, v in sorted(offsets.items())})
-    if not create_if_absent(spark, _commit_file(group_dir, n), payload):
+    if not put_text(spark, _commit_file(group_dir, n), payload):
         raise RuntimeError(f"another consumer committed offsets for {group_dir} at the same time")

@@ -94,3 +94,28 @@ def test_median_of_integers_matches_brute_force(spark):
     got = {r.g: r.median for r in median_of_integers(spark.createDataFrame(rows, "g string, v long"), "g", "v").collect()}
     p = sorted(v for g, v in rows if g == "p")
     assert got["p"] == p[500] and got["q"] == 5.5 and "r" not in got
+
+
+def test_means_keep_small_and_large_values(spark):
+    from quotesmith.functions.order import usable_avg, usable_sum
+
+    df = spark.createDataFrame([(1.23456789e-8,), (1.23456789e-8,), (None,), (float("nan"),)], "v double")
+    assert abs(df.select(usable_avg("v")).first()[0] / 1.23456789e-8 - 1) < 1e-9
+    assert spark.createDataFrame([(1e27,), (1e27,)], "v double").select(usable_sum("v")).first()[0] == 2e27
+
+
+def test_median_does_not_depend_on_exchange_reuse(spark):
+    import statistics
+
+    from quotesmith.operators.quantiles import exact_median
+
+    values = [((i * 7919) % 1000 - 300) / 7.0 for i in range(1001)]
+    df = spark.createDataFrame([("hot", v) for v in values] + [("one", 0.0), ("two", -1.0), ("two", 2.0)], "id string, v double")
+    want = {"hot": statistics.median(values), "one": 0.0, "two": 0.5}
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            assert {r.id: r["median"] for r in exact_median(df, "id", "v").collect()} == want
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)

@@ -58,6 +58,6 @@ def test_upsert_ignores_batch_split_and_order(spark, tmp_path_factory, updates,
     batches = [shuffled[i:i + size] for i in range(0, len(shuffled), size)]
     target = str(tmp_path_factory.mktemp("upsert"))
     for n, batch in enumerate(batches + batches[-1:]):
-        table_upsert(spark.createDataFrame(batch, schema), target, "id", order, version=n)
+        table_upsert(spark.createDataFrame(batch, schema), target, "id", order, batch_id=n)
     got = {r.id: r.price for r in read_versioned(spark, target).collect()}
     assert got == want

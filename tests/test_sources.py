@@ -2,11 +2,9 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from quotesmith.plans.details import parse_details
-from quotesmith.sources.rest import rest_detail_lookup, rest_page_scan
-from quotesmith.sources.tables import read_table, table_path, table_scan
+from quotesmith.sources.rest import rest_detail_lookup
+from quotesmith.sources.tables import table_path, table_scan
 
 
 def test_live_scan_plans_one_partition_per_page():
@@ -16,12 +14,13 @@ def test_live_scan_plans_one_partition_per_page():
     assert [p.page for p in parts] == [1, 2, 3]
 
 
-def test_recorded_scan_returns_requested_pages(spark, data_root):
-    base = f"{data_root}/sf0.01"
-    df = rest_page_scan(spark, 3, {"transport": "recorded", "path": table_path(base, "api_responses")})
-    want = read_table(spark, base, "api_responses").where(F.col("page") <= 3)
-    assert df.select(*want.columns).exceptAll(want).count() == 0
-    assert want.exceptAll(df.select(*want.columns)).count() == 0
+def test_pages_of_a_sweep_share_their_poll():
+    from quotesmith.sources.rest import ListingReader, ListingStreamReader
+
+    options = {"url": "https://listing.invalid/markets", "pages": "4"}
+    assert len({p.poll_id for p in ListingReader(options).partitions()}) == 1
+    batch = ListingStreamReader(options).partitions({"fetched_us": 1_000_000}, {"fetched_us": 7_000_000})
+    assert [(p.poll_id, p.page) for p in batch] == [(7, 1), (7, 2), (7, 3), (7, 4)]
 
 
 def test_detail_lookup_fetches_on_executors(spark, tmp_path):

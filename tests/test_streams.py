@@ -76,7 +76,7 @@ def test_upsert_first_seen_and_literal_overwrite(spark, tmp_path):
 
     run_to_end(jobs.first_seen_overwrite(stream(spark, src), str(tmp_path / "lit"), str(tmp_path / "cp3")))
     assert prices(read_versioned(spark, str(tmp_path / "lit"))) == {"c": 6.0}
-    assert prices(read_versioned(spark, str(tmp_path / "lit"), before=2)) == {}
+    assert prices(read_versioned(spark, str(tmp_path / "lit"), version=1)) == {}
 
 
 def test_restart_reads_only_new_batches(spark, tmp_path):
@@ -120,7 +120,7 @@ def _failing_upsert(table, fail_on):
         if batch_id == fail_on:
             raise RuntimeError("target unavailable")
         quotes = jobs.quotes_of(batch).withColumn("processed_at", F.current_timestamp()).select(*cols)
-        table_upsert(quotes, table, "id", order, cols, version=batch_id)
+        table_upsert(quotes, table, "id", order, cols, batch_id=batch_id)
 
     return write
 
@@ -191,8 +191,8 @@ def test_fan_out_outputs_are_independent(spark, tmp_path):
     assert os.path.isdir(str(tmp_path / "cp" / "raw")) and os.path.isdir(str(tmp_path / "cp" / "parsed"))
 
 
-def test_listing_stream_resumes_from_response_time(spark, tmp_path, data_root):
-    """Replay recorded responses in two deliveries; the second run reads only the newer ones."""
+def test_response_stream_resumes_with_new_files(spark, tmp_path, data_root):
+    """Replay recorded responses in two deliveries; the second run reads only the new file."""
     from quotesmith.plans.api import decode_response_pages
     from quotesmith.plans.streams import stream_api_responses
 
@@ -290,17 +290,80 @@ def test_stream_first_seen_emits_each_id_once(spark, data_root):
     assert got.select(*decoded.columns).exceptAll(decoded).count() == 0
 
 
-def test_versions_found_across_gaps(spark, tmp_path):
+UPSERT_COLUMNS = jobs.CURRENT_COLUMNS + ("position",)
+
+
+def test_new_checkpoint_and_batch_write_keep_every_update(spark, tmp_path):
+    first, second, table = str(tmp_path / "one"), str(tmp_path / "two"), str(tmp_path / "cur")
+    write_batch(first, 0, [("a", 1.0), ("b", 2.0)], offset=0)
+    run_to_end(jobs.upsert_current_table(stream(spark, first), table, str(tmp_path / "cp1")))
+    extra = spark.createDataFrame([("m", 5.0)], "id string, current_price double")
+    rows = read_versioned(spark, table).limit(1).drop("id", "current_price").crossJoin(extra).select(*UPSERT_COLUMNS)
+    table_upsert(rows, table, "id", jobs.upsert_version_order(), UPSERT_COLUMNS)
+    write_batch(second, 1, [("a", 99.0), ("z", 7.0)], offset=0)
+    run_to_end(jobs.upsert_current_table(stream(spark, second), table, str(tmp_path / "cp2")))
+    assert prices(read_versioned(spark, table)) == {"a": 99.0, "b": 2.0, "m": 5.0, "z": 7.0}
+
+
+def test_empty_marker_loses_no_batch(spark, tmp_path):
+    from quotesmith.sinks import commits
+
+    target = str(tmp_path / "t")
+    rows = spark.createDataFrame([("a", 1.0)], "id string, current_price double")
+    os.makedirs(f"{target}/_commits")
+    open(f"{target}/_commits/batch={commits.commit_name(spark, 0)}", "w").close()  # as an interrupted writer left it
+    assert commits.append_batch(rows, target, 0)
+    assert prices(commits.read_appended(spark, target)) == {"a": 1.0}
+
+
+def test_version_not_noted_yet_is_found(spark, tmp_path):
     from quotesmith.sinks import commits
 
     target = str(tmp_path / "t")
     df = spark.createDataFrame([("a", 1.0)], "id string, current_price double")
-    commits.write_version(df, target, 3)
-    commits.write_version(df.withColumn("current_price", F.lit(2.0)), target, 3)  # a replay keeps the first commit
-    assert commits.read_version(spark, target, before=3) is None
-    assert prices(commits.read_version(spark, target, before=4)) == {"a": 1.0}
-    assert prices(commits.read_version(spark, target, before=4 + 2 * commits.PROBE_LIMIT)) == {"a": 1.0}
-    assert prices(commits.read_version(spark, target)) == {"a": 1.0}
+    commits.write_version(df, target, "q-0")
+    commits.write_version(df.withColumn("current_price", F.lit(2.0)), target, "q-1")
+    commits.put_text(spark, f"{target}/_newest/version", "0", replace=True)  # the writer died before noting version 1
+    assert prices(commits.read_version(spark, target)) == {"a": 2.0}
+    assert commits.version_of(spark, target, "q-1") == 1 and commits.version_of(spark, target, "q-2") is None
+
+
+def test_log_shows_failure_and_successful_retry(spark, tmp_path):
+    src, table, cp, log = (str(tmp_path / n) for n in ("topic", "cur", "cp", "log"))
+    write_batch(src, 0, BATCHES[0], offset=0)
+    with pytest.raises(Exception):
+        run_to_end(load_micro_batches(jobs.decode_stream(stream(spark, src)), _failing_upsert(table, 0), cp, "raise", log))
+    run_to_end(load_micro_batches(jobs.decode_stream(stream(spark, src)), _failing_upsert(table, None), cp, "raise", log))
+    assert [r.outcome for r in read_table_rows(spark, log).orderBy("logged_at").collect()] == ["failed", "ok"]
+
+
+def test_earlier_copy_in_a_later_batch_wins(spark, tmp_path):
+    src, target = str(tmp_path / "topic"), str(tmp_path / "hist")
+    write_batch(src, 5, [("a", 1.0)], offset=0)
+    write_batch(src, 1, [("a", 1.0)], offset=1)
+    run_to_end(jobs.append_history(stream(spark, src), target, str(tmp_path / "cp")))
+    assert [str(r.event_date) for r in jobs.read_history(spark, target).collect()] == ["2026-03-03"]
+
+
+def test_undecodable_topic_leaves_the_stored_table(spark, tmp_path, data_root):
+    from quotesmith.plans.streams import stream_upsert_current_table
+
+    stored = read_table(spark, f"{data_root}/sf0.001", "current_quotes")
+    stored.write.parquet(str(tmp_path / "current_quotes.parquet"))
+    feed = read_table(spark, f"{data_root}/sf0.001", "feed_messages")
+    feed.limit(5).withColumn("value", F.lit(None).cast("binary")).write.parquet(str(tmp_path / "feed_messages.parquet"))
+    got = stream_upsert_current_table(spark, str(tmp_path))
+    assert got.count() == stored.select("id").distinct().count()
+
+
+def test_second_publish_continues_the_log(spark, tmp_path):
+    from quotesmith.plans.feed import resume_records
+    from quotesmith.sinks.topic import topic_publish
+
+    log, messages = str(tmp_path / "log"), spark.createDataFrame([("[]",), ("[1]",)], "value string")
+    for _ in range(2):
+        topic_publish(messages, log)
+    assert resume_records(spark.read.parquet(log)).count() == 4
 
 
 def test_first_seen_with_watermark_bounds_state(spark, tmp_path):
@@ -334,7 +397,6 @@ def test_uncommitted_attempts_are_ignored(spark, tmp_path):
     assert commits.read_appended(spark, target).count() == 2
     assert commits.append_batch(rows.where("id = 'a'"), target, 1)
     assert commits.read_appended(spark, target).count() == 3
-    assert commits.read_appended(spark, target, before_batch=1).count() == 2
 
 
 def test_windowed_trend_closed_windows_equal_batch_trend(spark, data_root):
@@ -343,7 +405,8 @@ def test_windowed_trend_closed_windows_equal_batch_trend(spark, data_root):
 
     base = f"{data_root}/sf0.01"
     stream = stream_windowed_trend(spark, base)
-    cols = ["id", "bucket_start", "first_price", "last_price", "low_price", "high_price", "avg_price", "quote_count"]
+    # a mean's last digits depend on the order in which it is summed
+    cols = ["id", "bucket_start", "first_price", "last_price", "low_price", "high_price", "quote_count", F.format_string("%.9e", "avg_price").alias("avg_price")]
     closed = stream.select("bucket_end").agg(F.max("bucket_end")).first()[0]
     batch = price_trend_hourly(spark, base).where(F.col("bucket_start") < closed).select(*cols)
     got = stream.select(*cols)
