@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class Adam:
@@ -24,3 +26,19 @@ class Adam:
 def softmax(scores: np.ndarray) -> np.ndarray:
     e = np.exp(scores - scores.max(-1, keepdims=True))
     return e / e.sum(-1, keepdims=True)
+
+
+def picked_labels(labels: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows (doc_id, quality), picked by a hash of the id: few enough to send to every task.
+
+    Null and conflicting labels are left out.  Ids are thinned out by their hash before they are ordered, so the one
+    task that cuts the list gets little more than ``most`` rows from a table of any size.
+    """
+    known = (labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"), F.max("quality").alias("highest"))
+             .where("quality = highest").select("doc_id", "quality"))
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < hash_limit(labels.count(), most, 1 << 30)).orderBy(F.xxhash64("doc_id")).limit(most)
+
+
+def hash_limit(rows: int, most: int, values: int) -> int:
+    """Below which of ``values`` equally likely hashes about ``most`` of the rows lie, with a quarter to spare."""
+    return min(values, values * 5 * most // (4 * max(rows, 1)))

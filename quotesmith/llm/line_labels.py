@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesmith.llm.learning import Adam
+from quotesmith.llm.learning import Adam, picked_labels
 from quotesmith.llm.texts import Vocabulary, documents, joined, slices, sums_by_text
 
 #: Labelled documents to learn from, and consecutive lines taken of each, at most.
@@ -154,10 +154,9 @@ def _sample(batches):
 
 def train_line_field(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_id: str = "doc_id", text: str = "text") -> LineField | None:
     """A field learnt from at most ``sample`` labelled documents, picked by a hash of the id; None without both labels."""
-    known = (docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
-             .join(labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")), "doc_id")
-             .orderBy(F.xxhash64("doc_id"), "quality").limit(sample).select("quality", "text"))
-    rows = known.mapInArrow(_sample, "quality int, lines binary").collect()
+    picked = picked_labels(labels, sample)
+    known = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text")).join(F.broadcast(picked), "doc_id").select("quality", "text")
+    rows = known.mapInArrow(_sample, "quality int, lines binary").orderBy(F.xxhash64("lines"), "quality").limit(sample).collect()
     if len({r.quality for r in rows}) < 2:
         return None
     sequences = [np.frombuffer(r.lines).reshape(-1, measure([b""])[1].shape[1]) for r in rows]
