@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesmith.llm.learning import Adam, softmax
+from quotesmith.llm.learning import Adam, hash_limit, softmax
 from quotesmith.llm.texts import documents, id_remainder, slices
 
 WINDOW = 256
@@ -88,20 +88,29 @@ class ByteNetwork:
         self.prepare()
 
 
-def _one_window(batches):
-    """A window of each text, picked by its checksum, with its label."""
-    for batch, texts in slices(batches):
-        lang = batch.column("lang").to_pylist()
-        picked = [(name, text, zlib.crc32(text)) for name, text in zip(lang, texts, strict=True) if has_letter(text)]
-        rows = [windows(text)[key % -(-len(text) // WINDOW)].tobytes() for _, text, key in picked]
-        yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in picked], pa.string()), pa.array(rows, pa.binary()),
-                                          pa.array([p[2] for p in picked], pa.int64())], ["lang", "bytes", "key"])
+def _one_window(limit: int):
+    """A window of each text whose checksum is below ``limit``, with its label."""
+
+    def run(batches):
+        for batch, texts in slices(batches):
+            lang = batch.column("lang").to_pylist()
+            keys = [(name, text, zlib.crc32(text)) for name, text in zip(lang, texts, strict=True)]
+            picked = [row for row in keys if row[2] < limit and has_letter(row[1])]
+            rows = [windows(text)[key % -(-len(text) // WINDOW)].tobytes() for _, text, key in picked]
+            yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in picked], pa.string()), pa.array(rows, pa.binary()),
+                                              pa.array([p[2] for p in picked], pa.int64())], ["lang", "bytes", "key"])
+
+    return run
 
 
 def train_language_model(labelled: DataFrame, sample: int = SAMPLE, text: str = "text", lang: str = "lang"):
-    """(network, languages) learnt from at most ``sample`` documents with a language; (None, []) if there are none."""
+    """(network, languages) learnt from at most ``sample`` documents with a language; (None, []) if there are none.
+
+    Documents are picked by a checksum of their text, and copies of a text count once.
+    """
     known = labelled.where(labelled[lang].isNotNull()).select(labelled[text].alias("text"), labelled[lang].alias("lang"))
-    rows = known.mapInArrow(_one_window, "lang string, bytes binary, key long").orderBy("key", "bytes").limit(sample).collect()
+    window = known.mapInArrow(_one_window(hash_limit(known.count(), sample, 1 << 32)), "lang string, bytes binary, key long")
+    rows = window.distinct().orderBy("key", "bytes", "lang").limit(sample).collect()
     names = sorted({r.lang for r in rows})
     if not rows:
         return None, []

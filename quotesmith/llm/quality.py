@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesmith.llm.learning import Adam
+from quotesmith.llm.learning import Adam, picked_labels
 from quotesmith.llm.texts import Vocabulary, documents, id_remainder, joined, slices, sums_by_text
 
 BUCKETS = 1 << 14
@@ -124,9 +124,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc
     id_type = docs.schema[doc_id].dataType.simpleString()
     features = (docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
                 .mapInArrow(pool, f"doc_id {id_type}, features binary").checkpoint())
-    marked = (labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
-              .where("quality = most").select("doc_id", "quality"))
-    known = features.join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "features").limit(sample).select("features", "quality").toPandas()
+    known = (features.join(F.broadcast(picked_labels(labels, sample)), "doc_id").orderBy(F.xxhash64("doc_id"), "features").limit(sample)
+             .select("features", "quality").toPandas())
     truth = known["quality"].to_numpy(np.int64)
     network = None
     if 0 < truth.sum() < len(truth):
