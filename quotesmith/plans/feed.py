@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesmith.functions.order import cap_rank_order
-from quotesmith.functions.wire import decode_records, explode_snapshot, payload_text, rows_with
+from quotesmith.functions.wire import decode_records, explode_snapshot, parse_snapshot, payload_text, rows_where, rows_with, unwrap_payload
 from quotesmith.operators.keyed import match_existing as match_to_current
 from quotesmith.operators.keyed import merge_latest
 from quotesmith.operators.ranking import top_n
@@ -217,3 +217,21 @@ def resume_consumer(spark: SparkSession, base: str, group_dir: str = None, kafka
     rows = spark.read.parquet(output)
     save_commit(spark, group_dir, next_commit(rows, committed))
     return rows
+
+
+def trace_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Each accepted API answer that holds quotes, with its records on the topic and its quotes in the history.
+
+    Texts are matched by their SHA-256 digest, so neither side shuffles whole pages.
+    """
+    answers = read_table(spark, base, "api_responses").where("status = 200 and vs_currency = 'usd'")
+    quotes = F.size(F.filter(parse_snapshot("body"), lambda q: q["id"].isNotNull()))
+    sent = answers.select("response_id", "poll_id", "page", "fetched_at", F.sha2("body", 256).alias("digest"), quotes.cast("long").alias("n_quotes"))
+    records = feed(spark, base).select("topic", "partition", "offset", F.sha2(unwrap_payload(payload_text("value")), 256).alias("digest"))
+    published = records.where("digest is not null").distinct().groupBy("digest").agg(F.count(F.lit(1)).alias("n_messages"))
+    listed = read_table(spark, base, "quote_history").where("source = 'listing' and id is not null and poll_id is not null")
+    landed = listed.select("poll_id", "page", "position").distinct().groupBy("poll_id", "page").agg(F.count(F.lit(1)).alias("n_landed"))
+    stage = F.when(F.col("n_landed") > 0, "landed").when(F.col("n_messages") > 0, "published").otherwise("lost")
+    return (rows_where(sent.withColumn("holds", F.col("n_quotes") > 0), "holds")
+            .join(published, "digest", "left").join(landed, ["poll_id", "page"], "left").fillna(0, ["n_messages", "n_landed"])
+            .select("response_id", "poll_id", "page", "fetched_at", "n_quotes", "n_messages", "n_landed", stage.alias("stage")))

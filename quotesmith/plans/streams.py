@@ -98,6 +98,17 @@ def stream_api_responses(spark: SparkSession, base: str, checkpoint_run: str = N
     return read_table_rows(spark, f"{run}/quotes").select(*DECODED_RESPONSE_COLUMNS)
 
 
+def stream_publish_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted API answers published on the topic as they arrive; returns the topic log."""
+    run = run_folder(spark, "publish-stream")
+    run_to_end(jobs.publish_responses_stream(
+        table_stream(spark, base, "api_responses"), f"{run}/topic", f"{run}/rejects", f"{run}/checkpoint", f"{run}/log"))
+    log = read_table_rows(spark, f"{run}/topic")
+    if log is None:  # no answer at all
+        return spark.createDataFrame([], "response_id long, partition int, offset long, key string, value string, timestamp timestamp")
+    return log.select("response_id", "partition", "offset", "key", "value", "timestamp")
+
+
 def _contract_writer(target: str):
     """A writer that enforces the current table's constraints, as a database with the declared table would."""
 

@@ -116,12 +116,22 @@ def append_batch(df: DataFrame, target: str, batch_id: int, partition_by=(), eve
     return put_text(spark, marker, token)
 
 
+def _holds_rows(spark: SparkSession, folder: str) -> bool:
+    """Whether a partitioned folder has any partition: batches without rows leave none."""
+    fs, p = _fs(spark, folder)
+    entries = fs.listStatusIterator(p)
+    while entries.hasNext():
+        if entries.next().isDirectory():
+            return True
+    return False
+
+
 def read_appended(spark: SparkSession, target: str):
-    """The committed rows of an append-only table (None when nothing is committed).
+    """The committed rows of an append-only table (None while no row is stored).
 
     Rows of attempts that never committed are left out by a semi join with the markers, which Spark reads.
     """
-    if not exists(spark, f"{target.rstrip('/')}/_commits"):
+    if not exists(spark, f"{target.rstrip('/')}/_commits") or not _holds_rows(spark, f"{target.rstrip('/')}/data"):
         return None
     markers = spark.read.option("pathGlobFilter", "batch=*").text(f"{target.rstrip('/')}/_commits")
     chosen = markers.select(F.trim("value").alias("attempt"))

@@ -9,6 +9,7 @@
 * :func:`latest_quotes_stream` - update-mode aggregation of the latest quote per asset into a keyed table.
 * :func:`windowed_trend` - hourly trend per asset with an event-time watermark, emitted when windows close.
 * :func:`decode_responses_stream` - recorded API responses -> quote rows, failed fetches to rejects.
+* :func:`publish_responses_stream` - API responses -> topic log with continuing offsets.
 * :func:`record_preview` / :func:`fan_out` - the console consumers.
 
 Every job takes a checkpoint folder; the outputs are idempotent per batch id,
@@ -23,6 +24,7 @@ from quotesmith.functions.time import utc_date
 from quotesmith.functions.wire import decode_records, explode_snapshot, parse_record, payload_text, rows_where, rows_with
 from quotesmith.operators.clean import stamp_processing_time
 from quotesmith.operators.keyed import latest_per_key
+from quotesmith.operators.sequence import numbered
 from quotesmith.schemas import QUOTE_FIELDS, VERSION
 from quotesmith.sinks.tables import read_table_rows, read_versioned, table_append, table_overwrite, table_upsert
 from quotesmith.sinks.topic import console_preview
@@ -259,6 +261,29 @@ def decode_responses_stream(responses: DataFrame, target: str, rejects: str, che
                               processing_time=processing_time)
 
 
+def publish_responses_stream(responses: DataFrame, target: str, rejects: str, checkpoint: str, log: str = None,
+                             available_now: bool = True, processing_time: str = None):
+    """The endless poller: publish each accepted dollar answer to the topic log as it arrives.
+
+    Offsets continue after the log's highest one without gaps.  Failed fetches go to ``rejects`` with status and reason
+    and never stop the job; a batch that the query repeats is not published again.
+    """
+    from quotesmith.operators.clean import split_responses
+    from quotesmith.plans.api import accepted_messages
+
+    spark = responses.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = read_table_rows(spark, target)
+        last = None if stored is None else stored.agg(F.max("offset")).first()[0]
+        messages = numbered(accepted_messages(batch), "response_id", 0 if last is None else last + 1, "offset")
+        table_append(messages.select("response_id", F.lit(0).alias("partition"), "offset", "key", "value", "timestamp"), target, (), batch_id)
+        failed = split_responses(batch).withColumn("failed", ~F.col("accepted"))
+        table_append(rows_where(failed, "failed").select("response_id", "poll_id", "page", "status", "reason", "fetched_at"), rejects, (), batch_id)
+
+    return load_micro_batches(responses, write, checkpoint, "raise", log, available_now=available_now, processing_time=processing_time)
+
+
 def preview_rows(records: DataFrame) -> DataFrame:
     """Each record's text parsed as one flat quote object (six nulls for anything else)."""
     parsed = parse_record(payload_text(F.col("value")))
