@@ -5,6 +5,7 @@
 * ``board`` - the current board, listing pages, the daily board history and its churn.
 * ``polls`` - per-poll rankings, shares, totals, completeness, gaps and rank movers.
 * ``prices`` - hourly and daily trends, daily closes and returns, volume leaders, 24-hour changes.
+* ``market`` - categories, correlation with the leader, prices in euros.
 * ``quality`` - unusable measures, late landings, new assets, quote gaps, symbol collisions, freshness.
 * ``statistics`` - summary statistics, approximate counts and quantiles, the price forecast.
 * ``snapshots`` - landed pages encoded back into topic messages.
