@@ -11,23 +11,16 @@ from quotesmith.operators.sequence import with_previous
 from quotesmith.plans.history import history, latest_order, listing_history
 
 
-def _poll_latest(spark: SparkSession, base: str) -> DataFrame:
-    """Per listing poll and asset, the asset's latest row in that poll (copies and re-sends count once).
-
-    ``first_time`` is the asset's earliest row in the poll, so a poll's time
-    (its earliest row) follows from these rows without another scan.
-    """
-    rows = listing_history(spark, base)
-    cols = ("market_cap", "current_price", "total_volume", "event_time")
-    picked = rows.groupBy("poll_id", "id").agg(
-        F.max_by(F.struct(*cols), latest_order()).alias("_row"), F.min("event_time").alias("first_time")
-    )
-    return picked.select("poll_id", "id", *[F.col("_row")[c].alias(c) for c in cols], "first_time")
+def _poll_latest(rows: DataFrame) -> DataFrame:
+    """Per listing poll and asset, the asset's latest row in that poll (copies and re-sends count once)."""
+    cols = ("market_cap", "current_price")
+    picked = rows.groupBy("poll_id", "id").agg(F.max_by(F.struct(*cols), latest_order()).alias("_row"))
+    return picked.select("poll_id", "id", *[F.col("_row")[c].alias(c) for c in cols])
 
 
 def top_n_per_poll(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     """The 100 largest assets by market cap in each listing poll, as the ranked pages return them."""
-    ranked = rank_within(_poll_latest(spark, base), "poll_id", cap_rank_order(), n, "poll_rank")
+    ranked = rank_within(_poll_latest(listing_history(spark, base)), "poll_id", cap_rank_order(), n, "poll_rank")
     return ranked.select("poll_id", "poll_rank", "id", "market_cap", "current_price")
 
 
@@ -159,25 +152,20 @@ WHERE g.prev_poll_id IS NOT NULL AND g.gap_seconds > 2 * m.med
 def rank_movers_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per day and asset: rank in the day's first and last listing poll and the places it moved.
 
-    Every poll is ranked in full, and its time (its earliest row) is taken in
-    the same per-poll window, so one shuffle serves both.  The first and last
-    poll of each day come from one small aggregation over those rows, and one
-    aggregation per (day, asset) puts the two ranks side by side.
+    The first and last poll of each day come from a narrow aggregation of poll times; only their rows are
+    shuffled and ranked.  One aggregation per (day, asset) puts the two ranks side by side.
     """
-    per_asset = _poll_latest(spark, base)
-    w = Window.partitionBy("poll_id")
-    ranked = (
-        per_asset.withColumn("rank", F.row_number().over(w.orderBy(*cap_rank_order())).cast("long"))
-        .withColumn("poll_time", F.min("first_time").over(w))
-        .withColumn("day", utc_date("poll_time"))
-        .select("day", "poll_id", "poll_time", "id", "rank")
-    )
-    ends = ranked.groupBy("day").agg(
+    rows = listing_history(spark, base)
+    polls = rows.groupBy("poll_id").agg(F.min("event_time").alias("poll_time"))
+    ends = polls.groupBy(utc_date("poll_time").alias("day")).agg(
         F.min_by("poll_id", F.struct("poll_time", "poll_id")).alias("first_poll_id"),
         F.max_by("poll_id", F.struct("poll_time", (-F.col("poll_id")).alias("_p"))).alias("last_poll_id"),
     )
-    tagged = ranked.join(ends, "day").where((F.col("poll_id") == F.col("first_poll_id")) | (F.col("poll_id") == F.col("last_poll_id")))
-    paired = tagged.groupBy("day", "id", "first_poll_id", "last_poll_id").agg(
+    both = F.array_distinct(F.array("first_poll_id", "last_poll_id"))
+    chosen = F.broadcast(ends.select("*", F.explode(both).alias("poll_id")))  # at most two rows per day
+    ranks = F.row_number().over(Window.partitionBy("poll_id").orderBy(*cap_rank_order())).cast("long")
+    ranked = _poll_latest(rows.join(chosen, "poll_id", "left_semi")).withColumn("rank", ranks)
+    paired = ranked.join(chosen, "poll_id").groupBy("day", "id", "first_poll_id", "last_poll_id").agg(
         F.max(F.when(F.col("poll_id") == F.col("first_poll_id"), F.col("rank"))).alias("first_rank"),
         F.max(F.when(F.col("poll_id") == F.col("last_poll_id"), F.col("rank"))).alias("last_rank"),
     )
