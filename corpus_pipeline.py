@@ -24,9 +24,9 @@ from quotesmith.session import run_folder
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no language: null ones and those without any letter."""
+    """Drop texts in no language: null ones and those without any letter.  Without any labelled text all others stay."""
     network, names = train_language_model(docs)
-    return identify_languages(docs, network, names).where(F.col("lang_pred") != UNKNOWN).select("document.*")
+    return identify_languages(docs, network, names).where(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select("document.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -123,13 +123,14 @@ def train_language_model(labelled: DataFrame, sample: int = SAMPLE, text: str =
 def identify_languages(docs: DataFrame, network: ByteNetwork | None, names: list[str], text: str = "text") -> DataFrame:
     """One row per input row: ``document`` (the whole input row), ``lang_pred`` and ``score``, its mean probability.
 
-    Null texts, texts without any letter, and all texts if nothing was learnt, are ``und`` with score 0.
+    Null texts and texts without any letter are ``und`` with score 0.  If nothing was learnt, the language of all other
+    texts is null, also with score 0.
     """
     def predicted(batches):
         for batch, texts in slices(batches):
-            found, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            lettered = [n for n, t in enumerate(texts) if names and has_letter(t)]
-            if lettered:
+            found, scores = [None if has_letter(t) else UNKNOWN for t in texts], np.zeros(len(texts))
+            lettered = [n for n, name in enumerate(found) if name is None]
+            if names and lettered:
                 rows = [windows(texts[n]) for n in lettered]
                 starts = np.cumsum([0, *map(len, rows[:-1])])
                 rows = np.concatenate(rows)
@@ -137,7 +138,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, names: list
                 mean = np.add.reduceat(network.probabilities(rows) * weights, starts) / np.maximum(np.add.reduceat(weights, starts), 1)
                 for n, p in zip(lettered, mean, strict=True):
                     found[n], scores[n] = names[int(p.argmax())], min(float(p.max()), 1.0)
-            yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(found), pa.array(scores)], ["document", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(found, pa.string()), pa.array(scores)], ["document", "lang_pred", "score"])
 
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), docs[text].alias("text"))
     return rows.mapInArrow(predicted, f"document {rows.schema['document'].dataType.simpleString()}, lang_pred string, score double")

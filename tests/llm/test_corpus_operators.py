@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quotesmith.llm import (
     decontaminate,
     language_id,
@@ -224,6 +225,11 @@ def test_learnt_models_on_documents_not_seen(spark, data_root):
     assert lines.where("quality = 1").select(F.avg(F.col("kept").cast("int"))).first()[0] > 0.98
 
 
+def test_texts_stay_if_no_language_could_be_learnt(spark, docs):
+    kept = corpus_pipeline.with_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 7, 8, 10, 11, 12, 12]
+
+
 def test_unknown_language_and_empty_tables(spark, docs):
     network, names = language_id.train_language_model(docs)
     got = {r.document.doc_id: r.lang_pred for r in language_id.identify_languages(docs, network, names).collect()}
