@@ -67,6 +67,13 @@ def test_repeated_lines_stand_at_an_earlier_place(docs):
     assert (found[3].text, found[3].n_lines, found[4].text, found[4].n_lines) == (None, 0, "", 1)
 
 
+def test_short_copies_and_passages_at_the_edges_are_removed(spark):
+    texts = ["one", "one", "a\nb", "a\nb", "p\nq\nx", "p\nq\ny", "z\nr\ns", "w\nr\ns", "one\ntwo", "a\n\nk\nl\nm", "a\n\nk\nl\nm"]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert [(r.text, r.n_removed) for r in got.orderBy("document.doc_id").collect()] == [
+        ("one", 0), ("", 1), ("a\nb", 0), ("", 2), ("p\nq\nx", 0), ("y", 2), ("z\nr\ns", 0), ("w", 2), ("one\ntwo", 0), ("a\n\nk\nl\nm", 0), ("", 5)]
+
+
 def test_near_duplicates_equal_brute_force(spark, docs):
     draw = np.random.default_rng(5)
     near = [(100 + i, " ".join(np.where(draw.random(80) < 0.01, "other", np.array(sentence(9, 80).split()))), "en", 0) for i in range(60)]
