@@ -5,7 +5,8 @@ The probability of a word after another is that of the pair, smoothed with the w
 words before it, and a part that depends on a word as the one before.  So each word's tokens can be scored
 where the counts of that word are, and a text's score is the sum of what comes back.
 
-All tokens are dealt to shards by their word; the tokens of very frequent words are spread further by the word before.
+All tokens are dealt to shards by their word; the tokens of very frequent words are spread further by the word before,
+and those of very frequent pairs by the chunk of texts they are in.  Such words and pairs are counted beforehand.
 From its training tokens a shard builds a trie of two levels: words, with monotone pointers to the sorted words before
 each.  Both levels are Elias-Fano sequences in memory maps, with quantised logarithms of the smoothed values.  A token
 is looked up by searching its word, and then the word before it within that word's range.
@@ -52,8 +53,39 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """Rows (word, n): the tokens of each word's hash, counted in each task before the shuffle."""
+def _before(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The word before each token, as the lower half of its hash."""
+    (start,) = _hashed([START])
+    before = np.concatenate([[start], words[:-1]]).astype(np.uint32)
+    before[bounds[:-1]] = start.astype(np.uint32)
+    return before
+
+
+def _among(frequent: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(indices, places): which values are in the sorted array ``frequent``, and where there."""
+    if not len(frequent):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
+    found = np.flatnonzero(frequent[place] == values)
+    return found, place[found]
+
+
+def _sorted_counts(counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    return np.array(sorted(counts), np.uint64), np.array([counts[k] for k in sorted(counts)], np.int64)
+
+
+def _pairs(place: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One number for a frequent word, given by its place among them, and the word before it."""
+    return (place.astype(np.uint64) << np.uint64(32)) | before
+
+
+def word_counts(texts: DataFrame, heavy: dict[int, int] | None = None) -> DataFrame:
+    """Rows (word, n): the tokens of each word's hash, counted in each task before the shuffle.
+
+    With ``heavy`` words, their pairs with the word before are counted instead.
+    """
+    frequent = _sorted_counts(heavy or {})[0]
+
     def counted(batches):
         table, held, size = Vocabulary(_hashed), [], 0
 
@@ -62,7 +94,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
 
         for _, part in slices(batches):
-            held.append(_tokens(part, table)[0])
+            words, bounds = _tokens(part, table)
+            if heavy is not None:
+                mine, place = _among(frequent, words)
+                words = _pairs(place, _before(words, bounds)[mine])
+            held.append(words)
             size += len(held[-1])
             if size >= CHUNK_TOKENS:
                 yield summed()
@@ -76,25 +112,28 @@ def word_counts(texts: DataFrame) -> DataFrame:
 PACKED = "chunk long, shard long, words binary, sizes binary, before binary, texts binary, train binary, tokens binary"
 
 
-def _dealt(shards: int, heavy: dict[int, int]):
+def _dealt(shards: int, part: int, heavy: dict[int, int], heavy_pairs: dict[int, int]):
     """Tokens packed by chunk of texts and shard: each word once with its number of tokens, then per token the word before and the text.
 
-    One more row for each chunk keeps the texts' ids and numbers of tokens.
+    One more row for each chunk keeps the texts' ids and numbers of tokens.  Heavy words and pairs, given with their
+    counts, are spread in parts of about ``part`` tokens.
     """
-    frequent = np.array(sorted(heavy), np.uint64)
-    spread = np.array([heavy[w] for w in sorted(heavy)], np.uint64)
+    (frequent, spread), (pairs, pair_spread) = ((keys, (n // part + 1).astype(np.uint64)) for keys, n in map(_sorted_counts, (heavy, heavy_pairs)))
 
     def packed(chunk, ids, train, held):
         words, before, text = (np.concatenate(c) for c in zip(*held, strict=True))
         n_tokens, flags = np.bincount(text, minlength=len(ids)), np.packbits(train).tobytes()
         shard = words % np.uint64(shards)
-        if len(frequent):
-            place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-            hot = frequent[place] == words
-            shard[hot] = (shard[hot] + before[hot] % spread[place[hot]]) % np.uint64(shards)
+        hot, place = _among(frequent, words)
+        if len(hot):
+            turn = np.uint64((chunk >> 32) + chunk % (1 << 32))  # task and chunk in it
+            step = before[hot] % spread[place]
+            both, pair = _among(pairs, _pairs(place, before[hot]))
+            step[both] += turn % pair_spread[pair]
+            shard[hot] = (shard[hot] + step) % np.uint64(shards)
         order = np.argsort(words, kind="stable")
         order = order[np.argsort(shard[order].astype(np.uint32), kind="stable")]
-        words, before, text, shard = words[order], before[order].astype(np.uint32), text[order].astype(np.uint16), shard[order]
+        words, before, text, shard = words[order], before[order], text[order].astype(np.uint16), shard[order]
         starts = _runs(shard)
         rows = [(chunk, chunk % shards, None, None, None, None, None, n_tokens.astype(np.uint32).tobytes())]
         for first, end in zip(starts, [*starts[1:], len(shard)], strict=True):
@@ -107,7 +146,7 @@ def _dealt(shards: int, heavy: dict[int, int]):
                                           ["chunk", "shard", "words", "sizes", "before", "texts", "train", "tokens", "ids"])
 
     def run(batches):
-        table, (start,) = Vocabulary(_hashed), _hashed([START])
+        table = Vocabulary(_hashed)
         chunk, ids, train, held, size, count = TaskContext.get().partitionId() << 32, [], [], [], 0, 0
         for batch, texts in slices(batches):
             for cut in range(0, len(texts), CHUNK_TEXTS):
@@ -116,9 +155,7 @@ def _dealt(shards: int, heavy: dict[int, int]):
                     yield packed(chunk, pa.concat_arrays(ids), np.concatenate(train), held)
                     chunk, ids, train, held, size, count = chunk + 1, [], [], [], 0, 0
                 words, bounds = _tokens(part, table)
-                before = np.concatenate([[start], words[:-1]]).astype(np.uint64)
-                before[bounds[:-1]] = start
-                held.append((words, before, np.repeat(np.arange(count, count + len(part)), np.diff(bounds))))
+                held.append((words, _before(words, bounds), np.repeat(np.arange(count, count + len(part)), np.diff(bounds))))
                 ids.append(batch.column("doc_id").slice(cut, len(part)))
                 train.append(batch.column("train").slice(cut, len(part)).to_numpy(zero_copy_only=False).astype(bool))
                 size, count = size + len(words), count + len(part)
@@ -159,10 +196,9 @@ class PairTrie:
         return held, values
 
 
-def _score_shard(heavy_counts: dict[int, int], tokens: int, distinct: int, smoothing: float):
+def _score_shard(heavy: dict[int, int], heavy_pairs: dict[int, int], tokens: int, distinct: int, smoothing: float):
     """Arrow function: for each chunk the sums of its texts over the shard's words; rows with ids pass unchanged."""
-    frequent = np.array(sorted(heavy_counts), np.uint64)
-    totals = np.array([heavy_counts[w] for w in sorted(heavy_counts)], np.int64)
+    (frequent, totals), (frequent_pairs, pair_totals) = map(_sorted_counts, (heavy, heavy_pairs))
 
     def scored(rows: pa.Table) -> list[np.ndarray]:
         def column(name, kind):
@@ -181,12 +217,15 @@ def _score_shard(heavy_counts: dict[int, int], tokens: int, distinct: int, smoot
         counts = np.add.reduceat(learnt, pairs, dtype=np.int64)
         starts = _runs(words)
         of_word = np.add.reduceat(learnt, starts, dtype=np.int64)
-        if len(frequent):  # these have tokens in other shards too
-            place = np.minimum(np.searchsorted(frequent, words[starts]), len(frequent) - 1)
-            of_word = np.where(frequent[place] == words[starts], totals[place], of_word)
+        hot, place = _among(frequent, words[starts])  # these have tokens in other shards too
+        of_word[hot] = totals[place]
         base = np.log10((of_word + 0.1) / (tokens + 0.1 * (distinct + 1)))
         sizes = np.diff(np.append(starts, len(words)))
         rank = np.searchsorted(starts, pairs, "right") - 1  # of each pair's word
+        for n, own in zip(hot, place, strict=True):
+            first_pair, end_pair = np.searchsorted(rank, [n, n + 1])
+            both, pair = _among(frequent_pairs, _pairs(own, before[pairs[first_pair:end_pair]]))
+            counts[first_pair + both] = pair_totals[pair]
 
         seen = np.flatnonzero(counts)
         trie = PairTrie(words[pairs[seen]], before[pairs[seen]], counts[seen], 10.0 ** base[np.unique(rank[seen])], smoothing)
@@ -227,6 +266,25 @@ def _summed(chunk: pa.Table) -> pa.Table:
                     ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
+def dealt_tokens(rows: DataFrame, shard_tokens: int = SHARD_TOKENS) -> tuple[DataFrame, tuple]:
+    """The tokens of ``rows`` (doc_id, train, text) packed for each shard, and the counts that every shard needs:
+    heavy words, heavy pairs, all training tokens and distinct words."""
+    texts = rows.where("train").select("text")
+    counts = word_counts(texts).checkpoint()
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    part = shard_tokens // 4
+    shards = tokens // shard_tokens + 1
+
+    def heavy(found: DataFrame) -> dict[int, int]:
+        """Those with more tokens than a quarter of a shard: at most four for each shard."""
+        return {r.word % (1 << 64): r.n for r in found.where(F.col("n") > part).collect()}
+
+    hot = heavy(counts)
+    hot_pairs = heavy(word_counts(texts, hot)) if hot and shards > 1 else {}
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(_dealt(shards, part, hot, hot_pairs), f"{PACKED}, ids array<{kind}>"), (hot, hot_pairs, tokens, distinct)
+
+
 def text_scores(docs: DataFrame, train: Column, smoothing: float = SMOOTHING, shard_tokens: int = SHARD_TOKENS,
                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: doc_id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
@@ -236,19 +294,13 @@ def text_scores(docs: DataFrame, train: Column, smoothing: float = SMOOTHING, sh
     scored each by itself.  Without any training document nothing is known and all words are equally likely.
     """
     rows = docs.select(docs[doc_id].alias("doc_id"), F.coalesce(train, F.lit(False)).alias("train"), docs[text].alias("text"))
-    counts = word_counts(rows.where("train").select("text")).checkpoint()
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    part = shard_tokens // 4
-    shards = tokens // shard_tokens + 1
-    # words with more tokens than a quarter of a shard: at most four for each shard
-    hot = {r.word % (1 << 64): r.n for r in counts.where(F.col("n") > part).collect()}
+    dealt, known = dealt_tokens(rows, shard_tokens)
     kind = docs.schema[doc_id].dataType.simpleString()
-    dealt = rows.mapInArrow(_dealt(shards, {w: n // part + 1 for w, n in hot.items()}), f"{PACKED}, ids array<{kind}>")
     sums = dealt.groupBy("shard").applyInArrow(
-        _score_shard(hot, tokens, distinct, smoothing),
+        _score_shard(*known, smoothing),
         f"chunk long, tokens binary, ids array<{kind}>, texts binary, known binary, base binary, pair binary")
     return (sums.groupBy("chunk").applyInArrow(_summed, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
-            .withColumn("train_tokens", F.lit(tokens).cast("long")))
+            .withColumn("train_tokens", F.lit(known[2]).cast("long")))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -196,6 +196,15 @@ def test_text_scores_equal_plain_counts(docs, shard_tokens):
     assert np.allclose(got, sorted(want), atol=0.011)
 
 
+def test_tokens_of_one_frequent_pair_are_spread(spark):
+    rows = spark.range(64, numPartitions=8).select(F.col("id").alias("doc_id"), (F.col("id") % 8 > 0).alias("train"), F.concat(F.repeat(F.lit("the "), 200), "id").alias("text"))
+    dealt, _ = language_model.dealt_tokens(rows, 3000)
+    sizes = dealt.groupBy("shard").agg((F.sum(F.length("texts")) / 2).alias("n")).collect()
+    assert sum(r.n for r in sizes) == 64 * 202 and max(r.n for r in sizes) < 6000
+    small, large = (language_model.text_scores(rows, F.col("train"), shard_tokens=n).orderBy("doc_id").collect() for n in (3000, 1_000_000))
+    assert np.allclose([tuple(r) for r in small], [tuple(r) for r in large], atol=0.01)
+
+
 def test_line_counts_and_verdicts(docs):
     got = line_labels.judge_documents(docs, None).collect()
     assert len(got) == len(ROWS)
