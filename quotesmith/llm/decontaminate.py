@@ -63,7 +63,7 @@ def fingerprints(hashes: np.ndarray, bounds: np.ndarray, span: int) -> tuple[np.
 
 
 def _fingerprint_rows(spans: list[int] | None):
-    """Arrow function: rows (id, at, span, print); without ``spans`` each text has the span of its own length."""
+    """Arrow function: rows (id, at, span, print), with the texts' ``digest`` if they have one; without ``spans`` each text has the span of its own length."""
 
     def run(batches):
         table = Vocabulary(_hashed)
@@ -71,7 +71,7 @@ def _fingerprint_rows(spans: list[int] | None):
             lists = [words(t) for t in texts]
             flat, bounds = joined(lists)
             hashes = table.lookup(flat).astype(np.uint64)
-            ids = batch.column("id")
+            names = [c for c in ("id", "digest") if c in batch.schema.names]
             lengths = np.diff(bounds)
             for span in spans or range(1, SPAN + 1):
                 if spans is None:  # items: those whose own passage length is ``span``
@@ -84,9 +84,9 @@ def _fingerprint_rows(spans: list[int] | None):
                 if len(at):
                     row = np.searchsorted(cut, at, "right") - 1
                     yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(mine[row])), pa.array((at - cut[row]).astype(np.int32)),
+                        [*[batch.column(c).take(pa.array(mine[row])) for c in names], pa.array((at - cut[row]).astype(np.int32)),
                          pa.array(np.full(len(at), span, np.int32)), pa.array(prints.view(np.int64))],
-                        ["id", "at", "span", "print"])
+                        [*names, "at", "span", "print"])
 
     return run
 
@@ -142,16 +142,17 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     known = known.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "span", "print")
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    texts = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"))
-    printed = texts.mapInArrow(_fingerprint_rows(spans or [SPAN]), f"id {id_type}, at int, span int, print long")
+    texts = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("digest"))
+    printed = texts.mapInArrow(_fingerprint_rows(spans or [SPAN]), f"id {id_type}, digest long, at int, span int, print long")
     lines_up = (printed.join(F.broadcast(known) if small else known, ["span", "print"])
-                .groupBy("id", "item").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts")))
+                .groupBy("id", "digest", "item").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts")))
     named = numbered.select(F.col("id").alias("item"), F.col("item.id").alias("item_id"), F.col("item.text").alias("text"))
-    partners = (lines_up.join(F.broadcast(named) if small else named, "item").groupBy("id")
+    partners = (lines_up.join(F.broadcast(named) if small else named, "item").groupBy("id", "digest")
                 .agg(F.collect_list(F.struct("item_id", "text", "shifts")).alias("partners")))
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
     document = rows.schema["document"].dataType.simpleString()
-    return (rows.join(partners, F.col("document")[doc_id].eqNullSafe(partners["id"]), "left")
+    own = F.col("document")[doc_id].eqNullSafe(partners["id"]) & (F.xxhash64(F.col("document")[text]) == partners["digest"])
+    return (rows.join(partners, own, "left")
             .select("document", F.col("document")[text].alias("text"), "partners")
             .mapInArrow(_marked, f"document {document}, n_words long, n_hit long, n_items long, items array<string>, items_sha256 string"))
 

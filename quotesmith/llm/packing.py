@@ -5,8 +5,8 @@ longest to the shortest.  Each goes to the open sequence for which, afterwards,
 sequences per remaining gap is smallest, so gaps of many sizes stay available; a new sequence is opened
 only if the piece fits nowhere.
 
-Packing needs lengths only.  Documents are dealt to groups of bounded size by a hash of their id, and each group
-is packed by one task; what a group wastes does not grow with its size.
+Packing needs lengths only.  Pieces are dealt to groups of bounded size by a hash of each piece's columns, and each
+group is packed by one task; what a group wastes does not grow with its size.
 """
 
 from __future__ import annotations
@@ -177,7 +177,7 @@ def pack(pieces: DataFrame, size: int = LENGTH, group_pieces: int = GROUP_PIECES
                 .append_column("offset", pa.array(offset)))
 
     out = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in schema], "sequence_id long, offset long"])
-    return pieces.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).groupBy("group").applyInArrow(packed, out)
+    return pieces.withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups))).groupBy("group").applyInArrow(packed, out)
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:

@@ -73,28 +73,22 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
 
 def _anchor_rows(batches):
-    """Rows (id, print, at, before, more): ``before`` bytes lie between first stretch and anchor, ``more`` stretches follow it."""
+    """Rows (id, digest, print, at, before, more): ``before`` bytes lie between first stretch and anchor, ``more`` stretches follow it."""
     for batch, texts in slices(batches):
         text, at, first, last, prints = anchors(texts)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(text)), pa.array(prints.view(np.int64)), pa.array(at.astype(np.int32)),
+            [*[batch.column(c).take(pa.array(text)) for c in ("id", "digest")], pa.array(prints.view(np.int64)), pa.array(at.astype(np.int32)),
              pa.array((at - first).astype(np.int16)), pa.array((last - first).astype(np.int16))],
-            ["id", "print", "at", "before", "more"])
-
-
-def _digest(text: bytes) -> int:
-    """The same number as Spark's ``xxhash64`` of a string."""
-    found = xxhash.xxh64_intdigest(text, 42)
-    return found - (found >> 63 << 64)
+            ["id", "digest", "print", "at", "before", "more"])
 
 
 def _places(batches):
     """For each text and repeated anchor: (id, digest, print, first, before, the text of all its stretches)."""
     for batch, texts in slices(batches):
-        for n, (text, found) in enumerate(zip(texts, batch.column("anchors").to_pylist(), strict=True)):
+        for n, (text, digest, found) in enumerate(zip(texts, *[batch.column(c).to_pylist() for c in ("digest", "anchors")], strict=True)):
             for a in found:
                 first = a["at"] - a["before"]
-                yield batch.column("id").slice(n, 1), _digest(text), a["print"], first, a["before"], text[first:first + a["more"] + SPAN]
+                yield batch.column("id").slice(n, 1), digest, a["print"], first, a["before"], text[first:first + a["more"] + SPAN]
 
 
 def _contexts(batches):
@@ -209,18 +203,19 @@ def remove_repeated_bytes(docs: DataFrame, bucket: int = BUCKET, doc_id: str = "
     """
     spark = docs.sparkSession
     kind = docs.schema[doc_id].dataType.simpleString()
-    texts = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"))
+    texts = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("digest"))
     folder = run_folder(spark, "repeated_bytes")
-    texts.mapInArrow(_anchor_rows, f"id {kind}, print long, at int, before short, more short").write.parquet(folder)
+    texts.mapInArrow(_anchor_rows, f"id {kind}, digest long, print long, at int, before short, more short").write.parquet(folder)
     found = spark.read.parquet(folder)
     repeated = found.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
     total, most = repeated.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
 
     def around(prints: DataFrame) -> DataFrame:
         """The texts with their anchors among ``prints``."""
-        places = (found.join(prints.select("print"), "print").groupBy(F.col("id").alias("anchor_id"))
+        places = (found.join(prints.select("print"), "print").groupBy(F.col("id").alias("anchor_id"), F.col("digest").alias("anchor_digest"))
                   .agg(F.collect_set(F.struct("print", "at", "before", "more")).alias("anchors")))
-        return texts.join(places, F.col("id").eqNullSafe(F.col("anchor_id"))).select("id", "text", "anchors")
+        own = F.col("id").eqNullSafe(F.col("anchor_id")) & (F.col("digest") == F.col("anchor_digest"))
+        return texts.join(places, own).select("id", "digest", "text", "anchors")
 
     runs = (around(repeated.where(F.col("n") <= bucket))
             .mapInArrow(_contexts, f"print long, before int, content binary, ids array<{kind}>, digests array<long>, firsts array<int>")

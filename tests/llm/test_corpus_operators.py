@@ -160,6 +160,20 @@ def test_repeated_bytes_equal_brute_force(docs, bucket):
     assert got == want
 
 
+def test_texts_that_share_an_id_keep_what_occurs_once(spark):
+    # Both texts have an anchor at the same place that serves more stretches in one than in the other.
+    start, *ends = ("".join(np.random.default_rng(seed).choice(list("abdeilnorstu "), n)) for seed, n in ((59, 200), (1059, 300), (2059, 300)))
+    for shared in (None, 1):
+        rows = spark.createDataFrame([(shared, start + end) for end in ends], "doc_id long, text string")
+        assert [r.n_removed for r in repeated_bytes.remove_repeated_bytes(rows).collect()] == [0, 0]
+
+
+def test_pieces_without_an_id_are_dealt_to_several_groups(spark):
+    pieces = spark.range(400).select(F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("piece"), F.lit(9).cast("long").alias("length"), F.col("id").alias("ids_crc32"))
+    groups = packing.pack(pieces, size=64, group_pieces=40).groupBy(F.shiftright("sequence_id", 32)).count().collect()
+    assert len(groups) == 10 and max(r["count"] for r in groups) < 80
+
+
 def test_strings_are_sorted_with_their_common_prefixes():
     draw = np.random.default_rng(2)
     strings = [bytes(draw.choice(list(b"ab\0"), draw.integers(0, 30)).tolist()) for _ in range(300)]
