@@ -193,23 +193,24 @@ def _slots(code: Column, max_bits: int) -> Column:
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, part_rows: int = PART_ROWS,
                           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row (doc_id, fingerprint, component_id) per input row.
+    """One row (doc_id, fingerprint, component_id, root, digest) per input row.
 
     ``component_id`` is the smallest id among the documents that links lead to, the document itself included.
     A text of fewer words than a shingle is one shingle.  Null texts and texts without words have the fingerprint
     zero and are linked like any other.  Rows that repeat an id are grouped each by its text; null ids are never a group's id
-    unless the group has no other.
+    unless the group has no other.  ``root`` is a number that only the rows of one group share, and ``digest`` the text's
+    ``xxhash64``: with the id it names a text even if ids are null or repeated.
     """
     def printed(batches):
         for batch, texts in slices(batches):
             codes = simhash(texts, shingle)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(codes.view(np.int64)), pa.array(gray_rank(codes).view(np.int64))],
-                ["doc_id", "code", "rank"])
+                [batch.column("doc_id"), batch.column("digest"), pa.array(codes.view(np.int64)), pa.array(gray_rank(codes).view(np.int64))],
+                ["doc_id", "digest", "code", "rank"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    prints = (docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
-              .mapInArrow(printed, f"doc_id {id_type}, code long, rank long").checkpoint())
+    prints = (docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("digest"))
+              .mapInArrow(printed, f"doc_id {id_type}, digest long, code long, rank long").checkpoint())
     codes = prints.groupBy("code", "rank").agg(F.min("doc_id").alias("least"))
     dealt = codes.select("code", "rank", F.explode(_slots(F.col("code"), max_bits)).alias("slot"))
     found = (dealt.repartitionByRange("slot", "rank").sortWithinPartitions("slot", "rank")
@@ -223,10 +224,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
     rooted = (codes.join(groups, codes["code"] == groups["a"], "left")
               .select("code", "least", F.coalesce("root", "code").alias("root")))
     ids = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return (prints.join(rooted.join(ids, "root").select("code", "component_id"), "code")
-            .select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id"))
+    return (prints.join(rooted.join(ids, "root").select("code", "root", "component_id"), "code")
+            .select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id", "root", "digest"))
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
-    return near_duplicate_groups(documents(spark, base))
+    return near_duplicate_groups(documents(spark, base)).select("doc_id", "fingerprint", "component_id")

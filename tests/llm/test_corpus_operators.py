@@ -260,6 +260,13 @@ def test_texts_stay_if_no_language_could_be_learnt(spark, docs):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 7, 8, 10, 11, 12, 12]
 
 
+def test_one_document_of_each_near_duplicate_group_stays(spark):
+    one, two, three = (sentence(n, 80) for n in (60, 61, 62))
+    rows = [(None, one), (None, one.upper()), (None, two), (5, two.upper()), (5, three), (6, three.upper())]
+    kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == sorted([(0, one), (5, two), (5, three)])
+
+
 def test_unknown_language_and_empty_tables(spark, docs):
     network, names = language_id.train_language_model(docs)
     got = {r.document.doc_id: r.lang_pred for r in language_id.identify_languages(docs, network, names).collect()}
