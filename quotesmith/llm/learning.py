@@ -36,7 +36,7 @@ def picked_labels(labels: DataFrame, most: int) -> DataFrame:
     """
     known = (labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"), F.max("quality").alias("highest"))
              .where("quality = highest").select("doc_id", "quality"))
-    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < hash_limit(labels.count(), most, 1 << 30)).orderBy(F.xxhash64("doc_id")).limit(most)
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < hash_limit(known.count(), most, 1 << 30)).orderBy(F.xxhash64("doc_id")).limit(most)
 
 
 def hash_limit(rows: int, most: int, values: int) -> int:

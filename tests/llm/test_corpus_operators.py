@@ -14,6 +14,7 @@ from quotesmith.llm import (
     decontaminate,
     language_id,
     language_model,
+    learning,
     line_dedup,
     line_labels,
     near_duplicates,
@@ -230,6 +231,11 @@ def test_line_counts_and_verdicts(docs):
         assert (row.n_words, row.n_repeat_words, row.base_failed, row.kept) == (len(own), len(repeated), failed, not failed)
 
 
+def test_unusable_labels_do_not_thin_out_the_others(spark):
+    labels = spark.range(100_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 200, F.col("id") % 2).alias("quality"))
+    assert learning.picked_labels(labels, 100).count() == 100
+
+
 def test_best_labels_equal_trying_all():
     from itertools import product
 
