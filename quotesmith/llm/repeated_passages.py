@@ -10,7 +10,7 @@ the same seed is one row, and documents are joined on these rows:
    to ``SPAN`` words.
 3. Overlapping matches are merged into maximal runs, which are removed.
 
-Extensions are compared by 128-bit hashes, so thousands of documents with one passage need no pairs among them.
+Extensions are compared by 96-bit hashes, so thousands of documents with one passage need no pairs among them.
 """
 
 from __future__ import annotations
@@ -18,15 +18,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesmith.llm.texts import Vocabulary, documents, joined, slices
-from quotesmith.session import run_folder
+from quotesmith.llm.texts import Vocabulary, documents, joined, slices, unpacked
 
 #: Words of a window, and of a seed.
 SPAN = 50
-SEED = 8
+SEED = 16
 #: Odd numbers whose powers weigh the words of a stretch, one for each half of its hash.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -84,6 +83,11 @@ def _hashed_words():
     return Vocabulary(lambda new: np.array([xxhash.xxh64_intdigest(w) for w in new], np.uint64))
 
 
+def _checked(found: Stretches, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """A hash of 64 bits and one of 32."""
+    return pa.array(found.hashes(starts, ends).view(np.int64)), pa.array(found.hashes(starts, ends, 1).astype(np.uint32).view(np.int32))
+
+
 def _seed_rows(span: int):
     """Rows (id, digest, seed, high, low, first, more): a seed, its whole stretch's hash and its ``more`` + 1 windows."""
 
@@ -93,21 +97,21 @@ def _seed_rows(span: int):
             flat, bounds = joined([t.split() for t in texts])
             found = Stretches(table.lookup(flat).astype(np.uint64))
             text, first, last, seed = seeds(found, bounds, span)
-            high, low = (found.hashes(first, last + span, half).view(np.int64) for half in (0, 1))
+            high, low = _checked(found, first, last + span)
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c).take(pa.array(text)) for c in ("id", "digest")], pa.array(seed.view(np.int64)), pa.array(high), pa.array(low),
+                [*[batch.column(c).take(pa.array(text)) for c in ("id", "digest")], pa.array(seed.view(np.int64)), high, low,
                  pa.array((first - bounds[text]).astype(np.int32)), pa.array((last - first).astype(np.int16))],
                 ["id", "digest", "seed", "high", "low", "first", "more"])
 
     return run
 
 
-def _window_rows(span: int):
+def _window_rows(span: int, column: str):
     """Rows (id, digest, first, high, low) for each window of a text's ``open`` runs."""
 
     def run(batches):
         table = _hashed_words()
-        for batch, texts in slices(batches):
+        for batch, texts in slices(unpacked(batches, column)):
             flat, bounds = joined([t.split() for t in texts])
             found = Stretches(table.lookup(flat).astype(np.uint64))
             runs = batch.column("open").to_pylist()
@@ -119,32 +123,38 @@ def _window_rows(span: int):
             at = start + bounds[row]
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c).take(pa.array(row)) for c in ("id", "digest")], pa.array(start.astype(np.int32)),
-                 *[pa.array(found.hashes(at, at + span, half).view(np.int64)) for half in (0, 1)]],
+                 *_checked(found, at, at + span)],
                 ["id", "digest", "first", "high", "low"])
 
     return run
 
 
-def _kept(batches):
+def _kept(column: str):
     """Each document without the words in its ``runs``."""
-    for batch, texts in slices(batches):
-        kept, n_words, removed = [], [], []
-        for text, runs in zip(texts, batch.column("runs").to_pylist(), strict=True):
-            words, left, at = text.split(), [], 0
-            for run in sorted((r["first"], r["end"]) for r in runs or []):
-                left += words[at:run[0]]
-                at = max(at, run[1])
-            left += words[at:]
-            kept.append(b" ".join(left))
-            n_words.append(len(words))
-            removed.append(len(words) - len(left))
-        yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(removed, pa.int64())],
-                                         ["document", "kept", "n_words", "n_removed"])
-
-
-def _place(doc_id: Column) -> Column:
-    """Orders documents by id; one without an id comes after all others."""
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"))
+
+    def run(batches):
+        for batch, texts in slices(unpacked(batches, column)):
+            kept, n_words, removed = [], [], []
+            for text, runs in zip(texts, batch.column("runs").to_pylist(), strict=True):
+                words, left, at = text.split(), [], 0
+                for run in sorted((r["first"], r["end"]) for r in runs or []):
+                    left += words[at:run[0]]
+                    at = max(at, run[1])
+                left += words[at:]
+                kept.append(b" ".join(left))
+                n_words.append(len(words))
+                removed.append(len(words) - len(left))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("document"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(removed, pa.int64())],
+                ["document", "kept", "n_words", "n_removed"])
+
+    return run
+
+
+def _later(rows: DataFrame, keys: list[str], columns: list) -> DataFrame:
+    """``columns`` of the rows whose ``keys`` occur again, and whether a smaller id has the same (``later``)."""
+    groups = rows.groupBy(*keys).agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n"))
+    return rows.join(groups, keys).select(*columns, (~F.col("id").eqNullSafe(F.col("least"))).alias("later"))
 
 
 def remove_repeated_passages(docs: DataFrame, span: int = SPAN, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -155,31 +165,27 @@ def remove_repeated_passages(docs: DataFrame, span: int = SPAN, doc_id: str = "d
     what stands between ASCII white space.  Null, empty and shorter texts lose nothing.  Rows that share an id take
     nothing from each other; one without an id comes after all others.
     """
-    spark, kind = docs.sparkSession, docs.schema[doc_id].dataType.simpleString()
-    texts = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("digest"))
-    folder = run_folder(spark, "repeated_passages")
-    texts.mapInArrow(_seed_rows(span), f"id {kind}, digest long, seed long, high long, low long, first int, more short").write.parquet(folder)
-    found, place = spark.read.parquet(folder), _place(F.col("id"))
-    shared = (found.groupBy("seed").agg(F.min(place).alias("least"), F.max(place).alias("most"), F.min("high").alias("one"), F.max("high").alias("other"))
-              .where("least < most").select("seed", (F.col("one") != F.col("other")).alias("differ")))
-    rows = found.join(shared, "seed").drop("seed")
-    firsts = rows.groupBy("high", "low").agg(F.min(place).alias("least"))
-    marked = rows.join(firsts, ["high", "low"]).select("id", "digest", "first", "more", "differ", (place > F.col("least")).alias("again")).checkpoint()
-
-    opened = (marked.where("differ and not again").groupBy(F.col("id").alias("own_id"), F.col("digest").alias("own_digest"))
+    kind = docs.schema[doc_id].dataType.simpleString()
+    texts = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), docs[doc_id].alias("id"), F.hash(docs[text]).alias("digest"))
+    found = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"), F.hash(docs[text]).alias("digest")).mapInArrow(_seed_rows(span), f"id {kind}, digest int, seed long, high long, low int, first int, more short")
+    # Seeds are found twice rather than stored: they would take half as much room as the texts.
+    often = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    rows = found.join(often, "seed").checkpoint()
+    marked = _later(rows, ["high", "low"], ["id", "digest", "seed", "first", "more"]).checkpoint()
+
+    firsts = marked.where("not later")
+    differ = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    opened = (firsts.join(differ, "seed").groupBy(F.col("id").alias("own_id"), F.col("digest").alias("own_digest"))
               .agg(F.collect_set(F.struct("first", "more")).alias("open")))
+    # Both joins deal the whole rows by the same keys, so that Spark shuffles the texts once.
     own = F.col("id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest"))
-    windows = (texts.join(opened, own).select("id", "digest", "text", "open")
-               .mapInArrow(_window_rows(span), f"id {kind}, digest long, first int, high long, low long").checkpoint())
-    twice = windows.groupBy("high", "low").agg(F.min(place).alias("least"), F.max(place).alias("most")).where("least < most").drop("most")
-    later = windows.join(twice, ["high", "low"]).where(place > F.col("least")).select("id", "digest", "first", F.lit(0).cast("short").alias("more"))
-    runs = (marked.where("again").select("id", "digest", "first", "more").unionByName(later)
-            .groupBy(F.col("id").alias("run_id"), F.col("digest").alias("run_digest"))
+    windows = texts.join(opened, own).select("document", "id", "digest", "open").mapInArrow(_window_rows(span, text), f"id {kind}, digest int, first int, high long, low int")
+    single = _later(windows, ["high", "low"], ["id", "digest", "first", F.lit(0).cast("short").alias("more")]).where("later")
+    runs = (marked.where("later").select("id", "digest", "first", "more").unionByName(single.drop("later"))
+            .groupBy(F.col("id").alias("own_id"), F.col("digest").alias("own_digest"))
             .agg(F.collect_set(F.struct("first", (F.col("first") + F.col("more") + span).alias("end"))).alias("runs")))
-    whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
-    own = F.col("document")[doc_id].eqNullSafe(F.col("run_id")) & (F.xxhash64(F.col("document")[text]) == F.col("run_digest"))
-    return whole.join(runs, own, "left").select("document", F.col("document")[text].alias("text"), "runs").mapInArrow(
-        _kept, f"document {whole.schema['document'].dataType.simpleString()}, kept string, n_words long, n_removed long")
+    return texts.join(runs, own, "left").select("document", "runs").mapInArrow(
+        _kept(text), f"document {texts.schema['document'].dataType.simpleString()}, kept string, n_words long, n_removed long")
 
 
 def documents_without_passages(spark: SparkSession, base: str) -> DataFrame:

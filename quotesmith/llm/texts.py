@@ -7,6 +7,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             yield batch.slice(first), texts[first:]
 
 
+def unpacked(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Adds the column ``text`` from the rows in ``document``, so that Spark sends each text once."""
+    for batch in batches:
+        yield batch.append_column("text", pc.struct_field(batch.column("document"), text))
+
+
 class Vocabulary(dict):
     """Numbers distinct words in order of appearance; a value computed once per word can be looked up in bulk."""
 
