@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesmith.llm.texts import Vocabulary, documents, joined, slices
+from quotesmith.llm.texts import Vocabulary, documents, joined, slices, unpacked
 
 #: Words an item's passage must have; shorter items must occur whole.
 SPAN = 10
@@ -153,8 +153,8 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     document = rows.schema["document"].dataType.simpleString()
     own = F.col("document")[doc_id].eqNullSafe(partners["id"]) & (F.xxhash64(F.col("document")[text]) == partners["digest"])
     return (rows.join(partners, own, "left")
-            .select("document", F.col("document")[text].alias("text"), "partners")
-            .mapInArrow(_marked, f"document {document}, n_words long, n_hit long, n_items long, items array<string>, items_sha256 string"))
+            .select("document", "partners")
+            .mapInArrow(lambda batches: _marked(unpacked(batches, text)), f"document {document}, n_words long, n_hit long, n_items long, items array<string>, items_sha256 string"))
 
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesmith.llm.learning import Adam, hash_limit, softmax
-from quotesmith.llm.texts import documents, id_remainder, slices
+from quotesmith.llm.texts import documents, id_remainder, slices, unpacked
 
 WINDOW = 256
 #: Training windows, one from each of as many documents.
@@ -127,7 +127,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, names: list
     texts is null, also with score 0.
     """
     def predicted(batches):
-        for batch, texts in slices(batches):
+        for batch, texts in slices(unpacked(batches, text)):
             found, scores = [None if has_letter(t) else UNKNOWN for t in texts], np.zeros(len(texts))
             lettered = [n for n, name in enumerate(found) if name is None]
             if names and lettered:
@@ -140,7 +140,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, names: list
                     found[n], scores[n] = names[int(p.argmax())], min(float(p.max()), 1.0)
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(found, pa.string()), pa.array(scores)], ["document", "lang_pred", "score"])
 
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), docs[text].alias("text"))
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
     return rows.mapInArrow(predicted, f"document {rows.schema['document'].dataType.simpleString()}, lang_pred string, score double")
 
 

@@ -48,9 +48,10 @@ class WordTokens:
         self.marks = {m: self._whole([m])[0] for m in (".", ",")}
         sample = ["Straße", "été.", "Ab,", "x"]
         self.short_way = [self._short(w) for w in sample] == self._whole(sample)
-        self._clear()
+        self.forget()
 
-    def _clear(self) -> None:
+    def forget(self) -> None:
+        """Drop all words, so that an idle worker holds the tokenizer alone."""
         self.words, self.ids = Vocabulary(), np.zeros(0, np.uint32)
         self.starts = self.sizes = np.zeros(0, np.int64)  # of each word's ids
 
@@ -91,7 +92,7 @@ class WordTokens:
         """Token ids of all texts in a row, and where each text starts (one more entry: the end)."""
         flat, bounds = joined([t.split() for t in texts])
         if len(self.words) > self.limit:
-            self._clear()
+            self.forget()
         numbers = self.words.numbers(flat)
         if len(self.words) > len(self.starts):
             self._learn([w.decode() for w in islice(self.words, len(self.starts), None)])
@@ -103,7 +104,7 @@ class WordTokens:
 
 @lru_cache(maxsize=1)
 def _tokens(path: str) -> WordTokens:
-    """One table for all tasks that a Python worker runs."""
+    """One tokenizer for all tasks that a Python worker runs."""
     return WordTokens(path)
 
 
@@ -154,6 +155,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, separato
                 [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()),
                  pa.array([k * length for k in piece], pa.int64()), pa.array(size, pa.int64()), pa.array(parts, pa.binary())],
                 ["doc_id", "piece", "start", "length", "ids"])
+        tokens.forget()
 
     id_type = docs.schema[doc_id].dataType.simpleString()
     return (docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))

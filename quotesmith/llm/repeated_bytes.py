@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesmith.llm.suffix_sort import sorted_strings
-from quotesmith.llm.texts import documents, slices
+from quotesmith.llm.texts import documents, slices, unpacked
 from quotesmith.session import run_folder
 
 SPAN = 400
@@ -228,8 +228,8 @@ def remove_repeated_bytes(docs: DataFrame, bucket: int = BUCKET, doc_id: str = "
     runs = (runs.groupBy(F.col("id").alias("run_id"), "digest").agg(F.collect_set(F.struct("first", "end")).alias("runs")))
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
     own = F.col("document")[doc_id].eqNullSafe(F.col("run_id")) & (F.xxhash64(F.col("document")[text]) == F.col("digest"))
-    return rows.join(runs, own, "left").select("document", F.col("document")[text].alias("text"), "runs").mapInArrow(
-        _removed, f"document {rows.schema['document'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long")
+    return rows.join(runs, own, "left").select("document", "runs").mapInArrow(
+        lambda batches: _removed(unpacked(batches, text)), f"document {rows.schema['document'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:

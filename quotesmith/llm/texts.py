@@ -27,15 +27,14 @@ def id_remainder(doc_id: Column, modulus: int) -> Column:
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[tuple]:
     """Cut record batches into (rows, texts as UTF-8 bytes) with about ``limit`` text bytes each; null is empty."""
     for batch in batches:
-        texts = [t or b"" for t in batch.column(column).cast(pa.large_binary()).to_pylist()]
-        first = size = 0
-        for i, text in enumerate(texts):
-            if size and size + len(text) > limit:
-                yield batch.slice(first, i - first), texts[first:i]
-                first, size = i, 0
-            size += len(text)
-        if first < len(texts):
-            yield batch.slice(first), texts[first:]
+        texts = batch.column(column).cast(pa.large_binary())
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
+        first = 0
+        while first < len(texts):
+            room = (ends[first - 1] if first else 0) + limit
+            end = max(first + 1, int(np.searchsorted(ends, room, "right")))
+            yield batch.slice(first, end - first), [t or b"" for t in texts.slice(first, end - first).to_pylist()]
+            first = end
 
 
 def unpacked(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
