@@ -16,20 +16,22 @@ from quotesmith.sources.tables import read_table
 from quotesmith.sources.topic import feed_stream, table_stream
 from quotesmith.streaming import jobs
 from quotesmith.streaming.batches import load_micro_batches, run_to_end
+from quotesmith.streaming.polling import poll_responses
 
 CURRENT_COLUMNS = jobs.CURRENT_COLUMNS
 
 
-def stream_upsert_current_table(spark: SparkSession, base: str, on_error: str = "raise") -> DataFrame:
+def stream_upsert_current_table(spark: SparkSession, base: str, on_error: str = "raise", max_files_per_trigger: int = 64) -> DataFrame:
     """The main ingest job over the topic backlog: decoded quotes upserted into the current table.
 
+    A long backlog is worked through in batches of at most ``max_files_per_trigger`` files.
     The newest version per asset wins and untouched assets stay; undecodable
     records go to a rejects output.  Returns the final current table.
     """
     run = run_folder(spark, "upsert-current")
     initial = read_table(spark, base, "current_quotes")
     q = jobs.upsert_current_table(
-        feed_stream(spark, base), f"{run}/table", f"{run}/checkpoint", initial=initial, rejects=f"{run}/rejects",
+        feed_stream(spark, base, max_files_per_trigger), f"{run}/table", f"{run}/checkpoint", initial=initial, rejects=f"{run}/rejects",
         on_error=on_error, quarantine=f"{run}/quarantine", log=f"{run}/log",
     )
     run_to_end(q)
@@ -74,7 +76,23 @@ def stream_latest_quotes(spark: SparkSession, base: str) -> DataFrame:
     """Latest quote per asset kept up to date from the landed history read as a stream; returns the keyed table."""
     run = run_folder(spark, "latest-quotes")
     run_to_end(jobs.latest_quotes_stream(table_stream(spark, base, "quote_history"), f"{run}/table", f"{run}/checkpoint"))
-    return read_versioned(spark, f"{run}/table")
+    table = jobs.read_latest_quotes(spark, f"{run}/table")
+    return table if table is not None else read_table(spark, base, "quote_history").select(*jobs.LATEST_COLUMNS).limit(0)
+
+
+def listing_api_stream(spark: SparkSession, base: str, run: str = None) -> DataFrame:
+    """Recorded API answers polled by response time into quote rows; a rerun with the same ``run`` folder resumes.
+
+    Every row names the latest response time of the batch that delivered it.
+    """
+    from quotesmith.plans.api import DECODED_RESPONSE_COLUMNS, decode_response_pages
+
+    run = run or run_folder(spark, "listing-poll")
+    poll_responses(spark, lambda: read_table(spark, base, "api_responses"), f"{run}/quotes", f"{run}/rejects", f"{run}/progress")
+    rows = read_table_rows(spark, f"{run}/quotes")
+    if rows is None:  # no accepted answer
+        rows = decode_response_pages(read_table(spark, base, "api_responses")).withColumn("batch_end", F.col("fetched_at")).limit(0)
+    return rows.select(*DECODED_RESPONSE_COLUMNS, "batch_end")
 
 
 def stream_windowed_trend(spark: SparkSession, base: str) -> DataFrame:

@@ -40,7 +40,7 @@ def exists(spark: SparkSession, text: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _read_text(spark: SparkSession, text: str):
+def read_text(spark: SparkSession, text: str):
     fs, p = _fs(spark, text)
     if not fs.exists(p):
         return None
@@ -109,7 +109,7 @@ def append_batch(df: DataFrame, target: str, batch_id: int, partition_by=(), eve
     """
     spark, token = df.sparkSession, new_token()
     marker = _marker(target, "batch", commit_name(spark, batch_id) + (f"-{token}" if every_attempt else ""))
-    if _read_text(spark, marker):
+    if read_text(spark, marker):
         return False
     rows = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn("attempt", F.lit(token))
     rows.write.mode("append").partitionBy(*partition_by, "batch_id", "attempt").parquet(f"{target.rstrip('/')}/data")
@@ -140,9 +140,9 @@ def read_appended(spark: SparkSession, target: str):
 
 def newest_version(spark: SparkSession, target: str):
     """Number of the newest committed version, or None: the noted one, or a later one not noted yet."""
-    noted = _read_text(spark, f"{target.rstrip('/')}/_newest/version")
+    noted = read_text(spark, f"{target.rstrip('/')}/_newest/version")
     n = int(noted) if noted else -1
-    while _read_text(spark, _marker(target, "version", n + 1)):
+    while read_text(spark, _marker(target, "version", n + 1)):
         n += 1
     return n if n >= 0 else None
 
@@ -166,11 +166,11 @@ def write_version(df: DataFrame, target: str, commit: str = None) -> DataFrame:
 
 def version_of(spark: SparkSession, target: str, commit: str):
     """The version that a commit has written, or None."""
-    done = _read_text(spark, _marker(target, "done", commit))
+    done = read_text(spark, _marker(target, "done", commit))
     if done:
         return int(done)
     n = newest_version(spark, target)  # a writer may have stopped before it noted its commit
-    return n if n is not None and _read_text(spark, _marker(target, "version", n)).split("\n")[1:] == [commit] else None
+    return n if n is not None and read_text(spark, _marker(target, "version", n)).split("\n")[1:] == [commit] else None
 
 
 def version_folder(target: str, version: int, token: str) -> str:
@@ -180,5 +180,5 @@ def version_folder(target: str, version: int, token: str) -> str:
 def read_version(spark: SparkSession, target: str, version: int = None):
     """A committed version, the newest by default, or None."""
     n = newest_version(spark, target) if version is None else version
-    marker = None if n is None else _read_text(spark, _marker(target, "version", n))
+    marker = None if n is None else read_text(spark, _marker(target, "version", n))
     return spark.read.parquet(version_folder(target, n, marker.split("\n")[0])) if marker else None

@@ -26,11 +26,14 @@ from quotesmith.operators.clean import stamp_processing_time
 from quotesmith.operators.keyed import latest_per_key
 from quotesmith.operators.sequence import numbered
 from quotesmith.schemas import QUOTE_FIELDS, VERSION
+from quotesmith.sinks.changes import merge_changes, read_changes
+from quotesmith.sinks.commits import commit_name, put_text, read_text
 from quotesmith.sinks.tables import read_table_rows, read_versioned, table_append, table_overwrite, table_upsert
 from quotesmith.sinks.topic import console_preview
 from quotesmith.streaming.batches import load_micro_batches, run_to_end
 
 CURRENT_COLUMNS = QUOTE_FIELDS + ("event_time", "msg_partition", "msg_offset", "processed_at")
+LATEST_COLUMNS = QUOTE_FIELDS + VERSION + ("processed_at",)
 DECODED_COLUMNS = QUOTE_FIELDS + ("event_time", "msg_partition", "msg_offset", "position")
 
 
@@ -88,16 +91,39 @@ def upsert_current_table(records: DataFrame, table: str, checkpoint: str, initia
     return query
 
 
+#: Partitions of the index of seen quotes.
+SEEN_PARTS = 64
+SEEN_COLUMNS = ("part", "digest", "check") + VERSION
+
+
+def quote_digests(quotes: DataFrame) -> DataFrame:
+    """``quotes`` with two digests of their six fields and the index partition of their asset."""
+    fields = [*[F.col(c) for c in QUOTE_FIELDS], *[F.col(c).isNull() for c in QUOTE_FIELDS]]
+    return (quotes.withColumn("digest", F.xxhash64(*fields)).withColumn("check", F.xxhash64(F.lit(1), *fields))
+            .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SEEN_PARTS)).cast("int")))
+
+
+def unseen_quotes(quotes: DataFrame, index: str) -> DataFrame:
+    """Those of ``quotes`` that the index does not hold at the same or an earlier version."""
+    seen = read_table_rows(quotes.sparkSession, index)
+    if seen is None:
+        return quotes
+    named = quote_digests(quotes)
+    parts = [r.part for r in named.select("part").distinct().collect()]  # SEEN_PARTS at most
+    seen = seen.where(F.col("part").isin(parts)).select("part", "digest", "check", version_key(VERSION).alias("seen_version"))
+    own = [named[c] == seen[c] for c in ("part", "digest", "check")] + [seen["seen_version"] <= version_key([named[c] for c in VERSION])]
+    return named.join(seen, own, "left_anti").select(*quotes.columns)
+
+
 def append_history(records: DataFrame, target: str, checkpoint: str, log: str = None, available_now: bool = True,
                    dedup: str = "table", watermark: str = None):
     """Append each distinct six-field quote once to a history partitioned by event date.
 
     ``dedup="table"`` (exact): per micro-batch the earliest version of each
     distinct quote is kept, unless an earlier batch stored a copy that is no
-    later (an anti join on the quote fields, null-safe, NaN equal to NaN).  An
-    earlier copy that arrives late is appended too; :func:`read_history`
-    returns the earliest.  Its cost per batch grows with the stored history, which suits
-    hourly or daily triggers.
+    later (nulls are equal, and so are NaNs).  An earlier copy that arrives late is appended too;
+    :func:`read_history` returns the earliest.  Seen quotes are known by digests in an index beside the
+    history, partitioned by asset, of which a batch reads only the partitions of its own assets.
 
     ``dedup="state"``: the seen quotes live in the streaming state store
     (``dropDuplicates`` on the six fields), so a batch costs in proportion to
@@ -121,12 +147,12 @@ def append_history(records: DataFrame, target: str, checkpoint: str, log: str =
     def write(batch: DataFrame, batch_id: int) -> None:
         order = version_key(VERSION)
         firsts = distinct_rows(batch, QUOTE_FIELDS, order, ("event_time", "msg_partition", "msg_offset", "position"))
-        stored = read_table_rows(spark, target) if dedup == "table" else None
-        if stored is not None:
-            stored = stored.select(*QUOTE_FIELDS, version_key(VERSION).alias("stored_version"))
-            cond = [firsts[c].eqNullSafe(stored[c]) for c in QUOTE_FIELDS] + [stored["stored_version"] <= version_key([firsts[c] for c in VERSION])]
-            firsts = firsts.join(stored, cond, "left_anti")
+        if dedup == "table":
+            firsts = unseen_quotes(firsts, f"{target}/seen").persist()
         table_append(firsts.withColumn("event_date", utc_date("event_time")), target, ("event_date",), batch_id)
+        if dedup == "table":
+            table_append(quote_digests(firsts).select(*SEEN_COLUMNS).repartition("part"), f"{target}/seen", ("part",), batch_id)
+            firsts.unpersist()
 
     return load_micro_batches(quotes_stream, write, checkpoint, "raise", log, available_now=available_now,
                               cache_batch=dedup == "table")
@@ -208,18 +234,21 @@ def match_and_overwrite(records: DataFrame, table: str, checkpoint: str, initial
 def latest_quotes_stream(history: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Keep the latest quote per asset up to date from a stream of landed quotes.
 
-    Each micro-batch is reduced to its latest quote per asset and merged into a versioned keyed table, where an older
-    version never replaces a newer one; no state is kept besides the table.
+    Each micro-batch writes only the quotes that are newer than the stored ones of their assets, so a batch of late
+    quotes writes nothing; no state is kept besides the table.  Read it with :func:`read_latest_quotes`.
     """
-    cols = QUOTE_FIELDS + VERSION + ("processed_at",)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        table_upsert(latest_per_key(batch, "id", latest_version_order(), cols), table, "id", latest_version_order(), cols, batch_id=batch_id)
+        merge_changes(batch, table, "id", latest_version_order(), LATEST_COLUMNS, batch_id)
 
     return load_micro_batches(history.where(F.col("id").isNotNull()), write, checkpoint, "raise", available_now=available_now,
                               cache_batch=False)
 
 
+def read_latest_quotes(spark, table: str):
+    """The table that :func:`latest_quotes_stream` keeps, one row per asset (None while it is empty)."""
+    return read_changes(spark, table, "id", latest_version_order(), LATEST_COLUMNS)
+
+
 def windowed_trend(history: DataFrame, target: str, checkpoint: str, watermark: str = "6 hours",
                    window: str = "1 hour", available_now: bool = True):
     """Hourly price trend per asset on the stream, each window emitted once after the watermark passes it.
@@ -265,7 +294,7 @@ def publish_responses_stream(responses: DataFrame, target: str, rejects: str, ch
                              available_now: bool = True, processing_time: str = None):
     """The endless poller: publish each accepted dollar answer to the topic log as it arrives.
 
-    Offsets continue after the log's highest one without gaps.  Failed fetches go to ``rejects`` with status and reason
+    The next offset is noted with each batch, so publishing never reads the log; offsets have no gaps.  Failed fetches go to ``rejects`` with status and reason
     and never stop the job; a batch that the query repeats is not published again.
     """
     from quotesmith.operators.clean import split_responses
@@ -274,10 +303,11 @@ def publish_responses_stream(responses: DataFrame, target: str, rejects: str, ch
     spark = responses.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored = read_table_rows(spark, target)
-        last = None if stored is None else stored.agg(F.max("offset")).first()[0]
-        messages = numbered(accepted_messages(batch), "response_id", 0 if last is None else last + 1, "offset")
-        table_append(messages.select("response_id", F.lit(0).alias("partition"), "offset", "key", "value", "timestamp"), target, (), batch_id)
+        commit, noted = commit_name(spark, batch_id), (read_text(spark, f"{target}/_next_offset") or "0").split()
+        if noted[1:] != [commit]:
+            messages = numbered(accepted_messages(batch), "response_id", int(noted[0]), "offset")
+            table_append(messages.select("response_id", F.lit(0).alias("partition"), "offset", "key", "value", "timestamp"), target, (), batch_id)
+            put_text(spark, f"{target}/_next_offset", f"{int(noted[0]) + messages.count()} {commit}", replace=True)
         failed = split_responses(batch).withColumn("failed", ~F.col("accepted"))
         table_append(rows_where(failed, "failed").select("response_id", "poll_id", "page", "status", "reason", "fetched_at"), rejects, (), batch_id)
 

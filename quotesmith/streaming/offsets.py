@@ -8,7 +8,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from quotesmith.sinks.commits import _read_text, put_text
+from quotesmith.sinks.commits import put_text, read_text
 from quotesmith.sinks.tables import _fs
 
 
@@ -33,7 +33,7 @@ def load_commit(spark: SparkSession, group_dir: str) -> dict:
     numbers = _commit_numbers(spark, group_dir)
     if not numbers:
         return {}
-    text = _read_text(spark, _commit_file(group_dir, numbers[-1])) or "{}"
+    text = read_text(spark, _commit_file(group_dir, numbers[-1])) or "{}"
     return {int(k): int(v) for k, v in json.loads(text).items()}
 
 

@@ -170,7 +170,7 @@ def test_stream_latest_quotes_equals_batch(spark, tmp_path, data_root, table_set
 
     base = f"{data_root}/{table_set}"
     run_to_end(jobs.latest_quotes_stream(table_stream(spark, base, "quote_history"), str(tmp_path / "t"), str(tmp_path / "cp")))
-    got = read_versioned(spark, str(tmp_path / "t"))
+    got = jobs.read_latest_quotes(spark, str(tmp_path / "t"))
     cols = latest_quotes(spark, base).columns
     want = latest_quotes(spark, base)
     assert got.select(*cols).exceptAll(want).count() == 0
