@@ -34,23 +34,23 @@ def _stored_rows(spark: SparkSession, target: str, columns) -> DataFrame | None:
     return found
 
 
-def read_changes(spark: SparkSession, target: str, key: str, order: Column, columns) -> DataFrame | None:
+def read_changes(spark: SparkSession, target: str, key: str | list[str], order: Column, columns) -> DataFrame | None:
     """The table as of now, one row per key, or None while nothing is stored."""
     rows = _stored_rows(spark, target, columns)
     return None if rows is None else latest_per_key(rows, key, order, columns)
 
 
-def merge_changes(updates: DataFrame, target: str, key: str, order: Column, columns, batch_id: int, compact_every: int = 24) -> None:
+def merge_changes(updates: DataFrame, target: str, key: str | list[str], order: Column, columns, batch_id: int, compact_every: int = 24) -> None:
     """Store those of ``updates`` whose ``order`` is greater than that of the key's stored row, or whose key is new.
 
     Only stored rows of the batch's own keys are compared; a batch of old rows writes none.  A repeated batch changes
     nothing, whether or not a full version was made meanwhile.
     """
-    spark, columns = updates.sparkSession, list(columns)
+    spark, columns, key = updates.sparkSession, list(columns), [key] if isinstance(key, str) else list(key)
     new = latest_per_key(updates, key, order, columns)
     stored = _stored_rows(spark, target, columns)
     if stored is not None:
-        own = latest_per_key(stored.join(new.select(key), key, "left_semi"), key, order, columns).select(key, order.alias("_stored"))
+        own = latest_per_key(stored.join(new.select(*key), key, "left_semi"), key, order, columns).select(*key, order.alias("_stored"))
         new = new.withColumn("_order", order).join(own, key, "left").where(F.col("_stored").isNull() | (F.col("_order") > F.col("_stored"))).select(*columns)
     append_batch(new, f"{target}/changes/{_span(spark, target)}", batch_id)
     if (batch_id + 1) % compact_every == 0:
