@@ -17,6 +17,7 @@ from quotesmith.sources.topic import feed_stream, table_stream
 from quotesmith.streaming import jobs
 from quotesmith.streaming.batches import load_micro_batches, run_to_end
 from quotesmith.streaming.polling import poll_responses
+from quotesmith.streaming.silences import standing_alerts, watch_silences
 
 CURRENT_COLUMNS = jobs.CURRENT_COLUMNS
 
@@ -95,6 +96,13 @@ def listing_api_stream(spark: SparkSession, base: str, run: str = None) -> DataF
     return rows.select(*DECODED_RESPONSE_COLUMNS, "batch_end")
 
 
+def stream_silence_alerts(spark: SparkSession, base: str, limit_seconds: int = 21_600) -> DataFrame:
+    """Assets that were not quoted for six hours on the live topic, and their return; returns the alerts that hold at the end."""
+    run = run_folder(spark, "silence-alerts")
+    run_to_end(watch_silences(feed_stream(spark, base), f"{run}/alerts", f"{run}/checkpoint", limit_seconds))
+    return standing_alerts(spark, f"{run}/alerts")
+
+
 def stream_windowed_trend(spark: SparkSession, base: str) -> DataFrame:
     """Hourly first, last, low, high and mean price per asset on the stream, emitted once the watermark closes a window."""
     run = run_folder(spark, "windowed-trend")
