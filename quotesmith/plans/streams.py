@@ -16,8 +16,9 @@ from quotesmith.sources.tables import read_table
 from quotesmith.sources.topic import feed_stream, table_stream
 from quotesmith.streaming import jobs
 from quotesmith.streaming.batches import load_micro_batches, run_to_end
+from quotesmith.streaming.lost_answers import lost_answers, watch_answers
 from quotesmith.streaming.polling import poll_responses
-from quotesmith.streaming.silences import standing_alerts, watch_silences
+from quotesmith.streaming.silences import silence_alerts, watch_silences
 
 CURRENT_COLUMNS = jobs.CURRENT_COLUMNS
 
@@ -100,7 +101,14 @@ def stream_silence_alerts(spark: SparkSession, base: str, limit_seconds: int = 2
     """Assets that were not quoted for six hours on the live topic, and their return; returns the alerts that hold at the end."""
     run = run_folder(spark, "silence-alerts")
     run_to_end(watch_silences(feed_stream(spark, base), f"{run}/alerts", f"{run}/checkpoint", limit_seconds))
-    return standing_alerts(spark, f"{run}/alerts")
+    return silence_alerts(spark, f"{run}/alerts")
+
+
+def stream_lost_answers(spark: SparkSession, base: str, wait_seconds: int = 900) -> DataFrame:
+    """Accepted API answers whose text was not on the topic within a quarter of an hour before or after them."""
+    run = run_folder(spark, "lost-answers")
+    run_to_end(watch_answers(table_stream(spark, base, "api_responses"), feed_stream(spark, base), f"{run}/lost", f"{run}/checkpoint", wait_seconds))
+    return lost_answers(spark, f"{run}/lost")
 
 
 def stream_windowed_trend(spark: SparkSession, base: str) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from quotesmith.sinks.changes import merge_changes, read_changes
 from quotesmith.sinks.commits import put_text, read_text
-from quotesmith.sinks.tables import read_table_rows, table_append
+from quotesmith.streaming.alerts import log_alerts, standing_alerts
 from quotesmith.streaming.batches import load_micro_batches
 from quotesmith.streaming.jobs import decode_stream, quotes_of
 
 SECOND = 1_000_000
 RUNS = "array<struct<start: bigint, end: bigint>>"
 RUN_COLUMNS = ("id", "runs", "batch")
-ALERT_COLUMNS = ("id", "kind", "silent_since", "alert_time")
+ALERT = "id string, kind string, silent_since timestamp, alert_time timestamp"
 
 
 def _joined(runs: Column, limit: int) -> Column:
@@ -55,7 +55,7 @@ def alerts_of(runs: DataFrame, clock: int | None, limit: int) -> DataFrame:
 def watch_silences(records: DataFrame, target: str, checkpoint: str, limit_seconds: int = 21_600, available_now: bool = True):
     """Log an alert at ``target`` when an asset has not been quoted for ``limit_seconds``, and one when it is quoted again.
 
-    The clock is the time of the latest record, decodable or not.  Read the alerts that hold with :func:`standing_alerts`.
+    The clock is the time of the latest record, decodable or not.  Read the alerts that hold with :func:`silence_alerts`.
     """
     spark, limit, state = records.sparkSession, limit_seconds * SECOND, f"{target}/runs"
     order = F.struct("batch")
@@ -71,8 +71,7 @@ def watch_silences(records: DataFrame, target: str, checkpoint: str, limit_secon
         own = stored.join(new.select("id", F.lit(True).alias("quoted")), "id", "left").where(F.col("quoted") | ((due >= (before or 0)) & (due < clock))).select("id", "runs")
         merged = own.unionByName(new).groupBy("id").agg(_joined(F.flatten(F.collect_list("runs")), limit).alias("runs"))
         old, now = alerts_of(own, before, limit), alerts_of(merged, clock, limit)
-        changed = now.exceptAll(old).withColumn("change", F.lit(1)).unionByName(old.exceptAll(now).withColumn("change", F.lit(-1)))
-        table_append(changed, target, (), batch_id)
+        log_alerts(old, now, target, batch_id)
         merge_changes(merged.join(new.select("id"), "id", "left_semi").withColumn("batch", F.lit(batch_id).cast("long")), state, "id", order, RUN_COLUMNS, batch_id)
         put_text(spark, f"{target}/_clock", str(clock), replace=True)
         new.unpersist()
@@ -80,9 +79,6 @@ def watch_silences(records: DataFrame, target: str, checkpoint: str, limit_secon
     return load_micro_batches(decode_stream(records), write, checkpoint, "raise", available_now=available_now)
 
 
-def standing_alerts(spark: SparkSession, target: str) -> DataFrame:
+def silence_alerts(spark: SparkSession, target: str) -> DataFrame:
     """Alerts that were raised and not withdrawn by a late quote."""
-    log = read_table_rows(spark, target)
-    if log is None:
-        return spark.createDataFrame([], "id string, kind string, silent_since timestamp, alert_time timestamp")
-    return log.groupBy(*ALERT_COLUMNS).agg(F.sum("change").alias("n")).where("n > 0").select(*ALERT_COLUMNS)
+    return standing_alerts(spark, target, ALERT)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from quotesmith.plans import payloads, streams
 from quotesmith.sinks.tables import read_table_rows
-from quotesmith.sources.tables import feed_messages
-from quotesmith.streaming import silences
+from quotesmith.sources.tables import api_responses, feed_messages
+from quotesmith.streaming import lost_answers, silences
 from quotesmith.streaming.batches import run_to_end
-from tests.reference_decoders import decode_value, unwrap
+from tests.reference_decoders import decode_value, parses_whole, unwrap
 from tests.test_streams import DAY0, stream, write_batch
 
 LIMIT = datetime.timedelta(hours=6)
@@ -73,7 +73,47 @@ def test_late_quotes_correct_alerts_and_a_restart_repeats_none(spark, tmp_path):
         clock = max(clock, hour)
         if offset % 2:  # two batches in each run of the job
             run_to_end(silences.watch_silences(stream(spark, source), target, checkpoint))
-            got = [tuple(r) for r in silences.standing_alerts(spark, target).collect()]
+            got = [tuple(r) for r in silences.silence_alerts(spark, target).collect()]
             assert len(got) == len(set(got)) and set(got) == plain_alerts(seen, start + datetime.timedelta(hours=clock))
-    log = read_table_rows(spark, target).groupBy(*silences.ALERT_COLUMNS).agg(F.max(F.abs("change")).alias("n"), F.sum("change").alias("left")).collect()
+    log = read_table_rows(spark, target).groupBy("id", "kind", "silent_since", "alert_time").agg(F.max(F.abs("change")).alias("n"), F.sum("change").alias("left")).collect()
     assert all(r.n == 1 and r.left in (0, 1) for r in log)
+
+
+def plainly_lost(answers, records, wait=datetime.timedelta(minutes=15)):
+    """Ids of accepted answers without a record of their text in time."""
+    times, clock = collections.defaultdict(list), max(r.timestamp for r in records)
+    for r in records:
+        try:
+            times[unwrap(bytes(r.value or b"").decode())[1]].append(r.timestamp)
+        except UnicodeDecodeError:
+            pass
+    return {a.response_id for a in answers if a.vs_currency == "usd" and a.status == 200 and parses_whole(a.body) and a.fetched_at + wait < clock
+            and not any(abs(a.fetched_at - t) <= wait for t in times[a.body])}
+
+
+@pytest.mark.parametrize("table_set", ["sf0.1", "odd"])
+def test_lost_answers_of_whole_tables(spark, data_root, table_set):
+    base = f"{data_root}/{table_set}"
+    got = [r.response_id for r in streams.stream_lost_answers(spark, base).collect()]
+    want = plainly_lost(api_responses(spark, base).collect(), feed_messages(spark, base).collect())
+    assert len(got) == len(want) and set(got) == want
+
+
+@pytest.mark.parametrize("first", ["answers", "records"])
+def test_lost_answers_do_not_depend_on_which_stream_is_ahead(spark, tmp_path, first):
+    rows = [(n, n, 1, "usd", 200, f"[{n % 4}]", DAY0 + datetime.timedelta(minutes=10 * n)) for n in range(9)]
+    answers = spark.createDataFrame(rows, "response_id long, poll_id long, page int, vs_currency string, status int, body string, fetched_at timestamp")
+    texts = [(f"[{n}]".encode(), DAY0 + datetime.timedelta(minutes=m)) for n, m in ((0, 1), (1, 20), (2, 60), (3, 31), (1, 45), (9, 99))]
+    records = spark.createDataFrame(texts, "value binary, timestamp timestamp")
+    places = {"answers": str(tmp_path / "answers"), "records": str(tmp_path / "records")}
+    parts = {"answers": [answers.where("response_id < 5"), answers.where("response_id >= 5")], "records": [records.limit(3), records.exceptAll(records.limit(3))]}
+    for df, name in ((answers, "answers"), (records, "records")):
+        df.limit(0).write.parquet(places[name])
+    for name in (first, *({"answers", "records"} - {first})):
+        for part in parts[name]:
+            part.coalesce(1).write.mode("append").parquet(places[name])
+            both = [spark.readStream.schema(df.schema).parquet(places[n]) for df, n in ((answers, "answers"), (records, "records"))]
+            run_to_end(lost_answers.watch_answers(*both, str(tmp_path / "lost"), str(tmp_path / "checkpoint")))
+    got = [r.response_id for r in lost_answers.lost_answers(spark, str(tmp_path / "lost")).collect()]
+    want = plainly_lost(answers.collect(), records.collect())
+    assert len(got) == len(want) > 0 and set(got) == want
