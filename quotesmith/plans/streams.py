@@ -124,12 +124,12 @@ def stream_api_responses(spark: SparkSession, base: str, checkpoint_run: str = N
     The checkpoint holds the files already read, so a rerun with the same ``checkpoint_run`` folder reads only files that
     came since, whatever the times of their responses.
     """
-    from quotesmith.plans.api import DECODED_RESPONSE_COLUMNS
+    from quotesmith.plans.api import DECODED_RESPONSE_COLUMNS, decode_response_pages
 
     run = checkpoint_run or run_folder(spark, "api-stream")
-    run_to_end(jobs.decode_responses_stream(
-        table_stream(spark, base, "api_responses"), f"{run}/quotes", f"{run}/rejects", f"{run}/checkpoint", f"{run}/log"))
-    return read_table_rows(spark, f"{run}/quotes").select(*DECODED_RESPONSE_COLUMNS)
+    responses = table_stream(spark, base, "api_responses")
+    jobs.run_all(jobs.decode_responses_stream(responses, f"{run}/quotes", f"{run}/rejects", f"{run}/checkpoint"))
+    return spark.read.schema(decode_response_pages(responses).schema).parquet(f"{run}/quotes").select(*DECODED_RESPONSE_COLUMNS)
 
 
 def stream_publish_snapshots(spark: SparkSession, base: str) -> DataFrame:
@@ -183,8 +183,9 @@ def stream_quarantine_failed_batches(spark: SparkSession, base: str) -> DataFram
 def console_record_preview(spark: SparkSession, base: str) -> DataFrame:
     """Each record parsed as one flat quote object and printed per micro-batch; returns the rows."""
     run = run_folder(spark, "record-preview")
-    run_to_end(jobs.record_preview(feed_stream(spark, base), f"{run}/out", f"{run}/checkpoint"))
-    return read_table_rows(spark, f"{run}/out").select(*jobs.QUOTE_FIELDS)
+    records = feed_stream(spark, base)
+    jobs.run_all(jobs.record_preview(records, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.schema(jobs.preview_rows(records).schema).parquet(f"{run}/out")
 
 
 def raw_and_parsed_fan_out(spark: SparkSession, base: str) -> DataFrame:

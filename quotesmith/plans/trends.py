@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from quotesmith.functions.time import MICROS_PER_HOUR, to_timestamp_utc, utc_bucket_start, utc_date
 from quotesmith.plans.prices import PRICE_TREND_HOURLY_SQL, first_order, keyed_history, latest_order, with_price
+from quotesmith.schemas import VERSION
 from quotesmith.session import run_folder
-from quotesmith.sinks.changes import merge_changes, read_changes
+from quotesmith.sinks.changes import merge_changes, read_changes, stored_rows
 from quotesmith.sinks.commits import write_version
 
 BUCKET = ["id", "bucket_start"]
@@ -27,9 +28,9 @@ def hourly_summaries(quotes: DataFrame) -> DataFrame:
     """Partial aggregates per asset and hour of ``quotes``; rows equal in every column count once."""
     rows = quotes.dropDuplicates().withColumn("bucket_start", utc_bucket_start("event_time", MICROS_PER_HOUR))
     price = F.col("current_price")
+    quote = F.struct(F.struct(*VERSION).alias("version"), price.alias("price"))
     return rows.groupBy(*BUCKET).agg(
-        F.min(F.struct(first_order().alias("version"), price.alias("price"))).alias("first"),
-        F.max(F.struct(latest_order().alias("version"), price.alias("price"))).alias("last"),
+        F.min_by(quote, first_order()).alias("first"), F.max_by(quote, latest_order()).alias("last"),
         F.min(price).alias("low_price"), F.max(price).alias("high_price"), F.sum(price).alias("total"), F.count(F.lit(1)).alias("quote_count"))
 
 
@@ -57,19 +58,23 @@ def fold_day(landed: DataFrame, target: str, run_day: datetime.date) -> None:
     Only stored hours of the day's assets are read.  Days are folded in order: earlier ones than the last are left out.
     """
     spark = landed.sparkSession
-    stored = stored_trend(spark, target)
-    if stored is not None and not stored.where(F.col("run_day") >= F.lit(run_day)).isEmpty():
+    stored, days = stored_trend(spark, target), stored_rows(spark, target, ["run_day"])
+    last = None if days is None else days.agg(F.max("run_day")).first()[0]
+    if last is not None and last >= run_day:
         return
-    day = hourly_summaries(landed).withColumn("folded", F.lit(True))
+    day = hourly_summaries(landed).withColumn("folded", F.lit(True)).persist()
     known = day.limit(0).select(*BUCKET, *SUMMARY, F.lit(None).cast("double").alias("change_pct")) if stored is None else stored
     known = known.join(day.select("id").distinct(), "id", "left_semi").select(*BUCKET, *SUMMARY, "change_pct", F.lit(True).alias("known"))
+    # Of quotes equal in version the one that landed first counts, which is the stored one.
+    first, last = F.struct("first.version", F.col("known").isNull()), F.struct("last.version", F.col("known").isNotNull())
     merged = known.unionByName(day, allowMissingColumns=True).groupBy(*BUCKET).agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price"),
+        F.min_by("first", first).alias("first"), F.max_by("last", last).alias("last"), F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price"),
         F.sum("total").alias("total"), F.sum("quote_count").alias("quote_count"), F.max("change_pct").alias("change_pct"),
         F.max("known").isNull().alias("is_new"), F.max("folded").isNotNull().alias("folded"))
     changed = with_changes(merged).where(F.col("folded") | ~F.col("change_pct").eqNullSafe(F.col("new_change")))
     rows = changed.withColumn("change_pct", F.col("new_change")).withColumn("run_day", F.lit(run_day)).select(*STORED)
     merge_changes(rows, target, BUCKET, F.struct("run_day"), STORED, (run_day - datetime.date(1970, 1, 1)).days)
+    day.unpersist()
 
 
 def trend_rows(stored: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def _span(spark: SparkSession, target: str) -> int:
     return 0 if newest is None else newest + 1
 
 
-def _stored_rows(spark: SparkSession, target: str, columns) -> DataFrame | None:
+def stored_rows(spark: SparkSession, target: str, columns) -> DataFrame | None:
     """All rows that readers merge, several per key, or None while nothing is stored."""
     span, found = _span(spark, target), None
     parts = [read_version(spark, target, span - 1) if span else None]
@@ -36,7 +36,7 @@ def _stored_rows(spark: SparkSession, target: str, columns) -> DataFrame | None:
 
 def read_changes(spark: SparkSession, target: str, key: str | list[str], order: Column, columns) -> DataFrame | None:
     """The table as of now, one row per key, or None while nothing is stored."""
-    rows = _stored_rows(spark, target, columns)
+    rows = stored_rows(spark, target, columns)
     return None if rows is None else latest_per_key(rows, key, order, columns)
 
 
@@ -47,12 +47,13 @@ def merge_changes(updates: DataFrame, target: str, key: str | list[str], order:
     nothing, whether or not a full version was made meanwhile.
     """
     spark, columns, key = updates.sparkSession, list(columns), [key] if isinstance(key, str) else list(key)
-    new = latest_per_key(updates, key, order, columns)
-    stored = _stored_rows(spark, target, columns)
+    found = new = latest_per_key(updates, key, order, columns).persist()
+    stored = stored_rows(spark, target, columns)
     if stored is not None:
         own = latest_per_key(stored.join(new.select(*key), key, "left_semi"), key, order, columns).select(*key, order.alias("_stored"))
         new = new.withColumn("_order", order).join(own, key, "left").where(F.col("_stored").isNull() | (F.col("_order") > F.col("_stored"))).select(*columns)
     append_batch(new, f"{target}/changes/{_span(spark, target)}", batch_id)
+    found.unpersist()
     if (batch_id + 1) % compact_every == 0:
         merged = read_changes(spark, target, key, order, columns)
         if merged is not None:

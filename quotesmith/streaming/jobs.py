@@ -274,20 +274,23 @@ def windowed_trend(history: DataFrame, target: str, checkpoint: str, watermark:
     return w.start()
 
 
-def decode_responses_stream(responses: DataFrame, target: str, rejects: str, checkpoint: str, log: str = None,
-                            available_now: bool = True, processing_time: str = None):
-    """Recorded API responses as a stream: accepted pages to quote rows, failed fetches to rejects."""
+def file_sink(rows: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Append a stream's rows to a Parquet folder with Spark's file sink, which commits each micro-batch once."""
+    w = rows.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def decode_responses_stream(responses: DataFrame, target: str, rejects: str, checkpoint: str, available_now: bool = True):
+    """Recorded API responses as a stream: accepted pages to quote rows, failed fetches to rejects.
+
+    Two independent queries, each with its own checkpoint; wait for them with :func:`run_all`.
+    """
     from quotesmith.operators.clean import split_responses
     from quotesmith.plans.api import decode_response_pages
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        checked = split_responses(batch)
-        table_append(decode_response_pages(rows_where(checked, "accepted")), target, (), batch_id)
-        bad = rows_where(checked.withColumn("_rejected", ~F.col("accepted")), "_rejected").select("response_id", "poll_id", "page", "status", "reason", "fetched_at")
-        table_append(bad, rejects, (), batch_id)
-
-    return load_micro_batches(responses, write, checkpoint, "raise", log, available_now=available_now,
-                              processing_time=processing_time)
+    failed = rows_where(split_responses(responses).withColumn("failed", ~F.col("accepted")), "failed")
+    return [file_sink(decode_response_pages(responses), target, f"{checkpoint}/quotes", available_now),
+            file_sink(failed.select("response_id", "poll_id", "page", "status", "reason", "fetched_at"), rejects, f"{checkpoint}/rejects", available_now)]
 
 
 def publish_responses_stream(responses: DataFrame, target: str, rejects: str, checkpoint: str, log: str = None,
@@ -321,13 +324,14 @@ def preview_rows(records: DataFrame) -> DataFrame:
 
 
 def record_preview(records: DataFrame, target: str, checkpoint: str, rows: int = 20, available_now: bool = True):
-    """The console consumer: print each micro-batch of parsed records and keep the rows."""
+    """The console consumer: one query prints the first rows of each micro-batch of parsed records, another keeps all rows."""
+    parsed = preview_rows(records)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         console_preview(batch, rows, truncate=False)
-        table_append(batch, target, (), batch_id)
 
-    return load_micro_batches(preview_rows(records), write, checkpoint, "raise", skip_empty=False, available_now=available_now)
+    return [load_micro_batches(parsed, write, f"{checkpoint}/console", "raise", skip_empty=False, available_now=available_now, cache_batch=False),
+            file_sink(parsed, target, f"{checkpoint}/rows", available_now)]
 
 
 def raw_rows(records: DataFrame) -> DataFrame:
@@ -343,11 +347,8 @@ def fan_out(records: DataFrame, raw_target: str, parsed_target: str, checkpoint:
     The two queries share the source definition but keep separate progress,
     so one can stop or fail without stopping the other.
     """
-    def sink(df, path, name):
-        w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{checkpoint}/{name}")
-        return (w.trigger(availableNow=True) if available_now else w).start()
-
-    return [sink(raw_rows(records), raw_target, "raw"), sink(preview_rows(records), parsed_target, "parsed")]
+    return [file_sink(raw_rows(records), raw_target, f"{checkpoint}/raw", available_now),
+            file_sink(preview_rows(records), parsed_target, f"{checkpoint}/parsed", available_now)]
 
 
 def run_all(queries) -> None:

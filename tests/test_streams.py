@@ -208,8 +208,7 @@ def test_response_stream_resumes_with_new_files(spark, tmp_path, data_root):
     want = decode_response_pages(spark.read.parquet(f"{data_root}/sf0.01/api_responses.parquet"))
     assert 0 < first < out.count()
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
-    batches = read_table_rows(spark, f"{run}/log").select("batch_id").distinct().count()
-    assert batches == 2
+    assert sorted(n for n in os.listdir(f"{run}/checkpoint/quotes/commits") if n.isdigit()) == ["0", "1"]  # one batch for each delivery
 
 
 def test_stream_upsert_matches_batch_merge(spark, data_root):
