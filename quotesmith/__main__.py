@@ -17,6 +17,8 @@ from quotesmith.plans import (
     details,
     feed,
     history,
+    market,
+    payloads,
     polls,
     prices,
     quality,
@@ -24,9 +26,10 @@ from quotesmith.plans import (
     snapshots,
     statistics,
     streams,
+    trends,
 )
 
-MODULES = (history, board, polls, prices, quality, statistics, snapshots, current, feed, api, details, rewrites, streams)
+MODULES = (history, board, market, polls, prices, trends, quality, statistics, snapshots, current, feed, payloads, api, details, rewrites, streams)
 
 
 def find_query(name: str):
