@@ -22,6 +22,8 @@ from quotesmith.llm.texts import documents
 
 #: Alternatives a literal part of an expression may expand to before it is cut.
 MOST_STRINGS = 32
+#: Matches of a text whose lengths are summed together.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -97,49 +99,78 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 
 
 def postings(docs: DataFrame, trigrams: list[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The index: one row (trigram, id) for each document that holds one of the trigrams, in any letter case."""
-    lowered = docs.select(docs[doc_id].alias("id"), F.lower(docs[text]).alias("lowered"))
+    """The index: one row (id, digest, trigram) for each document that holds one of the trigrams, in any letter case.
+
+    The digest tells texts that share an id apart, those without one among them.
+    """
+    lowered = docs.select(docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("digest"), F.lower(docs[text]).alias("lowered"))
     held = F.array_compact(F.array(*[F.when(F.contains("lowered", F.lit(t)), F.lit(t)) for t in trigrams]))
-    return lowered.select("id", F.explode(held).alias("trigram"))
+    return lowered.select("id", "digest", F.explode(held).alias("trigram"))
 
 
 def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Per document id the ``kinds`` whose trigram query it meets, found by intersecting postings."""
+    """Per document (id, digest) the ``kinds`` whose trigram query it meets, found by intersecting postings."""
     terms = [(rule.kind, n, trigram, len(alternative)) for rule in rules
              for n, alternative in enumerate(trigram_query(rule.pattern)) for trigram in sorted(alternative)]
     wanted = index.sparkSession.createDataFrame(terms, "kind string, alternative int, trigram string, size int")
     return (index.join(F.broadcast(wanted), "trigram")  # as many rows as the rules have trigrams
-            .groupBy("id", "kind", "alternative", "size").agg(F.count_distinct("trigram").alias("held"))
-            .where("held = size").groupBy("id").agg(F.collect_set("kind").alias("kinds")))
+            .groupBy("id", "digest", "kind", "alternative", "size").agg(F.count_distinct("trigram").alias("held"))
+            .where("held = size").groupBy("id", "digest").agg(F.collect_set("kind").alias("kinds")))
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sums_before(values: Column) -> Column:
+    """For each item of an array the sum of all items before it.
+
+    Summed per block first.  A fold that gathers its results would copy them all for every item.
+    """
+    def total(items: Column) -> Column:
+        return F.aggregate(items, F.lit(0), lambda a, b: a + b)
+
+    def cut(items: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int")), lambda n: F.slice(items, n * BLOCK + 1, BLOCK))
+
+    def within(block: Column, before: Column) -> Column:
+        return F.transform(block, lambda _, n: before + total(F.slice(block, 1, n)))
+
+    def summed(blocks: Column, totals: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda block, n: _bound(total(F.slice(totals, 1, n)), lambda before: within(block, before))))
+
+    return _bound(values, lambda items: _bound(cut(items), lambda blocks: _bound(F.transform(blocks, total), lambda totals: summed(blocks, totals))))
 
 
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Matches of a rule, left to right and not overlapping, as structs (start, order, kind, end) in code points."""
     expression = F.lit(rule.pattern)
-    matches = F.arrays_zip(
+    pieces = F.arrays_zip(
         F.split(text, rule.pattern, -1).alias("before"),
         F.regexp_extract_all(text, expression, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, expression, F.lit(rule.group)).alias("part"))
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
 
-    def step(state: Column, m: Column) -> Column:
-        start = state["at"] + F.length(m["before"])
-        end = start + F.length(m["match"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+    def span(m: Column, at: Column) -> Column:
+        start = at + F.length(m["before"])
         counts = m["match"].isNotNull() & (F.length(m["part"]) >= rule.least)
-        return F.struct(F.coalesce(end, state["at"]).alias("at"),
-                        F.when(counts, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return F.when(counts, F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"),
+                                       (start + F.length(m["match"])).alias("end")))
+
+    def placed(matches: Column) -> Column:
+        lengths = F.transform(matches, lambda m: F.length(m["before"]) + F.coalesce(F.length(m["match"]), F.lit(0)))
+        return F.array_compact(F.zip_with(matches, _sums_before(lengths), span))
 
-    found = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, expression), found).otherwise(none)
+    return F.when(F.regexp_like(text, expression), _bound(pieces, placed)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``document`` (the whole input row) and ``spans``, all matches of the rules.
 
     A span is (start, order, kind, end): code points, the end exclusive, ``order`` the rule's place.  Matches of one
-    rule do not overlap; those of different rules may.  Null and empty texts have no spans.  Rows that share
-    an id share candidates, but each text is searched by itself; null ids are equal to each other.
+    rule do not overlap; those of different rules may.  Null and empty texts have no spans.  Each text
+    is searched by itself, whether its id is null, repeated or its own.
     """
     indexed = [rule for rule in rules if trigram_query(rule.pattern)]
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
@@ -147,7 +178,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str =
     if indexed:
         trigrams = sorted({t for rule in indexed for alternative in trigram_query(rule.pattern) for t in alternative})
         found = candidates(postings(docs, trigrams, doc_id, text), tuple(indexed))
-        rows = rows.join(found, F.col("document")[doc_id].eqNullSafe(found["id"]), "left")
+        own = F.col("document")[doc_id].eqNullSafe(found["id"]) & (F.xxhash64(F.col("document")[text]) == found["digest"])
+        rows = rows.join(found, own, "left")
     else:
         rows = rows.withColumn("kinds", F.array().cast("array<string>"))
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")

@@ -102,6 +102,20 @@ def test_secrets_equal_plain_search(spark, docs):
         assert [tuple(s) for s in row.spans] == want
 
 
+def test_secrets_of_texts_with_very_many_and_without_ids(spark):
+    """The credentials are made up.  The first text's matches fill several blocks exactly, the second's do not."""
+    def text(n):
+        return "".join(f"é{'x' * (i % 5)} token={i:06d} " for i in range(n))
+
+    texts = [text(3 * secrets.BLOCK), text(20_000), "secret=abcdef", "AKIA" + "B2" * 9, None, ""]
+    rows = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    got = {r.document.text: [(s.start, s.kind, s.end) for s in r.spans] for r in secrets.find_secrets(rows).collect()}
+    assert got.keys() == set(texts)
+    for t in texts[:3]:
+        assert got[t] == [(m.start(), "assign", m.end()) for m in re.finditer(r"(token|secret)=\w+", t)]
+    assert got[texts[3]] == [(0, "access", 22)] and got[None] == got[""] == []
+
+
 def test_trigram_queries_follow_from_expressions():
     assert secrets.trigram_query("AKIA[0-9]+") == [frozenset({"aki", "kia"})]
     assert secrets.trigram_query("(abc|xyz)d?") == [frozenset({"abc"}), frozenset({"xyz"})]
