@@ -3,7 +3,7 @@
 A linear-chain conditional random field scores each line by its look (length, capitals, signs, digits, repeated words)
 and each pair of neighbouring labels; the Viterbi algorithm finds the best labels for all lines of a text.
 The share of characters in content lines then decides.  Texts that are very short or mostly repeat themselves fail
-before that.  The field is learnt from documents whose quality is known, each line taking its document's label.
+before that.  The field is learnt from documents whose quality is known; see :func:`fit_line_field`.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from quotesmith.llm.learning import Adam, picked_labels
 from quotesmith.llm.texts import Vocabulary, documents, joined, slices, sums_by_text
 
-#: Labelled documents to learn from, and consecutive lines taken of each, at most.
+#: Labelled documents to learn from, at most.
 SAMPLE = 2_000
-SAMPLE_LINES = 64
+#: Whole texts are learnt from in pieces of so many lines.
+PIECE_LINES = 64
 MIN_WORDS = 50
 MOST_REPEATED = 0.5
 MIN_CONTENT = 0.5
@@ -28,7 +29,8 @@ def _flags(test) -> np.ndarray:
     return np.array([test(b) for b in range(256)], np.uint8)
 
 
-#: By byte: the first of a character that is no white space; a sign; a capital; a digit.
+#: By byte: white space; the first of a character that is none; a sign; a capital; a digit.
+SPACE = _flags(lambda b: b in b" \t\n\r\x0b\x0c")
 CHARACTER = _flags(lambda b: b not in b" \t\n\r\x0b\x0c" and b & 0xC0 != 0x80)
 SIGN = _flags(lambda b: b in b"#*$%&|<>")
 CAPITAL = _flags(lambda b: 65 <= b <= 90)
@@ -64,6 +66,9 @@ def measure(texts: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray, np.n
     raw = np.frombuffer(b"\n".join([*lines, b""]), np.uint8)
     starts = np.cumsum([0, *[len(line) + 1 for line in lines]])[:-1]
     characters, signs, capitals, digits = (np.add.reduceat(t[raw], starts, dtype=np.int64) for t in (CHARACTER, SIGN, CAPITAL, DIGIT))
+    dividers, space = SIGN[raw], SPACE[raw]  # signs that stand alone between words, as in menus
+    dividers[1:] &= space[:-1]
+    dividers[:-1] &= space[1:]
     twice = np.zeros(len(lines), np.int64)  # lines with a word that equal an earlier one of their text
     for first, end in zip(line_bounds[:-1].tolist(), line_bounds[1:].tolist(), strict=True):
         seen = set()
@@ -79,7 +84,8 @@ def measure(texts: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray, np.n
     count = np.maximum(characters, 1)
     features = np.column_stack([
         np.ones(len(lines)), np.log1p(characters) / 4, capitals / count, np.sqrt(signs / count), digits / count,
-        np.minimum(sums_by_text(again, word_bounds) / np.maximum(n_words, 1), 1), twice, ends, characters / np.maximum(n_words, 1) / 10, n_words == 0])
+        np.minimum(sums_by_text(again, word_bounds) / np.maximum(n_words, 1), 1), twice, ends, characters / np.maximum(n_words, 1) / 10, n_words == 0,
+        np.sqrt(np.add.reduceat(dividers, starts, dtype=np.int64) / np.maximum(n_words, 1))])
     counts = {
         "n_words": np.diff(text_bounds), "word_chars": sums_by_text(characters, line_bounds), "n_symbols": sums_by_text(signs, line_bounds),
         "n_dup_lines": sums_by_text(twice, line_bounds),
@@ -93,15 +99,15 @@ class LineField:
     def __init__(self, n_features: int):
         self.weights, self.moves = np.zeros((n_features, 2)), np.zeros((2, 2))
 
-    def train(self, sequences: list[np.ndarray], labels: np.ndarray, steps: int = 200) -> None:
-        """Maximise the likelihood of each sequence having its label throughout."""
+    def train(self, sequences: list[np.ndarray], labels: list[np.ndarray], steps: int = 200) -> None:
+        """Maximise the likelihood of each sequence having its labels, one a line."""
         longest = max(map(len, sequences))
         x = np.zeros((longest, len(sequences), len(self.weights)))
-        real = np.zeros((longest, len(sequences), 1))
-        for n, sequence in enumerate(sequences):
-            x[:len(sequence), n], real[:len(sequence), n] = sequence, 1
-        truth = np.eye(2)[labels][None] * real
-        kept = truth[1:].sum((0, 1))  # moves from a label to itself
+        truth = np.zeros((longest, len(sequences), 2))
+        for n, (sequence, own) in enumerate(zip(sequences, labels, strict=True)):
+            x[:len(sequence), n], truth[:len(sequence), n] = sequence, np.eye(2)[own]
+        real = truth.sum(2, keepdims=True)
+        made = np.einsum("tni,tnj->ij", truth[:-1], truth[1:])  # moves from label to label
         total, optimiser = real.sum(), Adam([self.weights, self.moves], 0.05)
         for _ in range(steps):
             scores = x @ self.weights
@@ -116,7 +122,7 @@ class LineField:
             whole = np.logaddexp(ahead[-1][:, 0], ahead[-1][:, 1])
             share = np.exp(ahead + behind - whole[None, :, None]) * real
             both = np.exp(ahead[:-1, :, :, None] + self.moves + (scores + behind)[1:, :, None, :] - whole[None, :, None, None])
-            moves = (both * real[1:, :, :, None]).sum((0, 1)) - np.diag(kept)
+            moves = (both * real[1:, :, :, None]).sum((0, 1)) - made
             optimiser.update([np.einsum("tnf,tnl->fl", x, share - truth) / total + 1e-4 * self.weights, moves / total])
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -142,16 +148,31 @@ class LineField:
 
 
 def _sample(batches):
-    """The features of some consecutive lines of each text."""
+    """The features of all lines of each text."""
     for batch, texts in slices(batches):
         _, features, _, bounds = measure(texts)
-        rows = []
-        for n, (first, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            skip = len(texts[n]) % max(int(end - first) - SAMPLE_LINES + 1, 1)
-            rows.append(features[first + skip:min(end, first + skip + SAMPLE_LINES)].tobytes())
+        rows = [features[first:end].astype(np.float32).tobytes() for first, end in zip(bounds[:-1], bounds[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary())], ["quality", "lines"])
 
 
+def fit_line_field(texts: list[np.ndarray], quality: np.ndarray) -> LineField:
+    """A field learnt from the lines' features of whole texts, of which only the quality of each text is known.
+
+    Good texts hold menus and notices, poor ones some prose.  So a first field without neighbours learns how the lines of
+    good and poor texts look; then each line is labelled by its own look, and the second field learns from
+    these labels and their order.
+    """
+    lines, owners = np.concatenate(texts), np.repeat(quality, [len(t) for t in texts])
+    looks = LineField(lines.shape[1])
+    looks.train(list(lines[:, None]), list(owners[:, None]))
+    labels = (lines @ looks.weights).argmax(1)
+    ends = np.cumsum([len(t) for t in texts])
+    cuts = np.unique(np.concatenate([np.arange(end - len(t), end, PIECE_LINES) for t, end in zip(texts, ends, strict=True)]))[1:]
+    field = LineField(lines.shape[1])
+    field.train(np.split(lines, cuts), np.split(labels, cuts))
+    return field
+
+
 def train_line_field(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_id: str = "doc_id", text: str = "text") -> LineField | None:
     """A field learnt from at most ``sample`` labelled documents, picked by a hash of the id; None without both labels."""
     picked = picked_labels(labels, sample)
@@ -159,10 +180,9 @@ def train_line_field(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, d
     rows = known.mapInArrow(_sample, "quality int, lines binary").orderBy(F.xxhash64("lines"), "quality").limit(sample).collect()
     if len({r.quality for r in rows}) < 2:
         return None
-    sequences = [np.frombuffer(r.lines).reshape(-1, measure([b""])[1].shape[1]) for r in rows]
-    field = LineField(sequences[0].shape[1])
-    field.train(sequences, np.array([r.quality for r in rows]))
-    return field
+    n_features = measure([b""])[1].shape[1]
+    texts = [np.frombuffer(r.lines, np.float32).reshape(-1, n_features).astype(float) for r in rows]
+    return fit_line_field(texts, np.array([r.quality for r in rows]))
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -245,6 +245,29 @@ def test_line_counts_and_verdicts(docs):
         assert (row.n_words, row.n_repeat_words, row.base_failed, row.kept) == (len(own), len(repeated), failed, not failed)
 
 
+def test_line_counts_equal_plain_counts(spark):
+    texts = ["# a | b\n# a | b\n\n\n# a | b \né$ <ü> 100%", "&&*\r\n&&*\r\nx", "東京 |\t|\x0b|\n|", " \n \n", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.document.text: (r.word_chars, r.n_symbols, r.n_dup_lines) for r in line_labels.judge_documents(rows, None).collect()}
+    for text in texts:
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert got[text] == (len("".join(re.findall(r"[^\x20\x09-\x0D]+", text or ""))), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
+
+
+def test_half_a_menu_is_half_content():
+    """Only whole texts are labelled in training, and the poor ones hold some prose."""
+    def prose(seed):
+        return [f"{sentence(seed + n, 12).capitalize()}." for n in range(8)]
+
+    def menu(seed):
+        return [" | ".join(sentence(seed + n, 12).title().split()) for n in range(8)]
+
+    texts = [(prose(20 * n), 1) for n in range(40)] + [([*menu(20 * n), *prose(9_000 + n)[:2]], 0) for n in range(20)]
+    field = line_labels.fit_line_field([line_labels.measure(["\n".join(t).encode()])[1] for t, _ in texts], np.array([q for _, q in texts]))
+    _, features, _, bounds = line_labels.measure(["\n".join(t).encode() for t in (prose(5_000) + menu(6_000), menu(7_000), prose(8_000))])
+    assert field.decode(features, bounds).tolist() == [1] * 8 + [0] * 8 + [0] * 8 + [1] * 8
+
+
 def test_unusable_labels_do_not_thin_out_the_others(spark):
     labels = spark.range(100_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 200, F.col("id") % 2).alias("quality"))
     assert learning.picked_labels(labels, 100).count() == 100
@@ -273,6 +296,8 @@ def test_learnt_models_on_documents_not_seen(spark, data_root):
     assert marks.select(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.95
     lines = line_labels.content_documents(spark, base).where("not base_failed").join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id")
     assert lines.where("quality = 1").select(F.avg(F.col("kept").cast("int"))).first()[0] > 0.98
+    assert lines.where("quality = 0").select(F.avg(F.col("kept").cast("int"))).first()[0] < 0.05
+    assert lines.where("content_share > 0 and content_share < 1").count() > 50
 
 
 def test_texts_stay_if_no_language_could_be_learnt(spark, docs):
