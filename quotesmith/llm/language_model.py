@@ -1,15 +1,20 @@
-"""Score texts with a word-pair language model kept in compact tries.
+"""Score texts with a language model of up to three words, kept in compact tries.
 
-The probability of a word after another is that of the pair, smoothed with the word's own:
-``(c(previous, word) + m * p(word)) / (c(previous) + m)``.  Its logarithm is a sum of a part that depends on the word and the
-words before it, and a part that depends on a word as the one before.  So each word's tokens can be scored
-where the counts of that word are, and a text's score is the sum of what comes back.
+The probability of a word ``w`` after ``u v`` joins the counts of three words, two words and one::
+
+    (c(u v w) + a(v) * (c(v w) + m * p(w))) / (c(u v) + a(v) * (c(v) + m))
+
+The weight ``a(v)`` is larger for rarer ``v``.  The chances of all words after ``u v`` add up to one whatever it is, so a bounded
+table of the most frequent words is enough for it.  The upper part needs counts of sequences that end in ``w``, the lower
+one of those that end in ``v``.  So each word's tokens can be scored where the counts of that word are, and a text's score is the
+sum of what comes back.
 
 All tokens are dealt to shards by their word; the tokens of very frequent words are spread further by the word before,
-and those of very frequent pairs by the chunk of texts they are in.  Such words and pairs are counted beforehand.
-From its training tokens a shard builds a trie of two levels: words, with monotone pointers to the sorted words before
-each.  Both levels are Elias-Fano sequences in memory maps, with quantised logarithms of the smoothed values.  A token
-is looked up by searching its word, and then the word before it within that word's range.
+those of very frequent pairs by the word before that, and those of very frequent triples by the chunk of texts they are in.
+Such words, pairs and triples are counted beforehand.
+From its training tokens a shard builds a trie of three levels: words, the words before each, and the words before those.
+Monotone pointers lead from level to level; all are Elias-Fano sequences in memory maps, with quantised logarithms of the
+smoothed values.  A token is looked up by searching its word, and then each word before it within the range of the last.
 The number of shards grows with the corpus; a shard's size does not.
 """
 
@@ -26,16 +31,21 @@ from pyspark.sql import functions as F
 from quotesmith.llm.elias_fano import EliasFano, mapped
 from quotesmith.llm.texts import Vocabulary, documents, id_remainder, joined, slices
 
-#: Weight of a word's own probability, in tokens.
+#: Weight of a word's own probability, in tokens, and that of what is known of pairs.
 SMOOTHING = 50.0
+PAIR_WEIGHT = 5.0
+#: Words that are listed with their counts for the weight of pairs; all others are weighted as if they occurred ``RARE`` times.
+LISTED = 1 << 16
+RARE = 100.0
 #: Tokens of a shard, and tokens (and documents) that a task packs together.
-SHARD_TOKENS = 2_500_000
+SHARD_TOKENS = 2_000_000
 CHUNK_TOKENS = 2_000_000
 CHUNK_TEXTS = 1 << 16
 #: White space cannot be in a word, so these are no words: a text's end, and what stands before its start.
 END, START = b"\n", b" "
 #: Steps per unit in which logarithms are kept.
 STEPS = 4096
+HALF = np.uint64(32)
 
 
 def _hashed(new: list[bytes]) -> np.ndarray:
@@ -48,17 +58,26 @@ def _tokens(texts: list[bytes], table: Vocabulary) -> tuple[np.ndarray, np.ndarr
     return table.lookup(flat).astype(np.uint64), bounds
 
 
-def _runs(values: np.ndarray) -> np.ndarray:
-    """Where equal neighbours begin."""
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Where rows begin that differ from the one before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
+
+
+def _ranks(starts: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` rows the number of its run."""
+    return np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n)))
 
 
-def _before(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The word before each token, as the lower half of its hash."""
-    (start,) = _hashed([START])
-    before = np.concatenate([[start], words[:-1]]).astype(np.uint32)
-    before[bounds[:-1]] = start.astype(np.uint32)
-    return before
+def _contexts(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The two words before each token, the nearer one in the upper half, as the lower halves of their hashes."""
+    start, context = _hashed([START]).astype(np.uint32), []
+    for _ in range(2):
+        words = np.concatenate([start, words[:-1]]).astype(np.uint32)
+        words[bounds[:-1]] = start
+        context.append(words.astype(np.uint64))
+    return (context[0] << HALF) | context[1]
 
 
 def _among(frequent: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,18 +93,26 @@ def _sorted_counts(counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(sorted(counts), np.uint64), np.array([counts[k] for k in sorted(counts)], np.int64)
 
 
-def _pairs(place: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """One number for a frequent word, given by its place among them, and the word before it."""
-    return (place.astype(np.uint64) << np.uint64(32)) | before
+def _frequent(levels: list[tuple], words: np.ndarray, contexts: np.ndarray) -> tuple[list[tuple], np.ndarray]:
+    """Sequences that are frequent words, pairs and triples: (indices, places) for each level, and keys for the next level.
+
+    A key is the place of the frequent sequence with one more word before it.
+    """
+    index, keys, found = np.arange(len(words)), words, []
+    for depth, (frequent, _) in enumerate(levels):
+        mine, place = _among(frequent, keys)
+        index = index[mine]
+        found.append((index, place))
+        further = contexts[index] >> HALF if depth == 0 else contexts[index] & np.uint64(0xFFFFFFFF)
+        keys = (place.astype(np.uint64) << HALF) | further
+    return found, keys
 
 
-def word_counts(texts: DataFrame, heavy: dict[int, int] | None = None) -> DataFrame:
+def sequence_counts(texts: DataFrame, levels: list[tuple] = ()) -> DataFrame:
     """Rows (word, n): the tokens of each word's hash, counted in each task before the shuffle.
 
-    With ``heavy`` words, their pairs with the word before are counted instead.
+    With frequent sequences of one or two ``levels``, these are counted with one more word before them instead.
     """
-    frequent = _sorted_counts(heavy or {})[0]
-
     def counted(batches):
         table, held, size = Vocabulary(_hashed), [], 0
 
@@ -95,10 +122,7 @@ def word_counts(texts: DataFrame, heavy: dict[int, int] | None = None) -> DataFr
 
         for _, part in slices(batches):
             words, bounds = _tokens(part, table)
-            if heavy is not None:
-                mine, place = _among(frequent, words)
-                words = _pairs(place, _before(words, bounds)[mine])
-            held.append(words)
+            held.append(_frequent(levels, words, _contexts(words, bounds))[1] if levels else words)
             size += len(held[-1])
             if size >= CHUNK_TOKENS:
                 yield summed()
@@ -109,41 +133,38 @@ def word_counts(texts: DataFrame, heavy: dict[int, int] | None = None) -> DataFr
     return texts.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-PACKED = "chunk long, shard long, words binary, sizes binary, before binary, texts binary, train binary, tokens binary"
+PACKED = "chunk long, shard long, words binary, sizes binary, contexts binary, texts binary, train binary, tokens binary"
 
 
-def _dealt(shards: int, part: int, heavy: dict[int, int], heavy_pairs: dict[int, int]):
-    """Tokens packed by chunk of texts and shard: each word once with its number of tokens, then per token the word before and the text.
+def _dealt(shards: int, part: int, levels: list[tuple]):
+    """Tokens packed by chunk of texts and shard: each word once with its number of tokens, then per token the words before and the text.
 
-    One more row for each chunk keeps the texts' ids and numbers of tokens.  Heavy words and pairs, given with their
+    One more row for each chunk keeps the texts' ids and numbers of tokens.  Frequent sequences, given with their
     counts, are spread in parts of about ``part`` tokens.
     """
-    (frequent, spread), (pairs, pair_spread) = ((keys, (n // part + 1).astype(np.uint64)) for keys, n in map(_sorted_counts, (heavy, heavy_pairs)))
+    spread = [(n // part + 1).astype(np.uint64) for _, n in levels]
 
     def packed(chunk, ids, train, held):
-        words, before, text = (np.concatenate(c) for c in zip(*held, strict=True))
+        words, contexts, text = (np.concatenate(c) for c in zip(*held, strict=True))
         n_tokens, flags = np.bincount(text, minlength=len(ids)), np.packbits(train).tobytes()
+        turn = np.uint64((chunk >> 32) + chunk % (1 << 32))  # task and chunk in it
         shard = words % np.uint64(shards)
-        hot, place = _among(frequent, words)
-        if len(hot):
-            turn = np.uint64((chunk >> 32) + chunk % (1 << 32))  # task and chunk in it
-            step = before[hot] % spread[place]
-            both, pair = _among(pairs, _pairs(place, before[hot]))
-            step[both] += turn % pair_spread[pair]
-            shard[hot] = (shard[hot] + step) % np.uint64(shards)
+        steps = [lambda i: contexts[i] >> HALF, lambda i: contexts[i] & np.uint64(0xFFFFFFFF), lambda i: turn]
+        for (hot, place), parts, step in zip(_frequent(levels, words, contexts)[0], spread, steps, strict=False):
+            shard[hot] = (shard[hot] + step(hot) % parts[place]) % np.uint64(shards)
         order = np.argsort(words, kind="stable")
         order = order[np.argsort(shard[order].astype(np.uint32), kind="stable")]
-        words, before, text, shard = words[order], before[order], text[order].astype(np.uint16), shard[order]
+        words, contexts, text, shard = words[order], contexts[order], text[order].astype(np.uint16), shard[order]
         starts = _runs(shard)
         rows = [(chunk, chunk % shards, None, None, None, None, None, n_tokens.astype(np.uint32).tobytes())]
         for first, end in zip(starts, [*starts[1:], len(shard)], strict=True):
             run = _runs(words[first:end])
-            columns = words[first:end][run], np.diff([*run, end - first]).astype(np.uint32), before[first:end], text[first:end]
+            columns = words[first:end][run], np.diff([*run, end - first]).astype(np.uint32), contexts[first:end], text[first:end]
             rows.append((chunk, int(shard[first]), *[c.tobytes() for c in columns], flags, None))
         kinds = [pa.int64()] * 2 + [pa.binary()] * 6
         lists = pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * len(rows), pa.int32()), ids)
         return pa.RecordBatch.from_arrays([*[pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], lists],
-                                          ["chunk", "shard", "words", "sizes", "before", "texts", "train", "tokens", "ids"])
+                                          ["chunk", "shard", "words", "sizes", "contexts", "texts", "train", "tokens", "ids"])
 
     def run(batches):
         table = Vocabulary(_hashed)
@@ -155,7 +176,7 @@ def _dealt(shards: int, part: int, heavy: dict[int, int], heavy_pairs: dict[int,
                     yield packed(chunk, pa.concat_arrays(ids), np.concatenate(train), held)
                     chunk, ids, train, held, size, count = chunk + 1, [], [], [], 0, 0
                 words, bounds = _tokens(part, table)
-                held.append((words, _before(words, bounds), np.repeat(np.arange(count, count + len(part)), np.diff(bounds))))
+                held.append((words, _contexts(words, bounds), np.repeat(np.arange(count, count + len(part)), np.diff(bounds))))
                 ids.append(batch.column("doc_id").slice(cut, len(part)))
                 train.append(batch.column("train").slice(cut, len(part)).to_numpy(zero_copy_only=False).astype(bool))
                 size, count = size + len(words), count + len(part)
@@ -165,81 +186,110 @@ def _dealt(shards: int, part: int, heavy: dict[int, int], heavy_pairs: dict[int,
     return run
 
 
-class PairTrie:
-    """Words, and for each the words seen before it; values are logarithms of smoothed counts."""
+class ContextTrie:
+    """Words, for each the words seen before it, and for each of these pairs the words before; pairs and triples have values."""
 
-    def __init__(self, words: np.ndarray, before: np.ndarray, counts: np.ndarray, chance: np.ndarray, smoothing: float):
-        """Pairs sorted by word and word before, with their counts; ``chance``: of each distinct word its own probability."""
-        starts = _runs(words)
+    def __init__(self, words: np.ndarray, contexts: np.ndarray, pair_values: np.ndarray, values: np.ndarray):
+        """Distinct triples in order, each with the logarithm kept for its pair and its own."""
+        starts, pairs = _runs(words), _runs(words, contexts >> HALF)
         self.words = EliasFano(words[starts])
-        self.pointers = EliasFano(np.append(starts, len(words)).astype(np.uint64))
-        rank = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words))))
-        self.before = EliasFano((rank.astype(np.uint64) << np.uint64(32)) | before.astype(np.uint64))
-        self.values = mapped(self.quantised(counts + smoothing * chance[rank]))
+        self.levels = []
+        for above, nodes, before, kept in ((starts, pairs, contexts >> HALF, pair_values),
+                                           (pairs, np.arange(len(words)), contexts & np.uint64(0xFFFFFFFF), values)):
+            first = np.append(np.searchsorted(nodes, above), len(nodes))
+            parent = np.repeat(np.arange(len(above), dtype=np.uint64), np.diff(first))
+            self.levels.append((EliasFano(first.astype(np.uint64)), EliasFano((parent << HALF) | before[nodes]), mapped(self.quantised(kept[nodes]))))
 
     @staticmethod
     def quantised(value: np.ndarray) -> np.ndarray:
         """Logarithms between -16 and 16 in two bytes."""
-        return np.clip(np.rint((np.log10(value) / 2 + 8) * STEPS), 0, 65535).astype(np.uint16)
-
-    def found(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each pair whether it is known, and its value."""
-        rank, known = self.words.successor(words)
-        rank = np.where(known, rank, 0)
-        if not self.words.n:
-            return known, np.zeros(len(words))
-        first, end = (self.pointers.get(rank + j).astype(np.int64) for j in (0, 1))
-        place, held = self.before.successor((rank.astype(np.uint64) << np.uint64(32)) | before.astype(np.uint64), first, end)
-        held &= known
-        values = np.zeros(len(words))
-        values[held] = (self.values[place[held]] / STEPS - 8) * 2
-        return held, values
+        return np.clip(np.rint((value / 2 + 8) * STEPS), 0, 65535).astype(np.uint16)
 
+    def found(self, words: np.ndarray, contexts: np.ndarray, unknown: np.ndarray) -> np.ndarray:
+        """For distinct triples in order the value of the longest known part; ``unknown`` holds that of each pair if not even the pair is known.
 
-def _score_shard(heavy: dict[int, int], heavy_pairs: dict[int, int], tokens: int, distinct: int, smoothing: float):
+        What triples share is searched once.
+        """
+        above, pairs = _runs(words), _runs(words, contexts >> HALF)
+        if not self.words.n:
+            return unknown[_ranks(pairs, len(words))]
+        node, known = self.words.successor(words[above])
+        values = None
+        for (pointers, below, kept), before, asked in zip(self.levels, (contexts >> HALF, contexts & np.uint64(0xFFFFFFFF)),
+                                                          (pairs, np.arange(len(words))), strict=True):
+            node = np.where(known, node, 0)
+            first, end = (pointers.get(node + j).astype(np.int64) for j in (0, 1))
+            up = _ranks(np.searchsorted(asked, above), len(asked))
+            wanted = (node.astype(np.uint64) << HALF)[up] | before[asked]
+            node, known = below.successor(wanted, first[up], np.where(known, end, first)[up])
+            values = (unknown if values is None else values[up]).copy()
+            values[known] = (kept[node[known]] / STEPS - 8) * 2
+            above = asked
+        return values
+
+
+def _pair_weights(listed: tuple, words: np.ndarray, smoothing: float) -> np.ndarray:
+    """How much pairs count after each word, given by the lower half of its hash."""
+    count = np.full(len(words), RARE)
+    found, place = _among(listed[0], words)
+    count[found] = listed[1][place]
+    return PAIR_WEIGHT / (count + smoothing)
+
+
+def _score_shard(levels: list[tuple], listed: tuple, tokens: int, distinct: int, smoothing: float):
     """Arrow function: for each chunk the sums of its texts over the shard's words; rows with ids pass unchanged."""
-    (frequent, totals), (frequent_pairs, pair_totals) = map(_sorted_counts, (heavy, heavy_pairs))
+    start, end_word = _hashed([START]).astype(np.uint32), _hashed([END])
 
     def scored(rows: pa.Table) -> list[np.ndarray]:
         def column(name, kind):
             return [np.frombuffer(v, kind) for v in rows.column(name).to_pylist()]
 
         words = np.concatenate([np.repeat(w, n) for w, n in zip(column("words", np.uint64), column("sizes", np.uint32), strict=True)])
-        before = np.concatenate(column("before", np.uint32))
+        contexts = np.concatenate(column("contexts", np.uint64))
         train = [np.unpackbits(t) for t in column("train", np.uint8)]
         first = np.cumsum([0, *map(len, train)])
         text = np.concatenate([t + np.uint32(f) for t, f in zip(column("texts", np.uint16), first[:-1], strict=True)])
-        order = np.lexsort((before, words))
-        words, before, text = words[order], before[order], text[order]
+        order = np.lexsort((contexts, words))
+        words, contexts, text = words[order], contexts[order], text[order]
         del order
         learnt = np.concatenate(train)[text]
-        pairs = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (before[1:] != before[:-1])]))
-        counts = np.add.reduceat(learnt, pairs, dtype=np.int64)
+
         starts = _runs(words)
-        of_word = np.add.reduceat(learnt, starts, dtype=np.int64)
-        hot, place = _among(frequent, words[starts])  # these have tokens in other shards too
-        of_word[hot] = totals[place]
-        base = np.log10((of_word + 0.1) / (tokens + 0.1 * (distinct + 1)))
         sizes = np.diff(np.append(starts, len(words)))
-        rank = np.searchsorted(starts, pairs, "right") - 1  # of each pair's word
-        for n, own in zip(hot, place, strict=True):
-            first_pair, end_pair = np.searchsorted(rank, [n, n + 1])
-            both, pair = _among(frequent_pairs, _pairs(own, before[pairs[first_pair:end_pair]]))
-            counts[first_pair + both] = pair_totals[pair]
-
-        seen = np.flatnonzero(counts)
-        trie = PairTrie(words[pairs[seen]], before[pairs[seen]], counts[seen], 10.0 ** base[np.unique(rank[seen])], smoothing)
-        held, values = trie.found(words[pairs], before[pairs])
-        values = np.where(held, values, np.log10(smoothing) + base[rank]) - np.log10(of_word + smoothing)[rank]
-        values = np.repeat(values, np.diff(np.append(pairs, len(words))))
+        triples = _runs(words, contexts)
+        repeats = np.diff(np.append(triples, len(words)))
+        words, contexts = words[triples], contexts[triples]  # from here on one entry per distinct triple
+        word_starts, pair_starts = _runs(words), _runs(words, contexts >> HALF)
+        rank, pair_rank = _ranks(word_starts, len(words)), _ranks(pair_starts, len(words))
+        of_triple = np.add.reduceat(learnt, triples, dtype=np.int64)
+        of_word, of_pair = (np.add.reduceat(of_triple, s) for s in (word_starts, pair_starts))
+        # Frequent sequences have tokens in other shards too.
+        for (hot, place), (_, totals), counts, ranks in zip(
+                _frequent(levels, words, contexts)[0], levels, (of_word, of_pair, of_triple), (rank, pair_rank, np.arange(len(words))), strict=False):
+            counts[ranks[hot]] = totals[place]
+        base = np.log10((of_word + 0.1) / (tokens + 0.1 * (distinct + 1)))
+
+        word, before, rank = words[pair_starts], (contexts[pair_starts] >> HALF).astype(np.uint32), rank[pair_starts]  # of each pair
+        weight = _pair_weights(listed, before, smoothing)
+        own = smoothing * 10.0 ** base[rank]
+        pair = weight * (of_pair + own)
+        seen = np.flatnonzero(of_triple)
+        of_seen = pair_rank[seen]
+        trie = ContextTrie(words[seen], contexts[seen], np.log10(pair)[of_seen], np.log10(of_triple[seen] + pair[of_seen]))
+        values = trie.found(words, contexts, np.log10(weight * own))
+        # What the next token is divided by.  A text's end stands for the start, which has no token.
+        ends = word == end_word
+        weight = _pair_weights(listed, np.where(ends, start, word.astype(np.uint32)), smoothing)
+        values -= np.log10(np.where(ends, of_word[rank], of_pair) + weight * (of_word[rank] + smoothing))[pair_rank]
+        values = np.repeat(values, repeats)
         sums = [np.bincount(text, np.repeat(v, sizes), first[-1]) for v in (of_word > 0, base)]
         sums.append(np.bincount(text, values, first[-1]))
         here = np.bincount(text, minlength=first[-1]) > 0
         result = []
         for low, high in zip(first[:-1], first[1:], strict=True):
             own = np.flatnonzero(here[low:high])
-            known, single, pair = (s[low:high][own] for s in sums)
-            result.append([v.tobytes() for v in (own.astype(np.uint16), known.astype(np.uint32), single, pair.astype(np.float32))])
+            known, single, full = (s[low:high][own] for s in sums)
+            result.append([v.tobytes() for v in (own.astype(np.uint16), known.astype(np.uint32), single, full.astype(np.float32))])
         return result
 
     def run(shard: pa.Table) -> pa.Table:
@@ -248,7 +298,7 @@ def _score_shard(heavy: dict[int, int], heavy_pairs: dict[int, int], tokens: int
         found = scored(rows) if rows.num_rows else []
         columns = [pa.array([f[j] for f in found] + [None] * whole.num_rows, pa.binary()) for j in range(4)]
         kept = pa.concat_tables([rows.select(["chunk", "tokens", "ids"]), whole])
-        return pa.table([*kept.columns, *columns], ["chunk", "tokens", "ids", "texts", "known", "base", "pair"])
+        return pa.table([*kept.columns, *columns], ["chunk", "tokens", "ids", "texts", "known", "base", "full"])
 
     return run
 
@@ -258,9 +308,9 @@ def _summed(chunk: pa.Table) -> pa.Table:
     whole = chunk.filter(pc.is_valid(chunk.column("tokens"))).combine_chunks()
     tokens, ids = np.frombuffer(whole.column("tokens")[0].as_py(), np.uint32), whole.column("ids").combine_chunks().flatten()
     sums = np.zeros((3, len(tokens)))
-    for row in chunk.filter(pc.is_null(chunk.column("tokens"))).select(["texts", "known", "base", "pair"]).to_pylist():
+    for row in chunk.filter(pc.is_null(chunk.column("tokens"))).select(["texts", "known", "base", "full"]).to_pylist():
         texts = np.frombuffer(row["texts"], np.uint16)
-        for total, name, kind in zip(sums, ("known", "base", "pair"), (np.uint32, np.float64, np.float32), strict=True):
+        for total, name, kind in zip(sums, ("known", "base", "full"), (np.uint32, np.float64, np.float32), strict=True):
             total[texts] += np.frombuffer(row[name], kind)
     return pa.table([ids, pa.array(tokens.astype(np.int64)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
                     ["doc_id", "n_tokens", "n_known", "base_score", "score"])
@@ -268,28 +318,30 @@ def _summed(chunk: pa.Table) -> pa.Table:
 
 def dealt_tokens(rows: DataFrame, shard_tokens: int = SHARD_TOKENS) -> tuple[DataFrame, tuple]:
     """The tokens of ``rows`` (doc_id, train, text) packed for each shard, and the counts that every shard needs:
-    heavy words, heavy pairs, all training tokens and distinct words."""
+    frequent words, pairs and triples, listed words, all training tokens and distinct words."""
     texts = rows.where("train").select("text")
-    counts = word_counts(texts).checkpoint()
+    counts = sequence_counts(texts).checkpoint()
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     part = shard_tokens // 4
     shards = tokens // shard_tokens + 1
 
-    def heavy(found: DataFrame) -> dict[int, int]:
-        """Those with more tokens than a quarter of a shard: at most four for each shard."""
-        return {r.word % (1 << 64): r.n for r in found.where(F.col("n") > part).collect()}
+    def above(found: DataFrame, limit: int) -> dict[int, int]:
+        return {r.word % (1 << 64): r.n for r in found.where(F.col("n") > limit).collect()}
 
-    hot = heavy(counts)
-    hot_pairs = heavy(word_counts(texts, hot)) if hot and shards > 1 else {}
+    listed = {word % (1 << 32): n for word, n in above(counts, tokens // LISTED).items()}  # at most LISTED words have more
+    levels = [_sorted_counts(above(counts, part))]
+    while shards > 1 and len(levels) < 3 and len(levels[-1][0]):
+        levels.append(_sorted_counts(above(sequence_counts(texts, levels), part)))
+    known = levels, (np.array(sorted(listed), np.uint32), _sorted_counts(listed)[1]), tokens, distinct
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(_dealt(shards, part, hot, hot_pairs), f"{PACKED}, ids array<{kind}>"), (hot, hot_pairs, tokens, distinct)
+    return rows.mapInArrow(_dealt(shards, part, levels), f"{PACKED}, ids array<{kind}>"), known
 
 
 def text_scores(docs: DataFrame, train: Column, smoothing: float = SMOOTHING, shard_tokens: int = SHARD_TOKENS,
                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: doc_id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-    Both scores are log10 probabilities of the whole text, by single words and by word pairs, learnt from the documents
+    Both scores are log10 probabilities of the whole text, by single words and by up to three words, learnt from the documents
     for which ``train`` holds.  Null and empty texts are one token, the end.  Rows that share an id are
     scored each by itself.  Without any training document nothing is known and all words are equally likely.
     """
@@ -298,7 +350,7 @@ def text_scores(docs: DataFrame, train: Column, smoothing: float = SMOOTHING, sh
     kind = docs.schema[doc_id].dataType.simpleString()
     sums = dealt.groupBy("shard").applyInArrow(
         _score_shard(*known, smoothing),
-        f"chunk long, tokens binary, ids array<{kind}>, texts binary, known binary, base binary, pair binary")
+        f"chunk long, tokens binary, ids array<{kind}>, texts binary, known binary, base binary, full binary")
     return (sums.groupBy("chunk").applyInArrow(_summed, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
             .withColumn("train_tokens", F.lit(known[2]).cast("long")))
 

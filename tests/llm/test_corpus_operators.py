@@ -215,13 +215,25 @@ def test_text_scores_equal_plain_counts(docs, shard_tokens):
     got = sorted((r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score / r.n_tokens, 2)) for r in language_model.text_scores(docs, train, shard_tokens=shard_tokens).collect())
     texts = [[*words(t), b"\n"] for _, t, *_ in ROWS]
     learnt = [t for t, (doc_id, *_) in zip(texts, ROWS, strict=True) if doc_id and doc_id % 2]
-    single, pairs = collections.Counter(w for t in learnt for w in t), collections.Counter(p for t in learnt for p in zip([b" ", *t], t, strict=False))
-    total = sum(single.values())
-    chance = {w: (single[w] + 0.1) / (total + 0.1 * (len(single) + 1)) for t in texts for w in t}
+    single = collections.Counter(w for t in learnt for w in t)
+    pairs = collections.Counter(p for t in learnt for p in zip([b" ", *t], t, strict=False))
+    triples = collections.Counter(p for t in learnt for p in zip([b" ", b" ", *t], [b" ", *t], t, strict=False))
+    total, single[b" "] = sum(single.values()), 0
+    starts = pairs[b" ", b" "] = len(learnt)  # a text's start comes before its first word, after another start
+    chance = {w: (single[w] + 0.1) / (total + 0.1 * len(single)) for t in texts for w in t}  # the start's place stands for all new words
+
+    def probability(u, v, w):
+        weight = 5 / ((single[v] or 100) + 50)
+        return (triples[u, v, w] + weight * (pairs[v, w] + 50 * chance[w])) / (pairs[u, v] + weight * ((starts if v == b" " else single[v]) + 50))
+
+    new = 0.1 / (total + 0.1 * len(single))
+    for u, v in ((b" ", b" "), (b" ", b"same"), (b"same", b"line"), (b"line", b"same"), (b"never", b"seen")):
+        chance[b"new word"] = new
+        assert abs(sum(probability(u, v, w) for w in [*single, b"new word"] if w != b" ") - 1) < 1e-9
     want = []
     for t in texts:
-        pair = sum(np.log10((pairs[a, b] + 50 * chance[b]) / (single[a if a != b" " else b"\n"] + 50)) for a, b in zip([b" ", *t], t, strict=False))
-        want.append((len(t), sum(single[w] > 0 for w in t), round(sum(np.log10(chance[w]) for w in t), 6), round(pair / len(t), 2)))
+        score = sum(np.log10(probability(*p)) for p in zip([b" ", b" ", *t], [b" ", *t], t, strict=False))
+        want.append((len(t), sum(single[w] > 0 for w in t), round(sum(np.log10(chance[w]) for w in t), 6), round(score / len(t), 2)))
     assert np.allclose(got, sorted(want), atol=0.011)
 
 
