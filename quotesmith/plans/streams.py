@@ -18,6 +18,7 @@ from quotesmith.streaming import jobs
 from quotesmith.streaming.batches import load_micro_batches, run_to_end
 from quotesmith.streaming.lost_answers import lost_answers, watch_answers
 from quotesmith.streaming.polling import poll_responses
+from quotesmith.streaming.price_moves import price_alerts, watch_prices
 from quotesmith.streaming.silences import silence_alerts, watch_silences
 
 CURRENT_COLUMNS = jobs.CURRENT_COLUMNS
@@ -104,6 +105,13 @@ def stream_silence_alerts(spark: SparkSession, base: str, limit_seconds: int = 2
     return silence_alerts(spark, f"{run}/alerts")
 
 
+def stream_price_alerts(spark: SparkSession, base: str, move_pct: float = 5.0) -> DataFrame:
+    """Every watchlist's assets that moved five percent on the live topic since their last alert; returns the alerts that hold at the end."""
+    run = run_folder(spark, "price-alerts")
+    run_to_end(watch_prices(feed_stream(spark, base), f"{run}/alerts", f"{run}/checkpoint", move_pct))
+    return price_alerts(spark, f"{run}/alerts", read_table(spark, base, "watchlists"))
+
+
 def stream_lost_answers(spark: SparkSession, base: str, wait_seconds: int = 900) -> DataFrame:
     """Accepted API answers whose text was not on the topic within a quarter of an hour before or after them."""
     run = run_folder(spark, "lost-answers")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quotesmith.plans import payloads, streams
 from quotesmith.sinks.tables import read_table_rows
-from quotesmith.sources.tables import api_responses, feed_messages
-from quotesmith.streaming import lost_answers, silences
+from quotesmith.sources.tables import api_responses, feed_messages, watchlists
+from quotesmith.streaming import lost_answers, price_moves, silences
 from quotesmith.streaming.batches import run_to_end
 from tests.reference_decoders import decode_value, parses_whole, unwrap
 from tests.test_streams import DAY0, stream, write_batch
@@ -117,3 +117,44 @@ def test_lost_answers_do_not_depend_on_which_stream_is_ahead(spark, tmp_path, fi
     got = [r.response_id for r in lost_answers.lost_answers(spark, str(tmp_path / "lost")).collect()]
     want = plainly_lost(answers.collect(), records.collect())
     assert len(got) == len(want) > 0 and set(got) == want
+
+
+def plain_moves(quotes, move=5.0):
+    """Alerts of (partition, offset, position, asset, price) rows."""
+    anchors, found = {}, set()
+    for partition, offset, position, asset, price in sorted(set(quotes)):
+        anchor = anchors.setdefault((partition, asset), price)
+        change = 100 * (price - anchor) / anchor
+        if abs(change) >= move:
+            anchors[partition, asset] = price
+            found.add((asset, partition, offset, position, anchor, price, change))
+    return found
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_price_alerts_of_a_whole_topic(spark, data_root, table_set):
+    from quotesmith.plans.feed import decode_messages
+
+    base = f"{data_root}/{table_set}"
+    quotes = decode_messages(spark, base).where("current_price > 0 and current_price < double('inf')").collect()
+    times = {(r.msg_partition, r.msg_offset): r.event_time for r in quotes}
+    lists = [(w.watchlist_id, w.created_at, {i.strip().lower() for i in (w.ids or "").split(",")} - {""}) for w in watchlists(spark, base).collect()]
+    moves = plain_moves((r.msg_partition, r.msg_offset, r.position, r.id, r.current_price) for r in quotes)
+    want = {(n, *m[:4], times[m[1:3]], *m[4:]) for m in moves for n, made, ids in lists if m[0] in ids and made <= times[m[1:3]]}
+    got = [tuple(r) for r in streams.stream_price_alerts(spark, base).collect()]
+    assert len(got) == len(set(got)) > 0 and set(got) == want
+
+
+def test_late_prices_correct_alerts_and_a_restart_repeats_none(spark, tmp_path):
+    source, target, checkpoint = (str(tmp_path / n) for n in ("topic", "alerts", "checkpoint"))
+    lists = spark.createDataFrame([(1, "a, b,A", DAY0), (2, "b", DAY0 + datetime.timedelta(days=5))], "watchlist_id long, ids string, created_at timestamp")
+    seen = []
+    # offsets and prices in order of arrival; offsets 2 and 1 come late, offset 4 comes twice
+    for n, (offset, price) in enumerate([(0, 100.0), (3, 104.0), (4, 106.0), (2, 94.0), (4, 106.0), (6, 100.0), (1, 105.0), (7, 100.5)]):
+        write_batch(source, n, [("a", price), ("b", 200 - price)], offset=offset, day=offset)
+        seen += [(0, offset, 1, "a", price), (0, offset, 2, "b", 200 - price)]
+        if n % 2:  # two batches in each run of the job
+            run_to_end(price_moves.watch_prices(stream(spark, source), target, checkpoint))
+            got = [(r.watchlist_id, r.id, r.msg_partition, r.msg_offset, r.position, r.anchor_price, r.price, r.change_pct) for r in price_moves.price_alerts(spark, target, lists).collect()]
+            want = {(1, *m) for m in plain_moves(seen)} | {(2, *m) for m in plain_moves(seen) if m[0] == "b" and m[2] >= 5}
+            assert len(got) == len(set(got)) and set(got) == want
