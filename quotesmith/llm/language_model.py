@@ -38,7 +38,7 @@ PAIR_WEIGHT = 5.0
 LISTED = 1 << 16
 RARE = 100.0
 #: Tokens of a shard, and tokens (and documents) that a task packs together.
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 CHUNK_TOKENS = 2_000_000
 CHUNK_TEXTS = 1 << 16
 #: White space cannot be in a word, so these are no words: a text's end, and what stands before its start.
@@ -146,6 +146,7 @@ def _dealt(shards: int, part: int, levels: list[tuple]):
 
     def packed(chunk, ids, train, held):
         words, contexts, text = (np.concatenate(c) for c in zip(*held, strict=True))
+        held.clear()  # the parts would stay in memory while the rows are sent
         n_tokens, flags = np.bincount(text, minlength=len(ids)), np.packbits(train).tobytes()
         turn = np.uint64((chunk >> 32) + chunk % (1 << 32))  # task and chunk in it
         shard = words % np.uint64(shards)
@@ -176,7 +177,7 @@ def _dealt(shards: int, part: int, levels: list[tuple]):
                     yield packed(chunk, pa.concat_arrays(ids), np.concatenate(train), held)
                     chunk, ids, train, held, size, count = chunk + 1, [], [], [], 0, 0
                 words, bounds = _tokens(part, table)
-                held.append((words, _contexts(words, bounds), np.repeat(np.arange(count, count + len(part)), np.diff(bounds))))
+                held.append((words, _contexts(words, bounds), np.repeat(np.arange(count, count + len(part)).astype(np.uint16), np.diff(bounds))))
                 ids.append(batch.column("doc_id").slice(cut, len(part)))
                 train.append(batch.column("train").slice(cut, len(part)).to_numpy(zero_copy_only=False).astype(bool))
                 size, count = size + len(words), count + len(part)
