@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotesmith.functions.order import version_key
+from quotesmith.plans import streams
 from quotesmith.schemas import VERSION
 from quotesmith.sinks.tables import read_table_rows, read_versioned, table_upsert
 from quotesmith.sources.tables import read_table
@@ -151,6 +152,27 @@ def test_failed_write_is_quarantined(spark, tmp_path):
     assert outcomes == {0: "ok", 1: "quarantined", 2: "ok"}
 
 
+def test_batch_log_spreads_each_file_over_the_cores(spark, tmp_path, monkeypatch):
+    for i, quotes in enumerate([[("b", 1.0), ("a", 1.0), ("b", 2.0), ("a", 2.0)], [("a", 3.0), ("c", 3.0)]]):
+        write_batch(str(tmp_path / "feed_messages.parquet"), i, quotes, offset=i)
+    parts, contract_writer = [], streams._contract_writer
+
+    def watched(*args, **kwargs):
+        write = contract_writer(*args, **kwargs)
+
+        def watch(batch, batch_id):
+            parts.append(batch.rdd.getNumPartitions())
+            write(batch, batch_id)
+
+        return watch
+
+    monkeypatch.setattr(streams, "_contract_writer", watched)
+    log = streams.stream_micro_batch_log(spark, str(tmp_path)).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.n_rows, r.outcome, r.error) for r in log] == [
+        (0, 4, "quarantined", "ValueError: constraint duplicate_id broken by id 'a'"), (1, 2, "ok", None)]
+    assert parts == [spark.sparkContext.defaultParallelism] * 2
+
+
 @pytest.mark.parametrize("dedup", ["table", "state"])
 def test_history_append_drops_returning_quotes_and_replays(spark, tmp_path, dedup):
     src, target, cp = str(tmp_path / "topic"), str(tmp_path / "hist"), str(tmp_path / "cp")
